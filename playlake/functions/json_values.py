@@ -3,6 +3,9 @@
 `from_json` is too forgiving for validation and too harsh for loading: it accepts trailing junk and reads any
 value as a string, yet one mistyped element voids a whole array. Here a text is valid only if it is exactly one
 JSON value, and a mistyped value becomes null on its own.
+
+A JSON value is passed around as SQL text: the name of a VARIANT column, or a `member` of one. A nested schema thus
+becomes a single expression, instead of thousands of calls from Python into the JVM.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -28,70 +31,64 @@ JSON_SPACE = " \t\r\n"
 _ACCEPTED_TYPES = {TEXT: ("string",), COUNT: ("integer",), NUMBER: NUMBERS, FLAG: ("boolean",)}
 
 
-def with_json(rows: DataFrame, text: Column | str, name: str = "json") -> DataFrame:
-    """Add `text` parsed as a VARIANT: null unless it is one complete JSON value.
+def with_json(rows: DataFrame, text: str) -> DataFrame:
+    """Add the SQL expression `text`, parsed, as the VARIANT `json`: null unless it is one complete JSON value.
 
     A name repeated in an object counts by its last value; Spark offers that only as a session setting.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The parser stops after the first value. It has read the whole text only if it also reads a seal behind it.
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    intact = F.filter(F.array(sealed), lambda pair: F.try_variant_get(pair, "$[1]", "bigint") == seal)
+    seal = f"xxhash64({text})"
+    sealed = f"try_parse_json(concat('[', {text}, ',', {seal}, ']'))"
+    intact = f"get(filter(array({sealed}), pair -> try_variant_get(pair, '$[1]', 'bigint') = {seal}), 0)"
     # Behind a generator the text is parsed once; as a plain column it would be parsed again for every filter.
-    return rows.withColumn(name, F.explode(F.array(F.try_variant_get(F.get(intact, 0), "$[0]", "variant"))))
+    return rows.selectExpr("*", f"explode(array(try_variant_get({intact}, '$[0]'))) AS json")
 
 
-def is_object(text: str, parsed: str = "json") -> Column:
+def is_object(text: str) -> Column:
     """Whether the column `text`, parsed by `with_json`, holds one JSON object. Never null."""
-    return F.isnotnull(parsed) & F.col(text).rlike(rf"^[{JSON_SPACE}]*\{{")
+    return F.isnotnull("json") & F.col(text).rlike(rf"^[{JSON_SPACE}]*\{{")
 
 
-def is_array(text: str, parsed: str = "json") -> Column:
+def is_array(text: str) -> Column:
     """Whether the column `text`, parsed by `with_json`, holds one JSON array. Never null."""
-    return F.isnotnull(parsed) & F.col(text).rlike(rf"^[{JSON_SPACE}]*\[")
+    return F.isnotnull("json") & F.col(text).rlike(rf"^[{JSON_SPACE}]*\[")
 
 
-def member(value: Column | str, name: str) -> Column:
-    """The member `name` of an object; null if it is absent or `value` is no object. Case matters."""
-    return F.try_variant_get(value, f"$.{name}", "variant")
+def member(value: str, name: str) -> str:
+    """The member of an object with the plain `name`; null if it is absent or `value` is no object. Case matters."""
+    if not name.isidentifier():
+        raise ValueError(f"Not a plain field name: {name!r}")
+    return f"try_variant_get({value}, '$.{name}')"
 
 
-def members(value: Column | str) -> Column:
+def members(value: str) -> Column:
     """An object's members as a map; null for any other value."""
-    return F.try_variant_get(value, "$", "map<string,variant>")
+    return F.expr(_cast(value, "map<string,variant>"))
 
 
-def elements(value: Column | str) -> Column:
+def elements(value: str) -> Column:
     """An array's elements; null for any other value."""
-    return F.try_variant_get(value, "$", "array<variant>")
-
-
-def _type_code(value: Column) -> Column:
-    return F.substring(F.schema_of_variant(value), 1, 3)
+    return F.expr(_cast(value, "array<variant>"))
 
 
 def json_type(value: Column) -> Column:
     """The name of a value's JSON type. Integers beyond 64 bits are held, and named, as decimals."""
-    return F.create_map(*(F.lit(word) for entry in JSON_TYPES.items() for word in entry))[_type_code(value)]
+    names = F.create_map(*(F.lit(word) for entry in JSON_TYPES.items() for word in entry))
+    return names[F.substring(F.schema_of_variant(value), 1, 3)]
 
 
-def has_type(value: Column, *names: str) -> Column:
+def has_type(value: str, *names: str) -> Column:
     """Whether the value has one of the named JSON types; null for an absent value."""
-    return _type_code(value).isin([code for code, name in JSON_TYPES.items() if name in names])
+    return F.expr(_has_type(value, *names))
 
 
-def typed(value: Column, kind: DataType) -> Column:
+def typed(value: str, kind: DataType) -> Column:
     """`value` as the declared type. Nothing is coerced: each field or element of another type becomes null."""
-    if isinstance(kind, ArrayType):
-        return F.transform(elements(value), lambda element: typed(element, kind.elementType))
-    if isinstance(kind, StructType):
-        fields = [typed(member(value, field.name), field.dataType).alias(field.name) for field in kind]
-        return F.when(has_type(value, "object"), F.struct(*fields))
-    return F.when(has_type(value, *_ACCEPTED_TYPES[kind]), F.try_variant_get(value, "$", kind.simpleString()))
+    return F.expr(_typed(value, kind))
 
 
-def text_member(value: Column | str, name: str) -> Column:
+def text_member(value: str, name: str) -> Column:
     """The member `name` if it is a string, else null."""
     return typed(member(value, name), TEXT)
 
@@ -100,7 +97,29 @@ def join_objects(first: Column, second: Column) -> Column:
     """The text of one object with the members of two, each kept to the letter. `second` wins a shared name."""
 
     def inside(text: Column) -> Column:
-        trimmed = F.btrim(text, F.lit(JSON_SPACE))
-        return F.nullif(F.btrim(trimmed.substr(F.lit(2), F.length(trimmed) - 2), F.lit(JSON_SPACE)), F.lit(""))
+        return F.regexp_substr(text, F.lit(r'(?s)".*(?=\})'))
+
+    return F.format_string("{%s}", F.concat_ws(",", inside(first), inside(second)))
+
 
-    return F.concat(F.lit("{"), F.concat_ws(",", inside(first), inside(second)), F.lit("}"))
+def _cast(value: str, kind: str) -> str:
+    return f"try_variant_get({value}, '$', '{kind}')"
+
+
+def _has_type(value: str, *names: str) -> str:
+    codes = ", ".join(f"'{code}'" for code, name in JSON_TYPES.items() if name in names)
+    return f"left(schema_of_variant({value}), 3) IN ({codes})"
+
+
+def _typed(value: str, kind: DataType) -> str:
+    if isinstance(kind, StructType):
+        fields = ", ".join(f"{_typed(member(value, field.name), field.dataType)} AS {field.name}" for field in kind)
+        return f"CASE WHEN {_has_type(value, 'object')} THEN struct({fields}) END"
+    if not isinstance(kind, ArrayType):
+        return f"CASE WHEN {_has_type(value, *_ACCEPTED_TYPES[kind])} THEN {_cast(value, kind.simpleString())} END"
+    one_by_one = f"transform({_cast(value, 'array<variant>')}, element -> {_typed('element', kind.elementType)})"
+    if kind.elementType != NUMBER:
+        return one_by_one
+    # Curves are long and nearly always clean; then the whole array is cast at once.
+    all_numbers = f"schema_of_variant({value}) RLIKE '^ARRAY<(BIGINT|DECIMAL|DOUBLE)'"
+    return f"CASE WHEN {all_numbers} THEN {_cast(value, kind.simpleString())} ELSE {one_by_one} END"

@@ -15,7 +15,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     aggregate of the same keys is not. The null-safe condition gives each side a shuffle of its own.
     """
     aliases = {key: f"_lookup_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    matches = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))
     return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 

@@ -55,7 +55,7 @@ def load_visitor_engagement(lake: Lake, events: DataFrame, metadata: DataFrame)
 
     def load() -> None:
         days = silver.days_of(plays) if silver.exists() else None
-        silver.insert_missing(plays, ["event_id"], days)
+        silver.insert_missing(silver.clustered(plays), ["event_id"], days)
         fact.overwrite(_daily_engagement(silver.read(days), durations))
 
     run_together(lake.spark, load, lambda: quarantine.insert_missing(ignored, ["event_id"]))

@@ -23,7 +23,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     reason = (
         F.when(status.isNull(), "no_answer").when(status != HTTP_OK, "http_error").when(F.isnull("json"), "invalid_json")
     )
-    return with_json(responses, F.when(status == HTTP_OK, F.col("body"))).withColumn("reason", reason)
+    return with_json(responses, f"CASE WHEN http_status = {HTTP_OK} THEN body END").withColumn("reason", reason)
 
 
 def body_excerpt() -> Column:

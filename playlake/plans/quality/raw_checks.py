@@ -64,7 +64,7 @@ def judge_files(files: DataFrame) -> DataFrame:
     )
     checked = files.where(path.startswith(RAW_PREFIX) & path.endswith(".json")).withColumn("well_placed", well_placed)
     return (
-        with_json(checked, F.when(F.col("well_placed"), F.col("content")))
+        with_json(checked, "CASE WHEN well_placed THEN content END")
         .withColumn("bad_field", F.coalesce(*offenders))
         .withColumn("reason", reason)
         .drop("json", "well_placed")

@@ -15,14 +15,10 @@ def archive_table(lake: Lake) -> Table:
 
 
 def archive_files(lake: Lake, files: DataFrame | None = None) -> Table:
-    """Archive the data files, broken ones too; of a file that was landed again, the newer state. The originals stay.
-
-    Rebalancing gives each dataset and date files of the advisory size: one if it is small, many if it is hot.
-    """
+    """Archive the data files, broken ones too; of a file that was landed again, the newer state. The originals stay."""
     rows = data_files(lake.files() if files is None else files).drop("media_id")
     table = archive_table(lake)
-    days = table.days_of(rows) if table.exists() else None
-    table.upsert(rows.hint("rebalance", *table.partition_by), FILE_KEY, ["modified_at"], days)
+    table.upsert(table.clustered(rows), FILE_KEY, ["modified_at"])
     return table
 
 

@@ -1,6 +1,6 @@
 """A bronze table that widens when the host starts sending new fields."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions.json_values import member, members, with_json
@@ -26,7 +26,7 @@ def append_evolving(lake: Lake, dataset: str, files: DataFrame, max_columns: int
     of_dataset = raw_zone.data_files(files.where(F.col("path").startswith(f"raw/{dataset}/")))
     documents = materialize(raw_zone.json_documents(of_dataset))
     stored = table.schema() if table.exists() else []
-    taken = {*raw_zone.FILE_COLUMNS, *SCHEMAS[dataset].names, "content", *(field.name for field in stored)}
+    taken = {*raw_zone.FILE_COLUMNS, *SCHEMAS[dataset].names, "content", "json", *(field.name for field in stored)}
     first_dates = {field.name: "" for field in stored if field.dataType.typeName() == "variant"}
     first_dates.update(_new_fields(documents, taken).take(max(max_columns - len(taken), 0)))
 
@@ -41,7 +41,7 @@ def append_evolving(lake: Lake, dataset: str, files: DataFrame, max_columns: int
 
 def with_undeclared(bronze: DataFrame, *names: str) -> DataFrame:
     """Make sure of a VARIANT column for each named field, taking it from `content` where the table has none."""
-    absent: dict[str, Column] = {name: member("json", name) for name in names if name not in bronze.columns}
+    absent = {name: F.expr(member("json", name)) for name in names if name not in bronze.columns}
     return with_json(bronze, "content").withColumns(absent).drop("json") if absent else bronze
 
 

@@ -134,7 +134,7 @@ def bronze_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
         *SNAPSHOT,
         "play_count",
         "hours_watched",
-        typed(F.col("load_count"), COUNT).alias("load_count"),
+        typed("load_count", COUNT).alias("load_count"),
         F.array_size(elements("actions")).alias("action_count"),
     )
 

@@ -48,7 +48,7 @@ def bronze_rows(dataset: str, documents: DataFrame, *undeclared: str) -> DataFra
     return documents.select(
         *FILE_COLUMNS,
         *(typed(member("json", field.name), field.dataType).alias(field.name) for field in declared),
-        *(member("json", name).alias(name) for name in undeclared),
+        *(F.expr(member("json", name)).alias(name) for name in undeclared),
         "content",
     )
 

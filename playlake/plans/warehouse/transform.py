@@ -7,7 +7,7 @@ leaves other accounts and dates alone, so any run can be repeated. The tables ca
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions.dates import run_time
@@ -20,7 +20,7 @@ from playlake.schemas import DATASETS, SNAPSHOT, STATS
 from playlake.session import materialize, run_together, shared_folder
 from playlake.sources.lake import Lake
 from playlake.sources.storage import OwnFolder
-from playlake.sources.tables import Table
+from playlake.sources.tables import Days, Table
 
 OWNER = ("account_id",)
 LOAD = (*OWNER, "load_date")
@@ -67,34 +67,26 @@ def load_files(lake: Lake, data_files: DataFrame, loads: DataFrame, run_at: date
     Neither keeps the rest from loading. The files are first sorted by dataset in one pass, so that the six datasets
     can load side by side without each opening all of them.
     """
-    stamp = run_time(run_at)
     quarantine = quarantine_table(lake)
     days = quarantine.days_of(loads)
     if not days and quarantine.exists():
         return
-    staging = OwnFolder(lake.spark, shared_folder(lake.spark))
-    staged = Table(lake.spark, f"{staging.path}/files", ["dataset"])
     selected = lookup(data_files.where(F.col("dataset").isin(*DATASETS)), loads, LOAD, "left_semi")
-    staged.append(selected.select(*raw_zone.FILE_COLUMNS, "dataset", "content"))
-
-    def store(layer: str, name: str, rows: DataFrame) -> DataFrame:
-        table = lake.table(layer, name)
-        shared_with_others = table.exists()
-        table.replace_within(rows.withColumn(LAYER_STAMPS[layer], stamp), loads, days)
-        return lookup(table.read(days), loads, LOAD, "left_semi") if shared_with_others else table.read()
-
-    def load(dataset: str) -> None:
-        documents = raw_zone.json_documents(staged.read([dataset]))
-        bronze = store("bronze", dataset, raw_zone.bronze_rows(dataset, documents)).drop("content")
-        refine(dataset, latest(bronze, [*OWNER, *SNAPSHOT], ["modified_at", "path"]), store, OWNER)
-
-    run_together(
-        lake.spark,
-        *(partial(load, dataset) for dataset in DATASETS),
-        lambda: quarantine.replace_within(raw_zone.non_documents(staged.read()), loads, days),
-        lambda: store("audit", "missing_datasets", _missing_datasets(staged.read(), loads)),
-    )
-    staging.remove()
+    store = partial(_replace_loads, lake, loads, days, run_time(run_at))
+
+    def load(dataset: str, files: DataFrame) -> None:
+        bronze = store("bronze", dataset, raw_zone.bronze_rows(dataset, raw_zone.json_documents(files)))
+        refine(dataset, latest(bronze.drop("content"), [*OWNER, *SNAPSHOT], ["modified_at", "path"]), store, OWNER)
+
+    with OwnFolder(lake.spark, shared_folder(lake.spark)) as folder:
+        staged = Table(lake.spark, f"{folder}/files", ["dataset"])
+        staged.append(staged.clustered(selected.select(*raw_zone.FILE_COLUMNS, "dataset", "content")))
+        run_together(
+            lake.spark,
+            *(partial(load, dataset, staged.read([dataset])) for dataset in DATASETS),
+            lambda: quarantine.replace_within(raw_zone.non_documents(staged.read()), loads, days),
+            lambda: store("audit", "missing_datasets", _missing_datasets(staged.read(), loads)),
+        )
 
 
 def stored_row_counts(lake: Lake) -> DataFrame:
@@ -117,6 +109,15 @@ def stored_rows_by_date(lake: Lake) -> DataFrame:
     return rows.groupBy("dataset", "load_date").agg(*(F.count(layer).alias(f"{layer}_rows") for layer in layers))
 
 
+def _replace_loads(
+    lake: Lake, loads: DataFrame, days: Days, stamp: Column, layer: str, name: str, rows: DataFrame
+) -> DataFrame:
+    table = lake.table(layer, name)
+    holds_other_loads = table.exists()
+    table.replace_within(rows.withColumn(LAYER_STAMPS[layer], stamp), loads, days)
+    return lookup(table.read(days), loads, LOAD, "left_semi") if holds_other_loads else table.read()
+
+
 def _missing_datasets(files: DataFrame, loads: DataFrame) -> DataFrame:
     expected = loads.withColumn("dataset", F.explode(F.lit(list(DATASETS))))
     return expected.join(files.select(*expected.columns).distinct(), expected.columns, "left_anti")

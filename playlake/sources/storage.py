@@ -52,6 +52,12 @@ class OwnFolder(Storage):
         super().__init__(spark, parent)
         self.path = f"{parent}/{uuid.uuid4().hex}"
 
+    def __enter__(self) -> str:
+        return self.path
+
+    def __exit__(self, *_) -> None:
+        self.remove()
+
     def remove(self, *first: str) -> None:
         """Remove the folder, beginning with the files named in `first`."""
         for path in (*(f"{self.path}/{name}" for name in first), self.path):

@@ -58,6 +58,13 @@ class Table:
             return None
         return {row[0] for row in rows.select(F.col(self.partition_by[-1]).cast("string")).distinct().collect()}
 
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        """`rows` shuffled into files of the advisory size: one for a small partition, many for a hot one.
+
+        Worth it for rows that span many days, of which every task would otherwise write a small file each.
+        """
+        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+
     def append(self, rows: DataFrame) -> None:
         """Add `rows`. This is the one write that doubles rows when repeated."""
         self._finish_stopped_merge()
@@ -94,7 +101,10 @@ class Table:
         def replaced(stored: DataFrame) -> DataFrame:
             return union_all([lookup(stored, scope, scope.columns, "left_anti"), rows])
 
-        self.merge(rows, replaced, self.days_of(scope) if days is None else days)
+        if self.exists():
+            self.merge(rows, replaced, self.days_of(scope) if days is None else days)
+        else:
+            self.overwrite(rows)
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], days: Days = None) -> None:
         """Replace the days of `rows` by `combine(their stored rows)`; with nothing stored, by `rows` themselves.
@@ -103,17 +113,16 @@ class Table:
         nothing: the next write publishes the journal before it does anything else.
         """
         self._finish_stopped_merge()
-        if not self.exists():
-            self._overwrite(rows, None)
-            return
-        days = self.days_of(rows) if days is None else days
-        if not self._folders(days):
-            self._overwrite(rows, None)
+        exists = self.exists()
+        if exists and days is None:
+            days = self.days_of(rows)
+        if not (exists and self._folders(days)):
+            self._write(self.clustered(rows) if days is None or len(days) > 1 else rows, "overwrite")
             return
         combined = combine(self.read(days))
         self._note_schema(combined.schema)
         journal = OwnFolder(self.spark, self._journal)
-        combined.hint("rebalance", *self.partition_by).write.parquet(f"{journal.path}/rows")
+        self.clustered(combined).write.parquet(f"{journal.path}/rows")
         self._storage.create_text(f"{journal.path}/{_READY}", json.dumps(None if days is None else sorted(days)))
         self._publish(journal.path)
         journal.remove(_READY)

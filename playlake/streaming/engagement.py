@@ -1,5 +1,7 @@
 """Daily plays and engagement per media, kept current from the stream of single plays."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,7 +12,7 @@ from playlake.operators.joins import union_all
 from playlake.session import run_together
 from playlake.sources.lake import Lake
 from playlake.sources.tables import Table
-from playlake.streaming.runner import start_stream
+from playlake.streaming.runner import finish, start_stream
 
 # A play that reaches the host later than this no longer changes its day.
 MAX_DELAY_HOURS = 48
@@ -85,3 +87,29 @@ def start_daily_engagement(
 
     plays_once = first_arrivals(events.select(*_EVENT), "received_at", disorder)
     return start_stream(lake, "daily_engagement", plays_once, store, every)
+
+
+def backfill_daily_engagement(lake: Lake, events: DataFrame, events_per_batch: int = 100_000_000) -> None:
+    """Replay stored `events`, in whatever order they lie, through the stream in order of arrival.
+
+    They are fed in whole days, as many at a time as fit `events_per_batch`, so that a long history never sits in the
+    stream's state at once. A backfill that is repeated feeds only the events that it has not fed before.
+    """
+    feed = lake.table("feed", "visitor_events", ["received_date"])
+    dated = events.select(*_EVENT, utc_day("received_at").alias("received_date"))
+    day_sizes = sorted(dated.groupBy("received_date").count().collect())
+    for days in _group_days(day_sizes, events_per_batch):
+        feed.insert_missing(dated.where(F.col("received_date").isin(days)), ["event_id"], [str(day) for day in days])
+        finish(start_daily_engagement(lake, lake.spark.readStream.schema(feed.schema()).parquet(feed.path)))
+
+
+def _group_days(day_sizes: list[tuple[date, int]], limit: int) -> list[list[date]]:
+    """Consecutive days in groups of at most `limit` events; a larger day stands alone."""
+    groups, size = [[]], 0
+    for day, events in day_sizes:
+        if groups[-1] and size + events > limit:
+            groups.append([])
+            size = 0
+        groups[-1].append(day)
+        size += events
+    return groups
