@@ -8,11 +8,13 @@ A JSON value is passed around as SQL text: the name of a VARIANT column, or a `m
 becomes a single expression, instead of thousands of calls from Python into the JVM.
 """
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from playlake.schemas import COUNT, FLAG, NUMBER, TEXT
+from playlake.schemas import NUMBER, TEXT
 
 # JSON types, by the first three letters of what `schema_of_variant` calls them.
 JSON_TYPES = {
@@ -28,7 +30,15 @@ JSON_TYPES = {
 NUMBERS = ("integer", "decimal")
 JSON_SPACE = " \t\r\n"
 
-_ACCEPTED_TYPES = {TEXT: ("string",), COUNT: ("integer",), NUMBER: NUMBERS, FLAG: ("boolean",)}
+# The JSON types that fit each declared Spark type.
+_ACCEPTED_TYPES = {
+    "string": ("string",),
+    "long": ("integer",),
+    "double": NUMBERS,
+    "boolean": ("boolean",),
+    "array": ("array",),
+    "struct": ("object",),
+}
 
 
 def with_json(rows: DataFrame, text: str) -> DataFrame:
@@ -106,20 +116,39 @@ def _cast(value: str, kind: str) -> str:
     return f"try_variant_get({value}, '$', '{kind}')"
 
 
+def _codes(*names: str) -> list[str]:
+    return [code for code, name in JSON_TYPES.items() if name in names]
+
+
 def _has_type(value: str, *names: str) -> str:
-    codes = ", ".join(f"'{code}'" for code, name in JSON_TYPES.items() if name in names)
-    return f"left(schema_of_variant({value}), 3) IN ({codes})"
+    return f"left(schema_of_variant({value}), 3) IN ({', '.join(map(repr, _codes(*names)))})"
 
 
 def _typed(value: str, kind: DataType) -> str:
+    if isinstance(kind, ArrayType):
+        one_by_one = f"transform({_cast(value, 'array<variant>')}, element -> {_typed('element', kind.elementType)})"
+        return f"coalesce({_clean_array(value, kind)}, {one_by_one})"
+    converted = _cast(value, kind.simpleString())
+    if isinstance(kind, StructType):
+        fields = (f"{_typed(member(value, field.name), field.dataType)} AS {field.name}" for field in kind)
+        converted = f"struct({', '.join(fields)})"
+    return f"CASE WHEN {_has_type(value, *_ACCEPTED_TYPES[kind.typeName()])} THEN {converted} END"
+
+
+def _clean_array(value: str, kind: ArrayType) -> str:
+    """The array converted in one go, which is several times faster; null if anything in it may be mistyped."""
+    if kind.elementType == NUMBER:
+        return f"from_json(to_json({value}), 'array<double>', map('allowNonNumericNumbers', 'false'))"
+    # The elements' merged schema reads like `ARRAY<OBJECT<id: BIGINT, name: STRING>>`; mixed types show as VARIANT.
+    misfit = "|".join(_misfits("^ARRAY<", kind.elementType))
+    return f"CASE WHEN schema_of_variant({value}) NOT RLIKE '(?i){misfit}' THEN {_cast(value, kind.simpleString())} END"
+
+
+def _misfits(lead_in: str, kind: DataType) -> Iterator[str]:
+    """Patterns for the places in a merged schema where another type than the declared one follows."""
+    yield f"{lead_in}(?!{'|'.join(_codes(*_ACCEPTED_TYPES[kind.typeName()], 'null'))})"
+    if isinstance(kind, ArrayType):
+        yield from _misfits(f"{lead_in}ARRAY<", kind.elementType)
     if isinstance(kind, StructType):
-        fields = ", ".join(f"{_typed(member(value, field.name), field.dataType)} AS {field.name}" for field in kind)
-        return f"CASE WHEN {_has_type(value, 'object')} THEN struct({fields}) END"
-    if not isinstance(kind, ArrayType):
-        return f"CASE WHEN {_has_type(value, *_ACCEPTED_TYPES[kind])} THEN {_cast(value, kind.simpleString())} END"
-    one_by_one = f"transform({_cast(value, 'array<variant>')}, element -> {_typed('element', kind.elementType)})"
-    if kind.elementType != NUMBER:
-        return one_by_one
-    # Curves are long and nearly always clean; then the whole array is cast at once.
-    all_numbers = f"schema_of_variant({value}) RLIKE '^ARRAY<(BIGINT|DECIMAL|DOUBLE)'"
-    return f"CASE WHEN {all_numbers} THEN {_cast(value, kind.simpleString())} ELSE {one_by_one} END"
+        for field in kind:
+            yield from _misfits(f"[< ]{field.name}: ", field.dataType)

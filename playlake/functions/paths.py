@@ -57,15 +57,15 @@ def loose_keys(path: Column) -> dict[str, Column]:
     }
 
 
+def date_folder(dataset: Column) -> Column:
+    """A dataset's folder for the row's `load_date`, with its closing slash."""
+    return F.concat(F.lit(RAW_PREFIX), dataset, F.lit("/load_date="), "load_date", F.lit("/"))
+
+
 def raw_path(dataset: Column, media_folder: Column, name: Column) -> Column:
     """The path of a data file on the row's `load_date`. A null `media_folder` leaves that level out."""
-    return F.concat_ws(
-        "/",
-        F.concat(F.lit(RAW_PREFIX), dataset),
-        F.concat(F.lit("load_date="), "load_date"),
-        F.concat(F.lit("media_id="), media_folder),
-        F.concat(name, F.lit(".json")),
-    )
+    media_level = F.concat(F.lit("media_id="), media_folder, F.lit("/"))
+    return F.concat_ws("", date_folder(dataset), media_level, name, F.lit(".json"))
 
 
 def media_folder_of(media_id: Column) -> Column:

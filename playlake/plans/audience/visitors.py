@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playlake.functions.dates import utc_day
+from playlake.functions.dates import monday_of, utc_day
 from playlake.functions.keys import surrogate_key
 from playlake.functions.measures import valid_share
 from playlake.operators.dedupe import current_snapshots
@@ -47,11 +47,11 @@ def load_visitor_engagement(lake: Lake, events: DataFrame, metadata: DataFrame)
     latest known duration. Events without a visitor or a time go to quarantine.
     """
     plays = visitor_plays(events, "percent_viewed").withColumn("view_date", utc_day("occurred_at"))
-    ignored = events.where(~is_attributable()).distinct()
+    ignored = events.where(~is_attributable()).distinct().withColumn("received_week", monday_of(utc_day("received_at")))
     durations = current_snapshots(metadata.where(F.isnotnull("duration"))).select("media_id", "duration")
     silver = lake.table("silver", "visitor_plays", ["view_date"])
     fact = lake.table("gold", "fact_visitor_engagement", ["view_date"])
-    quarantine = lake.table("quarantine", "unattributable_events", [])
+    quarantine = lake.table("quarantine", "unattributable_events", ["received_week"])
 
     def load() -> None:
         days = silver.days_of(plays) if silver.exists() else None

@@ -5,9 +5,10 @@
 Whatever is absent or unreadable falls back to 1970, field by field.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playlake.functions.dates import leading_day
 from playlake.functions.json_values import text_member, with_json
 from playlake.functions.paths import CHECKPOINT_PATH
 from playlake.plans.ingestion.runs import succeeded
@@ -42,11 +43,17 @@ def write_checkpoints(lake: Lake, state: DataFrame) -> None:
     write_files(state.select("account_id", F.lit(CHECKPOINT_PATH).alias("path"), content.alias("content")), lake.root)
 
 
-def advance_ingested(state: DataFrame, outcomes: DataFrame) -> DataFrame:
+def advance_ingested(state: DataFrame, outcomes: DataFrame, forward_only: bool = False) -> DataFrame:
     """Move each account to its last successful run, if it has one among `outcomes`; `advanced` tells which did.
 
-    The dates of those runs become pending for the transform, even one that it has loaded before.
+    With `forward_only`, an old run that is replayed does not take the account back before a later one. Either way
+    the dates of the runs become pending for the transform, even one that it has loaded before.
     """
+
+    def moved_to(reached: str, field: str) -> Column:
+        is_ahead = F.lit(forward_only) & leading_day(field).isNotNull() & (F.col(field) > F.col(reached))
+        return F.when(is_ahead, F.col(field)).otherwise(F.coalesce(reached, field))
+
     reached = (
         outcomes.where(succeeded())
         .groupBy("account_id")
@@ -57,8 +64,8 @@ def advance_ingested(state: DataFrame, outcomes: DataFrame) -> DataFrame:
         )
     )
     moved = {
-        "last_successful_run_utc": F.coalesce("run", "last_successful_run_utc"),
-        "last_load_date": F.coalesce("day", "last_load_date"),
+        "last_successful_run_utc": moved_to("run", "last_successful_run_utc"),
+        "last_load_date": moved_to("day", "last_load_date"),
         "last_transformed_date": F.least("eve", "last_transformed_date"),
         "advanced": F.isnotnull("run"),
     }

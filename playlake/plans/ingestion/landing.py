@@ -75,7 +75,7 @@ def ingest(lake: Lake, runs: DataFrame, responses: DataFrame, land_failed_runs:
     write_files(contents, lake.root)
     manifest_table(lake).upsert(files, _FILE)
     run_log_table(lake).upsert(outcomes, ["run_id"])
-    write_checkpoints(lake, advance_ingested(state, outcomes).where("advanced"))
+    write_checkpoints(lake, advance_ingested(state, outcomes, forward_only=True).where("advanced"))
     return files
 
 

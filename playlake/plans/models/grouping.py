@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playlake.operators.components import connected_components
 from playlake.operators.joins import lookup
-from playlake.operators.kmeans import cluster_points
+from playlake.operators.kmeans import move_centres, with_nearest_centre
 from playlake.plans.retention.dropoff import opening_views, views_at, watched
 from playlake.session import materialize
 
@@ -25,8 +25,9 @@ def shape_clusters(
     sampled = watched(curves).select("media_id", opening_views().alias("opening"), profile.alias("profile"))
     complete = sampled.where(F.forall("profile", lambda views: views.isNotNull()))
     profiles = materialize(complete.withColumn("profile", F.transform("profile", lambda v: v / F.col("opening"))))
-    centres = [[rate**tenth for tenth in _TENTHS] for rate in keep_rates]
-    members = cluster_points(profiles, "profile", centres, iterations).select("media_id", "cluster", "distance")
+    starts = [[rate**tenth for tenth in _TENTHS] for rate in keep_rates]
+    centres = move_centres(profiles, "profile", starts, iterations)
+    members = with_nearest_centre(profiles, "profile", centres).select("media_id", "cluster", "distance")
     one_per_centre = members.groupBy("cluster").agg(F.count("*").alias("cluster_size"))
     return members.join(F.broadcast(one_per_centre), "cluster", "left").select(*members.columns, "cluster_size")
 

@@ -42,9 +42,11 @@ def predict_media_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audience_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each visitor's learned segment, with the viewing traits that put them there."""
-    return segments.segment_visitors(read_input(spark, data_dir, EVENTS))
+    return segments.segment_visitors(Lake.scratch(spark), read_input(spark, data_dir, EVENTS))
 
 
 def audience_segment_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and mean traits of each learned segment."""
-    return segments.segment_profiles(audience_segments(spark, data_dir))
+    lake = Lake.scratch(spark)
+    segments.segment_visitors(lake, read_input(spark, data_dir, EVENTS))
+    return segments.profile_table(lake).read()

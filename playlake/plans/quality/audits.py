@@ -1,6 +1,6 @@
 """Audits of the parsed documents: what would be doubled, lost or contradicted on the way to the dashboard."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from playlake.functions.keys import surrogate_key
 from playlake.functions.measures import is_true, total
 from playlake.operators.dedupe import daily_snapshots
 from playlake.operators.joins import union_all
-from playlake.plans.warehouse.entities import GOLD, daily_records, inventory_records, silver_view
+from playlake.plans.warehouse.entities import GOLD, GoldTable, daily_records, inventory_records, silver_view
 from playlake.schemas import AGGREGATED, CURVE, DAILY, INVENTORY, METADATA, SNAPSHOT, STATS
 from playlake.sources.lake import Lake
 
@@ -22,11 +22,22 @@ def key_repeats(documents: Mapping[str, DataFrame]) -> DataFrame:
         DAILY: daily_records(documents[DAILY]),
         INVENTORY: inventory_records(documents[INVENTORY]),
     }
-    tallies = {
-        dataset: rows.groupBy(*GOLD[dataset].key_parts).agg(F.count("*").alias("copies"), F.lit(1).alias("keys"))
-        for dataset, rows in entries.items()
-    }
-    tallies[CURVE] = _tally_seconds(documents[CURVE])
+    tallies = {dataset: _tally(rows, GOLD[dataset].key_parts) for dataset, rows in entries.items()}
+    return _summarize_tallies({**tallies, CURVE: _tally_seconds(documents[CURVE])})
+
+
+def stored_key_repeats(lake: Lake) -> DataFrame:
+    """How often a key repeats within one load in each stored gold table. Only append-only loads leave repeats."""
+
+    def tally(gold: GoldTable) -> DataFrame:
+        rows = lake.table("gold", gold.name).read()
+        return _tally(rows, [name for name in ("account_id", "load_date", gold.key_name) if name in rows.columns])
+
+    return _summarize_tallies({dataset: tally(gold) for dataset, gold in GOLD.items()})
+
+
+def _summarize_tallies(tallies: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per gold table, from rows that tell how many `keys` have how many `copies`."""
     copies, keys = F.col("copies"), F.col("keys")
     summary = [
         total(copies * keys).alias("row_count"),
@@ -39,8 +50,12 @@ def key_repeats(documents: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def _tally(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*key).agg(F.count("*").alias("copies"), F.lit(1).alias("keys"))
+
+
 def _tally_seconds(curves: DataFrame) -> DataFrame:
-    """How many `keys` (seconds) have how many `copies`, from the curves' lengths alone.
+    """The tally of the curves' seconds, from the curves' lengths alone.
 
     A second comes once in every curve that reaches it, so the seconds between two neighbouring lengths share a count.
     """

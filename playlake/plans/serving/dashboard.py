@@ -1,6 +1,6 @@
 """The dashboard's filters and the data behind each of its panels."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -13,11 +13,15 @@ from playlake.operators.dedupe import current_snapshots
 from playlake.operators.joins import lookup, union_all
 from playlake.operators.ordering import with_position
 from playlake.plans.serving import marts
+from playlake.plans.serving.marts import CURVE_MART, DAILY_MART, INVENTORY_MART, MAIN_MART, Mart
 from playlake.plans.warehouse.entities import curve_seconds
 from playlake.session import run_together
+from playlake.sources.catalog import count_rows
 from playlake.sources.lake import Lake
 from playlake.sources.tables import Table
 
+PANELS = ("kpis", "metadata", "trend", "plays_by_title", "visitors_by_title", "curve", "daily", "preview", "inventory")
+
 # The bar charts' measures and the columns that rank them.
 RANKS = {"play_count": "play_rank", "visitors": "visitor_rank"}
 
@@ -103,6 +107,21 @@ def current_curves(curves: DataFrame, metadata: DataFrame, selection: Selection)
     return seconds.select("media_id", "second_index", "media_title", "load_date", "engagement_value", "rewatch_value")
 
 
+def selected_marts(lake: Lake, database: str, selection: Selection) -> dict[Mart, DataFrame]:
+    """The four marts' views under `selection`. The inventory is never filtered.
+
+    The filters offer only the titles and dates of the main mart, so these are what selecting all means.
+    """
+    views = marts.publish_marts(lake, database)
+    main, titles, dates = views[MAIN_MART], selection.titles, selection.dates
+    offered = Selection(
+        main.select("media_title") if titles is None else titles,
+        [row.load_date for row in main.select("load_date").distinct().collect()] if dates is None else dates,
+    )
+    selections = {MAIN_MART: selection, CURVE_MART: offered, DAILY_MART: offered}
+    return {mart: selections[mart].apply(view) if mart in selections else view for mart, view in views.items()}
+
+
 def refresh_dashboard(
     lake: Lake,
     database: str,
@@ -111,36 +130,40 @@ def refresh_dashboard(
 ) -> dict[str, Table]:
     """Replace the stored rows of every panel, in `dashboard/<panel>`, from the marts; return the panels' tables.
 
-    By default all titles are selected, and all dates of the main mart. The inventory is never filtered.
+    By default all titles and dates are selected.
     """
-    views = marts.publish_marts(lake, database)
-    main = views[marts.MAIN_MART]
-    if dates is None:
-        dates = [row.load_date for row in main.select("load_date").distinct().collect()]
-    facts = Selection(titles, dates).apply(main)
-    selection = Selection(main.select("media_title") if titles is None else titles, dates)
-    tables = {}
-
-    def store(panel: str, rows: DataFrame) -> None:
-        tables[panel] = lake.table("dashboard", panel, [])
-        tables[panel].overwrite(rows)
-
-    def store_bar_charts() -> None:
+    shown = selected_marts(lake, database, Selection(titles, dates))
+    tables = {panel: lake.table("dashboard", panel, []) for panel in PANELS}
+
+    def store(**panels: DataFrame) -> None:
+        run_together(lake.spark, *(partial(tables[panel].overwrite, rows) for panel, rows in panels.items()))
+
+    def store_bar_charts(facts: DataFrame) -> None:
         ranked = totals_by_title(facts)
-        store("plays_by_title", ranked.drop("visitors", "visitor_rank").orderBy("play_rank"))
-        store("visitors_by_title", ranked.drop("play_count", "play_rank"))
-
-    panels = {
-        "kpis": headline_numbers(facts),
-        "metadata": distinct_descriptions(facts),
-        "trend": load_date_trend(facts),
-        "curve": marts.CURVE_MART.present(selection.apply(views[marts.CURVE_MART])),
-        "daily": marts.DAILY_MART.present(selection.apply(views[marts.DAILY_MART])),
-        "preview": marts.MAIN_MART.present(facts),
-        "inventory": marts.INVENTORY_MART.present(marts.with_instants(views[marts.INVENTORY_MART])),
-    }
-    run_together(lake.spark, store_bar_charts, *(partial(store, panel, rows) for panel, rows in panels.items()))
-    return dict(sorted(tables.items()))
+        store(plays_by_title=ranked.orderBy("play_rank"), visitors_by_title=ranked.orderBy("visitor_rank"))
+
+    def store_main_panels() -> None:
+        # The preview holds all selected facts, so the other panels read it instead of repeating the mart's join.
+        store(preview=MAIN_MART.present(shown[MAIN_MART]))
+        facts = tables["preview"].read()
+        summaries = {"kpis": headline_numbers, "metadata": distinct_descriptions, "trend": load_date_trend}
+        store_summaries = partial(store, **{panel: summary(facts) for panel, summary in summaries.items()})
+        run_together(lake.spark, partial(store_bar_charts, facts), store_summaries)
+
+    def store_other_marts() -> None:
+        store(
+            curve=CURVE_MART.present(shown[CURVE_MART]),
+            daily=DAILY_MART.present(shown[DAILY_MART]),
+            inventory=INVENTORY_MART.present(marts.with_instants(shown[INVENTORY_MART])),
+        )
+
+    run_together(lake.spark, store_main_panels, store_other_marts)
+    return tables
+
+
+def panel_row_counts(panels: Mapping[str, Table]) -> DataFrame:
+    """The `row_count` of each stored `panel`."""
+    return count_rows({panel: table.read() for panel, table in panels.items()}, "panel")
 
 
 def _ranked(sums: DataFrame, tie_break: str) -> DataFrame:

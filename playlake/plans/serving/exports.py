@@ -1,14 +1,18 @@
 """CSV downloads of the marts: in order, with a leading row index."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions.dates import iso_instant
 from playlake.operators.ordering import with_position
-from playlake.plans.serving.marts import INVENTORY_MART, MAIN_MART
+from playlake.plans.serving.dashboard import Selection, selected_marts
+from playlake.plans.serving.marts import DAILY_MART, INVENTORY_MART, MAIN_MART
+from playlake.session import run_together
 from playlake.sources.csv_files import read_csv, write_csv
+from playlake.sources.lake import Lake
 
 
 def export_main_mart(main: DataFrame, folder: str) -> DataFrame:
@@ -16,6 +20,12 @@ def export_main_mart(main: DataFrame, folder: str) -> DataFrame:
     return _export(main.select(*MAIN_MART.columns), MAIN_MART.columns, MAIN_MART.order(), folder)
 
 
+def export_daily_mart(daily: DataFrame, folder: str) -> DataFrame:
+    """Write the daily mart's rows to a new `folder`, newest day first; return them as read back."""
+    order = [*DAILY_MART.order(), F.desc("load_date")]
+    return _export(daily.select(*DAILY_MART.columns), DAILY_MART.columns, order, folder)
+
+
 def export_inventory(inventory: DataFrame, folder: str) -> DataFrame:
     """Write the inventory to a new `folder`, most recently updated first; return it as read back.
 
@@ -25,6 +35,14 @@ def export_inventory(inventory: DataFrame, folder: str) -> DataFrame:
     return _export(rows, INVENTORY_MART.columns, [F.desc_nulls_last("instant"), *INVENTORY_MART.order()[1:]], folder)
 
 
+def export_tables(lake: Lake, database: str, folder: str, selection: Selection) -> dict[str, DataFrame]:
+    """Write the dashboard's three tables to `<folder>/<mart>`; return them by mart, as read back."""
+    shown = selected_marts(lake, database, selection)
+    exports = {MAIN_MART: export_main_mart, DAILY_MART: export_daily_mart, INVENTORY_MART: export_inventory}
+    jobs = {mart.view: partial(export, shown[mart], f"{folder}/{mart.view}") for mart, export in exports.items()}
+    return dict(zip(jobs, run_together(lake.spark, *jobs.values()), strict=True))
+
+
 def _export(rows: DataFrame, columns: Sequence[str], order: Sequence[Column], folder: str) -> DataFrame:
     indexed = with_position(rows, order, "row_index").select("row_index", *columns)
     write_csv(indexed, folder)

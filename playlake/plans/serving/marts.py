@@ -21,7 +21,7 @@ from playlake.plans.warehouse.entities import (
 )
 from playlake.plans.warehouse.loads import layer_tables
 from playlake.schemas import CURVE, DAILY, INVENTORY, METADATA, SNAPSHOT, STATS
-from playlake.sources.catalog import register_tables, sql_name
+from playlake.sources.catalog import count_rows, register_tables, sql_name
 from playlake.sources.lake import Lake
 
 DESCRIPTION = ("media_title", "duration", "status", "media_type")
@@ -134,6 +134,11 @@ def publish_catalog(lake: Lake, database: str) -> None:
     register_tables(lake, database, tables)
 
 
+def catalog_row_counts(lake: Lake, database: str) -> DataFrame:
+    """The `row_count` of each registered `table_name`, counted through that name."""
+    return count_rows({name: lake.spark.table(sql_name(database, name)) for name in CATALOG_NAMES}, "table_name")
+
+
 def publish_marts(lake: Lake, database: str) -> dict[Mart, DataFrame]:
     """Register the tables, define the marts as views over them, and return the views."""
     spark = lake.spark

@@ -12,7 +12,6 @@ from playlake.plans.warehouse.entities import GOLD, gold_view
 from playlake.plans.warehouse.loads import load_datasets
 from playlake.schemas import CURVE, DAILY, INVENTORY, METADATA, STATS
 from playlake.session import scratch_folder
-from playlake.sources.catalog import count_rows, sql_name
 from playlake.sources.inputs import read_datasets, read_input, read_inputs
 from playlake.sources.lake import Lake
 
@@ -87,6 +86,12 @@ def export_main_mart_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.export_main_mart(_shown_facts(spark, data_dir), scratch_folder(spark, "main_mart_csv"))
 
 
+def export_daily_mart_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the titled rows of the daily mart to CSV; the rows as read back."""
+    daily = Selection().apply(marts.daily_rows(*read_inputs(spark, data_dir, DAILY, METADATA)))
+    return exports.export_daily_mart(daily, scratch_folder(spark, "daily_mart_csv"))
+
+
 def export_inventory_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the inventory to CSV; the rows as read back."""
     inventory = gold_view(INVENTORY, read_input(spark, data_dir, INVENTORY))
@@ -97,14 +102,14 @@ def register_catalog_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the lake and publish seven of its tables under SQL names; their row counts, through those names."""
     lake, database = _loaded_lake(spark, data_dir)
     marts.publish_catalog(lake, database)
-    return count_rows({name: spark.table(sql_name(database, name)) for name in marts.CATALOG_NAMES}, "table_name")
+    return marts.catalog_row_counts(lake, database)
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, selection: Selection | None = None) -> DataFrame:
     """Load the lake and store the data behind every panel; the stored panels' row counts."""
     selection = selection or Selection()
     panels = dashboard.refresh_dashboard(*_loaded_lake(spark, data_dir), selection.titles, selection.dates)
-    return count_rows({panel: table.read() for panel, table in panels.items()}, "panel")
+    return dashboard.panel_row_counts(panels)
 
 
 def _main_rows(spark: SparkSession, data_dir: str) -> DataFrame:

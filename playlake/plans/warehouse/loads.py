@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from playlake.functions.dates import run_time
 from playlake.functions.keys import surrogate_key
+from playlake.operators.partitioning import MIB, in_ranges
 from playlake.plans.warehouse.entities import GOLD, counting_documents, daily_records, gold_rows, silver_rows
-from playlake.schemas import DAILY, INVENTORY, SNAPSHOT
+from playlake.schemas import CURVE, DAILY, INVENTORY, SNAPSHOT
 from playlake.session import run_together
 from playlake.sources.lake import Lake
 from playlake.sources.tables import Table
@@ -26,6 +27,9 @@ LAYER_STAMPS = {
     "audit": "audit_timestamp",
 }
 
+# So many bytes of stored curves hold about three million seconds, which make a gold file of 200 MB.
+CURVE_BYTES_PER_TASK = 6 * MIB
+
 # Writes rows to a layer's table of some name, and returns them as stored.
 Store = Callable[[str, str, DataFrame], DataFrame]
 
@@ -39,7 +43,12 @@ def layer_tables(lake: Lake, dataset: str) -> dict[str, Table]:
 
 
 def refine(dataset: str, documents: DataFrame, store: Store, owner: Sequence[str] = ()) -> DataFrame:
-    """Store the layers above bronze for the documents that count; return the top layer's rows."""
+    """Store the layers above bronze for the stored documents that count; return the top layer's rows.
+
+    Curves are put in order while each is still one row. Their seconds then fill few files per date, sorted by media.
+    """
+    if dataset == CURVE:
+        documents = in_ranges(documents, ["load_date", *owner, "media_id"], CURVE_BYTES_PER_TASK)
 
     def layers() -> DataFrame:
         silver = store("silver", dataset, silver_rows(dataset, documents, owner))

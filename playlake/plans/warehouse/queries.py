@@ -23,7 +23,7 @@ from playlake.schemas import (
     SNAPSHOT,
     STATS,
 )
-from playlake.sources.inputs import read_input, read_inputs
+from playlake.sources.inputs import read_for_parsing, read_input, read_inputs
 from playlake.sources.lake import Lake
 from playlake.sources.tables import Table
 
@@ -106,14 +106,14 @@ def pending_load_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def transform_latest_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take each account's newest raw files through all 17 tables; the tables' row counts."""
     lake = Lake.scratch(spark)
-    transform.transform_latest(lake, read_input(spark, data_dir, LAKE_FILES))
+    transform.transform_latest(lake, read_for_parsing(spark, data_dir, LAKE_FILES))
     return transform.stored_row_counts(lake)
 
 
 def transform_pending_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transform every date after each account's checkpoint; the rows stored per dataset and date."""
     lake = Lake.scratch(spark)
-    transform.transform_pending(lake, read_input(spark, data_dir, LAKE_FILES))
+    transform.transform_pending(lake, read_for_parsing(spark, data_dir, LAKE_FILES))
     return transform.stored_rows_by_date(lake)
 
 

@@ -2,8 +2,12 @@
 
 The unit of work is a load, one account's files of one date. Loading replaces that load's rows in every table and
 leaves other accounts and dates alone, so any run can be repeated. The tables carry `account_id` in their keys.
+
+The jobs read the lake's own raw zones, of which they list only the dates that they load. A table of `files` may
+stand in for those.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
@@ -11,15 +15,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions.dates import run_time
+from playlake.functions.paths import date_folder
 from playlake.operators.dedupe import latest
 from playlake.operators.joins import lookup, union_all
 from playlake.plans.ingestion.checkpoints import advance_transformed, read_checkpoints, write_checkpoints
 from playlake.plans.warehouse import raw_zone
 from playlake.plans.warehouse.loads import LAYER_STAMPS, layer_tables, refine
 from playlake.schemas import DATASETS, SNAPSHOT, STATS
-from playlake.session import materialize, run_together, shared_folder
+from playlake.session import materialize, run_together
 from playlake.sources.lake import Lake
-from playlake.sources.storage import OwnFolder
 from playlake.sources.tables import Days, Table
 
 OWNER = ("account_id",)
@@ -32,15 +36,20 @@ def quarantine_table(lake: Lake) -> Table:
 
 
 def transform_latest(lake: Lake, files: DataFrame | None = None, run_at: datetime | None = None) -> DataFrame:
-    """Load each account's newest date, as its statistics folders give it; return the loads.
-
-    `files` defaults to the files in the lake itself.
-    """
-    files = lake.files() if files is None else files
-    loads = materialize(raw_zone.newest_stats_dates(raw_zone.load_folders(files)))
+    """Load each account's newest date, as its statistics folders give it; return the loads."""
+    loads = materialize(raw_zone.newest_stats_dates(_date_folders(lake, files)))
     if loads.isEmpty():
         raise raw_zone.NoLoadDateError(f"No account has a raw/{STATS}/load_date=yyyy-MM-dd/ folder")
-    load_files(lake, raw_zone.data_files(files), loads, run_at)
+    load_files(lake, _files_of(lake, files, loads), loads, run_at)
+    return loads
+
+
+def transform_dates(
+    lake: Lake, dates: Sequence[str], files: DataFrame | None = None, run_at: datetime | None = None
+) -> DataFrame:
+    """Load the given dates for every account that has them, such as after files came late; return the loads."""
+    loads = materialize(_offered_loads(lake, files).where(F.col("load_date").isin(list(dates))))
+    load_files(lake, _files_of(lake, files, loads), loads, run_at)
     return loads
 
 
@@ -50,18 +59,17 @@ def transform_pending(lake: Lake, files: DataFrame | None = None, run_at: dateti
     The checkpoints move only after all tables are written. A run that stops earlier leaves its dates pending, and
     the next run replaces whatever it wrote.
     """
-    files = lake.files() if files is None else files
-    data = raw_zone.data_files(files).where(F.col("dataset").isin(*DATASETS))
-    state = materialize(read_checkpoints(lake, files.select(*OWNER).distinct(), inherited=files))
-    dated = data.select(*LOAD).distinct().join(state, [*OWNER])
-    loads = materialize(dated.where(F.col("load_date") > F.col("last_transformed_date")).select(*LOAD))
-    load_files(lake, data, loads, run_at)
+    offered = materialize(_offered_loads(lake, files))
+    state = materialize(read_checkpoints(lake, offered.select(*OWNER).distinct(), inherited=files))
+    is_pending = F.col("load_date") > F.col("last_transformed_date")
+    loads = materialize(offered.join(state, [*OWNER]).where(is_pending).select(*LOAD))
+    load_files(lake, _files_of(lake, files, loads), loads, run_at)
     write_checkpoints(lake, advance_transformed(state, loads))
     return loads
 
 
 def load_files(lake: Lake, data_files: DataFrame, loads: DataFrame, run_at: datetime | None = None) -> None:
-    """Replace the `loads`, distinct pairs of account and date, by what `data_files` holds for them.
+    """Replace the `loads`, distinct pairs of account and date, by their `data_files`.
 
     Files without a JSON object are quarantined, and datasets without files are noted in `audit/missing_datasets`.
     Neither keeps the rest from loading. The files are first sorted by dataset in one pass, so that the six datasets
@@ -71,16 +79,13 @@ def load_files(lake: Lake, data_files: DataFrame, loads: DataFrame, run_at: date
     days = quarantine.days_of(loads)
     if not days and quarantine.exists():
         return
-    selected = lookup(data_files.where(F.col("dataset").isin(*DATASETS)), loads, LOAD, "left_semi")
     store = partial(_replace_loads, lake, loads, days, run_time(run_at))
 
     def load(dataset: str, files: DataFrame) -> None:
         bronze = store("bronze", dataset, raw_zone.bronze_rows(dataset, raw_zone.json_documents(files)))
         refine(dataset, latest(bronze.drop("content"), [*OWNER, *SNAPSHOT], ["modified_at", "path"]), store, OWNER)
 
-    with OwnFolder(lake.spark, shared_folder(lake.spark)) as folder:
-        staged = Table(lake.spark, f"{folder}/files", ["dataset"])
-        staged.append(staged.clustered(selected.select(*raw_zone.FILE_COLUMNS, "dataset", "content")))
+    with lake.staged(data_files.select(*raw_zone.FILE_COLUMNS, "dataset", "content"), "dataset") as staged:
         run_together(
             lake.spark,
             *(partial(load, dataset, staged.read([dataset])) for dataset in DATASETS),
@@ -109,6 +114,24 @@ def stored_rows_by_date(lake: Lake) -> DataFrame:
     return rows.groupBy("dataset", "load_date").agg(*(F.count(layer).alias(f"{layer}_rows") for layer in layers))
 
 
+def _date_folders(lake: Lake, files: DataFrame | None) -> DataFrame:
+    return raw_zone.load_folders(lake.outline() if files is None else files)
+
+
+def _offered_loads(lake: Lake, files: DataFrame | None) -> DataFrame:
+    """The accounts and dates that have any of the datasets."""
+    folders = _date_folders(lake, None) if files is None else raw_zone.data_files(files)
+    return folders.where(F.col("dataset").isin(*DATASETS)).select(*LOAD).distinct()
+
+
+def _files_of(lake: Lake, files: DataFrame | None, loads: DataFrame) -> DataFrame:
+    """The datasets' data files in the `loads`."""
+    if files is None:
+        files = lake.files(_with_each_dataset(loads).select(*OWNER, date_folder(F.col("dataset")).alias("path")))
+        return raw_zone.data_files(files)
+    return lookup(raw_zone.data_files(files).where(F.col("dataset").isin(*DATASETS)), loads, LOAD, "left_semi")
+
+
 def _replace_loads(
     lake: Lake, loads: DataFrame, days: Days, stamp: Column, layer: str, name: str, rows: DataFrame
 ) -> DataFrame:
@@ -118,6 +141,10 @@ def _replace_loads(
     return lookup(table.read(days), loads, LOAD, "left_semi") if holds_other_loads else table.read()
 
 
+def _with_each_dataset(loads: DataFrame) -> DataFrame:
+    return loads.withColumn("dataset", F.explode(F.lit(list(DATASETS))))
+
+
 def _missing_datasets(files: DataFrame, loads: DataFrame) -> DataFrame:
-    expected = loads.withColumn("dataset", F.explode(F.lit(list(DATASETS))))
+    expected = _with_each_dataset(loads)
     return expected.join(files.select(*expected.columns).distinct(), expected.columns, "left_anti")

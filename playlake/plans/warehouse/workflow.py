@@ -14,7 +14,6 @@ from playlake.plans.warehouse.transform import LOAD, OWNER, load_files
 from playlake.schemas import METADATA, SNAPSHOT, STATS
 from playlake.session import materialize, run_together
 from playlake.sources.lake import Lake
-from playlake.sources.raw_files import spread_files, with_content
 from playlake.sources.tables import Table
 
 _ALERT = ("run_id", "job", "state")
@@ -43,7 +42,8 @@ def transform_landed(lake: Lake, run_at: datetime | None = None) -> None:
         open_runs = open_runs.join(alerts.read(), ["run_id", "state"], "left_anti")
     open_runs = materialize(open_runs)
     failed, ready = open_runs.where(~succeeded()), open_runs.where(succeeded())
-    cause = F.concat_ws(" ", "failed_source", F.lit("of"), "failed_media_id", F.lit("failed:"), "http_status", "response")
+    request = F.format_string("%s of %s failed", "failed_source", "failed_media_id")
+    cause = F.concat_ws(": ", request, "http_status", "response")
     try:
         run_together(
             lake.spark,
@@ -68,8 +68,7 @@ def _transform_runs(lake: Lake, runs: DataFrame, run_at: datetime | None) -> Non
     """Load the runs' dates from the files that the manifest names, which saves listing the raw zone."""
     loads = materialize(runs.select(*LOAD).distinct())
     manifest = manifest_table(lake)
-    listing = lookup(manifest.read(manifest.days_of(loads)), loads, LOAD, "left_semi")
-    files = with_content(spread_files(listing), lake.root)
+    files = lake.open(lookup(manifest.read(manifest.days_of(loads)), loads, LOAD, "left_semi"))
     load_files(lake, files.withColumnsRenamed({"source": "dataset", "started_at": "modified_at"}), loads, run_at)
     state = read_checkpoints(lake, loads.select(*OWNER).distinct())
     write_checkpoints(lake, advance_transformed(state, loads))

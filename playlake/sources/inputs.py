@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playlake.operators.partitioning import spread
 from playlake.schemas import SCHEMAS
 
 
@@ -10,6 +11,11 @@ def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
 
 
+def read_for_parsing(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """An input table of JSON texts, spread over the cores even if it compresses into a few row groups."""
+    return spread(read_input(spark, data_dir, table))
+
+
 def read_inputs(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
     """Several input tables, in the order named."""
     return [read_input(spark, data_dir, table) for table in tables]

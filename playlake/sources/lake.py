@@ -1,12 +1,14 @@
 """A lake: the accounts' raw zones and the tables built from them, under one root."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playlake.session import scratch_folder
-from playlake.sources.raw_files import scan_files
+from playlake.session import scratch_folder, shared_folder
+from playlake.sources.raw_files import list_files, list_outline, spread_files, with_content
+from playlake.sources.storage import OwnFolder
 from playlake.sources.tables import Table
 
 
@@ -26,6 +28,22 @@ class Lake:
         """The table in `<root>/<layer>/<name>`, whether or not it has been written yet."""
         return Table(self.spark, f"{self.root}/{layer}/{name}", partition_by)
 
-    def files(self) -> DataFrame:
-        """The files that lie in the accounts' roots now."""
-        return scan_files(self.spark, self.root)
+    def outline(self) -> DataFrame:
+        """The `account_id` and `path` of the raw zones' date folders. Its cost does not grow with the media."""
+        return list_outline(self.spark, self.root)
+
+    def files(self, folders: DataFrame | None = None) -> DataFrame:
+        """The raw files below `folders`, by default all, as `account_id`, `path`, `modified_at` and `content`."""
+        return self.open(list_files(self.outline() if folders is None else folders, self.root))
+
+    def open(self, listing: DataFrame) -> DataFrame:
+        """Add the `content` of the raw files that `listing` names by `account_id` and `path`."""
+        return with_content(spread_files(listing), self.root)
+
+    @contextmanager
+    def staged(self, rows: DataFrame, *partition_by: str) -> Iterator[Table]:
+        """`rows` as a working table in the shared folder, which outlives any executor but not the `with` block."""
+        with OwnFolder(self.spark, shared_folder(self.spark)) as folder:
+            table = Table(self.spark, f"{folder}/rows", partition_by)
+            table.append(rows)
+            yield table

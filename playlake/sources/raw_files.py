@@ -4,6 +4,8 @@ Each account has a root of its own, `<lake>/account_id=N`, and a file is named b
 there. With one file per media, dataset and day there are too many to index on one machine, as Spark's file
 sources do; those also skip empty files, and Spark's writers cannot give a file its name. So Spark distributes the
 paths, and the tasks do the plain file calls through Arrow.
+
+A listing has the columns `account_id`, `path` and `modified_at`. The path of a folder ends with a slash.
 """
 
 import re
@@ -15,48 +17,32 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playlake.operators.partitioning import cluster_width
 from playlake.session import materialize
 from playlake.sources.storage import Storage
 
 FILES_PER_TASK = 2_000
 
-# Folder levels that are listed one at a time: the lake, an account, its raw zone and a dataset.
-_UPPER_LEVELS = 4
-_ENTRY = "location string, is_file boolean, modified_micros bigint"
-_ACCOUNT_FILE = r"(?s)(?:^|/)account_id=(-?\d+)/((?:raw|state)/.*)"
+# The folders between an account's root and its date folders: the root itself, the raw zone and a dataset.
+_LEVELS_ABOVE_DATES = 3
+_ENTRY = "location string, modified_micros bigint"
+_ACCOUNT_FILE = r"(?s)/account_id=(-?\d+)/((?:raw|state)/.*)"
 
 
-def scan_files(spark: SparkSession, root: str) -> DataFrame:
-    """All accounts' files as `account_id`, `path`, `modified_at` and `content`.
+def list_outline(spark: SparkSession, root: str) -> DataFrame:
+    """A listing of all accounts' date folders, and of the files that lie above them, without looking inside."""
+    lake_root = spark.range(1, numPartitions=1).selectExpr("'/' AS location", "0L AS modified_micros")
+    entries = _list_folders(lake_root, root, recursive=False).where(F.col("location").startswith("/account_id="))
+    for _ in range(_LEVELS_ABOVE_DATES):
+        entries = _list_folders(_by_location(entries), root, recursive=False)
+    return _as_listing(entries)
 
-    The listing is taken once, now. A file is opened only when a job needs its `content`, after filters on the path.
-    """
-    entries = spark.range(1, numPartitions=1).select(
-        F.lit("").alias("location"), F.lit(False).alias("is_file"), F.lit(0).alias("modified_micros")
-    )
-    entries = _list_folders(entries, root, recursive=False).where(F.col("location").startswith("/account_id="))
-    for level in range(1, _UPPER_LEVELS + 1):
-        spread = entries.repartition(spark.sparkContext.defaultParallelism, "location")
-        entries = _list_folders(spread, root, recursive=level == _UPPER_LEVELS)
-    listing = materialize(
-        entries.where(F.col("is_file") & F.col("location").rlike(_ACCOUNT_FILE)).select(
-            *_file_keys("location"), F.timestamp_micros("modified_micros").alias("modified_at")
-        )
-    )
-    return with_content(spread_files(listing), root)
 
-
-def stream_files(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
-    """The accounts' non-empty raw files as a stream, with the columns of `scan_files`. Each path comes once."""
-    reader = spark.readStream.format("binaryFile").option("recursiveFileLookup", True).option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    files = reader.schema("path string, modificationTime timestamp, length long, content binary").load(
-        f"{root}/account_id=*/raw"
-    )
-    return files.select(
-        *_file_keys("path"), F.col("modificationTime").alias("modified_at"), F.col("content").cast("string")
-    )
+def list_files(listing: DataFrame, root: str) -> DataFrame:
+    """`listing` with each folder replaced by all files below it. A folder that does not exist has none."""
+    known_time = F.unix_micros("modified_at") if "modified_at" in listing.columns else F.lit(0)
+    entries = listing.select(_location().alias("location"), known_time.alias("modified_micros"))
+    return _as_listing(_list_folders(_by_location(entries), root, recursive=True))
 
 
 def spread_files(listing: DataFrame) -> DataFrame:
@@ -66,7 +52,10 @@ def spread_files(listing: DataFrame) -> DataFrame:
 
 
 def with_content(listing: DataFrame, root: str, tolerate: type[OSError] = FileNotFoundError) -> DataFrame:
-    """Add each listed file's exact `content`; null if reading it raises `tolerate`."""
+    """Add each listed file's exact `content`; null if reading it raises `tolerate`.
+
+    A file is opened only when a job needs its content, after any filters on the path.
+    """
     files, base = _open(listing.sparkSession, root)
 
     def read(location: str) -> bytes | None:
@@ -83,14 +72,24 @@ def with_content(listing: DataFrame, root: str, tolerate: type[OSError] = FileNo
     return listing.withColumn("content", read_files(_location()).cast("string"))
 
 
+def stream_files(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
+    """The accounts' non-empty raw files as a stream: a listing with `content`. Each path comes once."""
+    reader = spark.readStream.format("binaryFile").option("recursiveFileLookup", True).option("maxFileAge", "36500d")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = reader.schema("path string, modificationTime timestamp, length long, content binary")
+    return reader.load(f"{root}/account_id=*/raw").select(
+        *_file_keys("path"), F.col("modificationTime").alias("modified_at"), F.col("content").cast("string")
+    )
+
+
 def write_files(pieces: DataFrame, root: str) -> None:
     """Write `content` to each `account_id` and `path`, in place of an earlier file of that name.
 
     A large file may come as several rows, ordered by a column `piece`; they are streamed out and never held
     together. A file appears whole or not at all, so a lost or repeated task does no harm.
     """
-    spark = pieces.sparkSession
-    files, base = _open(spark, root)
+    files, base = _open(pieces.sparkSession, root)
 
     def write(batches):
         rows = (row for batch in batches for row in batch.itertuples(index=False))
@@ -105,16 +104,13 @@ def write_files(pieces: DataFrame, root: str) -> None:
         yield from ()
 
     piece = F.col("piece") if "piece" in pieces.columns else F.lit(0)
-    (
-        pieces.select(_location().alias("location"), piece.alias("piece"), F.col("content").cast("binary"))
-        .repartition(spark.sparkContext.defaultParallelism, "location")
-        .sortWithinPartitions("location", "piece")
-        .mapInPandas(write, "location string")
-        .collect()
-    )
+    located = pieces.select(_location().alias("location"), piece.alias("piece"), F.col("content").cast("binary"))
+    in_order = _by_location(located).sortWithinPartitions("location", "piece")
+    in_order.mapInPandas(write, "location string").write.format("noop").mode("append").save()
 
 
 def _open(spark: SparkSession, root: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system for `root`, and the root's path in it."""
     return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", Storage(spark, root).uri(root)))
 
 
@@ -125,24 +121,39 @@ def _location() -> Column:
     return F.when(escapes, refusal).otherwise(F.format_string("/account_id=%d/%s", "account_id", "path"))
 
 
+def _by_location(rows: DataFrame) -> DataFrame:
+    return rows.repartition(cluster_width(rows.sparkSession), "location")
+
+
 def _file_keys(location: str) -> list[Column]:
     return [
-        F.regexp_extract(location, _ACCOUNT_FILE, 1).cast("bigint").alias("account_id"),
+        F.regexp_extract(location, _ACCOUNT_FILE, 1).try_cast("bigint").alias("account_id"),
         F.regexp_extract(location, _ACCOUNT_FILE, 2).alias("path"),
     ]
 
 
+def _as_listing(entries: DataFrame) -> DataFrame:
+    """The entries that belong to an account, taken once, so that later jobs all see the same files."""
+    listing = entries.select(*_file_keys("location"), F.timestamp_micros("modified_micros").alias("modified_at"))
+    return materialize(listing.where(F.isnotnull("account_id")))
+
+
 def _list_folders(entries: DataFrame, root: str, recursive: bool) -> DataFrame:
-    """Replace each folder among `entries` by what it holds."""
+    """Replace each folder among `entries` by its own entries, or with `recursive` by all files below it."""
     files, base = _open(entries.sparkSession, root)
 
+    def children(folder: str):
+        for info in files.get_file_info(fs.FileSelector(base + folder[:-1], allow_not_found=True, recursive=recursive)):
+            if info.is_file:
+                yield info.path.removeprefix(base), info.mtime_ns // 1000
+            elif not recursive:
+                yield info.path.removeprefix(base) + "/", 0
+
     def expand(batches):
         for batch in batches:
-            yield batch[batch.is_file]
-            for folder in batch.location[~batch.is_file]:
-                found = files.get_file_info(fs.FileSelector(base + folder, allow_not_found=True, recursive=recursive))
-                rows = [(info.path[len(base) :], info.is_file, (info.mtime_ns or 0) // 1000) for info in found]
-                if rows:
-                    yield pd.DataFrame(rows, columns=batch.columns)
+            is_folder = batch.location.str.endswith("/")
+            yield batch[~is_folder]
+            for folder in batch.location[is_folder]:
+                yield pd.DataFrame(children(folder), columns=batch.columns)
 
     return entries.mapInPandas(expand, _ENTRY)

@@ -44,6 +44,16 @@ class Table:
             raise FileNotFoundError(f"No table has been written at {self.path}")
         return StructType.fromJson(json.loads(self._storage.read_text(f"{self._schemas}/{files[-1]}")))
 
+    def declare(self, columns: StructType) -> None:
+        """Make sure that the table exists and has these columns. Every write does so for its own."""
+        version = len(self._schema_files())
+        if not version and self._storage.names(self.path):
+            raise FileExistsError(f"{self.path} holds files that belong to no table of this lake")
+        known = self.schema() if version else StructType()
+        widened = _widen(known, columns, self.path)
+        if widened != known:
+            self._storage.create_text(f"{self._schemas}/schema-{version:06d}.json", widened.json())
+
     def read(self, days: Days = None) -> DataFrame:
         """The stored rows. With `days`, only those days' folders are even listed."""
         schema = self.schema()
@@ -120,7 +130,7 @@ class Table:
             self._write(self.clustered(rows) if days is None or len(days) > 1 else rows, "overwrite")
             return
         combined = combine(self.read(days))
-        self._note_schema(combined.schema)
+        self.declare(combined.schema)
         journal = OwnFolder(self.spark, self._journal)
         self.clustered(combined).write.parquet(f"{journal.path}/rows")
         self._storage.create_text(f"{journal.path}/{_READY}", json.dumps(None if days is None else sorted(days)))
@@ -148,7 +158,7 @@ class Table:
                 rows.limit(0).drop(*self.partition_by).write.mode("overwrite").parquet(folder)
 
     def _write(self, rows: DataFrame, mode: str) -> None:
-        self._note_schema(rows.schema)
+        self.declare(rows.schema)
         writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*self.partition_by).parquet(self.path)
 
@@ -169,15 +179,6 @@ class Table:
     def _schema_files(self) -> list[str]:
         return [name for name in self._storage.names(self._schemas) if name.endswith(".json")]
 
-    def _note_schema(self, incoming: StructType) -> None:
-        version = len(self._schema_files())
-        if not version and self._storage.names(self.path):
-            raise FileExistsError(f"{self.path} holds files that belong to no table of this lake")
-        known = self.schema() if version else StructType()
-        widened = _widen(known, incoming, self.path)
-        if widened != known:
-            self._storage.create_text(f"{self._schemas}/schema-{version:06d}.json", widened.json())
-
 
 def _widen(known: DataType, incoming: DataType, place: str) -> DataType:
     """`known` plus the fields that only `incoming` has, at any depth. A field may not change its type."""

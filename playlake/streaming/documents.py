@@ -14,6 +14,7 @@ from playlake.functions.dates import run_time
 from playlake.functions.keys import surrogate_key
 from playlake.operators.dedupe import daily_snapshots
 from playlake.operators.joins import union_all
+from playlake.operators.partitioning import spread
 from playlake.plans.warehouse import raw_zone
 from playlake.plans.warehouse.entities import project
 from playlake.plans.warehouse.loads import LAYER_STAMPS
@@ -43,19 +44,8 @@ def start_bronze(lake: Lake, files: DataFrame, every: str | None = None) -> Stre
     """Add each arriving document to its dataset's bronze table, once. Data files without one are quarantined."""
 
     def store(batch: DataFrame, _: int) -> None:
-        quarantine, stamp = quarantine_table(lake), run_time()
-        days = quarantine.days_of(batch)
-
-        def store_dataset(dataset: str) -> None:
-            documents = raw_zone.json_documents(batch.where(F.col("dataset") == dataset))
-            rows = raw_zone.bronze_rows(dataset, documents).withColumn(LAYER_STAMPS["bronze"], stamp)
-            lake.table("bronze", dataset).insert_missing(rows, raw_zone.FILE_KEY, days)
-
-        run_together(
-            lake.spark,
-            *(partial(store_dataset, dataset) for dataset in DATASETS),
-            lambda: quarantine.insert_missing(raw_zone.non_documents(batch), raw_zone.FILE_KEY, days),
-        )
+        with lake.staged(spread(batch), "dataset") as staged:
+            _add_to_bronze(lake, staged)
 
     known = raw_zone.data_files(files).where(F.col("dataset").isin(*DATASETS))
     return start_stream(lake, "bronze", known, store, every)
@@ -83,7 +73,7 @@ def start_live_mart(lake: Lake, stats: DataFrame, metadata: DataFrame, every: st
     def store(batch: DataFrame, _: int) -> None:
         days = mart.days_of(batch)
         described = batch.where(~F.col("is_fact")).select(*_DOCUMENT, *_MART_DESCRIPTION)
-        descriptions.upsert(daily_snapshots(described), SNAPSHOT, ["ingested_at_utc"])
+        descriptions.upsert(daily_snapshots(described), SNAPSHOT, ["ingested_at_utc"], days)
         dimension = descriptions.read(days).drop("ingested_at_utc")
 
         def joined(*facts: DataFrame) -> DataFrame:
@@ -100,3 +90,21 @@ def start_live_mart(lake: Lake, stats: DataFrame, metadata: DataFrame, every: st
         ]
     )
     return start_stream(lake, "live_mart", both, store, every)
+
+
+def _add_to_bronze(lake: Lake, by_dataset: Table) -> None:
+    """Add the files that are not stored yet: the documents to their datasets' tables, the others to quarantine."""
+    quarantine, stamp = quarantine_table(lake), run_time()
+    files = by_dataset.read()
+    days = quarantine.days_of(files)
+
+    def add(dataset: str) -> None:
+        documents = raw_zone.json_documents(by_dataset.read([dataset]))
+        rows = raw_zone.bronze_rows(dataset, documents).withColumn(LAYER_STAMPS["bronze"], stamp)
+        lake.table("bronze", dataset).insert_missing(rows, raw_zone.FILE_KEY, days)
+
+    run_together(
+        lake.spark,
+        *(partial(add, dataset) for dataset in DATASETS),
+        lambda: quarantine.insert_missing(raw_zone.non_documents(files), raw_zone.FILE_KEY, days),
+    )

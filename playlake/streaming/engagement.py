@@ -2,11 +2,11 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playlake.functions.dates import HOUR_MICROS, utc_day
+from playlake.functions.dates import HOUR_MICROS, monday_of, utc_day
 from playlake.functions.measures import is_true, ratio, total, totals, valid_share
 from playlake.operators.joins import union_all
 from playlake.session import run_together
@@ -28,8 +28,8 @@ def totals_table(lake: Lake) -> Table:
 
 
 def dropped_table(lake: Lake) -> Table:
-    """The plays that came too late or have no time."""
-    return lake.table("quarantine", "late_events", [])
+    """The plays that came too late or have no time, by the week of their arrival."""
+    return lake.table("quarantine", "late_events", ["received_week"])
 
 
 def daily_totals(lake: Lake) -> DataFrame:
@@ -45,9 +45,12 @@ def first_arrivals(stream: DataFrame, time: str, disorder: str) -> DataFrame:
     the shuffle, so that a flood of one row cannot pile up in one task. A row is new while all of its copies stem
     from one batch, which the batch's timestamp tells.
     """
-    sightings = stream.withWatermark(time, disorder).withColumn("batch_time", F.current_timestamp())
+    # A watermark starts at the first instant of 1970, and would drop any row that claims to be older.
+    clock = F.greatest(time, F.timestamp_seconds(F.lit(1)))
+    sightings = stream.withColumns({"clock": clock, "batch_time": F.current_timestamp()})
     is_new = F.min("batch_time") == F.max("batch_time")
-    return sightings.groupBy(*stream.columns).agg(is_new.alias("is_new")).where("is_new").drop("is_new")
+    rows = sightings.withWatermark("clock", disorder).groupBy("clock", *stream.columns).agg(is_new.alias("is_new"))
+    return rows.where("is_new").select(*stream.columns)
 
 
 def start_daily_engagement(
@@ -56,35 +59,16 @@ def start_daily_engagement(
     """Add each play to the totals of the day on which it occurred, unless it came too late.
 
     `events` must come in order of `received_at`, give or take `disorder`; the stream's state is the events of that
-    stretch. A batch adds only its own sums, and skips the rows that already carry its number.
+    stretch. Each batch is staged, so that reading it again does not go through the state again.
     """
-    table = totals_table(lake)
-    delay = F.unix_micros("received_at") - F.unix_micros("occurred_at")
-    on_time = is_true(delay <= MAX_DELAY_HOURS * HOUR_MICROS)
-    share = valid_share("percent_viewed")
 
     def store(batch: DataFrame, number: int) -> None:
-        plays = batch.where(on_time).withColumn("view_date", utc_day("occurred_at"))
-        days = table.days_of(plays)
-        sums = plays.groupBy(*_DAY_KEY).agg(
-            F.count("*").alias("play_count"),
-            F.count_if(share == 1).alias("completed_plays"),
-            F.count(share).alias("share_count"),
-            total(share).alias("share_sum"),
-            F.lit(number).cast("bigint").alias("last_batch"),
-        )
-
-        def added(stored: DataFrame) -> DataFrame:
-            unapplied = sums.join(stored.where(F.col("last_batch") >= number), [*_DAY_KEY], "left_anti")
-            both = union_all([stored, unapplied]).groupBy(*_DAY_KEY)
-            return both.agg(*totals(*_SUMS), F.max("last_batch").alias("last_batch"))
-
-        run_together(
-            lake.spark,
-            lambda: table.merge(sums, added, days),
-            lambda: dropped_table(lake).insert_missing(batch.where(~on_time), ["event_id"]),
-        )
+        with lake.staged(batch) as staged:
+            arrived = staged.read()
+            if not arrived.isEmpty():
+                _add_batch(lake, arrived, number)
 
+    totals_table(lake).declare(_daily_sums(_counted(events), 0).schema)
     plays_once = first_arrivals(events.select(*_EVENT), "received_at", disorder)
     return start_stream(lake, "daily_engagement", plays_once, store, every)
 
@@ -99,10 +83,48 @@ def backfill_daily_engagement(lake: Lake, events: DataFrame, events_per_batch: i
     dated = events.select(*_EVENT, utc_day("received_at").alias("received_date"))
     day_sizes = sorted(dated.groupBy("received_date").count().collect())
     for days in _group_days(day_sizes, events_per_batch):
-        feed.insert_missing(dated.where(F.col("received_date").isin(days)), ["event_id"], [str(day) for day in days])
+        arrivals = feed.clustered(dated.where(F.col("received_date").isin(days)))
+        feed.insert_missing(arrivals, ["event_id"], [str(day) for day in days])
         finish(start_daily_engagement(lake, lake.spark.readStream.schema(feed.schema()).parquet(feed.path)))
 
 
+def _on_time() -> Column:
+    return is_true(F.unix_micros("received_at") - F.unix_micros("occurred_at") <= MAX_DELAY_HOURS * HOUR_MICROS)
+
+
+def _counted(events: DataFrame) -> DataFrame:
+    return events.where(_on_time()).withColumn("view_date", utc_day("occurred_at"))
+
+
+def _daily_sums(plays: DataFrame, batch_number: int) -> DataFrame:
+    share = valid_share("percent_viewed")
+    return plays.groupBy(*_DAY_KEY).agg(
+        F.count("*").alias("play_count"),
+        F.count_if(share == 1).alias("completed_plays"),
+        F.count(share).alias("share_count"),
+        total(share).alias("share_sum"),
+        F.lit(batch_number).cast("bigint").alias("last_batch"),
+    )
+
+
+def _add_batch(lake: Lake, events: DataFrame, number: int) -> None:
+    """Add a batch's own sums to the totals. When it is repeated, it skips the rows that already carry its number."""
+    table, plays = totals_table(lake), _counted(events)
+    sums = _daily_sums(plays, number)
+    dropped = events.where(~_on_time()).withColumn("received_week", monday_of(utc_day("received_at")))
+
+    def added(stored: DataFrame) -> DataFrame:
+        unapplied = sums.join(stored.where(F.col("last_batch") >= number), [*_DAY_KEY], "left_anti")
+        both = union_all([stored, unapplied]).groupBy(*_DAY_KEY)
+        return both.agg(*totals(*_SUMS), F.max("last_batch").alias("last_batch"))
+
+    run_together(
+        lake.spark,
+        lambda: table.merge(sums, added, table.days_of(plays)),
+        lambda: dropped_table(lake).insert_missing(dropped, ["event_id"]),
+    )
+
+
 def _group_days(day_sizes: list[tuple[date, int]], limit: int) -> list[list[date]]:
     """Consecutive days in groups of at most `limit` events; a larger day stands alone."""
     groups, size = [[]], 0

@@ -5,9 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from playlake.session import shared_folder
 from playlake.sources.lake import Lake
-from playlake.sources.storage import OwnFolder
+
+_POLL_SECONDS = 60
 
 
 class LateRowsError(RuntimeError):
@@ -25,28 +25,17 @@ def start_stream(
 
     With an interval such as `"5 minutes"` in `every` the stream runs until it is stopped. Without, it works through
     what has arrived and ends.
-
-    A batch is written to the shared folder first. `store` can then read it many times, whatever executors are lost,
-    and with adaptive execution, which Spark turns off for the frames of a stateful stream.
     """
-
-    def store_from_copy(batch: DataFrame, number: int) -> None:
-        with OwnFolder(lake.spark, shared_folder(lake.spark)) as folder:
-            batch.write.parquet(folder)
-            copy = lake.spark.read.schema(batch.schema).parquet(folder)
-            if number == 0 or not copy.isEmpty():
-                store(copy, number)
-
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{lake.root}/streams/{name}")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.foreachBatch(store_from_copy).start()
+    return writer.foreachBatch(store).start()
 
 
 def finish(query: StreamingQuery) -> None:
     """Wait for a stream to end. Rows lost to a watermark, which Spark only counts, stop it with an error."""
     ended = False
     while not ended:
-        ended = query.awaitTermination(60)
+        ended = query.awaitTermination(_POLL_SECONDS)
         lost = sum(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)
         if lost:
             query.stop()
