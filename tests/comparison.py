@@ -1,35 +1,28 @@
 """Comparing a Spark result with the result of DuckDB SQL over the same input tables."""
 
 import math
-import os
 from datetime import datetime
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 from playlake.schemas import SCHEMAS
 
 
-def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process database with a view for each input table in `data_dir`."""
-    connection = duckdb.connect()
-    for table in SCHEMAS:
-        path = f"{data_dir}/{table}.parquet"
-        if os.path.exists(path):
-            files = f"{path}/*.parquet" if os.path.isdir(path) else path
-            connection.read_parquet(files).create_view(table)
-    return connection
+def run_sql(data_dir: str, sql: str) -> pa.Table:
+    """Run `sql` in an in-process database that has a view for each input table in `data_dir`."""
+    with duckdb.connect() as connection:
+        for table in SCHEMAS:
+            connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+        return connection.sql(sql).to_arrow_table()
 
 
-def assert_same_result(result: DataFrame, connection: duckdb.DuckDBPyConnection, sql: str, open_columns=()) -> None:
+def assert_same_result(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns and types in the same order, and the same rows in any order."""
-    actual = result.drop(*open_columns).toArrow()
-    expected = connection.sql(sql).to_arrow_table()
-    assert _columns(actual) == _columns(expected)
+    assert _columns(actual) == _columns(expected), f"{_columns(actual)} instead of {_columns(expected)}"
+    for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected), strict=False):
+        assert got == wanted or all(map(_close, got, wanted)), f"{got!r:.500} instead of {wanted!r:.500}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
-    for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected), strict=True):
-        assert got == wanted or all(map(_close, got, wanted)), f"{got} instead of {wanted}"
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
