@@ -51,8 +51,12 @@ def _transform(lake: Lake, args: argparse.Namespace) -> DataFrame:
     """Take the raw files through bronze, silver and gold; by default all dates after the checkpoints."""
     if args.dates:
         loaded = transform.transform_dates(lake, args.dates)
+    elif args.changed_since:
+        loaded = transform.transform_changed(lake, args.changed_since)
+    elif args.latest:
+        loaded = transform.transform_latest(lake)
     else:
-        loaded = transform.transform_latest(lake) if args.latest else transform.transform_pending(lake)
+        loaded = transform.transform_pending(lake)
     return loaded.groupBy("load_date").count().toDF("load_date", "accounts").orderBy("load_date", ascending=False)
 
 
@@ -125,6 +129,7 @@ def _parser() -> argparse.ArgumentParser:
     which_dates = add("transform", _transform).add_mutually_exclusive_group()
     which_dates.add_argument("--latest", action="store_true", help="load each account's newest date")
     which_dates.add_argument("--dates", nargs="+", metavar="yyyy-MM-dd", help="load these dates")
+    which_dates.add_argument("--changed-since", metavar="yyyy-MM-dd", help="load late and rewritten files from here on")
 
     add("stream", _stream).add_argument("--every", help="keep running at this interval, such as '5 minutes'")
     add("archive", _archive)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playlake.plans.audience import journeys, reach, visitors
+from playlake.plans.audience import breakdowns, journeys, reach, visitors
 from playlake.schemas import EVENTS, METADATA
 from playlake.sources.inputs import read_input, read_inputs
 from playlake.sources.lake import Lake
@@ -33,6 +33,16 @@ def next_media_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return journeys.next_media(read_input(spark, data_dir, EVENTS))
 
 
+def embed_site_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays, visitors and completion of each media on each site that embeds it."""
+    return breakdowns.plays_by_site(read_input(spark, data_dir, EVENTS))
+
+
+def audience_by_country_and_device(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays, visitors and completion per country and kind of device."""
+    return breakdowns.plays_by_country_and_device(read_input(spark, data_dir, EVENTS))
+
+
 def approx_unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated audience of each media and of the whole library."""
     return reach.unique_visitors(read_input(spark, data_dir, EVENTS))

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playlake.functions.dates import utc_day
 from playlake.functions.paths import raw_path
 from playlake.plans.ingestion import checkpoints, landing, pages, responses, runs
 from playlake.schemas import LAKE_FILES, RESPONSES, RUNS, SNAPSHOT, STATS
+from playlake.session import materialize
 from playlake.sources.inputs import read_input, read_inputs
 from playlake.sources.lake import Lake
 
@@ -39,6 +41,12 @@ def ingestion_run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.drop("started_at", "failed_step", "load_date", "ingested_at_utc")
 
 
+def account_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each account's data lags behind the newest run of all, and how often it has failed in a row."""
+    outcomes = materialize(runs.run_outcomes(*read_inputs(spark, data_dir, RUNS, RESPONSES)).drop("response"))
+    return runs.freshness(outcomes, today=outcomes.agg(utc_day(F.max("started_at"))).first()[0])
+
+
 def commit_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Advance each account's checkpoint to its last successful run; the stored state, read back."""
     outcomes = runs.run_outcomes(*read_inputs(spark, data_dir, RUNS, RESPONSES))

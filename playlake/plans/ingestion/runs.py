@@ -1,5 +1,7 @@
 """What each ingestion run asked for, and how far it got."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from playlake.functions.json_values import is_object
 from playlake.functions.measures import is_true
 from playlake.functions.text import list_entries
 from playlake.operators.dedupe import daily_snapshots
+from playlake.operators.joins import lookup
 from playlake.plans.ingestion.responses import body_excerpt, parse_responses
 from playlake.schemas import DAILY, MEDIA_DATASETS
 
@@ -75,6 +78,24 @@ def run_outcomes(runs: DataFrame, responses: DataFrame) -> DataFrame:
     return stamp_runs(per_run.select("*", state.alias("state"), "failure.*").drop("failure"))
 
 
+def freshness(outcomes: DataFrame, today: date | None) -> DataFrame:
+    """Per account, its last successful run, how many days that lies before `today`, and the failures since."""
+    place = F.struct(*RUN_ORDER)
+    successes = outcomes.where(succeeded()).groupBy("account_id").agg(F.max(place).alias("last_success"))
+    last_start = F.max("last_success.started_at")
+    return (
+        lookup(outcomes, successes, ["account_id"])
+        .groupBy("account_id")
+        .agg(
+            F.count("*").alias("run_count"),
+            F.count_if(~succeeded()).alias("failed_count"),
+            F.count_if(~is_true(place <= F.col("last_success"))).alias("failures_in_a_row"),
+            F.when(last_start.isNotNull(), utc_stamp(last_start)).alias("last_successful_run_utc"),
+            F.datediff(F.lit(today), utc_day(last_start)).alias("days_behind"),
+        )
+    )
+
+
 def requested_snapshots(documents: DataFrame, runs: DataFrame) -> DataFrame:
     """The daily snapshots of the media that any run lists, with the number of such runs in `run_count`."""
     listed = requested_media(runs).groupBy("media_id").agg(F.count("*").alias("run_count"))

@@ -35,22 +35,28 @@ def shape_clusters(
 def duplicate_groups(library: DataFrame) -> DataFrame:
     """Group each account's media that a chain of equal titles or thumbnails connects; the least id names a group.
 
-    The media that share a title or thumbnail are each linked to the least of them, not to each other, so the
-    number of links stays linear however many share it.
+    The media that share a title are all stood for by the least of them, and likewise for a thumbnail. Chains then
+    only have to be followed between these anchors, with at most one link per media however many share a title.
     """
     marks = F.array(F.trim(F.lower("media_title")), "thumbnail_url")
     media = materialize(library.select("media_id", "account_id", marks.alias("marks")))
-    marked = media.select("media_id", "account_id", F.posexplode("marks").alias("kind", "mark")).where("mark != ''")
-    mark_key = ["account_id", "kind", "mark"]
-    shared = marked.groupBy(*mark_key).agg(F.min("media_id").alias("right"), F.count("*").alias("sharers"))
-    links = lookup(marked, shared.where("sharers > 1"), mark_key, "inner").where("media_id != right")
-    components = connected_components(links.select(F.col("media_id").alias("left"), "right"))
+    anchored = materialize(_anchors(media))
+    components = connected_components(anchored.select("left", "right").distinct()).withColumnRenamed("node", "left")
 
-    linked = materialize(components.withColumnRenamed("node", "media_id"))
+    linked = lookup(anchored, components, ["left"], "inner").select("media_id", "component")
     groups = linked.groupBy("component").agg(F.min("media_id").alias("group_id"), F.count("*").alias("group_size"))
-    return media.join(lookup(linked, groups, ["component"]), "media_id", "left").select(
+    return media.join(lookup(linked, groups, ["component"], "inner"), "media_id", "left").select(
         "media_id",
         "account_id",
         F.coalesce("group_id", "media_id").alias("group_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
     )
+
+
+def _anchors(media: DataFrame) -> DataFrame:
+    """The media that share any of their `marks`, with their anchors as `left` and `right`; these may be the same."""
+    marked = media.select("media_id", "account_id", F.posexplode("marks").alias("kind", "mark")).where("mark != ''")
+    mark_key = ["account_id", "kind", "mark"]
+    counted = marked.groupBy(*mark_key).agg(F.min("media_id").alias("anchor"), F.count("*").alias("sharers"))
+    sharing = lookup(marked, counted.where(F.col("sharers") > 1), mark_key, "inner")
+    return sharing.groupBy("media_id").agg(F.min("anchor").alias("left"), F.max("anchor").alias("right"))

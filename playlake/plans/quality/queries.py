@@ -31,6 +31,11 @@ def raw_document_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_checks.preview_documents(read_for_parsing(spark, data_dir, LAKE_FILES))
 
 
+def late_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loads whose files came days late, so that a transform on the day itself missed them."""
+    return raw_checks.late_arrivals(read_input(spark, data_dir, LAKE_FILES))
+
+
 def duplicate_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each gold table's key would repeat without de-duplication."""
     return audits.key_repeats(read_datasets(spark, data_dir, *GOLD))

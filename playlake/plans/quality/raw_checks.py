@@ -48,6 +48,17 @@ def path_keys(files: DataFrame) -> DataFrame:
     return keyed.withColumn("differs", is_true(F.col("file_media_id") != F.col("media_id")))
 
 
+def late_arrivals(files: DataFrame) -> DataFrame:
+    """The loads, per dataset, in which data files landed on a later UTC day than their load date."""
+    days_late = F.datediff(utc_day("modified_at"), F.col("load_date").try_cast("date"))
+    loads = data_files(files).groupBy("account_id", "dataset", "load_date")
+    return loads.agg(
+        F.count("*").alias("file_count"),
+        F.count_if(days_late > 0).alias("late_count"),
+        F.max(days_late).alias("max_days_late"),
+    ).where(F.col("late_count") > 0)
+
+
 def judge_files(files: DataFrame) -> DataFrame:
     """The raw JSON files with the `reason` to reject each, null if there is none, and the first `bad_field`."""
     path = F.col("path")

@@ -38,6 +38,11 @@ def retention_decay_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return dropoff.decay_fits(_curves(spark, data_dir))
 
 
+def curve_key_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each curve in one row: its points, average engagement and rewatch value."""
+    return rewatch.key_metrics(_curves(spark, data_dir))
+
+
 def rewatch_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three most rewatched seconds of each curve."""
     return rewatch.hotspots(_curves(spark, data_dir))

@@ -6,12 +6,28 @@ Windows and groups here span one curve, and so reuse the partitioning that the s
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playlake.functions.measures import ratio
+from playlake.functions.measures import ratio, total
 from playlake.operators.dedupe import top_per_key
 from playlake.plans.warehouse.entities import curve_seconds
 from playlake.schemas import SNAPSHOT
 
 
+def key_metrics(curves: DataFrame) -> DataFrame:
+    """One row per curve that has points: their number, their mean and peak views, and how many views are rewatches."""
+    rewatches = total("rewatch_value")
+    return (
+        curve_seconds(curves)
+        .groupBy(*SNAPSHOT, "engagement")
+        .agg(
+            F.count("*").cast("int").alias("curve_points"),
+            F.avg("engagement_value").alias("avg_engagement_value"),
+            F.max("engagement_value").alias("peak_engagement_value"),
+            rewatches.alias("rewatch_total"),
+            ratio(rewatches, F.sum("engagement_value")).alias("rewatch_share"),
+        )
+    )
+
+
 def hotspots(curves: DataFrame, count: int = 3) -> DataFrame:
     """Each curve's `count` most rewatched seconds; ties go to the earlier second.
 

@@ -130,34 +130,35 @@ def refresh_dashboard(
 ) -> dict[str, Table]:
     """Replace the stored rows of every panel, in `dashboard/<panel>`, from the marts; return the panels' tables.
 
-    By default all titles and dates are selected.
+    By default all titles and dates are selected. Stored rows have no order; the bar charts carry their ranks.
     """
     shown = selected_marts(lake, database, Selection(titles, dates))
     tables = {panel: lake.table("dashboard", panel, []) for panel in PANELS}
 
-    def store(**panels: DataFrame) -> None:
-        run_together(lake.spark, *(partial(tables[panel].overwrite, rows) for panel, rows in panels.items()))
-
     def store_bar_charts(facts: DataFrame) -> None:
         ranked = totals_by_title(facts)
-        store(plays_by_title=ranked.orderBy("play_rank"), visitors_by_title=ranked.orderBy("visitor_rank"))
+        tables["plays_by_title"].overwrite(ranked)
+        tables["visitors_by_title"].overwrite(ranked)
 
     def store_main_panels() -> None:
         # The preview holds all selected facts, so the other panels read it instead of repeating the mart's join.
-        store(preview=MAIN_MART.present(shown[MAIN_MART]))
+        tables["preview"].overwrite(shown[MAIN_MART])
         facts = tables["preview"].read()
-        summaries = {"kpis": headline_numbers, "metadata": distinct_descriptions, "trend": load_date_trend}
-        store_summaries = partial(store, **{panel: summary(facts) for panel, summary in summaries.items()})
-        run_together(lake.spark, partial(store_bar_charts, facts), store_summaries)
-
-    def store_other_marts() -> None:
-        store(
-            curve=CURVE_MART.present(shown[CURVE_MART]),
-            daily=DAILY_MART.present(shown[DAILY_MART]),
-            inventory=INVENTORY_MART.present(marts.with_instants(shown[INVENTORY_MART])),
+        run_together(
+            lake.spark,
+            lambda: store_bar_charts(facts),
+            lambda: tables["kpis"].overwrite(headline_numbers(facts)),
+            lambda: tables["metadata"].overwrite(distinct_descriptions(facts)),
+            lambda: tables["trend"].overwrite(load_date_trend(facts)),
         )
 
-    run_together(lake.spark, store_main_panels, store_other_marts)
+    run_together(
+        lake.spark,
+        store_main_panels,
+        lambda: tables["curve"].overwrite(shown[CURVE_MART]),
+        lambda: tables["daily"].overwrite(shown[DAILY_MART]),
+        lambda: tables["inventory"].overwrite(marts.with_instants(shown[INVENTORY_MART])),
+    )
     return tables
 
 

@@ -118,9 +118,15 @@ def main_rows(stats: DataFrame, metadata: DataFrame) -> DataFrame:
     return with_description(loaded, metadata)
 
 
-def curve_rows(curves: DataFrame, metadata: DataFrame) -> DataFrame:
-    """The curve mart, unordered. Titles are joined to whole curves, before these become seconds."""
-    return curve_seconds(with_description(daily_snapshots(curves), metadata))
+def ordered_curve_rows(curves: DataFrame, metadata: DataFrame) -> DataFrame:
+    """The curve mart, in its order.
+
+    Curves get their titles and are dealt into ranges of media while each is still one row. Their seconds are then
+    sorted where they are made, and never shuffled.
+    """
+    titled = with_description(daily_snapshots(curves), metadata)
+    seconds = curve_seconds(titled.repartitionByRange("media_id").sortWithinPartitions("media_id"))
+    return seconds.select(*CURVE_MART.columns).sortWithinPartitions(*CURVE_MART.order())
 
 
 def daily_rows(daily: DataFrame, metadata: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ def main_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def curve_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every second of every curve snapshot with its media's title, by media and second."""
-    return marts.CURVE_MART.present(marts.curve_rows(*read_inputs(spark, data_dir, CURVE, METADATA)))
+    return marts.ordered_curve_rows(*read_inputs(spark, data_dir, CURVE, METADATA))
 
 
 def daily_mart(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,12 +29,19 @@ from playlake.sources.tables import Days, Table
 OWNER = ("account_id",)
 LOAD = (*OWNER, "load_date")
 
+_FILE_VERSION = (*LOAD, "path", "modified_at")
+
 
 def quarantine_table(lake: Lake) -> Table:
     """The data files that hold no JSON object, with their content."""
     return lake.table("quarantine", "raw_files")
 
 
+def loaded_files_table(lake: Lake) -> Table:
+    """The files of every finished load, each with the time at which it was last changed."""
+    return lake.table("control", "loaded_files")
+
+
 def transform_latest(lake: Lake, files: DataFrame | None = None, run_at: datetime | None = None) -> DataFrame:
     """Load each account's newest date, as its statistics folders give it; return the loads."""
     loads = materialize(raw_zone.newest_stats_dates(_date_folders(lake, files)))
@@ -47,7 +54,7 @@ def transform_latest(lake: Lake, files: DataFrame | None = None, run_at: datetim
 def transform_dates(
     lake: Lake, dates: Sequence[str], files: DataFrame | None = None, run_at: datetime | None = None
 ) -> DataFrame:
-    """Load the given dates for every account that has them, such as after files came late; return the loads."""
+    """Load the given dates for every account that has them; return the loads."""
     loads = materialize(_offered_loads(lake, files).where(F.col("load_date").isin(list(dates))))
     load_files(lake, _files_of(lake, files, loads), loads, run_at)
     return loads
@@ -68,6 +75,22 @@ def transform_pending(lake: Lake, files: DataFrame | None = None, run_at: dateti
     return loads
 
 
+def transform_changed(
+    lake: Lake, since: str, files: DataFrame | None = None, run_at: datetime | None = None
+) -> DataFrame:
+    """From the date `since` on, redo each load with a file that was not loaded as it is now; return the loads.
+
+    This picks up the files that arrive, or are landed again, after the checkpoint has passed their date.
+    """
+    recent = materialize(_offered_loads(lake, files).where(F.col("load_date") >= since))
+    unseen, loaded = _files_of(lake, files, recent), loaded_files_table(lake)
+    if loaded.exists():
+        unseen = unseen.join(loaded.read(loaded.days_of(recent)), [*_FILE_VERSION], "left_anti")
+    loads = materialize(unseen.select(*LOAD).distinct())
+    load_files(lake, _files_of(lake, files, loads), loads, run_at)
+    return loads
+
+
 def load_files(lake: Lake, data_files: DataFrame, loads: DataFrame, run_at: datetime | None = None) -> None:
     """Replace the `loads`, distinct pairs of account and date, by their `data_files`.
 
@@ -92,6 +115,7 @@ def load_files(lake: Lake, data_files: DataFrame, loads: DataFrame, run_at: date
             lambda: quarantine.replace_within(raw_zone.non_documents(staged.read()), loads, days),
             lambda: store("audit", "missing_datasets", _missing_datasets(staged.read(), loads)),
         )
+        loaded_files_table(lake).replace_within(staged.read().select(*_FILE_VERSION), loads, days)
 
 
 def stored_row_counts(lake: Lake) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlake.operators.partitioning import cluster_width
-from playlake.session import materialize
+from playlake.session import scratch_folder
 from playlake.sources.storage import Storage
 
 FILES_PER_TASK = 2_000
@@ -133,9 +133,15 @@ def _file_keys(location: str) -> list[Column]:
 
 
 def _as_listing(entries: DataFrame) -> DataFrame:
-    """The entries that belong to an account, taken once, so that later jobs all see the same files."""
+    """The entries that belong to an account, stored once, so that later jobs all see the same files.
+
+    As a checkpoint the listing would keep the estimated size of the few folders that it grew from, and be broadcast.
+    """
+    spark = entries.sparkSession
     listing = entries.select(*_file_keys("location"), F.timestamp_micros("modified_micros").alias("modified_at"))
-    return materialize(listing.where(F.isnotnull("account_id")))
+    folder = scratch_folder(spark, "listing")
+    listing.where(F.isnotnull("account_id")).write.parquet(folder)
+    return spark.read.schema(listing.schema).parquet(folder)
 
 
 def _list_folders(entries: DataFrame, root: str, recursive: bool) -> DataFrame:

@@ -70,7 +70,7 @@ def test_each_account_loads_its_newest_date_and_a_rerun_adds_nothing(lake):
         assert set(rows_of(table.read(), LAYER_STAMPS[layer])) == {(at(3),)}
 
 
-def test_pending_dates_survive_a_stop_and_late_files_can_be_loaded_by_date(lake):
+def test_pending_dates_survive_a_stop_and_are_loaded_once(lake):
     files = [raw_file(STATS, n, "a", {"play_count": n}, account_id=account) for n in (1, 2) for account in (1, 2)]
     land(lake, [*files, lake_file(CHECKPOINT, {"last_load_date": day(1)})])
     with stop_at("gold/fact_media_engagement"):
@@ -87,9 +87,16 @@ def test_pending_dates_survive_a_stop_and_late_files_can_be_loaded_by_date(lake)
     assert transform.transform_pending(lake).isEmpty()
     assert file_contents(lake.root) == stored
 
-    land(lake, [raw_file(STATS, 2, "late", {"play_count": 7}, account_id=2)])
-    transform.transform_dates(lake, [day(2)])
-    assert facts(lake) == [*loaded, (2, day(2), "late", 7)]
+
+def test_only_loads_with_late_or_rewritten_files_are_loaded_again(lake):
+    land(lake, [raw_file(STATS, number, "a", {"play_count": number}) for number in (1, 2, 3, 4)])
+    transform.transform_dates(lake, [day(2), day(3), day(4)])
+    land(lake, [raw_file(STATS, 2, "late", {"play_count": 7}), raw_file(STATS, 3, "a", "<html>", hour=9)])
+    with stop_at("gold/fact_media_engagement"):
+        transform.transform_changed(lake, since=day(2))
+
+    assert rows_of(transform.transform_changed(lake, since=day(2))) == [(1, day(2)), (1, day(3))]
+    assert facts(lake) == [(1, day(2), "a", 2), (1, day(2), "late", 7), (1, day(4), "a", 4)]
 
 
 def test_the_workflow_resumes_between_its_stages_and_ignores_failed_runs(spark, lake):
