@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playlake.plans.ingestion.checkpoints import beyond_checkpoints
 from playlake.plans.ingestion.landing import ingest
 from playlake.plans.quality.audits import stored_key_repeats
 from playlake.plans.serving import dashboard, exports, marts
@@ -44,7 +45,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _ingest(lake: Lake, args: argparse.Namespace) -> DataFrame:
     """Land the captured answers as raw JSON files and advance the checkpoints."""
-    return ingest(lake, *read_inputs(lake.spark, args.data, RUNS, RESPONSES)).groupBy("source").count()
+    return ingest(lake, *_captured(lake, args)).groupBy("source").count()
 
 
 def _transform(lake: Lake, args: argparse.Namespace) -> DataFrame:
@@ -62,7 +63,7 @@ def _transform(lake: Lake, args: argparse.Namespace) -> DataFrame:
 
 def _workflow(lake: Lake, args: argparse.Namespace) -> DataFrame:
     """Ingest, transform the successful runs, and record an alert for each run."""
-    workflow.run_workflow(lake, *read_inputs(lake.spark, args.data, RUNS, RESPONSES))
+    workflow.run_workflow(lake, *_captured(lake, args))
     return workflow.alert_table(lake).read().groupBy("job", "state").count()
 
 
@@ -107,6 +108,11 @@ def _export(lake: Lake, args: argparse.Namespace) -> DataFrame:
     return count_rows(exports.export_tables(lake, args.database, args.output, selection), "table")
 
 
+def _captured(lake: Lake, args: argparse.Namespace) -> Sequence[DataFrame]:
+    captured = read_inputs(lake.spark, args.data, RUNS, RESPONSES)
+    return beyond_checkpoints(lake, *captured) if args.incremental else captured
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="playlake", description="A Spark lakehouse for video engagement statistics.")
     parser.add_argument("--master", help="the Spark master; by default that of the Spark configuration")
@@ -123,8 +129,11 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         return command
 
-    for command in (query, add("ingest", _ingest), add("workflow", _workflow), add("load", _load)):
+    ingesting = add("ingest", _ingest), add("workflow", _workflow)
+    for command in (query, *ingesting, add("load", _load)):
         command.add_argument("--data", required=True, help="the folder that holds the input tables")
+    for command in ingesting:
+        command.add_argument("--incremental", action="store_true", help="skip the runs up to each account's checkpoint")
 
     which_dates = add("transform", _transform).add_mutually_exclusive_group()
     which_dates.add_argument("--latest", action="store_true", help="load each account's newest date")

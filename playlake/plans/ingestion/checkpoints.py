@@ -8,9 +8,11 @@ Whatever is absent or unreadable falls back to 1970, field by field.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playlake.functions.dates import leading_day
+from playlake.functions.dates import iso_instant, leading_day
 from playlake.functions.json_values import text_member, with_json
+from playlake.functions.measures import is_true
 from playlake.functions.paths import CHECKPOINT_PATH
+from playlake.operators.joins import lookup
 from playlake.plans.ingestion.runs import succeeded
 from playlake.session import materialize
 from playlake.sources.lake import Lake
@@ -43,6 +45,18 @@ def write_checkpoints(lake: Lake, state: DataFrame) -> None:
     write_files(state.select("account_id", F.lit(CHECKPOINT_PATH).alias("path"), content.alias("content")), lake.root)
 
 
+def beyond_checkpoints(lake: Lake, runs: DataFrame, responses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The runs that started after their account's last successful one, and their answers."""
+    state = read_checkpoints(lake, runs.select("account_id").distinct())
+    reached = state.select("account_id", iso_instant(F.col("last_successful_run_utc")).alias("reached"))
+    is_done = is_true(F.unix_seconds("started_at") <= F.unix_seconds("reached"))
+    new_runs = materialize(lookup(runs, reached, ["account_id"]).where(~is_done).drop("reached"))
+    # Unlike the join, a bound on the id lets the scan skip the files of older runs.
+    first_id = new_runs.agg(F.min("run_id")).first()[0]
+    recent = responses.where(F.col("run_id") >= F.lit(first_id))
+    return new_runs, lookup(recent, new_runs.select("run_id"), ["run_id"], "left_semi")
+
+
 def advance_ingested(state: DataFrame, outcomes: DataFrame, forward_only: bool = False) -> DataFrame:
     """Move each account to its last successful run, if it has one among `outcomes`; `advanced` tells which did.
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlake.functions.measures import SECONDS_PER_HOUR, totals
-from playlake.operators.dedupe import current_snapshots, top_per_key
+from playlake.operators.dedupe import current_snapshots, latest, top_per_key
 from playlake.operators.joins import lookup, union_all
 from playlake.plans.warehouse.entities import current_library, inventory_records
 from playlake.session import materialize
@@ -60,16 +60,14 @@ def library_rollup(listings: DataFrame, stats: DataFrame) -> DataFrame:
 def library_changes(listings: DataFrame) -> DataFrame:
     """The media added, removed or edited between each account's consecutive listings.
 
-    Which run counts on each date, and which dates are neighbours, is settled on the keys alone. Each record then
-    enters two comparisons, as the new state of its own date and the old state of the next, in a single shuffle.
+    Which dates are neighbours is settled on the keys alone, so that no task holds all listings of an account. Each
+    record then enters two comparisons, as the new state of its own date and the old state of the next, in one shuffle.
     """
+    load = ["account_id", "load_date"]
     by_date = Window.partitionBy("account_id").orderBy("load_date")
-    calendar = (
-        listings.groupBy("account_id", "load_date")
-        .agg(F.max("ingested_at_utc").alias("ingested_at_utc"))
-        .withColumns({"earlier": F.lag("load_date").over(by_date), "later": F.lead("load_date").over(by_date)})
-    )
-    counting = lookup(listings, calendar, ["account_id", "load_date", "ingested_at_utc"], "inner")
+    neighbours = {"earlier": F.lag("load_date").over(by_date), "later": F.lead("load_date").over(by_date)}
+    calendar = listings.select(*load).distinct().withColumns(neighbours)
+    counting = latest(listings, load, ["ingested_at_utc"]).join(calendar, load, "left")
     state, nothing = F.struct("position", *WATCHED_FIELDS.values()), F.lit(None)
     sides = F.stack(F.lit(2), "load_date", "earlier", nothing, state, "later", "load_date", state, nothing)
     compared = (

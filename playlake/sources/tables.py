@@ -116,6 +116,10 @@ class Table:
         else:
             self.overwrite(rows)
 
+    def compact(self, days: Days = None) -> None:
+        """Rewrite `days` into few large files, such as after a stream has added a small one per batch."""
+        self.merge(self.read(days), lambda stored: stored, days)
+
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], days: Days = None) -> None:
         """Replace the days of `rows` by `combine(their stored rows)`; with nothing stored, by `rows` themselves.
 

@@ -3,7 +3,7 @@
 import json
 
 from playlake.plans.ingestion import landing, pages, responses
-from playlake.plans.ingestion.checkpoints import read_checkpoints
+from playlake.plans.ingestion.checkpoints import beyond_checkpoints, read_checkpoints
 from playlake.schemas import CURVE, DAILY, INVENTORY, METADATA, RESPONSES, RUNS, STATS
 from tests.builders import (
     account_root,
@@ -101,6 +101,15 @@ def test_an_unreadable_checkpoint_falls_back_field_by_field(spark, lake):
     ]
 
 
+def test_an_incremental_ingestion_takes_only_the_runs_after_the_checkpoint(spark, lake):
+    reached = {1: stamp(2), 2: "soon"}
+    land(lake, [lake_file(CHECKPOINT, {"last_successful_run_utc": text}, key) for key, text in reached.items()])
+    runs = [run(1, "a", 1, account_id=2), run(2, "a", 1), run(3, "a", 2, hour=6.0001), run(4, "a", 2, hour=7)]
+    answers = frame(spark, RESPONSES, [answer(run_id, STATS, "a", {}) for run_id in range(6)])
+    new_runs, their_answers = beyond_checkpoints(lake, frame(spark, RUNS, runs), answers)
+    assert rows_of(new_runs, "run_id") == rows_of(their_answers, "run_id") == [(1,), (4,)]
+
+
 def test_a_failed_metadata_fetch_lands_as_an_error_document(lake):
     answers = [
         answer(1, METADATA, "a", {"name": "Early"}),

@@ -134,6 +134,7 @@ def busiest_task(spark, configure):
         "main_mart_as_of",
         "play_spike_days",
         "folder_rollup",
+        "inventory_changes",
         "duplicate_key_audit",
         "append_rerun_fanout",
         "ingestion_run_outcomes",

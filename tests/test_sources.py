@@ -60,6 +60,13 @@ class TestTables:
         table.append(values(spark, ROW, []))
         assert rows_of(table.read(["01"])) == [(None, 2, "01"), ("a", 1, "01"), ("b", 6, "01")]
 
+    def test_compacting_leaves_one_file_for_a_small_day(self, spark, table):
+        table.append(values(spark, ROW, [("a", 1, "01")]))
+        before = rows_of(table.read())
+        table.compact(["01"])
+        assert rows_of(table.read()) == before
+        assert len(file_contents(f"{table.path}/load_date=01", "*.parquet")) == 1
+
     def test_later_loads_may_add_columns_and_nested_fields(self, spark, table):
         table.append(values(spark, "load_date string, extra struct<x: int>", [("03", {"x": 1})]))
         table.append(values(spark, "load_date string, extra struct<x: int, y: int>", [("04", {"x": 2, "y": 3})]))
