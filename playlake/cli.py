@@ -12,12 +12,12 @@ from playlake.plans.quality.audits import stored_key_repeats
 from playlake.plans.serving import dashboard, exports, marts
 from playlake.plans.warehouse import archive, loads, transform, workflow
 from playlake.reports import all_queries
-from playlake.schemas import DATASETS, RESPONSES, RUNS
+from playlake.schemas import DATASETS
 from playlake.session import build_session
 from playlake.sources.catalog import count_rows
-from playlake.sources.inputs import read_datasets, read_inputs
+from playlake.sources.inputs import read_captured, read_datasets
 from playlake.sources.lake import Lake
-from playlake.sources.raw_files import stream_files
+from playlake.sources.raw_files import read_account_root, stream_files
 from playlake.streaming.documents import start_bronze
 from playlake.streaming.runner import finish
 
@@ -50,14 +50,15 @@ def _ingest(lake: Lake, args: argparse.Namespace) -> DataFrame:
 
 def _transform(lake: Lake, args: argparse.Namespace) -> DataFrame:
     """Take the raw files through bronze, silver and gold; by default all dates after the checkpoints."""
+    files = read_account_root(lake.spark, args.raw, args.account) if args.raw else None
     if args.dates:
-        loaded = transform.transform_dates(lake, args.dates)
+        loaded = transform.transform_dates(lake, args.dates, files)
     elif args.changed_since:
-        loaded = transform.transform_changed(lake, args.changed_since)
+        loaded = transform.transform_changed(lake, args.changed_since, files)
     elif args.latest:
-        loaded = transform.transform_latest(lake)
+        loaded = transform.transform_latest(lake, files)
     else:
-        loaded = transform.transform_pending(lake)
+        loaded = transform.transform_pending(lake, files)
     return loaded.groupBy("load_date").count().toDF("load_date", "accounts").orderBy("load_date", ascending=False)
 
 
@@ -93,7 +94,8 @@ def _audit(lake: Lake, _: argparse.Namespace) -> DataFrame:
 
 def _publish(lake: Lake, args: argparse.Namespace) -> DataFrame:
     """Register the tables and the four marts in the SQL catalog."""
-    marts.publish_marts(lake, args.database)
+    marts.publish_catalog(lake, args.database)
+    marts.define_marts(lake, args.database)
     return marts.catalog_row_counts(lake, args.database)
 
 
@@ -109,7 +111,7 @@ def _export(lake: Lake, args: argparse.Namespace) -> DataFrame:
 
 
 def _captured(lake: Lake, args: argparse.Namespace) -> Sequence[DataFrame]:
-    captured = read_inputs(lake.spark, args.data, RUNS, RESPONSES)
+    captured = read_captured(lake.spark, args.data)
     return beyond_checkpoints(lake, *captured) if args.incremental else captured
 
 
@@ -135,7 +137,10 @@ def _parser() -> argparse.ArgumentParser:
     for command in ingesting:
         command.add_argument("--incremental", action="store_true", help="skip the runs up to each account's checkpoint")
 
-    which_dates = add("transform", _transform).add_mutually_exclusive_group()
+    transforming = add("transform", _transform)
+    transforming.add_argument("--raw", help="read the raw/ folder of one account here, instead of those in the lake")
+    transforming.add_argument("--account", type=int, default=1, help="the id to give that account (%(default)s)")
+    which_dates = transforming.add_mutually_exclusive_group()
     which_dates.add_argument("--latest", action="store_true", help="load each account's newest date")
     which_dates.add_argument("--dates", nargs="+", metavar="yyyy-MM-dd", help="load these dates")
     which_dates.add_argument("--changed-since", metavar="yyyy-MM-dd", help="load late and rewritten files from here on")

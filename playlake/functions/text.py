@@ -9,7 +9,7 @@ WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 # Characters that cannot stand in a folder name. The escape character comes first, so that it is escaped only once.
 UNSAFE_IN_FOLDERS = "%/\\:\0"
 
-_REPLACEMENT = "�"
+_REPLACEMENT = "\N{REPLACEMENT CHARACTER}"
 
 
 def list_entries(text: Column | str) -> Column:

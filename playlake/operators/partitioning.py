@@ -3,42 +3,55 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 KIB, MIB = 2**10, 2**20
 
-# Less compressed input than this is not worth a task of its own.
+# Less compressed input, or output, than this is not worth a task of its own.
 MIN_TASK_BYTES = 512 * KIB
+MIN_FILE_BYTES = 4 * MIB
 
 # The usual size of a Parquet row group, which is the least that a scan hands to one task.
 ROW_GROUP_BYTES = 128 * MIB
 
+# Beyond this many times the cluster's width, tasks grow instead of becoming more; each one costs the scheduler.
+MAX_WAVES = 10
+
 
 def cluster_width(spark: SparkSession) -> int:
     """Enough tasks to fill the cluster, also while its executors are still starting."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def tasks_for(spark: SparkSession, work: int, per_task: int) -> int:
+    """How many tasks `work` takes at `per_task` each, within what the cluster can schedule."""
+    return min(work // per_task, MAX_WAVES * cluster_width(spark))
+
+
 def scanned_bytes(rows: DataFrame) -> int:
     """Roughly the size of the files behind `rows`, which must stem from one table. No job runs."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a table that may have fewer row groups than the cluster has cores out to all cores.
+    """Deal out a table whose few row groups would leave most cores idle, ahead of costly work per row.
 
-    Worth it ahead of costly work per row, such as parsing. A table that is large enough already is not shuffled.
+    A table that is too small to matter, or large enough to fill the cluster anyway, is not even looked at.
     """
     cores, size = rows.sparkSession.sparkContext.defaultParallelism, scanned_bytes(rows)
     tasks = min(cores, size // MIN_TASK_BYTES)
-    row_groups = max(size // ROW_GROUP_BYTES, 1)
-    return rows.repartition(tasks) if tasks > 2 * row_groups else rows
+    if tasks <= 2 or size >= cores * ROW_GROUP_BYTES:
+        return rows
+    busy_tasks = rows.select(F.spark_partition_id()).distinct().count()
+    return rows.repartition(tasks) if tasks > 2 * busy_tasks else rows
 
 
-def in_ranges(rows: DataFrame, order: Sequence[str], task_bytes: int) -> DataFrame:
-    """Sort a table's rows into ranges of at most about `task_bytes` of its files, and into one per core if it can.
+def in_ranges(rows: DataFrame, order: Sequence[str], growth: int) -> DataFrame:
+    """Sort a table's rows into ranges that will each fill about a row group once they have grown `growth` times.
 
-    For rows that are about to be multiplied; adaptive execution would size their tasks by what they are now.
+    For rows that are about to be exploded; adaptive execution would size their tasks by what they are now.
     """
-    cores, size = rows.sparkSession.sparkContext.defaultParallelism, scanned_bytes(rows)
-    tasks = max(min(cores, size // MIN_TASK_BYTES), size // task_bytes)
+    spark, size = rows.sparkSession, scanned_bytes(rows) * growth
+    for_all_cores = min(spark.sparkContext.defaultParallelism, size // MIN_FILE_BYTES)
+    tasks = max(for_all_cores, tasks_for(spark, size, ROW_GROUP_BYTES))
     return rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order) if tasks > 1 else rows

@@ -21,7 +21,7 @@ SKETCH_BITS = 14
 
 
 def unique_visitors(events: DataFrame) -> DataFrame:
-    """The audience of each media (scope `media`), and that of the whole library (scope `all`) from the same sketches."""
+    """The audience of each media (scope `media`) and of the whole library (scope `all`), from the same sketches."""
     sketches = events.where(F.isnotnull("visitor_id")).groupBy("media_id").agg(_sketch())
     per_media = sketches.select(
         F.lit("media").alias("scope"), "media_id", F.hll_sketch_estimate("sketch").alias("unique_visitors")

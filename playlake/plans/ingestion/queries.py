@@ -8,20 +8,20 @@ from playlake.functions.paths import raw_path
 from playlake.plans.ingestion import checkpoints, landing, pages, responses, runs
 from playlake.schemas import LAKE_FILES, RESPONSES, RUNS, SNAPSHOT, STATS
 from playlake.session import materialize
-from playlake.sources.inputs import read_input, read_inputs
+from playlake.sources.inputs import read_captured, read_input, read_inputs, read_spread
 from playlake.sources.lake import Lake
 
 
 def ingest_raw_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land all runs' answers as stamped raw files and commit the checkpoints; one row per file, its id unescaped."""
-    files = landing.ingest(Lake.scratch(spark), *read_inputs(spark, data_dir, RUNS, RESPONSES))
+    files = landing.ingest(Lake.scratch(spark), *read_captured(spark, data_dir))
     path = raw_path(F.col("source"), F.col("media_id"), F.col("source"))
     return files.select("account_id", path.alias("path"), "run_id", "ingested_at_utc", "record_count")
 
 
 def ingest_visitor_exploration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land what the visitor-level endpoints returned; one log row per run, media and endpoint."""
-    log = landing.explore_visitors(Lake.scratch(spark), *read_inputs(spark, data_dir, RUNS, RESPONSES))
+    log = landing.explore_visitors(Lake.scratch(spark), *read_captured(spark, data_dir))
     return log.select(
         "run_id", "media_id", "source", "load_date", "status", "record_count", "kept_count", "failed_page", "error"
     )
@@ -29,7 +29,7 @@ def ingest_visitor_exploration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_metadata_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the metadata answers, failed ones as error documents; one row per run and media."""
-    documents = landing.ingest_metadata(Lake.scratch(spark), *read_inputs(spark, data_dir, RUNS, RESPONSES))
+    documents = landing.ingest_metadata(Lake.scratch(spark), *read_captured(spark, data_dir))
     return documents.select(
         "run_id", *SNAPSHOT, "ingested_at_utc", "failed", "hashed_id", "media_title", "duration", "metadata_error"
     )
@@ -37,19 +37,19 @@ def ingest_metadata_with_fallback(spark: SparkSession, data_dir: str) -> DataFra
 
 def ingestion_run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each run succeeded, and which request stopped it."""
-    outcomes = runs.run_outcomes(*read_inputs(spark, data_dir, RUNS, RESPONSES))
+    outcomes = runs.run_outcomes(*read_captured(spark, data_dir))
     return outcomes.drop("started_at", "failed_step", "load_date", "ingested_at_utc")
 
 
 def account_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each account's data lags behind the newest run of all, and how often it has failed in a row."""
-    outcomes = materialize(runs.run_outcomes(*read_inputs(spark, data_dir, RUNS, RESPONSES)).drop("response"))
+    outcomes = materialize(runs.run_outcomes(*read_captured(spark, data_dir)).drop("response"))
     return runs.freshness(outcomes, today=outcomes.agg(utc_day(F.max("started_at"))).first()[0])
 
 
 def commit_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Advance each account's checkpoint to its last successful run; the stored state, read back."""
-    outcomes = runs.run_outcomes(*read_inputs(spark, data_dir, RUNS, RESPONSES))
+    outcomes = runs.run_outcomes(*read_captured(spark, data_dir))
     state = checkpoints.commit_runs(Lake.scratch(spark), outcomes, read_input(spark, data_dir, LAKE_FILES))
     return state.select("account_id", "last_successful_run_utc", "last_load_date", "advanced")
 
@@ -67,7 +67,7 @@ def unwrap_response_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assemble_inventory_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's inventory as one ordered list, from page 1 through the first short page."""
-    return pages.assemble_inventories(Lake.scratch(spark), read_input(spark, data_dir, RESPONSES))
+    return pages.assemble_inventories(Lake.scratch(spark), read_spread(spark, data_dir, RESPONSES))
 
 
 def quarantine_failed_responses(spark: SparkSession, data_dir: str) -> DataFrame:

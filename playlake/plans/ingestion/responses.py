@@ -21,7 +21,9 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     """Add the body as `json` and the `reason` why the answer is unusable. Exactly one of the two is null."""
     status = F.col("http_status")
     reason = (
-        F.when(status.isNull(), "no_answer").when(status != HTTP_OK, "http_error").when(F.isnull("json"), "invalid_json")
+        F.when(status.isNull(), "no_answer")
+        .when(status != HTTP_OK, "http_error")
+        .when(F.isnull("json"), "invalid_json")
     )
     return with_json(responses, f"CASE WHEN http_status = {HTTP_OK} THEN body END").withColumn("reason", reason)
 

@@ -7,7 +7,7 @@ from playlake.plans.models import engagement, forecast, grouping, segments
 from playlake.plans.warehouse.entities import current_days, current_library
 from playlake.schemas import CURVE, DAILY, EVENTS, INVENTORY, METADATA, STATS
 from playlake.session import materialize
-from playlake.sources.inputs import read_input, read_inputs
+from playlake.sources.inputs import read_input, read_inputs, read_spread
 from playlake.sources.lake import Lake
 
 
@@ -23,14 +23,14 @@ def duplicate_media_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_daily_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast the last finished week from the days before it. The errors go to `audit/forecast_errors`."""
-    results = materialize(forecast.backtest(current_days(read_input(spark, data_dir, DAILY))))
+    results = materialize(forecast.backtest(current_days(read_spread(spark, data_dir, DAILY))))
     Lake.scratch(spark).table("audit", "forecast_errors", []).overwrite(forecast.backtest_errors(results))
     return results
 
 
 def forecast_coming_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each media's expected plays on the running day and the six after it."""
-    return forecast.forecast_coming_week(current_days(read_input(spark, data_dir, DAILY)))
+    return forecast.forecast_coming_week(current_days(read_spread(spark, data_dir, DAILY)))
 
 
 def predict_media_engagement(spark: SparkSession, data_dir: str) -> DataFrame:

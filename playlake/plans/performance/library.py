@@ -31,7 +31,8 @@ def best_per_folder(listings: DataFrame, stats: DataFrame, ranks: int = 3) -> Da
     filed = current_library(listings).where(F.isnotnull("folder_hashed_id"))
     media = materialize(filed.select("media_id", *FOLDER, "folder_name", "media_title").join(plays, "media_id"))
     counts = media.select(*FOLDER, "play_count").distinct()
-    return lookup(media, top_per_key(counts, FOLDER, [F.desc("play_count")], ranks, "play_rank"), counts.columns, "inner")
+    best_counts = top_per_key(counts, FOLDER, [F.desc("play_count")], ranks, "play_rank")
+    return lookup(media, best_counts, counts.columns, "inner")
 
 
 def library_rollup(listings: DataFrame, stats: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from playlake.operators.joins import join_as_of, lookup
 from playlake.operators.ordering import top_rows, with_position
 from playlake.plans.warehouse.entities import gold_rows, gold_view
 from playlake.schemas import METADATA, SNAPSHOT
+from playlake.session import materialize
 
 
 def current_descriptions(metadata: DataFrame, *columns: str) -> DataFrame:
@@ -31,7 +32,7 @@ def most_played(stats: DataFrame, metadata: DataFrame, count: int = 10) -> DataF
     Only those ids are broadcast, so that the metadata of all other media is dropped where it is read.
     """
     played = current_snapshots(stats).where(F.isnotnull("play_count"))
-    top = top_rows(played, [F.desc("play_count"), F.col("media_id")], count, "play_rank")
+    top = materialize(top_rows(played, [F.desc("play_count"), F.col("media_id")], count, "play_rank"))
     their_metadata = metadata.join(F.broadcast(top.select("media_id")), "media_id", "left_semi")
     return top.join(current_descriptions(their_metadata, "media_title"), "media_id", "left").select(
         "play_rank", "media_id", "media_title", "play_count", "visitors", "hours_watched", "engagement"

@@ -7,7 +7,7 @@ from playlake.plans.performance import library, media, trends
 from playlake.plans.serving.marts import main_rows
 from playlake.plans.warehouse.entities import current_days, silver_view
 from playlake.schemas import AGGREGATED, DAILY, INVENTORY, METADATA, STATS
-from playlake.sources.inputs import read_input, read_inputs
+from playlake.sources.inputs import read_input, read_inputs, read_spread
 
 
 def average_watch_duration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def main_mart_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_engagement_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loads, plays and hours per calendar day, with a rolling week and the same day a week before."""
-    return trends.calendar_trend(current_days(read_input(spark, data_dir, DAILY)))
+    return trends.calendar_trend(current_days(read_spread(spark, data_dir, DAILY)))
 
 
 def snapshot_growth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +47,7 @@ def snapshot_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def play_spike_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a media was played far more than usual."""
-    return trends.spike_days(current_days(read_input(spark, data_dir, DAILY)))
+    return trends.spike_days(current_days(read_spread(spark, data_dir, DAILY)))
 
 
 def top_videos_per_folder(spark: SparkSession, data_dir: str) -> DataFrame:

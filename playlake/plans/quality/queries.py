@@ -6,29 +6,29 @@ from playlake.plans.quality import audits, raw_checks
 from playlake.plans.warehouse.entities import GOLD
 from playlake.plans.warehouse.raw_zone import FILE_KEY
 from playlake.schemas import AGGREGATED, CURVE, DAILY, LAKE_FILES, MEDIA_DATASETS, METADATA, STATS
-from playlake.sources.inputs import read_datasets, read_for_parsing, read_input, read_inputs
+from playlake.sources.inputs import read_datasets, read_input, read_inputs, read_spread
 from playlake.sources.lake import Lake
 
 
 def raw_path_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw file's dataset, date and media from its path, and whether its content names another media."""
-    return raw_checks.path_keys(read_for_parsing(spark, data_dir, LAKE_FILES))
+    return raw_checks.path_keys(read_spread(spark, data_dir, LAKE_FILES))
 
 
 def quarantine_raw_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the raw JSON files; the misplaced, corrupt and off-schema ones that were set aside."""
-    _, rejected = raw_checks.validate_files(Lake.scratch(spark), read_for_parsing(spark, data_dir, LAKE_FILES))
+    _, rejected = raw_checks.validate_files(Lake.scratch(spark), read_spread(spark, data_dir, LAKE_FILES))
     return rejected.read().select(*FILE_KEY, "reason", "bad_field")
 
 
 def raw_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types that the raw documents really hold, and since when."""
-    return raw_checks.report_schemas(Lake.scratch(spark), read_for_parsing(spark, data_dir, LAKE_FILES))
+    return raw_checks.report_schemas(Lake.scratch(spark), read_spread(spark, data_dir, LAKE_FILES))
 
 
 def raw_document_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most recently landed documents of each dataset."""
-    return raw_checks.preview_documents(read_for_parsing(spark, data_dir, LAKE_FILES))
+    return raw_checks.preview_documents(read_spread(spark, data_dir, LAKE_FILES))
 
 
 def late_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:

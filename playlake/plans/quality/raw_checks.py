@@ -137,6 +137,6 @@ def report_schemas(lake: Lake, files: DataFrame) -> DataFrame:
 def _written_type(field: Column, value: Column) -> Column:
     """The JSON type as written. Whether a number beyond 64 bits was an integer shows only in the text."""
     spellings = F.filter(F.map_entries(F.from_json("content", "map<string,string>")), lambda entry: entry.key == field)
-    is_huge = (json_type(value) == "decimal") & (F.abs(value.try_cast("double")) >= 2.0**63)
+    is_huge = is_true(F.abs(value.try_cast("double")) >= 2.0**63) & (json_type(value) == "decimal")
     is_integer = F.try_element_at(spellings, F.lit(-1))["value"].rlike(r"^-?\d+$")
     return F.when(is_huge & is_integer, "integer").otherwise(json_type(value))

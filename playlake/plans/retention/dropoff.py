@@ -78,7 +78,8 @@ def milestone_trend(curves: DataFrame) -> DataFrame:
         (F.nullif(under_half, F.lit(0)) - 1).cast("int").alias("half_life_second"),
     )
     by_load = Window.partitionBy("media_id").orderBy("load_date")
-    return milestones.withColumns({f"previous_{name}": F.lag(name).over(by_load) for name in ("load_date", "completion")})
+    previous = {f"previous_{name}": F.lag(name).over(by_load) for name in ("load_date", "completion")}
+    return milestones.withColumns(previous)
 
 
 def length_benchmarks(curves: DataFrame, percents: Sequence[int] = range(0, 101, 5)) -> DataFrame:

@@ -3,7 +3,7 @@
 Each can be computed straight from parsed documents, or served as a SQL view over the lake's registered tables.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -134,10 +134,10 @@ def daily_rows(daily: DataFrame, metadata: DataFrame) -> DataFrame:
     return with_description(gold_view(DAILY, daily), metadata)
 
 
-def publish_catalog(lake: Lake, database: str) -> None:
-    """Register the lake's tables in `database` under their SQL names."""
+def publish_catalog(lake: Lake, database: str, names: Iterable[str] = tuple(CATALOG_NAMES)) -> None:
+    """Register the lake's tables in `database` under their SQL names; by default all seven."""
     tables = {name: layer_tables(lake, dataset)[layer] for name, (layer, dataset) in CATALOG_NAMES.items()}
-    register_tables(lake, database, tables)
+    register_tables(lake, database, {name: tables[name] for name in names})
 
 
 def catalog_row_counts(lake: Lake, database: str) -> DataFrame:
@@ -145,12 +145,17 @@ def catalog_row_counts(lake: Lake, database: str) -> DataFrame:
     return count_rows({name: lake.spark.table(sql_name(database, name)) for name in CATALOG_NAMES}, "table_name")
 
 
-def publish_marts(lake: Lake, database: str) -> dict[Mart, DataFrame]:
-    """Register the tables, define the marts as views over them, and return the views."""
+def define_marts(lake: Lake, database: str) -> dict[Mart, DataFrame]:
+    """Define the marts as views over the gold tables registered in `database`, and return the views."""
     spark = lake.spark
-    publish_catalog(lake, database)
     dimension = layer_tables(lake, METADATA)["gold"].schema()
     keys = [name for name in ("account_id", *SNAPSHOT) if name in dimension.names]
     for mart in MARTS:
         spark.sql(mart.view_sql(database, keys))
     return {mart: spark.table(sql_name(database, mart.view)) for mart in MARTS}
+
+
+def publish_marts(lake: Lake, database: str) -> dict[Mart, DataFrame]:
+    """Register the gold tables as they are now, and return the marts' views over them."""
+    publish_catalog(lake, database, _GOLD_NAMES.values())
+    return define_marts(lake, database)

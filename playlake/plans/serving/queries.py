@@ -1,6 +1,7 @@
 """The marts and dashboard over a folder of input tables. Jobs that write use a new lake in the shared folder."""
 
 import posixpath
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -100,7 +101,7 @@ def export_inventory_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def register_catalog_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the lake and publish seven of its tables under SQL names; their row counts, through those names."""
-    lake, database = _loaded_lake(spark, data_dir)
+    lake, database = _loaded_lake(spark, data_dir, gold_only=GOLD.keys() - {STATS})
     marts.publish_catalog(lake, database)
     return marts.catalog_row_counts(lake, database)
 
@@ -108,8 +109,8 @@ def register_catalog_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_refresh(spark: SparkSession, data_dir: str, selection: Selection | None = None) -> DataFrame:
     """Load the lake and store the data behind every panel; the stored panels' row counts."""
     selection = selection or Selection()
-    panels = dashboard.refresh_dashboard(*_loaded_lake(spark, data_dir), selection.titles, selection.dates)
-    return dashboard.panel_row_counts(panels)
+    lake, database = _loaded_lake(spark, data_dir, gold_only=GOLD.keys())
+    return dashboard.panel_row_counts(dashboard.refresh_dashboard(lake, database, selection.titles, selection.dates))
 
 
 def _main_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,8 +121,8 @@ def _shown_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return Selection().apply(_main_rows(spark, data_dir))
 
 
-def _loaded_lake(spark: SparkSession, data_dir: str) -> tuple[Lake, str]:
+def _loaded_lake(spark: SparkSession, data_dir: str, gold_only: Collection[str]) -> tuple[Lake, str]:
     """A new lake with all gold tables, and a database name that is as unique as its folder."""
     lake = Lake.scratch(spark)
-    load_datasets(lake, read_datasets(spark, data_dir, *GOLD))
+    load_datasets(lake, read_datasets(spark, data_dir, *GOLD), gold_only=gold_only)
     return lake, posixpath.basename(lake.root)

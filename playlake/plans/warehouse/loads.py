@@ -3,7 +3,7 @@
 Each layer is built from the stored layer below it, so the input is read once, and all carry the same run time.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import UTC, datetime
 from functools import partial
 
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from playlake.functions.dates import run_time
 from playlake.functions.keys import surrogate_key
-from playlake.operators.partitioning import MIB, in_ranges
+from playlake.operators.partitioning import in_ranges
 from playlake.plans.warehouse.entities import GOLD, counting_documents, daily_records, gold_rows, silver_rows
 from playlake.schemas import CURVE, DAILY, INVENTORY, SNAPSHOT
 from playlake.session import run_together
@@ -27,8 +27,8 @@ LAYER_STAMPS = {
     "audit": "audit_timestamp",
 }
 
-# So many bytes of stored curves hold about three million seconds, which make a gold file of 200 MB.
-CURVE_BYTES_PER_TASK = 6 * MIB
+# A curve takes about this many times more space as keyed seconds than as two arrays.
+CURVE_GROWTH = 25
 
 # Writes rows to a layer's table of some name, and returns them as stored.
 Store = Callable[[str, str, DataFrame], DataFrame]
@@ -43,12 +43,12 @@ def layer_tables(lake: Lake, dataset: str) -> dict[str, Table]:
 
 
 def refine(dataset: str, documents: DataFrame, store: Store, owner: Sequence[str] = ()) -> DataFrame:
-    """Store the layers above bronze for the stored documents that count; return the top layer's rows.
+    """Store the layers above bronze for the documents that count; return the top layer's rows.
 
     Curves are put in order while each is still one row. Their seconds then fill few files per date, sorted by media.
     """
     if dataset == CURVE:
-        documents = in_ranges(documents, ["load_date", *owner, "media_id"], CURVE_BYTES_PER_TASK)
+        documents = in_ranges(documents, ["load_date", *owner, "media_id"], CURVE_GROWTH)
 
     def layers() -> DataFrame:
         silver = store("silver", dataset, silver_rows(dataset, documents, owner))
@@ -80,10 +80,26 @@ def load_documents(lake: Lake, dataset: str, documents: DataFrame, run_at: datet
     return refine(dataset, counting_documents(dataset, bronze.read(days)), store)
 
 
-def load_datasets(lake: Lake, documents: Mapping[str, DataFrame], run_at: datetime | None = None) -> None:
-    """Load several datasets side by side, under one run time."""
+def load_gold(lake: Lake, dataset: str, documents: DataFrame, run_at: datetime | None = None) -> None:
+    """Replace the dates of `documents` in the gold table alone. With no bronze to add to, each must be complete."""
+
+    def store(layer: str, name: str, rows: DataFrame) -> DataFrame:
+        if layer == "gold":
+            table = lake.table(layer, name)
+            days = table.days_of(documents) if table.exists() else None
+            table.overwrite(rows.withColumn(LAYER_STAMPS[layer], run_time(run_at)), days)
+        return rows
+
+    refine(dataset, counting_documents(dataset, documents), store)
+
+
+def load_datasets(
+    lake: Lake, documents: Mapping[str, DataFrame], run_at: datetime | None = None, gold_only: Collection[str] = ()
+) -> None:
+    """Load several datasets side by side, under one run time. Those in `gold_only` get no lower layers."""
     run_at = run_at or datetime.now(UTC)
-    run_together(lake.spark, *(partial(load_documents, lake, name, rows, run_at) for name, rows in documents.items()))
+    loaders = {name: load_gold if name in gold_only else load_documents for name in documents}
+    run_together(lake.spark, *(partial(load, lake, name, documents[name], run_at) for name, load in loaders.items()))
 
 
 def append_documents(lake: Lake, dataset: str, documents: DataFrame, run_at: datetime | None = None) -> DataFrame:

@@ -10,20 +10,8 @@ from playlake.operators.dedupe import daily_snapshots, earliest
 from playlake.operators.ordering import newest_days
 from playlake.plans.warehouse import archive, evolution, loads, merges, raw_zone, transform, workflow
 from playlake.plans.warehouse.entities import DAILY_MEASURES
-from playlake.schemas import (
-    AGGREGATED,
-    COUNT,
-    CURVE,
-    DAILY,
-    INVENTORY,
-    LAKE_FILES,
-    METADATA,
-    RESPONSES,
-    RUNS,
-    SNAPSHOT,
-    STATS,
-)
-from playlake.sources.inputs import read_for_parsing, read_input, read_inputs
+from playlake.schemas import AGGREGATED, COUNT, CURVE, DAILY, INVENTORY, LAKE_FILES, METADATA, SNAPSHOT, STATS
+from playlake.sources.inputs import read_captured, read_input, read_spread
 from playlake.sources.lake import Lake
 from playlake.sources.tables import Table
 
@@ -74,7 +62,7 @@ def reload_replace_dates(spark: SparkSession, data_dir: str, reloaded_dates: int
 
 def upsert_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the overlapping loads into one current row per media and day."""
-    merged = _merge_newest_last(merges.merge_daily_stats, read_input(spark, data_dir, DAILY))
+    merged = _merge_newest_last(merges.merge_daily_stats, read_spread(spark, data_dir, DAILY))
     return merged.select(
         "media_id", "stat_date", "load_date", "first_load_date", *DAILY_MEASURES, "daily_surrogate_key"
     )
@@ -106,21 +94,21 @@ def pending_load_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def transform_latest_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take each account's newest raw files through all 17 tables; the tables' row counts."""
     lake = Lake.scratch(spark)
-    transform.transform_latest(lake, read_for_parsing(spark, data_dir, LAKE_FILES))
+    transform.transform_latest(lake, read_spread(spark, data_dir, LAKE_FILES))
     return transform.stored_row_counts(lake)
 
 
 def transform_pending_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transform every date after each account's checkpoint; the rows stored per dataset and date."""
     lake = Lake.scratch(spark)
-    transform.transform_pending(lake, read_for_parsing(spark, data_dir, LAKE_FILES))
+    transform.transform_pending(lake, read_spread(spark, data_dir, LAKE_FILES))
     return transform.stored_rows_by_date(lake)
 
 
 def workflow_ingest_then_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the captured answers, transform the successful runs and record alerts; the resulting main mart."""
     lake = Lake.scratch(spark)
-    workflow.run_workflow(lake, *read_inputs(spark, data_dir, RUNS, RESPONSES))
+    workflow.run_workflow(lake, *read_captured(spark, data_dir))
     return workflow.workflow_mart(lake).select(
         *transform.LOAD, "media_id", "run_id", "media_title", "play_count", "visitors", "hours_watched", "surrogate_key"
     )
@@ -128,7 +116,7 @@ def workflow_ingest_then_transform(spark: SparkSession, data_dir: str) -> DataFr
 
 def bronze_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the raw statistics to a widening bronze table; its rows, with two fields that the host added later."""
-    table = evolution.append_evolving(Lake.scratch(spark), STATS, read_input(spark, data_dir, LAKE_FILES))
+    table = evolution.append_evolving(Lake.scratch(spark), STATS, read_spread(spark, data_dir, LAKE_FILES))
     return evolution.with_undeclared(table.read(), "load_count", "actions").select(
         *raw_zone.FILE_KEY,
         *SNAPSHOT,

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from playlake.operators.partitioning import spread
-from playlake.schemas import SCHEMAS
+from playlake.schemas import RESPONSES, RUNS, SCHEMAS
 
 
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -11,8 +11,8 @@ def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
 
 
-def read_for_parsing(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """An input table of JSON texts, spread over the cores even if it compresses into a few row groups."""
+def read_spread(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """An input table whose rows will be parsed or exploded, spread over the cores even if it has few row groups."""
     return spread(read_input(spark, data_dir, table))
 
 
@@ -21,6 +21,11 @@ def read_inputs(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFr
     return [read_input(spark, data_dir, table) for table in tables]
 
 
+def read_captured(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The ingestion runs and the answers that were captured for them."""
+    return read_input(spark, data_dir, RUNS), read_spread(spark, data_dir, RESPONSES)
+
+
 def read_datasets(spark: SparkSession, data_dir: str, *datasets: str) -> dict[str, DataFrame]:
     """Several input tables by name."""
     return {dataset: read_input(spark, data_dir, dataset) for dataset in datasets}

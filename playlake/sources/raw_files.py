@@ -17,7 +17,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlake.operators.partitioning import cluster_width
+from playlake.operators.partitioning import cluster_width, tasks_for
 from playlake.session import scratch_folder
 from playlake.sources.storage import Storage
 
@@ -47,7 +47,8 @@ def list_files(listing: DataFrame, root: str) -> DataFrame:
 
 def spread_files(listing: DataFrame) -> DataFrame:
     """Deal a listing out by file count, since its own size says nothing about the work of reading the files."""
-    tasks = max(listing.count() // FILES_PER_TASK, listing.sparkSession.sparkContext.defaultParallelism)
+    spark = listing.sparkSession
+    tasks = max(tasks_for(spark, listing.count(), FILES_PER_TASK), spark.sparkContext.defaultParallelism)
     return listing.repartition(tasks, "account_id", "path")
 
 
@@ -72,15 +73,21 @@ def with_content(listing: DataFrame, root: str, tolerate: type[OSError] = FileNo
     return listing.withColumn("content", read_files(_location()).cast("string"))
 
 
+def read_account_root(spark: SparkSession, root: str, account_id: int) -> DataFrame:
+    """The non-empty files of one account whose `raw` and `state` folders lie in `root`, outside any lake."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{root}/{{raw,state}}")
+    prefix = Storage(spark, root).full_path(root).removesuffix("/") + "/"
+    path = F.substr("path", F.lit(len(prefix) + 1))
+    return files.select(F.lit(account_id).cast("bigint").alias("account_id"), path.alias("path"), *_time_and_content())
+
+
 def stream_files(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
     """The accounts' non-empty raw files as a stream: a listing with `content`. Each path comes once."""
     reader = spark.readStream.format("binaryFile").option("recursiveFileLookup", True).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     reader = reader.schema("path string, modificationTime timestamp, length long, content binary")
-    return reader.load(f"{root}/account_id=*/raw").select(
-        *_file_keys("path"), F.col("modificationTime").alias("modified_at"), F.col("content").cast("string")
-    )
+    return reader.load(f"{root}/account_id=*/raw").select(*_file_keys("path"), *_time_and_content())
 
 
 def write_files(pieces: DataFrame, root: str) -> None:
@@ -132,6 +139,10 @@ def _file_keys(location: str) -> list[Column]:
     ]
 
 
+def _time_and_content() -> list[Column]:
+    return [F.col("modificationTime").alias("modified_at"), F.col("content").cast("string")]
+
+
 def _as_listing(entries: DataFrame) -> DataFrame:
     """The entries that belong to an account, stored once, so that later jobs all see the same files.
 

@@ -13,8 +13,12 @@ class Storage:
         self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def full_path(self, path: str) -> str:
+        """`path` as Spark reports it, with the cluster's default file system filled in."""
+        return self._files.makeQualified(self._path(path)).toString()
+
     def uri(self, path: str) -> str:
-        """`path` as a full URI, with the cluster's default file system filled in."""
+        """The full path as a percent-encoded URI."""
         return self._files.makeQualified(self._path(path)).toUri().toASCIIString()
 
     def exists(self, path: str) -> bool:

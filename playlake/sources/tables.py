@@ -19,6 +19,9 @@ from playlake.sources.storage import OwnFolder, Storage
 # Partition values as text; None stands for the whole table.
 Days = Collection[str] | None
 
+# A task with more rows than this for one day writes several files.
+MAX_FILE_ROWS = 5_000_000
+
 _READY, _PUBLISHED = "ready.json", "published"
 
 
@@ -163,7 +166,7 @@ class Table:
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         self.declare(rows.schema)
-        writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+        writer = rows.write.mode(mode).options(partitionOverwriteMode="dynamic", maxRecordsPerFile=MAX_FILE_ROWS)
         writer.partitionBy(*self.partition_by).parquet(self.path)
 
     def _folders(self, days: Days) -> dict[str, str | None]:

@@ -8,7 +8,6 @@ from itertools import product
 from random import Random
 
 from playlake.schemas import (
-    AGGREGATED,
     CURVE,
     DAILY,
     DATASETS,
@@ -27,14 +26,16 @@ from tests.builders import answer, at, day, document, lake_file, listing, play,
 MEDIA = ["a", "A", "0012", "12", "a b", "a+b", "é", "～", "😀", "", "x/y", "50%"]
 FOLDERS = ["a", "0012", "a%20b", "a+b", "%C3%A9", "50%", "%FF"]
 TITLES = [
-    *(None, "", " ", "Intro", "intro", " Intro ", "null", "\\N", "#1", "café", "café", "～", "😀"),
-    *('say "hi", twice', '""', "back\\slash\\", "two\nlines", "dos\r\nline", "mac\rline", "﻿marked", "x" * 5000),
+    *(None, "", " ", "Intro", "intro", " Intro ", "null", "\\N", "#1", "café", "cafe\u0301", "～", "😀", "x" * 5000),
+    *('say "hi", twice', '""', "back\\slash\\", "two\nlines", "dos\r\nline", "mac\rline", "\ufeffmarked"),
 ]
 TIMES = [
     *("2025-01-02T03:04:05+00:00", "2025-01-02T01:04:05-05:00", "2025-01-02T08:34:05+05:30", "2025-01-02T03:04:06Z"),
     *("2025-01-02T03:04:07", "2025-01-02", "2025-02-30T00:00:00+00:00", "unknown", "", None),
 ]
 BAD_DAYS = [None, "", "2025-02-30", "2025-3-1", "yesterday", "20250301", "2025-13-01T00:00:00Z"]
+PAGES = [None, "", "no url", "https://Example.org/a?b=c", "http://www.example.org:80/", "https://blog.test"]
+DEVICES = [None, {}, {"platform": "iOS", "mobile": True}, {"platform": "ios", "mobile": False}]
 NO_OBJECTS = ["", " ", '{"play_count": 1', "<html>Bad gateway</html>", '{"a": 1} junk', "{}{}", "[1]", "7", "null"]
 
 
@@ -155,13 +156,12 @@ def _events(dice: Random) -> list[dict]:
             "received_at": clock + delay,
             "percent_viewed": _share(dice),
             "country": dice.choice([None, "us", "US", "DE", " de"]),
-            "embed_url": dice.choice(
-                [None, "", "no url", "https://Example.org/a?b=c", "http://www.example.org:80/", "https://blog.test"]
-            ),
-            "device": dice.choice([None, {}, {"platform": "iOS", "mobile": True}, {"platform": "ios", "mobile": False}]),
+            "embed_url": dice.choice(PAGES),
+            "device": dice.choice(DEVICES),
         }
         occurred_at = clock if dice.random() < 0.93 else None
-        events.append(play(event_id, occurred_at, dice.choice(MEDIA[:6]), dice.choice([None, 1, 1, 1, 2, 0]), **details))
+        media_id, visitor_id = dice.choice(MEDIA[:6]), dice.choice([None, 1, 1, 1, 2, 0])
+        events.append(play(event_id, occurred_at, media_id, visitor_id, **details))
     unset_clock = datetime(1969, 12, 31, 23, 50, tzinfo=UTC)
     return [*events, play(901, unset_clock), play(902, unset_clock + timedelta(minutes=20), "A")]
 

@@ -94,7 +94,8 @@ def test_sketches_merge_across_loads_and_answer_any_range(spark, lake, odd_data)
     for (country, day), ids in visitors_by_country_and_day(odd_data).items():
         if first <= day <= last:
             exact[country] |= ids
-    assert dict(rows_of(reach.reach_between(table.read(), first, last))) == {key: len(ids) for key, ids in exact.items()}
+    estimates = dict(rows_of(reach.reach_between(table.read(), first, last)))
+    assert estimates == {key: len(ids) for key, ids in exact.items()}
 
 
 def test_a_sketch_stays_small_and_accurate_for_a_large_audience(spark, lake):

@@ -2,10 +2,13 @@
 
 import pytest
 
+from playlake import Lake
 from playlake.cli import main
 from playlake.plans.warehouse.queries import workflow_ingest_then_transform
 from playlake.reports import all_queries
+from playlake.schemas import STATS
 from playlake.specs import spec_sql
+from tests.builders import account_root, day, file_contents, lake_file, land, raw_file, rows_of
 from tests.comparison import run_sql
 
 
@@ -42,3 +45,15 @@ def test_captured_answers_reach_the_dashboard(spark, small_data, lake, tmp_path,
     assert lake.table("dashboard", "kpis", []).read().first().total_plays == expected.play_count.sum()
     assert {folder.name for folder in (tmp_path / "csv").iterdir()} == {"main_mart", "daily_mart", "inventory_mart"}
     assert "SUCCEEDED" in capsys.readouterr().out
+
+
+def test_an_existing_raw_zone_of_one_account_can_be_transformed(spark, lake, tmp_path):
+    elsewhere = Lake(spark, str(tmp_path / "raw" / "old bucket"))
+    files = [raw_file(STATS, number, "a%20b", {"play_count": number}) for number in (1, 2)]
+    land(elsewhere, [*files, lake_file("state/checkpoint.json", {"last_load_date": day(1)})])
+    untouched = file_contents(elsewhere.root)
+    main(["transform", "--lake", lake.root, "--raw", f"{account_root(elsewhere)}/", "--account", "7"], spark)
+
+    facts = lake.table("gold", "fact_media_engagement").read()
+    assert rows_of(facts, "account_id", "media_id", "play_count") == [(7, "a b", 2)]
+    assert file_contents(elsewhere.root) == untouched

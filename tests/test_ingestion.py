@@ -94,7 +94,8 @@ def test_the_checkpoint_is_written_last(lake):
 
 def test_an_unreadable_checkpoint_falls_back_field_by_field(spark, lake):
     texts = {1: {"last_load_date": day(2), "last_successful_run_utc": 7}, 2: '{"last_load', 3: []}
-    land(lake, [*(lake_file(CHECKPOINT, text, key) for key, text in texts.items()), lake_file(f"{CHECKPOINT}/x", "", 4)])
+    a_folder_instead = lake_file(f"{CHECKPOINT}/x", "", 4)
+    land(lake, [*(lake_file(CHECKPOINT, text, key) for key, text in texts.items()), a_folder_instead])
     state = read_checkpoints(lake, values(spark, "account_id bigint", zip(range(1, 6))))
     assert rows_of(state, "account_id", "last_successful_run_utc", "last_load_date") == [
         (account_id, "1970-01-01T00:00:00Z", day(2) if account_id == 1 else "1970-01-01") for account_id in range(1, 6)
@@ -147,9 +148,9 @@ def test_offsets_run_on_across_blocks_of_pages(spark):
 
 def test_records_are_stored_once_and_suspect_pages_are_quarantined(spark, lake):
     bodies = [{"data": {"id": 1}, "items": [{"id": 2}, None]}, '{"data": [', 7]
-    answers = frame(spark, RESPONSES, 2 * [answer(1, INVENTORY, None, body, page=n) for n, body in enumerate(bodies, 1)])
+    answers = [answer(1, INVENTORY, None, body, page=page) for page, body in enumerate(bodies, start=1)]
     for _ in range(2):
-        pages.store_unwrapped(lake, answers)
+        pages.store_unwrapped(lake, frame(spark, RESPONSES, 2 * answers))
 
     stored = lake.table("bronze", "page_records", ["fetch_date"]).read()
     assert rows_of(stored, "page", "position", "record") == [(1, 0, '{"id":2}'), (1, 1, "null")]

@@ -49,6 +49,15 @@ def test_a_newer_empty_curve_takes_the_older_seconds_away(spark, lake):
     assert [table.read().count() for table in loads.layer_tables(lake, CURVE).values()] == [2, 0, 0]
 
 
+def test_loading_gold_alone_gives_the_same_rows_and_can_be_repeated(spark, lake, odd_data):
+    documents = read_input(spark, odd_data, DAILY)
+    for _ in range(2):
+        loads.load_gold(lake, DAILY, documents, run_at=at(1))
+    bronze, silver, gold = loads.layer_tables(lake, DAILY).values()
+    assert rows_of(gold.read()) == rows_of(loads.load_documents(Lake.scratch(spark), DAILY, documents, run_at=at(1)))
+    assert not bronze.exists() and not silver.exists()
+
+
 def test_a_load_that_stopped_between_layers_is_completed(spark, lake):
     documents = frame(spark, DAILY, [document("a", 2, records=[{"date": day(1)}, {"date": "soon"}, None])])
     with stop_at("gold/fact_media_daily_stats"):

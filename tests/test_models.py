@@ -90,7 +90,7 @@ class TestForecast:
             "struck": dict.fromkeys(range(1, 16), -5),
         }
         results = forecast.backtest(self.days(spark, plays))
-        assert rows_of(results, "media_id", F.day("stat_date"), "actual_plays", "baseline_plays", "predicted_plays") == [
+        assert rows_of(results.withColumn("stat_date", F.day("stat_date"))) == [
             ("silent", 16, 3, 0.0, 0.0),
             *(("steady", number, 10, 10.0, pytest.approx(10)) for number in range(15, 22)),
             ("struck", 15, -5, -5.0, 0.0),

@@ -91,7 +91,7 @@ def test_tasks_follow_the_size_of_the_table(spark, tmp_path, monkeypatch):
     table, cores = spark.read.parquet(str(tmp_path / "table")), spark.sparkContext.defaultParallelism
     size = partitioning.scanned_bytes(table)
     assert tasks(partitioning.spread(table)) == 1
-    ranges = partitioning.in_ranges(table, ["id"], task_bytes=size // 20)
+    ranges = partitioning.in_ranges(table, ["id"], growth=20 * partitioning.ROW_GROUP_BYTES // size + 1)
     assert tasks(ranges) == 20
     assert rows_in_order(ranges) == list(zip(range(5000)))
 

@@ -1,4 +1,4 @@
-"""What lets the queries run on a large cluster: narrow scans, few shuffles, and no task that gets a hot key whole."""
+"""What a large cluster needs: narrow scans, few shuffles, no hot task, and results that outlive their executors."""
 
 import json
 import re
@@ -14,7 +14,9 @@ from playlake.plans.warehouse.loads import load_datasets
 from playlake.reports import all_queries
 from playlake.schemas import AGGREGATED, CURVE, DAILY, EVENTS, INVENTORY, LAKE_FILES, METADATA, RESPONSES, RUNS, STATS
 from playlake.sources.inputs import read_datasets
+from playlake.specs import spec_sql
 from tests.builders import answer, at, day, document, listing, play, raw_file, run, write_tables
+from tests.comparison import assert_same_result, run_sql
 
 QUERIES = all_queries()
 ROWS = 12_000
@@ -160,3 +162,16 @@ def test_one_visitors_plays_are_paired_in_many_tasks(spark, busiest_task, tmp_pa
     )
     events.write.parquet(str(tmp_path / f"{EVENTS}.parquet"))
     assert 0 < busiest_task("next_media_paths", str(tmp_path)) < plays / 3
+
+
+@pytest.mark.parametrize("name", ["plays_and_visitors_by_title", "media_performance", "duplicate_media_groups"])
+def test_intermediate_results_outlive_the_executors(spark, configure, odd_data, name):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    result = QUERIES[name](spark, odd_data)
+
+    context = spark.sparkContext._jsc
+    environment = context.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in context.getPersistentRDDs().values():
+        cached.unpersist(True)
+    assert_same_result(result.toArrow(), run_sql(odd_data, spec_sql(QUERIES[name])))

@@ -113,7 +113,8 @@ class TestDailyEngagement:
             if not event["occurred_at"] or event["received_at"] - event["occurred_at"] > timedelta(hours=48)
         }
         assert rows_of(engagement.dropped_table(lake).read(), "event_id") == sorted(zip(too_late))
-        recent = {event["event_id"] for event in third if third[-1]["received_at"] - event["received_at"] < timedelta(2)}
+        watermark = third[-1]["received_at"] - timedelta(days=2)
+        recent = {event["event_id"] for event in third if event["received_at"] > watermark}
         assert query.lastProgress.stateOperators[0].numRowsTotal == len(recent)
 
     def test_events_out_of_order_are_an_error_and_not_a_silent_loss(self, lake, tmp_path):
