@@ -13,6 +13,7 @@ from playlake.functions.json_values import text_member, with_json
 from playlake.functions.measures import is_true
 from playlake.functions.paths import CHECKPOINT_PATH
 from playlake.operators.joins import lookup
+from playlake.operators.partitioning import cluster_width
 from playlake.plans.ingestion.runs import succeeded
 from playlake.session import materialize
 from playlake.sources.lake import Lake
@@ -32,7 +33,8 @@ def checkpoints_in(files: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def read_checkpoints(lake: Lake, accounts: DataFrame, inherited: DataFrame | None = None) -> DataFrame:
     """Add to `accounts` their state in the lake. Those that have no checkpoint there take it from `inherited` files."""
-    stored = with_content(accounts.withColumn("path", F.lit(CHECKPOINT_PATH)), lake.root, tolerate=OSError).drop("path")
+    listing = accounts.withColumn("path", F.lit(CHECKPOINT_PATH)).repartition(cluster_width(lake.spark), "account_id")
+    stored = with_content(listing, lake.root, tolerate=OSError).drop("path")
     if inherited is not None:
         earlier = _checkpoint_texts(inherited).withColumnRenamed("content", "earlier")
         stored = stored.join(earlier, "account_id", "left").withColumn("content", F.coalesce("content", "earlier"))
@@ -87,8 +89,12 @@ def advance_ingested(state: DataFrame, outcomes: DataFrame, forward_only: bool =
 
 
 def advance_transformed(state: DataFrame, loaded: DataFrame) -> DataFrame:
-    """The state of the accounts in `loaded`, moved to the greatest `load_date` that they have there."""
-    reached = loaded.groupBy("account_id").agg(F.max("load_date").alias("day"))
+    """The state of the accounts in `loaded`, moved to the greatest `load_date` that they have there.
+
+    A folder like `load_date=2025-99-99` moves nothing, or it would hide the rest of its year.
+    """
+    real_days = loaded.where(leading_day("load_date").isNotNull())
+    reached = real_days.groupBy("account_id").agg(F.max("load_date").alias("day"))
     moved = {field: F.greatest(field, "day") for field in ("last_load_date", "last_transformed_date")}
     return state.join(reached, "account_id").withColumns(moved).drop("day")
 

@@ -35,6 +35,7 @@ KEPT_RECORDS = 500
 _FILE = ("account_id", "path")
 _STAMPS = ("load_date", "ingested_at_utc")
 _RUN = ("run_id", "account_id", "started_at", *_STAMPS)
+_LANDING = (*_RUN, "source", "media_id", "path")
 
 
 def manifest_table(lake: Lake) -> Table:
@@ -82,7 +83,7 @@ def ingest(lake: Lake, runs: DataFrame, responses: DataFrame, land_failed_runs:
 def ingest_metadata(lake: Lake, runs: DataFrame, responses: DataFrame) -> DataFrame:
     """Land the metadata answers alone, a failed one as an error document; return one row per answer.
 
-    An error document holds only `metadata_error` and the stamps. A day's latest run stays in the raw zone.
+    An error document holds only `metadata_error` and the stamps. A day's latest run stays, also between calls.
     """
     answers = responses.where(F.col("source") == METADATA).distinct()
     failed = F.col("failed")
@@ -93,6 +94,7 @@ def ingest_metadata(lake: Lake, runs: DataFrame, responses: DataFrame) -> DataFr
         .withColumn("metadata_error", F.when(failed, failure_message()))
         .select(
             *_RUN,
+            "source",
             "media_id",
             "failed",
             text_member("json", "hashed_id").alias("hashed_id"),
@@ -103,7 +105,9 @@ def ingest_metadata(lake: Lake, runs: DataFrame, responses: DataFrame) -> DataFr
             _stamped(F.when(failed, error_document).otherwise(F.col("body"))).alias("content"),
         )
     )
-    write_files(latest(documents, _FILE, RUN_ORDER), lake.root)
+    files = materialize(_latest_per_path(lake, documents.select(*_LANDING), documents))
+    write_files(documents.join(files.select("run_id", *_FILE), ["run_id", *_FILE], "left_semi"), lake.root)
+    manifest_table(lake).upsert(files, _FILE)
     return documents
 
 
@@ -165,16 +169,20 @@ def _inventory_index(runs: DataFrame, answers: DataFrame) -> DataFrame:
 
 
 def _winning_files(lake: Lake, runs: DataFrame, outcomes: DataFrame, inventories: DataFrame) -> DataFrame:
-    """The files to write: per path the latest of the runs in `outcomes`, unless a later one has landed it already."""
+    """The files that the runs in `outcomes` get to write."""
     requests = planned_requests(outcomes.join(runs.select("run_id", "media_ids"), "run_id"))
     answered = requests.where(~is_true(F.col("step") >= F.col("failed_step")))
-    candidates = union_all([answered, outcomes.join(inventories, "run_id")]).select(
-        *_RUN, "source", "media_id", "record_count", _file_path().alias("path"), F.lit(True).alias("fresh")
-    )
+    candidates = union_all([answered, outcomes.join(inventories, "run_id")]).withColumn("path", _file_path())
+    return _latest_per_path(lake, candidates.select(*_LANDING, "record_count"), outcomes)
+
+
+def _latest_per_path(lake: Lake, candidates: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per path the candidate of the latest of the stamped `runs`, unless a later run has landed it already."""
     manifest = manifest_table(lake)
+    landings = candidates.withColumn("fresh", F.lit(True))
     if manifest.exists():
-        candidates = union_all([candidates, manifest.read(manifest.days_of(outcomes))])
-    return latest(candidates, _FILE, [*RUN_ORDER, "fresh"]).where("fresh").drop("fresh")
+        landings = union_all([landings, manifest.read(manifest.days_of(runs))])
+    return latest(landings, _FILE, [*RUN_ORDER, "fresh"]).where("fresh").select(*candidates.columns)
 
 
 def _media_documents(files: DataFrame, responses: DataFrame) -> DataFrame:

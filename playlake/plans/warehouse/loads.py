@@ -1,6 +1,6 @@
 """Loading parsed documents through bronze, silver and gold.
 
-Each layer is built from the stored layer below it, so the input is read once, and all carry the same run time.
+The upper layers are built from what is stored below them, so the input is read once. All carry the same run time.
 """
 
 from collections.abc import Callable, Collection, Mapping, Sequence
@@ -15,7 +15,7 @@ from playlake.functions.keys import surrogate_key
 from playlake.operators.partitioning import in_ranges
 from playlake.plans.warehouse.entities import GOLD, counting_documents, daily_records, gold_rows, silver_rows
 from playlake.schemas import CURVE, DAILY, INVENTORY, SNAPSHOT
-from playlake.session import run_together
+from playlake.session import materialize, run_together
 from playlake.sources.lake import Lake
 from playlake.sources.tables import Table
 
@@ -43,21 +43,25 @@ def layer_tables(lake: Lake, dataset: str) -> dict[str, Table]:
 
 
 def refine(dataset: str, documents: DataFrame, store: Store, owner: Sequence[str] = ()) -> DataFrame:
-    """Store the layers above bronze for the documents that count; return the top layer's rows.
+    """Store the layers above bronze for the documents that count; return the top layer's rows."""
+    spark = documents.sparkSession
 
-    Curves are put in order while each is still one row. Their seconds then fill few files per date, sorted by media.
-    """
-    if dataset == CURVE:
-        documents = in_ranges(documents, ["load_date", *owner, "media_id"], CURVE_GROWTH)
-
-    def layers() -> DataFrame:
-        silver = store("silver", dataset, silver_rows(dataset, documents, owner))
+    def store_gold(silver: DataFrame) -> DataFrame:
         return store("gold", GOLD[dataset].name, gold_rows(dataset, silver, owner)) if dataset in GOLD else silver
 
-    if dataset != DAILY:
-        return layers()
-    audit = partial(store, "audit", "unreadable_dates", _count_unreadable_dates(documents, owner))
-    return run_together(documents.sparkSession, layers, audit)[0]
+    def store_layers() -> DataFrame:
+        return store_gold(store("silver", dataset, silver_rows(dataset, documents, owner)))
+
+    if dataset == CURVE:
+        # Stored seconds compress so well that reading them back would make few, huge tasks. So both layers are
+        # exploded from the same even ranges of curves, which also leaves few files per date, sorted by media.
+        curves = materialize(in_ranges(documents, ["load_date", *owner, "media_id"], CURVE_GROWTH))
+        seconds = silver_rows(CURVE, curves, owner)
+        return run_together(spark, partial(store_gold, seconds), partial(store, "silver", CURVE, seconds))[0]
+    if dataset == DAILY:
+        audit = partial(store, "audit", "unreadable_dates", _count_unreadable_dates(documents, owner))
+        return run_together(spark, store_layers, audit)[0]
+    return store_layers()
 
 
 def load_documents(lake: Lake, dataset: str, documents: DataFrame, run_at: datetime | None = None) -> DataFrame:

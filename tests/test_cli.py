@@ -1,5 +1,8 @@
 """The command line, from captured answers to the dashboard's downloads."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from playlake import Lake
@@ -18,6 +21,11 @@ def test_every_query_is_listed_with_what_it_does(capsys):
     assert [name for name, _ in lines] == list(all_queries())
 
 
+def test_every_query_is_documented():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^\| `(\w+)`", guide, re.MULTILINE)) == sorted(all_queries())
+
+
 @pytest.mark.parametrize("argv", [["query", "nothing", "--data", "x"], ["transform"], ["--conf", "no value", "list"]])
 def test_wrong_arguments_are_refused_before_spark_starts(argv):
     with pytest.raises(SystemExit, match="2"):

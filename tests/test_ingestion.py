@@ -3,7 +3,7 @@
 import json
 
 from playlake.plans.ingestion import landing, pages, responses
-from playlake.plans.ingestion.checkpoints import beyond_checkpoints, read_checkpoints
+from playlake.plans.ingestion.checkpoints import advance_transformed, beyond_checkpoints, read_checkpoints
 from playlake.schemas import CURVE, DAILY, INVENTORY, METADATA, RESPONSES, RUNS, STATS
 from tests.builders import (
     account_root,
@@ -102,6 +102,12 @@ def test_an_unreadable_checkpoint_falls_back_field_by_field(spark, lake):
     ]
 
 
+def test_an_impossible_date_does_not_move_a_checkpoint(spark, lake):
+    state = read_checkpoints(lake, values(spark, "account_id bigint", [(1,), (2,)]))
+    loaded = values(spark, "account_id bigint, load_date string", [(1, day(2)), (1, "2025-99-99"), (2, "2025-99-99")])
+    assert rows_of(advance_transformed(state, loaded), "account_id", "last_transformed_date") == [(1, day(2))]
+
+
 def test_an_incremental_ingestion_takes_only_the_runs_after_the_checkpoint(spark, lake):
     reached = {1: stamp(2), 2: "soon"}
     land(lake, [lake_file(CHECKPOINT, {"last_successful_run_utc": text}, key) for key, text in reached.items()])
@@ -111,7 +117,7 @@ def test_an_incremental_ingestion_takes_only_the_runs_after_the_checkpoint(spark
     assert rows_of(new_runs, "run_id") == rows_of(their_answers, "run_id") == [(1,), (4,)]
 
 
-def test_a_failed_metadata_fetch_lands_as_an_error_document(lake):
+def test_a_failed_metadata_fetch_lands_as_an_error_document_and_the_latest_run_stays(lake):
     answers = [
         answer(1, METADATA, "a", {"name": "Early"}),
         answer(2, METADATA, "a", {"name": "Forbidden"}, 403),
@@ -119,6 +125,7 @@ def test_a_failed_metadata_fetch_lands_as_an_error_document(lake):
         answer(2, METADATA, "b", {"name": "Late", "media_id": "other"}),
     ]
     ingest(lake, [run(1, "a,b"), run(2, "a,b", hour=18)], answers, landing.ingest_metadata)
+    ingest(lake, [run(1, "a,b")], answers, landing.ingest_metadata)
 
     files, stamps = landed(lake), {"load_date": day(1), "ingested_at_utc": stamp(1, 18)}
     assert "403" in files[path_of(METADATA)].pop("metadata_error")
