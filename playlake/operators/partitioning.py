@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playlake.session import on_one_machine
+
 KIB, MIB = 2**10, 2**20
 
 # Less compressed input, or output, than this is not worth a task of its own.
@@ -20,7 +22,8 @@ MAX_WAVES = 10
 
 def cluster_width(spark: SparkSession) -> int:
     """Enough tasks to fill the cluster, also while its executors are still starting."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    cores = spark.sparkContext.defaultParallelism
+    return cores if on_one_machine(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def tasks_for(spark: SparkSession, work: int, per_task: int) -> int:

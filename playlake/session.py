@@ -36,6 +36,11 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def on_one_machine(spark: SparkSession) -> bool:
+    """Whether the session runs its tasks in its own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as the cluster names it in `spark.checkpoint.dir`.
 
@@ -44,7 +49,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not on_one_machine(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="playlake-")
     if not context.getCheckpointDir():

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from playlake.operators.joins import union_all
 from playlake.session import run_together
 from playlake.sources.lake import Lake
+from playlake.sources.storage import Storage
 from playlake.sources.tables import Table
 
 
@@ -23,8 +24,7 @@ def register_tables(lake: Lake, database: str, tables: Mapping[str, Table]) -> N
     The entries are external, so dropping one keeps its data. Register again after a load to show its days and columns.
     """
     spark = lake.spark
-    location = _sql_text(f"{lake.root}/catalog")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {sql_name(database)} LOCATION {location}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {sql_name(database)} {_location(spark, lake.root + '/catalog')}")
     run_together(spark, *(partial(_register, spark, sql_name(database, name), table) for name, table in tables.items()))
     listed = spark.sql(f"SHOW TABLES IN {sql_name(database)}").where(F.col("tableName").isin(*tables))
     missing = set(tables) - {row.tableName for row in listed.collect()}
@@ -42,14 +42,14 @@ def count_rows(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
 def _register(spark: SparkSession, name: str, table: Table) -> None:
     if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "EXTERNAL":
         raise RuntimeError(f"{name} is not an external table; dropping it would delete its data")
-    definition = (
-        f"({table.schema().toDDL()}) USING parquet "
-        f"PARTITIONED BY ({', '.join(table.partition_by)}) LOCATION {_sql_text(table.path)}"
-    )
+    columns, partitions = table.schema().toDDL(), ", ".join(table.partition_by)
+    definition = f"({columns}) USING parquet PARTITIONED BY ({partitions}) {_location(spark, table.path)}"
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(f"CREATE TABLE {name} {definition}")
     spark.catalog.recoverPartitions(name)
 
 
-def _sql_text(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _location(spark: SparkSession, folder: str) -> str:
+    """A LOCATION clause with the full path; the catalog would look for a relative one in its own warehouse."""
+    escaped = Storage(spark, folder).full_path(folder).replace("\\", "\\\\").replace("'", "\\'")
+    return f"LOCATION '{escaped}'"

@@ -92,7 +92,8 @@ def test_tasks_follow_the_size_of_the_table(spark, tmp_path, monkeypatch):
     size = partitioning.scanned_bytes(table)
     assert tasks(partitioning.spread(table)) == 1
     ranges = partitioning.in_ranges(table, ["id"], growth=20 * partitioning.ROW_GROUP_BYTES // size + 1)
-    assert tasks(ranges) == 20
+    assert tasks(ranges) == min(20, partitioning.MAX_WAVES * cores)
+    assert partitioning.tasks_for(spark, 10**15, 1) == partitioning.MAX_WAVES * cores
     assert rows_in_order(ranges) == list(zip(range(5000)))
 
     monkeypatch.setattr(partitioning, "MIN_TASK_BYTES", 1)

@@ -1,5 +1,6 @@
 """Tables, raw files, CSV, the catalog and the shared folder."""
 
+import os
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -145,6 +146,13 @@ class TestCatalog:
         spark.sql("DROP TABLE again.things")
         assert table.read().count() == 4
 
+    def test_a_lake_may_have_a_relative_and_awkward_path(self, spark, tmp_path):
+        lake = Lake(spark, os.path.relpath(tmp_path / "it's 50%"))
+        table = lake.table("gold", "things")
+        table.append(values(spark, ROW, [("a", 1, "01")]))
+        register_tables(lake, "relative", {"things": table})
+        assert rows_of(spark.table("relative.things")) == [("a", 1, "01")]
+
     def test_a_managed_table_is_never_dropped(self, spark, lake, table):
         spark.range(2).write.saveAsTable("default.theirs")
         with pytest.raises(RuntimeError, match="not an external table"):
