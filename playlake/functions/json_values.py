@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from playlake.schemas import NUMBER, TEXT
+from playlake.session import VARIANT_SETTINGS
 
 # JSON types, by the first three letters of what `schema_of_variant` calls them.
 JSON_TYPES = {
@@ -44,9 +45,10 @@ _ACCEPTED_TYPES = {
 def with_json(rows: DataFrame, text: str) -> DataFrame:
     """Add the SQL expression `text`, parsed, as the VARIANT `json`: null unless it is one complete JSON value.
 
-    A name repeated in an object counts by its last value; Spark offers that only as a session setting.
+    This applies `VARIANT_SETTINGS` to the session, wherever that was built.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    for key, value in VARIANT_SETTINGS.items():
+        rows.sparkSession.conf.set(key, value)
     # The parser stops after the first value. It has read the whole text only if it also reads a seal behind it.
     seal = f"xxhash64({text})"
     sealed = f"try_parse_json(concat('[', {text}, ',', {seal}, ']'))"

@@ -18,6 +18,9 @@ CHECKPOINT_PATH = "state/checkpoint.json"
 # The folder name that Spark and Hive give to a null key.
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
+# File systems allow 255 bytes in a name.
+MAX_ID_BYTES = 255 - len("media_id=")
+
 _DATE_FOLDER = f"load_date={DAY_PATTERN}"
 _INVENTORY_FOLDER = f"{INVENTORY}/{_DATE_FOLDER}"
 _MEDIA_FOLDER = f"(?!{INVENTORY}/)[^/]+/{_DATE_FOLDER}/media_id=[^/]+"
@@ -69,5 +72,9 @@ def raw_path(dataset: Column, media_folder: Column, name: Column) -> Column:
 
 
 def media_folder_of(media_id: Column) -> Column:
-    """The folder name under which a media's files are stored. No id can lead out of its date folder."""
-    return F.coalesce(folder_safe(media_id), F.lit(NULL_FOLDER))
+    """The folder name under which a media's files are stored. No id can lead out of its date folder.
+
+    An id that is too long for a name stands there as its hash, so that it cannot fail the other media's landing.
+    """
+    name = F.coalesce(folder_safe(media_id), F.lit(NULL_FOLDER))
+    return F.when(F.octet_length(name) <= MAX_ID_BYTES, name).otherwise(F.sha2(media_id, 256))

@@ -72,6 +72,8 @@ def load_documents(lake: Lake, dataset: str, documents: DataFrame, run_at: datet
     """
     stamp = run_time(run_at)
     bronze = lake.table("bronze", dataset)
+    if bronze.exists() and "path" in bronze.schema().names:
+        raise ValueError(f"{bronze.path} is fed from raw files; parsed documents would displace the accounts' rows")
     days = bronze.days_of(documents) if bronze.exists() else None
     identity = ["account_id" if dataset == INVENTORY else "media_id", "load_date", "ingested_at_utc"]
     bronze.insert_missing(documents.withColumn(LAYER_STAMPS["bronze"], stamp), identity, days)

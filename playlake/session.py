@@ -11,7 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# What results depend on and Spark offers only per session: a name repeated in a JSON object counts by its last
+# value, and a stored VARIANT is not split into typed columns, which would turn 3 into 3.0 next to a 2.5.
+VARIANT_SETTINGS = {
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.variant.inferShreddingSchema": "false",
+}
+
 DEFAULT_SETTINGS = {
+    **VARIANT_SETTINGS,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -1,7 +1,5 @@
 """Daily plays and engagement per media, kept current from the stream of single plays."""
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from playlake.functions.dates import HOUR_MICROS, monday_of, utc_day
 from playlake.functions.measures import is_true, ratio, total, totals, valid_share
 from playlake.operators.joins import union_all
+from playlake.operators.partitioning import cluster_width
 from playlake.session import run_together
 from playlake.sources.lake import Lake
 from playlake.sources.tables import Table
@@ -17,6 +16,9 @@ from playlake.streaming.runner import finish, start_stream
 # A play that reaches the host later than this no longer changes its day.
 MAX_DELAY_HOURS = 48
 
+# How many events a backfill puts into one task's state at a time, unless it is told a batch size.
+EVENTS_PER_TASK = 1_000_000
+
 _DAY_KEY = ("media_id", "view_date")
 _SUMS = ("play_count", "completed_plays", "share_count", "share_sum")
 _EVENT = ("event_id", "media_id", "visitor_id", "occurred_at", "received_at", "percent_viewed")
@@ -73,18 +75,18 @@ def start_daily_engagement(
     return start_stream(lake, "daily_engagement", plays_once, store, every)
 
 
-def backfill_daily_engagement(lake: Lake, events: DataFrame, events_per_batch: int = 100_000_000) -> None:
+def backfill_daily_engagement(lake: Lake, events: DataFrame, events_per_batch: int | None = None) -> None:
     """Replay stored `events`, in whatever order they lie, through the stream in order of arrival.
 
     They are fed in whole days, as many at a time as fit `events_per_batch`, so that a long history never sits in the
     stream's state at once. A backfill that is repeated feeds only the events that it has not fed before.
     """
     feed = lake.table("feed", "visitor_events", ["received_date"])
-    dated = events.select(*_EVENT, utc_day("received_at").alias("received_date"))
+    dated = events.select(*_EVENT, utc_day("received_at").cast("string").alias("received_date"))
     day_sizes = sorted(dated.groupBy("received_date").count().collect())
-    for days in _group_days(day_sizes, events_per_batch):
+    for days in _group_days(day_sizes, events_per_batch or EVENTS_PER_TASK * cluster_width(lake.spark)):
         arrivals = feed.clustered(dated.where(F.col("received_date").isin(days)))
-        feed.insert_missing(arrivals, ["event_id"], [str(day) for day in days])
+        feed.insert_missing(arrivals, ["event_id"], days)
         finish(start_daily_engagement(lake, lake.spark.readStream.schema(feed.schema()).parquet(feed.path)))
 
 
@@ -125,7 +127,7 @@ def _add_batch(lake: Lake, events: DataFrame, number: int) -> None:
     )
 
 
-def _group_days(day_sizes: list[tuple[date, int]], limit: int) -> list[list[date]]:
+def _group_days(day_sizes: list[tuple[str, int]], limit: int) -> list[list[str]]:
     """Consecutive days in groups of at most `limit` events; a larger day stands alone."""
     groups, size = [[]], 0
     for day, events in day_sizes:

@@ -163,7 +163,8 @@ def _events(dice: Random) -> list[dict]:
         media_id, visitor_id = dice.choice(MEDIA[:6]), dice.choice([None, 1, 1, 1, 2, 0])
         events.append(play(event_id, occurred_at, media_id, visitor_id, **details))
     unset_clock = datetime(1969, 12, 31, 23, 50, tzinfo=UTC)
-    return [*events, play(901, unset_clock), play(902, unset_clock + timedelta(minutes=20), "A")]
+    ancient = play(903, datetime(1, 1, 9, tzinfo=UTC))
+    return [*events, ancient, play(901, unset_clock), play(902, unset_clock + timedelta(minutes=20), "A")]
 
 
 def _runs(dice: Random) -> list[dict]:

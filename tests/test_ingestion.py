@@ -84,6 +84,14 @@ def test_the_latest_run_stays_whatever_the_order_of_the_calls(lake):
     assert rows_of(landing.manifest_table(lake).read(), "run_id") == [(2,)] * 5
 
 
+def test_an_id_too_long_for_a_folder_name_stops_nothing(lake):
+    media_ids = ["x" * 246, "x" * 247, "é" * 200]
+    ingest(lake, [run(1, ",".join(media_ids))], [row for media_id in media_ids for row in good_answers(1, media_id)])
+    stats = {path: content["media_id"] for path, content in landed(lake).items() if path.startswith(f"raw/{STATS}/")}
+    assert sorted(stats.values()) == media_ids
+    assert path_of(STATS, media_ids[0]) in stats
+
+
 def test_the_checkpoint_is_written_last(lake):
     with stop_at("ingestion_runs"):
         ingest(lake, [run(1, "a")], good_answers(1, "a"))

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from playlake import Lake
 from playlake.plans.warehouse import loads, merges
-from playlake.schemas import AGGREGATED, CURVE, DAILY, DATASETS, METADATA, STATS
+from playlake.plans.warehouse.evolution import append_evolving
+from playlake.schemas import AGGREGATED, CURVE, DAILY, DATASETS, LAKE_FILES, METADATA, STATS
 from playlake.sources.inputs import read_datasets, read_input
-from tests.builders import at, day, document, file_contents, frame, rows_of
+from tests.builders import at, day, document, file_contents, frame, raw_file, rows_of
 from tests.stops import stop_at
 
 
@@ -43,6 +44,12 @@ def test_a_late_document_joins_its_date_and_may_bring_a_new_column(spark, lake):
     assert stored == [("a", 2, None), ("a", 4, None), ("b", 3, None), ("c", 5, 9)]
 
 
+def test_parsed_documents_are_refused_by_a_lake_of_raw_files(spark, lake):
+    append_evolving(lake, STATS, frame(spark, LAKE_FILES, [raw_file(STATS, 1, "a", {})]))
+    with pytest.raises(ValueError, match="fed from raw files"):
+        loads.load_documents(lake, STATS, frame(spark, STATS, [document("a", 1)]))
+
+
 def test_a_newer_empty_curve_takes_the_older_seconds_away(spark, lake):
     for hour, views in ((6, [3.0, 2.0]), (18, [])):
         loads.load_documents(lake, CURVE, frame(spark, CURVE, [document("a", 1, hour, engagement_data=views)]))

@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from playlake import Lake
+from playlake.functions.json_values import typed
 from playlake.plans.quality import raw_checks
 from playlake.plans.warehouse import archive, evolution, transform, workflow
 from playlake.plans.warehouse.loads import LAYER_STAMPS, layer_tables
 from playlake.plans.warehouse.raw_zone import NoLoadDateError
-from playlake.schemas import AGGREGATED, CURVE, DAILY, INVENTORY, LAKE_FILES, METADATA, RESPONSES, RUNS, STATS
+from playlake.schemas import AGGREGATED, COUNT, CURVE, DAILY, INVENTORY, LAKE_FILES, METADATA, RESPONSES, RUNS, STATS
 from tests.builders import (
     account_root,
     answer,
@@ -139,6 +140,14 @@ def test_bronze_widens_without_rewriting_earlier_dates(spark, lake):
     assert file_contents(f"{table.path}/load_date={day(1)}") == before
 
 
+@pytest.mark.parametrize("sent", [[3, 2.5, 4.0], [3, 5, 4.0], [3, 10**30, 1e3, "7"]])
+def test_a_new_field_keeps_whole_numbers_apart_from_other_numbers(spark, lake, sent):
+    files = [raw_file(STATS, 1, f"m{place}", {"shares": value}) for place, value in enumerate(sent)]
+    stored = evolution.append_evolving(lake, STATS, frame(spark, LAKE_FILES, files).coalesce(1)).read()
+    counts = [count for _, count in rows_of(stored, "media_id", typed("shares", COUNT))]
+    assert counts == [value if value in (3, 5) else None for value in sent]
+
+
 def test_the_archive_restores_every_data_file_exactly(spark, lake):
     contents = {"a": {"name": "é\r\n"}, "a%20b": "", "c": "<html>"}
     land(lake, [raw_file(STATS, 1, folder, content) for folder, content in contents.items()])
