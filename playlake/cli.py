@@ -82,9 +82,10 @@ def _stream(lake: Lake, args: argparse.Namespace) -> DataFrame:
     return count_rows({name: table.read() if table.exists() else nothing for name, table in bronze.items()}, "dataset")
 
 
-def _archive(lake: Lake, _: argparse.Namespace) -> DataFrame:
+def _archive(lake: Lake, args: argparse.Namespace) -> DataFrame:
     """Pack the raw files into a Parquet archive. The originals stay."""
-    return archive.archive_summary(archive.archive_files(lake)).orderBy("load_date", "dataset", ascending=False)
+    table = archive.archive_dates(lake, args.dates) if args.dates else archive.archive_files(lake)
+    return archive.archive_summary(table, args.dates).orderBy("load_date", "dataset", ascending=False)
 
 
 def _audit(lake: Lake, _: argparse.Namespace) -> DataFrame:
@@ -146,7 +147,7 @@ def _parser() -> argparse.ArgumentParser:
     which_dates.add_argument("--changed-since", metavar="yyyy-MM-dd", help="load late and rewritten files from here on")
 
     add("stream", _stream).add_argument("--every", help="keep running at this interval, such as '5 minutes'")
-    add("archive", _archive)
+    add("archive", _archive).add_argument("--dates", nargs="+", metavar="yyyy-MM-dd", help="only these load dates")
     add("audit", _audit)
 
     publish, refresh, export = add("publish", _publish), add("dashboard", _dashboard), add("export", _export)

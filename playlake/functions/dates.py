@@ -15,7 +15,9 @@ DAY_MICROS = 24 * HOUR_MICROS
 _CALENDAR_DAY = rf"(?!0000){DAY_PATTERN}"
 _OFFSET = r"Z|[+-]\d{2}(?::?\d{2})?"
 _FULL_INSTANT = rf"^{_CALENDAR_DAY}T\d{{2}}:\d{{2}}:\d{{2}}(?:{_OFFSET})\z"
-_ANY_INSTANT = rf"^({_CALENDAR_DAY})(?:[T ](\d{{2}}:\d{{2}})(?::(\d{{2}}(?:[.,]\d+)?))?({_OFFSET})?)?\z"
+_ANY_DAY = r"(?!0000)(\d{4})-?(\d{2})-?(\d{2})"
+_ANY_TIME = r"(\d{2})(?::?(\d{2})(?::?(\d{2}(?:[.,]\d+)?))?)?"
+_ANY_INSTANT = rf"^{_ANY_DAY}(?:[T ]{_ANY_TIME}({_OFFSET})?)?\z"
 
 
 def run_time(run_at: datetime | None = None) -> Column:
@@ -58,9 +60,10 @@ def leading_day(text: Column | str) -> Column:
 def iso_instant(text: Column) -> Column:
     """ISO-8601 text as a timestamp. A missing time means midnight and a missing offset means UTC."""
 
-    def part(group: int, default: str) -> Column:
+    def part(group: int, default: str = "00") -> Column:
         return F.coalesce(F.nullif(F.regexp_extract(text, _ANY_INSTANT, group), F.lit("")), F.lit(default))
 
-    seconds = F.translate(part(3, "00"), ",", ".")
-    completed = F.format_string("%sT%s:%s%s", part(1, ""), part(2, "00:00"), seconds, part(4, "Z"))
+    # Spark's cast would guess at many other texts, and take the session's zone, so it gets only the full form.
+    day = F.regexp_replace(text, _ANY_INSTANT, "$1-$2-$3")
+    completed = F.format_string("%sT%s:%s:%s%s", day, part(4), part(5), F.translate(part(6), ",", "."), part(7, "Z"))
     return F.when(text.rlike(_FULL_INSTANT), text).when(text.rlike(_ANY_INSTANT), completed).try_cast("timestamp")

@@ -1,8 +1,11 @@
 """Packing the many small raw files into a few large Parquet files, and unpacking them again."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playlake.functions.paths import layout_keys
 from playlake.plans.warehouse.raw_zone import FILE_KEY, data_files
 from playlake.sources.lake import Lake
 from playlake.sources.raw_files import write_files
@@ -22,15 +25,21 @@ def archive_files(lake: Lake, files: DataFrame | None = None) -> Table:
     return table
 
 
+def archive_dates(lake: Lake, dates: Sequence[str]) -> Table:
+    """Archive the data files of the given load dates, without listing those of the others."""
+    is_chosen = layout_keys(F.col("path"))["load_date"].isin(list(dates))
+    return archive_files(lake, lake.files(lake.outline().where(is_chosen)))
+
+
 def restore_files(archive: Table, target: Lake, days: Days = None) -> None:
     """Write the archived files of `days`, or of all dates, back into the accounts' roots in `target`."""
     write_files(archive.read(days), target.root)
 
 
-def archive_summary(archive: Table) -> DataFrame:
+def archive_summary(archive: Table, days: Days = None) -> DataFrame:
     """What the archive holds per dataset and date, and in how many Parquet files."""
     return (
-        archive.read()
+        archive.read(days)
         .withColumn("archive_file", F.input_file_name())
         .groupBy("dataset", "load_date")
         .agg(

@@ -28,4 +28,5 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str, line_end:
     """Read CSV by position into `schema`, with or without a byte order mark. A malformed row fails the job."""
     # With a null marker that no text equals, Spark reads only the unquoted empty field as null.
     reader = spark.read.schema(schema).options(**_DIALECT, nullValue=uuid.uuid4().hex, timeZone="UTC")
-    return reader.csv(path, multiLine=True, lineSep=line_end, mode="FAILFAST")
+    # Left to itself, the parser takes NUL for a second escape character and drops it behind a quote.
+    return reader.csv(path, multiLine=True, lineSep=line_end, charToEscapeQuoteEscaping='"', mode="FAILFAST")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playlake.operators.partitioning import spread
+from playlake.operators.partitioning import MAX_WAVES, ROW_GROUP_BYTES, cluster_width, spread
 from playlake.schemas import RESPONSES, RUNS, SCHEMAS
 
 
@@ -31,10 +31,17 @@ def read_datasets(spark: SparkSession, data_dir: str, *datasets: str) -> dict[st
     return {dataset: read_input(spark, data_dir, dataset) for dataset in datasets}
 
 
+def file_stream_options(spark: SparkSession, files_per_batch: int | None = None) -> dict[str, int | str]:
+    """Options under which a file stream ignores no file for its age, and works through a backlog in bounded batches.
+
+    By default a batch is as much as the cluster scans in a few waves of tasks.
+    """
+    by_bytes = {"maxBytesPerTrigger": MAX_WAVES * cluster_width(spark) * ROW_GROUP_BYTES}
+    return {"maxFileAge": "36500d", **({"maxFilesPerTrigger": files_per_batch} if files_per_batch else by_bytes)}
+
+
 def stream_input(spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """An input table as a stream of its files, oldest first; by default a batch takes all that have arrived."""
-    reader = spark.readStream.schema(SCHEMAS[table])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    """An input table as a stream of its files, oldest first."""
+    reader = spark.readStream.schema(SCHEMAS[table]).options(**file_stream_options(spark, files_per_batch))
     # A file stream takes a plain path for a folder; a pattern matches a single file as well.
     return reader.parquet(f"{data_dir}/{{{table}.parquet}}")

@@ -11,6 +11,7 @@ A listing has the columns `account_id`, `path` and `modified_at`. The path of a
 import re
 import uuid
 from itertools import groupby
+from typing import Iterator
 
 import pandas as pd
 from pyarrow import fs
@@ -19,9 +20,12 @@ from pyspark.sql import functions as F
 
 from playlake.operators.partitioning import cluster_width, tasks_for
 from playlake.session import scratch_folder
+from playlake.sources.inputs import file_stream_options
 from playlake.sources.storage import Storage
 
+# How many files a task reads, and how many of them it holds at once.
 FILES_PER_TASK = 2_000
+FILES_IN_MEMORY = 100
 
 # The folders between an account's root and its date folders: the root itself, the raw zone and a dataset.
 _LEVELS_ABOVE_DATES = 3
@@ -67,8 +71,10 @@ def with_content(listing: DataFrame, root: str, tolerate: type[OSError] = FileNo
             return None
 
     @F.pandas_udf("binary")
-    def read_files(locations: pd.Series) -> pd.Series:
-        return locations.map(read)
+    def read_files(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for locations in batches:
+            for start in range(0, len(locations), FILES_IN_MEMORY):
+                yield locations.iloc[start : start + FILES_IN_MEMORY].map(read)
 
     return listing.withColumn("content", read_files(_location()).cast("string"))
 
@@ -83,10 +89,9 @@ def read_account_root(spark: SparkSession, root: str, account_id: int) -> DataFr
 
 def stream_files(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
     """The accounts' non-empty raw files as a stream: a listing with `content`. Each path comes once."""
-    reader = spark.readStream.format("binaryFile").option("recursiveFileLookup", True).option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    reader = reader.schema("path string, modificationTime timestamp, length long, content binary")
+    options = {"recursiveFileLookup": True, **file_stream_options(spark, files_per_batch)}
+    columns = "path string, modificationTime timestamp, length long, content binary"
+    reader = spark.readStream.format("binaryFile").schema(columns).options(**options)
     return reader.load(f"{root}/account_id=*/raw").select(*_file_keys("path"), *_time_and_content())
 
 

@@ -7,9 +7,12 @@ import pytest
 
 from playlake import Lake
 from playlake.cli import main
+from playlake.plans.ingestion.queries import ingest_raw_documents
+from playlake.plans.serving.queries import main_mart
+from playlake.plans.warehouse.archive import archive_table
 from playlake.plans.warehouse.queries import workflow_ingest_then_transform
 from playlake.reports import all_queries
-from playlake.schemas import STATS
+from playlake.schemas import DATASETS, STATS
 from playlake.specs import spec_sql
 from tests.builders import account_root, day, file_contents, lake_file, land, raw_file, rows_of
 from tests.comparison import run_sql
@@ -65,3 +68,18 @@ def test_an_existing_raw_zone_of_one_account_can_be_transformed(spark, lake, tmp
     facts = lake.table("gold", "fact_media_engagement").read()
     assert rows_of(facts, "account_id", "media_id", "play_count") == [(7, "a b", 2)]
     assert file_contents(elsewhere.root) == untouched
+
+
+def test_landed_files_can_be_streamed_and_archived(spark, small_data, lake):
+    for command in (["stream"], ["ingest", "--data", small_data, "--incremental"], ["stream"], ["archive"]):
+        main([*command, "--lake", lake.root], spark)
+
+    landed = run_sql(small_data, spec_sql(ingest_raw_documents)).num_rows
+    assert sum(lake.table("bronze", dataset).read().count() for dataset in DATASETS) == landed
+    assert archive_table(lake).read().count() == landed
+
+
+def test_parsed_documents_can_be_loaded_and_published(spark, small_data, lake):
+    main(["load", "--data", small_data, "--lake", lake.root], spark)
+    main(["publish", "--database", "parsed", "--lake", lake.root], spark)
+    assert spark.table("parsed.main_mart").count() == run_sql(small_data, spec_sql(main_mart)).num_rows

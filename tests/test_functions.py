@@ -2,6 +2,8 @@
 
 from datetime import UTC, date, datetime
 from hashlib import sha256
+from itertools import product
+from urllib.parse import unquote
 
 import pytest
 from pyspark.sql import functions as F
@@ -45,6 +47,9 @@ def test_instants_respect_offsets_and_default_to_utc(check):
         "2025-03-01 06:00:00": at(1, 6),
         "2025-03-01T06:00:00,25Z": at(1, 6).replace(microsecond=250_000),
         "2025-03-01": at(1),
+        "20250301T060000Z": at(1, 6),
+        "20250301T0700+0100": at(1, 6),
+        "2025-03-01T06": at(1, 6),
     }
     unreadable = ["now", "epoch", "2025", "06:00:00", "2025-02-30T06:00:00Z", "2025-03-01T25:00:00Z", "", None]
     check(dates.iso_instant, {**readable, **dict.fromkeys(unreadable)})
@@ -71,6 +76,17 @@ def test_percent_decoding_keeps_what_it_cannot_decode(check):
     check(text.percent_decode, {**decoded, **{value: value for value in unchanged}})
 
 
+def test_percent_decoding_agrees_with_python(check):
+    def decoded(value: str) -> str:
+        try:
+            return unquote(value, errors="strict")
+        except UnicodeDecodeError:
+            return value
+
+    scraps = ["a", "+", "é", "%25", "%2B", "%00", "%C3", "%A9", "%EF%BF", "%BD", "%ED%A0%80", "%F0%9F%98", "%80", "%C0"]
+    check(text.percent_decode, {value: decoded(value) for value in map("".join, product(scraps, repeat=3))})
+
+
 def test_any_media_id_survives_its_folder_name(check):
     ids = ["a b", "../../x", "50%", "%20", "c:\\d", "é+😀"]
     check(lambda value: text.percent_decode(text.folder_safe(value)), {value: value for value in ids})

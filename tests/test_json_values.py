@@ -25,6 +25,21 @@ def test_a_text_is_valid_only_if_it_is_exactly_one_value(spark):
     ]
 
 
+def test_damaged_texts_are_judged_as_python_judges_them(spark):
+    dice = Random(2)
+    seeds = ['{"a": [1, -2.5e3, "x\\u00e9\\n"], "b": {"c": null}}', "[true, 0]", '"text"', "10"]
+    scraps = ["", *'{}[]:,"\\ \t\n\f\0\xa0\ufeff+-.0eE/#\'é', "//", "\\ud800", "1e999", "9" * 50, "null"]
+    texts = set()
+    for _ in range(20_000):
+        text = dice.choice(seeds)
+        for _ in range(dice.randint(1, 2)):
+            place = dice.randint(0, len(text))
+            text = text[:place] + dice.choice(scraps) + text[place + dice.randint(0, 1) :]
+        texts.add(text)
+    verdicts = rows_in_order(with_json(values(spark, "text string", zip(texts)), "text"), "text", F.isnotnull("json"))
+    assert [text for text, valid in verdicts if valid != _is_json(text)] == []
+
+
 def test_names_match_exactly_and_the_last_repeat_counts(spark):
     texts = values(spark, "text string", [('{"a": "x", "a": "y"}',), ('{"A": "x"}',), ('{"b": {"a": "x"}}',)])
     assert rows_in_order(with_json(texts, "text"), text_member("json", "a")) == [("y",), (None,), (None,)]
@@ -52,6 +67,14 @@ def test_a_field_name_cannot_smuggle_in_sql():
         member("json", "a') OR ('")
 
 
+def _is_json(text):
+    try:
+        json.loads(text)
+    except ValueError:
+        return False
+    return True
+
+
 def _random_value(dice, kind, misfit_rate):
     if dice.random() < misfit_rate:
         return dice.choice(ANYTHING)

@@ -1,6 +1,7 @@
 """Tables, raw files, CSV, the catalog and the shared folder."""
 
 import os
+from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -122,7 +123,7 @@ class TestRawFiles:
 
 class TestCsv:
     def test_any_text_reads_back_unchanged(self, spark, tmp_path):
-        texts = [*TITLES, '"', '\\"', "a\0b", "\n", "\r", "\t", ",", "NaN", "0012"]
+        texts = [*TITLES, "NaN", "0012", *map("".join, product(["", *'a", \\\n\r\t\0#'], repeat=4))]
         rows = values(spark, "number int, inner string, last string", [(n, text, text) for n, text in enumerate(texts)])
         write_csv(rows, str(tmp_path / "out"))
         assert rows_of(read_csv(spark, str(tmp_path / "out"), rows.schema)) == rows_of(rows)

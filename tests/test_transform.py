@@ -153,8 +153,9 @@ def test_the_archive_restores_every_data_file_exactly(spark, lake):
     land(lake, [raw_file(STATS, 1, folder, content) for folder, content in contents.items()])
     originals = file_contents(account_root(lake))
     land(lake, [lake_file(f"raw/{STATS}/load_date={day(1)}/_SUCCESS", "")])
-    for _ in range(2):
-        table = archive.archive_files(lake)
+    archive.archive_files(lake)
+    land(lake, [raw_file(STATS, 2, "a", {})])
+    table = archive.archive_dates(lake, [day(1)])
 
     assert rows_of(archive.archive_summary(table), "file_count", "archive_files") == [(3, 1)]
     target = Lake.scratch(spark)
