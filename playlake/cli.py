@@ -33,8 +33,14 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     if args.command == "list":
         for name, query in all_queries().items():
             print(f"{name:32}{_summary(query)}")
-        return
-    spark = spark or build_session(f"playlake {args.command}", args.master, dict(args.conf))
+    elif spark:
+        _run(spark, args)
+    else:
+        with build_session(f"playlake {args.command}", args.master, dict(args.conf)) as own_session:
+            _run(own_session, args)
+
+
+def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.command != "query":
         args.job(Lake(spark, args.lake), args).show(SHOWN_ROWS, truncate=False)
     elif args.output:

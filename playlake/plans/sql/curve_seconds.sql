@@ -1,4 +1,5 @@
 -- Every second of every curve snapshot.
-SELECT media_id, load_date, CAST(i - 1 AS INTEGER) AS second_index, engagement,
-       engagement_data[i] AS engagement_value, rewatch_data[i] AS rewatch_value
-FROM curve_snapshots, unnest(generate_series(1, len(engagement_data))) AS places(i)
+SELECT media_id, load_date, CAST(generate_subscripts(engagement_data, 1) - 1 AS INTEGER) AS second_index, engagement,
+       unnest(engagement_data) AS engagement_value, unnest(rewatch_data[1:len(engagement_data)]) AS rewatch_value
+FROM curve_snapshots
+WHERE len(engagement_data) > 0

@@ -95,12 +95,14 @@ def write_tables(folder: Path, tables: Mapping[str, list[dict]], rows_per_group:
 
 
 def deliver(folder: Path, table: str, rows: list[dict]) -> None:
-    """Let one more file of an input table arrive, later than all before it."""
+    """Let one more file of an input table arrive, whole and later than all before it."""
     files = folder / f"{table}.parquet"
     files.mkdir(parents=True, exist_ok=True)
     number = len(list(files.iterdir()))
-    pq.write_table(_arrow(SCHEMAS[table], rows), files / f"{number}.parquet")
-    os.utime(files / f"{number}.parquet", (at(1, number).timestamp(),) * 2)
+    draft = files / "_draft"
+    pq.write_table(_arrow(SCHEMAS[table], rows), draft)
+    os.utime(draft, (at(1, number).timestamp(),) * 2)
+    draft.rename(files / f"{number}.parquet")
 
 
 def land(lake: Lake, files: Iterable[dict]) -> None:

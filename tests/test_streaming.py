@@ -12,7 +12,7 @@ from playlake.sources.raw_files import stream_files
 from playlake.specs import spec_sql
 from playlake.streaming import alerts, documents, engagement, queries
 from playlake.streaming.runner import LateRowsError, finish
-from tests.builders import at, day, deliver, file_contents, land, play, raw_file, rows_of
+from tests.builders import at, day, deliver, document, file_contents, land, play, raw_file, rows_of
 from tests.comparison import assert_same_result, run_sql
 from tests.odd_rows import odd_tables
 from tests.stops import stop_at
@@ -61,6 +61,18 @@ def test_each_snapshot_is_passed_on_once_and_whole(spark, lake, tmp_path):
     assert set(passed) <= sent
 
 
+def test_a_stream_with_an_interval_keeps_running(spark, lake, tmp_path):
+    deliver(tmp_path, STATS, [document("a", 2)])
+    query = documents.start_snapshot_dedup(lake, stream_input(spark, str(tmp_path), STATS), every="1 second")
+    try:
+        query.processAllAvailable()
+        deliver(tmp_path, STATS, [document("a", 2), document("a", 1)])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(documents.snapshot_table(lake).read(), "load_date") == [(day(1),), (day(2),)]
+
+
 def test_the_live_mart_does_not_depend_on_the_order_of_arrival(spark, lake, tmp_path, odd_data):
     def catch_up() -> None:
         streams = (stream_input(spark, str(tmp_path), table) for table in (STATS, METADATA))
