@@ -13,6 +13,7 @@ from playlake.plans.warehouse.entities import GOLD
 from playlake.plans.warehouse.loads import load_datasets
 from playlake.reports import all_queries
 from playlake.schemas import AGGREGATED, CURVE, DAILY, EVENTS, INVENTORY, LAKE_FILES, METADATA, RESPONSES, RUNS, STATS
+from playlake.session import DEFAULT_SETTINGS
 from playlake.sources.inputs import read_datasets
 from playlake.specs import spec_sql
 from tests.builders import answer, at, day, document, listing, play, raw_file, run, write_tables
@@ -20,6 +21,7 @@ from tests.comparison import assert_same_result, run_sql
 
 QUERIES = all_queries()
 ROWS = 12_000
+EXCLUDED_RULES = "spark.sql.adaptive.optimizer.excludedRules"
 
 
 @pytest.fixture
@@ -100,7 +102,8 @@ def skewed_data(tmp_path_factory) -> str:
 @pytest.fixture
 def busiest_task(spark, configure):
     """Run a query and tell the most rows that any of its tasks received from a shuffle."""
-    # The sizes at which Spark splits its work, scaled down. Nothing counts as small enough to broadcast.
+    # The sizes at which Spark splits its work, scaled down. Nothing counts as small enough to broadcast,
+    # and the recommended settings don't help.
     configure(
         {
             "spark.sql.files.maxPartitionBytes": "16k",
@@ -110,6 +113,7 @@ def busiest_task(spark, configure):
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
             "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+            EXCLUDED_RULES: "",
         }
     )
     (event_log,) = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
@@ -151,6 +155,12 @@ def test_no_task_receives_a_hot_key_whole(busiest_task, skewed_data, name):
     assert 0 < busiest_task(name, skewed_data) < ROWS / 3
 
 
+def test_a_hot_key_is_still_split_when_nothing_is_there_to_join(configure, busiest_task, tmp_path):
+    configure({EXCLUDED_RULES: DEFAULT_SETTINGS[EXCLUDED_RULES]})
+    unrated = [document(f"m{number}", 1) for number in range(ROWS)]
+    assert 0 < busiest_task("media_performance", write_tables(tmp_path, {STATS: unrated})) < ROWS / 3
+
+
 def test_one_visitors_plays_are_paired_in_many_tasks(spark, busiest_task, tmp_path):
     # Plays are paired in blocks of a fixed number of rows, so this takes a table of many blocks.
     plays = 600_000
