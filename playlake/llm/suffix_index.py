@@ -115,7 +115,8 @@ class SuffixIndex:
     def deduplicated(self, first_batch: int = 0) -> DataFrame:
         """The documents of the batches from `first_batch` on, as `remove_repeats` gives them for all batches."""
         state = self._state
-        texts = [self._read(folder, _TEXTS, ["doc_id"]) for folder in state.texts]
+        # The filter makes the scans yield rows. Spark 4.1 plans a union of columnar scans as bucketed but runs it flat.
+        texts = [self._read(folder, _TEXTS, ["doc_id"]).where(F.isnotnull("doc_id")) for folder in state.texts]
         if not texts[first_batch:]:
             raise ValueError(f"The index has no batch {first_batch}")
         read_matches = self._spark.read.schema(_MATCHES).parquet
