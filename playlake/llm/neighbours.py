@@ -30,6 +30,7 @@ MAX_PIVOTS = 1024
 # About how many queries, and how many candidates, one task holds at once.
 BLOCK_ROWS = 16_384
 
+_DRAWS_PER_PIVOT = 8
 _MIN_BLOCK_ROWS = 512
 _SCORES_AT_ONCE = 2**21
 _MAX_SQUARED_LENGTH = 2.0**62
@@ -139,16 +140,21 @@ class _Summary:
 
 
 def _choose_pivots(points: DataFrame) -> Diagram | None:
-    """About the square root of the number of candidates, drawn from them by hash; None without candidates."""
+    """As many pivots as the square root of the candidates, far apart so that cells are small; None without any."""
     is_candidate = ~F.col("is_query")
     count, dimensions, squared = points.agg(
         F.count_if(is_candidate), F.max(F.size("vector")), F.max(F.when(is_candidate, _squared_length("vector")))
     ).first()
     if not count:
         return None
-    drawn = points.where(is_candidate).orderBy(F.xxhash64("vec_id")).limit(min(isqrt(count), MAX_PIVOTS))
-    vectors, radius = _matrix(drawn.toArrow()["vector"].combine_chunks(), dimensions), max(squared**0.5, 1.0)
-    return Diagram(dimensions, radius, np.unique(_on_sphere(vectors, np.zeros(len(vectors), bool), radius), axis=0))
+    wanted, radius = min(isqrt(count), MAX_PIVOTS), max(squared**0.5, 1.0)
+    drawn = points.where(is_candidate).orderBy(F.xxhash64("vec_id")).limit(wanted * _DRAWS_PER_PIVOT).toArrow()
+    sample = _on_sphere(_matrix(drawn["vector"].combine_chunks(), dimensions), np.zeros(len(drawn), bool), radius)
+    chosen, from_chosen = [], np.full(len(sample), np.inf)
+    while len(chosen) < wanted and from_chosen.max() > _SLACK:
+        chosen.append(from_chosen.argmax())
+        from_chosen = np.minimum(from_chosen, _distances(sample, sample[chosen[-1:]])[:, 0])
+    return Diagram(dimensions, radius, sample[chosen])
 
 
 def _summarise(cells: DataFrame, pivots: int, k: int) -> _Summary:
