@@ -126,7 +126,7 @@ class ItemMatcher:
             steps = _WORD_BITS + 2 * int(run_budget.max())
             near = self._run_edits(codes, ends - last_in_run - run_budget, run, steps) <= run_budget
             rows = np.searchsorted(offsets, ends[near], side="right") - 1
-            for row, number, start in zip(rows.tolist(), item[near].tolist(), (ends - last)[near].tolist(), strict=True):
+            for row, number, start in np.column_stack([rows, item[near], (ends - last)[near]]).tolist():
                 starts[row, number].add(start)
 
         leaks = [[] for _ in range(len(texts))]

@@ -181,7 +181,8 @@ def _sample(labelled: DataFrame, size: int, max_languages: int) -> DataFrame:
 
     def counted(texts: pa.Array) -> pa.Array:
         counts, _ = _gram_counts(texts.to_pylist())
-        lists = [pa.ListArray.from_arrays(counts.offsets, part.astype(np.int32)) for part in (counts.features, counts.weights)]
+        parts = counts.features.astype(np.int32), counts.weights.astype(np.int32)
+        lists = [pa.ListArray.from_arrays(counts.offsets, part) for part in parts]
         return pa.StructArray.from_arrays(lists, ["features", "counts"])
 
     counts = by_slice(counted, "features array<int>, counts array<int>", F.col("text"), limit=_SLICE_BYTES)
@@ -231,6 +232,6 @@ def _calibrated(model: LanguageModel, labelled: DataFrame) -> LanguageModel:
     usual = {}
     for language, own in totals[totals["right"] > 0].groupby("nearest"):
         by_size = own.groupby("size_class")[["cosines", "right"]].sum()
-        # Towards size 0 the usual cosine falls to 0, so that texts shorter than any seen are not held to their standard.
+        # The usual cosine falls to 0 at size 0, so that texts shorter than any seen are not held to their standard.
         usual[language] = [0.0, *by_size.index], [0.0, *(by_size["cosines"] / by_size["right"])]
     return LanguageModel(model.idf, model.centroids[kept], model.labels[kept], usual)

@@ -100,5 +100,7 @@ TEMPLATES = (
 
 # Words that change a license's meaning or identity. A wording that adds or lacks one is not confirmed.
 DECISIVE_WORDS = frozenset(
-    "affero commercial except lesser neither no noderivatives non noncommercial nor not only sell sharealike without".split()
+    """
+    affero commercial except lesser neither no noderivatives non noncommercial nor not only sell sharealike without
+    """.split()
 )

@@ -31,6 +31,7 @@ _SLICE_BYTES = 8 * SLICE_BYTES
 _SPANS = "array<struct<kind:string,start:int,end:int,score:double,base:boolean>>"
 _SPAN_TYPES = (pa.string(), pa.int32(), pa.int32(), pa.float64(), pa.bool_())
 _ARROW_SPANS = pa.list_(pa.struct(zip(Span._fields, _SPAN_TYPES, strict=True)))
+_EVIDENCE = "array<struct<kind:string,features:array<tinyint>>>"
 _ARROW_EVIDENCE = pa.list_(pa.struct([("kind", pa.string()), ("features", pa.list_(pa.int8()))]))
 
 
@@ -60,7 +61,7 @@ def fit_span_model(docs: DataFrame, text: str = "text") -> SpanModel:
             found[row].append((kind, features))
         return pa.array(found, _ARROW_EVIDENCE)
 
-    described = by_slice(evidence, "array<struct<kind:string,features:array<tinyint>>>", text_of(text), limit=_SLICE_BYTES)
+    described = by_slice(evidence, _EVIDENCE, text_of(text), limit=_SLICE_BYTES)
     candidates = docs.select(described.alias("candidates")).select(F.inline("candidates"))
     combinations = sorted(candidates.groupBy("kind", "features").count().collect())
 
@@ -82,8 +83,11 @@ def with_personal_data(docs: DataFrame, model: SpanModel, text: str = "text") ->
     overlapping ones; a learned span is left out if another one covers it. Null and empty texts have no spans. Every
     row, repeated or not, keeps its other columns; one named `spans` is replaced.
     """
-    spans = by_slice(lambda texts: pa.array(model.spans(texts), _ARROW_SPANS), _SPANS, text_of(text), limit=_SLICE_BYTES)
-    return docs.withColumn("spans", spans)
+
+    def spans(texts: pa.Array) -> pa.Array:
+        return pa.array(model.spans(texts), _ARROW_SPANS)
+
+    return docs.withColumn("spans", by_slice(spans, _SPANS, text_of(text), limit=_SLICE_BYTES))
 
 
 def redact(docs: DataFrame, model: SpanModel, text: str = "text") -> DataFrame:

@@ -55,7 +55,8 @@ def without_spans(texts: DataFrame, spans: DataFrame) -> DataFrame:
 def _repeats_of_hot_keys(passages: DataFrame, min_length: int) -> DataFrame:
     """The spans of keys too large for a task, by aggregation: first of whole passages, then of the strings left."""
     whole = stored(_with_first(passages.select("doc_id", "start", "content")), "hot_passages")
-    shifted = whole.where("is_first").withColumn("shift", F.explode(F.sequence(F.lit(0), F.length("content") - min_length)))
+    shifts = F.sequence(F.lit(0), F.length("content") - min_length)
+    shifted = whole.where("is_first").withColumn("shift", F.explode(shifts))
     strings = shifted.select(
         "doc_id",
         (F.col("start") + F.col("shift")).alias("start"),
