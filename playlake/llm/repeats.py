@@ -3,6 +3,10 @@
 A match stands for a passage: all strings of the minimal length that elected its suffix. Equal strings belong to
 matches of one `key` and begin equally far before their suffixes, so only those need comparing. Bytes are compared,
 not hashes.
+
+A key with too many passages for one task is dealt over several. Each marks the repeats that it sees and hands on the
+other strings in shorter runs, keyed by the longer stretch that all strings of a run share. Copies thus collapse, and
+different surroundings of a common passage part ways, until no key is too large.
 """
 
 from collections.abc import Iterator
@@ -24,24 +28,32 @@ GROUP_PASSAGES = 2**14
 
 _FEW_PASSAGES = 2**8
 
+# How many strings a run holds at most after each pass; after any further pass, one.
+_RUN_LENGTHS = (16, 4)
+
+_PASSAGES = "doc_id bigint, start int, before int, key bigint, parts int, content binary"
+_FINDINGS = "doc_id bigint, start int, end int, before int, content binary"
+
 
 def repeated_spans(texts: DataFrame, matches: DataFrame, min_length: int) -> DataFrame:
     """Byte ranges (`doc_id`, `start`, `end`) that together cover exactly the strings that also start earlier."""
     total, width = matches.count(), cluster_width(matches.sparkSession)
     group_size = min(max(total // (4 * width), _FEW_PASSAGES), GROUP_PASSAGES)
-    sizes = matches.groupBy("key").agg((F.count("*") > group_size).alias("hot"))
-    marked = lookup(matches, stored(sizes.where("hot"), "hot_keys"), ["key"])
-    match = F.struct("position", "before", "after", "key", F.isnotnull("hot").alias("hot"))
-    by_text = marked.groupBy("doc_id").agg(F.sort_array(F.collect_set(match)).alias("matches"))
-    columns = "doc_id bigint, start int, before int, key bigint, hot boolean, content binary"
-    passages = stored(texts.join(by_text, "doc_id").mapInArrow(_cut_passages, columns), "passages")
-
-    def compare(group: pa.Table) -> pa.Table:
-        return _repeats_in_group(group, min_length)
-
-    groups = passages.where("NOT hot").withColumn("key", F.pmod("key", F.lit(total // group_size + 1))).groupBy("key")
-    spans = groups.applyInArrow(compare, "doc_id bigint, start int, end int")
-    return stored(spans.unionByName(_repeats_of_hot_keys(passages.where("hot"), min_length)), "spans")
+    match = F.struct("position", "before", "after", "key", "parts")
+    by_text = _with_parts(matches, group_size).groupBy("doc_id").agg(F.collect_set(match).alias("matches"))
+    passages = texts.join(by_text, "doc_id").mapInArrow(_cut_passages, _PASSAGES)
+
+    spans, run_lengths = [], iter(_RUN_LENGTHS)
+    while total or not spans:
+        run_length = next(run_lengths, 1)
+        findings = stored(_compared(passages, total // group_size + 1, min_length, run_length), "repeats")
+        spans.append(findings.where(F.isnull("content")).select("doc_id", "start", "end"))
+        run = F.expr(f"before div {run_length}")
+        shared = F.substring("content", F.col("before") % run_length + 1, min_length - run_length + 1)
+        undecided = findings.where(F.isnotnull("content")).withColumn("key", F.xxhash64(run, shared))
+        if total := undecided.count():
+            passages = _with_parts(undecided, group_size)
+    return union_all(spans)
 
 
 def without_spans(texts: DataFrame, spans: DataFrame) -> DataFrame:
@@ -52,24 +64,22 @@ def without_spans(texts: DataFrame, spans: DataFrame) -> DataFrame:
     return result.select("doc_id", F.length("content").cast("bigint").alias("n_bytes"), "removed", "kept")
 
 
-def _repeats_of_hot_keys(passages: DataFrame, min_length: int) -> DataFrame:
-    """The spans of keys too large for a task, by aggregation: first of whole passages, then of the strings left."""
-    whole = stored(_with_first(passages.select("doc_id", "start", "content")), "hot_passages")
-    shifts = F.sequence(F.lit(0), F.length("content") - min_length)
-    shifted = whole.where("is_first").withColumn("shift", F.explode(shifts))
-    strings = shifted.select(
-        "doc_id",
-        (F.col("start") + F.col("shift")).alias("start"),
-        F.substring("content", F.col("shift") + 1, min_length).alias("content"),
-    )
-    later = union_all([whole, _with_first(strings)]).where("NOT is_first")
-    return later.select("doc_id", "start", (F.col("start") + F.length("content")).alias("end"))
+def _with_parts(rows: DataFrame, group_size: int) -> DataFrame:
+    """Add into how many `parts` each row's key must be dealt."""
+    parts = F.ceil(F.count("*") / group_size).cast("int").alias("parts")
+    large = stored(rows.groupBy("key").agg(parts).where("parts > 1"), "large_keys")
+    return lookup(rows, large, ["key"]).fillna({"parts": 1})
+
 
+def _compared(passages: DataFrame, groups: int, min_length: int, run_length: int) -> DataFrame:
+    """The repeated spans that the groups find, and with `content` the runs of strings that are still undecided."""
+
+    def compare(group: pa.Table) -> pa.Table:
+        return _compare_group(group, min_length, run_length)
 
-def _with_first(strings: DataFrame) -> DataFrame:
-    place = F.struct("doc_id", "start")
-    firsts = strings.groupBy("content").agg(F.min(place).alias("first"))
-    return lookup(strings, firsts, ["content"]).withColumn("is_first", place == F.col("first")).drop("first")
+    part = F.pmod(F.hash("doc_id", "start"), F.col("parts"))
+    dealt = passages.withColumn("key", F.pmod(F.xxhash64("key", part), F.lit(groups)))
+    return dealt.groupBy("key").applyInArrow(compare, _FINDINGS)
 
 
 def _cut_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,28 +93,44 @@ def _cut_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             columns = {
                 "doc_id": batch["doc_id"].take(row[part]),
                 "start": start[part],
-                **{name: matches.field(name)[part] for name in ("before", "key", "hot")},
+                **{name: matches.field(name)[part] for name in ("before", "key", "parts")},
                 "content": binary_array(content, offsets_of(length[part])),
             }
             yield pa.record_batch(columns)
 
 
-def _repeats_in_group(group: pa.Table, min_length: int) -> pa.Table:
-    """The span of each passage that holds a repeat. Its strings all overlap, so it has one at most."""
+def _compare_group(group: pa.Table, min_length: int, run_length: int) -> pa.Table:
     group = group.sort_by([("doc_id", "ascending"), ("start", "ascending")])
     data, offsets = flat_bytes(group["content"].combine_chunks())
-    doc_id, start, before = (group[name].to_numpy() for name in ("doc_id", "start", "before"))
-    strings, counts = sliding_window_view(data, min_length), np.diff(offsets) - min_length + 1
-    first, last = np.zeros_like(start), np.full_like(start, -1)
-    for lead in range(before.max() + 1):
-        shift = before - lead
-        having = np.flatnonzero((shift >= 0) & (shift < counts))
-        chosen = binary_array(strings[offsets[having] + shift[having]].ravel(), np.arange(len(having) + 1) * min_length)
-        # Distinct values are numbered as they first appear, so a number that sets no record has appeared before.
-        number = chosen.dictionary_encode().indices.to_numpy()
-        repeating = having[1:][number[1:] <= np.maximum.accumulate(number)[:-1]]
-        first[repeating], last[repeating] = shift[repeating], np.maximum(last[repeating], shift[repeating])
-    return pa.table({"doc_id": doc_id, "start": start + first, "end": start + last + min_length}).filter(last >= 0)
+    doc_id, start, before, parts = (group[name].to_numpy() for name in ("doc_id", "start", "before", "parts"))
+
+    # One row per lead, the distance of a string's start from its suffix, and one column per passage.
+    shifts = before - np.arange(before.max() + 1, dtype=np.int32)[:, None]
+    present = (shifts >= 0) & (shifts <= np.diff(offsets) - min_length)
+    repeated, strings = np.zeros_like(present), sliding_window_view(data, min_length)
+    for lead, having in enumerate(present):
+        repeated[lead, having] = _seen_before(strings[offsets[:-1][having] + shifts[lead, having]])
+
+    def stretches(chosen: np.ndarray, least_lead: int, with_content: bool) -> pa.Table:
+        """Per passage, what its `chosen` strings cover. They all overlap, so that is a single stretch."""
+        row = np.flatnonzero(chosen.any(axis=0))
+        lead = (least_lead + len(chosen) - 1 - chosen[::-1, row].argmax(axis=0)).astype(np.int32)
+        shift, length = before[row] - lead, lead - least_lead - chosen[:, row].argmax(axis=0) + min_length
+        content = pa.nulls(len(row), pa.binary())
+        if with_content:
+            content = binary_array(data.take(ranges(offsets[row] + shift, length)), offsets_of(length))
+        columns = [doc_id[row], start[row] + shift, (start[row] + shift + length).astype(np.int32), lead, content]
+        return pa.table(columns, ["doc_id", "start", "end", "before", "content"])
+
+    undecided = present & ~repeated & (parts > 1)
+    runs = (stretches(undecided[lead : lead + run_length], lead, True) for lead in range(0, len(present), run_length))
+    return pa.concat_tables([stretches(repeated, 0, False), *runs]).combine_chunks()
+
+
+def _seen_before(strings: np.ndarray) -> np.ndarray:
+    """Which rows equal an earlier one. Distinct rows are numbered as they appear, so only a new one sets a record."""
+    values = binary_array(strings.ravel(), np.arange(len(strings) + 1) * strings.shape[1])
+    return np.diff(np.maximum.accumulate(values.dictionary_encode().indices.to_numpy()), prepend=-1) == 0
 
 
 def _cut_out(contents: pa.Array, spans: pa.Array) -> pa.Array:
