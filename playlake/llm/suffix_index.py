@@ -1,8 +1,8 @@
 """Removal of repeated passages with a logarithmic family of sparse suffix arrays.
 
 Each new batch of documents gets a suffix array, which is merge-scanned against every stored level for suffixes that
-begin alike. It then becomes a level itself, and levels of equal size merge like the carries of a binary counter
-(Bentley and Saxe). So n batches make at most log n levels, and a suffix is rewritten at most log n times.
+begin alike. It then becomes a level itself. Before the next batch, levels of equal size merge like the carries of a
+binary counter (Bentley and Saxe). So n batches make about log n levels, and a suffix is rewritten log n times.
 
 The arrays are sparse, yet miss nothing. Every string of `min_length` bytes elects one of its positions by its content
 alone, a minimizer, early enough that a third of its length follows. Equal strings thus elect suffixes that agree in
@@ -30,7 +30,7 @@ from playlake.llm.ragged import binary_array, flat_bytes, offsets_of, ranges
 from playlake.llm.repeats import repeated_spans, without_spans
 from playlake.llm.staging import shuffles_released
 from playlake.operators.dedupe import top_per_key
-from playlake.operators.joins import union_all
+from playlake.operators.joins import lookup
 from playlake.operators.partitioning import cluster_width
 from playlake.session import scratch_folder
 from playlake.sources.storage import OwnFolder, Storage
@@ -90,64 +90,78 @@ class SuffixIndex:
 
         A null text is empty, rows without an id are left out, and of rows with one id the least text stands.
         """
-        state = self._state
+        state, levels = self._state, self._carried()
         named = _as_texts(docs, doc_id, text).where(F.isnotnull("doc_id"))
         once = top_per_key(named.repartition(state.buckets, "doc_id"), ["doc_id"], ["content"], 1).drop("rank")
         texts = self._write(once, ["doc_id"])
         elect = partial(_sorted_runs, min_length=state.min_length)
-        suffixes = self._spark.read.schema(_TEXTS).parquet(texts).mapInArrow(elect, _SUFFIXES)
+        suffixes = self._read([texts], _TEXTS).mapInArrow(elect, _SUFFIXES)
         array = self._write(_marked(suffixes.repartition(state.buckets, *_SUFFIX_KEY)), _SUFFIX_KEY)
-        matches = self._write(self._scan(array), [])
+        matches = self._write(self._scan(array, [folder for _, folder in levels]), [])
+        folders = {"texts": [*state.texts, texts], "matches": [*state.matches, matches]}
+        self._commit(replace(state, levels=[*levels, (1, array)], **folders))
 
-        levels, size, merging = list(state.levels), 1, [array]
-        while levels and levels[-1][0] == size:
-            merging.append(levels.pop()[1])
-            size *= 2
-        level = self._merge(merging) if size > 1 else array
-
-        state = replace(state, texts=[*state.texts, texts], matches=[*state.matches, matches])
-        state = replace(state, levels=[*levels, (size, level)])
-        self._storage.create_text(f"{self._folder}/manifests/{len(state.texts):09}.json", json.dumps(asdict(state)))
-        self._state = state
-        for merged in self._own_folders.keys() & set(merging) - {level}:
-            self._own_folders.pop(merged).remove()
+    def seal(self) -> None:
+        """Give up the levels, which only a further batch would need."""
+        self._commit(replace(self._state, levels=[]))
 
     def deduplicated(self, first_batch: int = 0) -> DataFrame:
         """The documents of the batches from `first_batch` on, as `remove_repeats` gives them for all batches."""
         state = self._state
-        # The filter makes the scans yield rows. Spark 4.1 plans a union of columnar scans as bucketed but runs it flat.
-        texts = [self._read(folder, _TEXTS, ["doc_id"]).where(F.isnotnull("doc_id")) for folder in state.texts]
-        if not texts[first_batch:]:
+        if not state.texts[first_batch:]:
             raise ValueError(f"The index has no batch {first_batch}")
-        read_matches = self._spark.read.schema(_MATCHES).parquet
-        matches = read_matches(*state.matches)
+        matches = self._read(state.matches, _MATCHES)
         if first_batch:
-            matches = matches.join(read_matches(*state.matches[first_batch:]), "key", "left_semi")
-        spans = repeated_spans(union_all(texts), matches, state.min_length)
-        return without_spans(union_all(texts[first_batch:]), spans)
+            new_keys = self._read(state.matches[first_batch:], _MATCHES).select("key").distinct()
+            matches = lookup(matches, new_keys, ["key"], "left_semi")
+        spans = repeated_spans(self._read(state.texts, _TEXTS, ["doc_id"]), matches, state.min_length)
+        return without_spans(self._read(state.texts[first_batch:], _TEXTS, ["doc_id"]), spans)
+
+    def _carried(self) -> list[tuple[int, str]]:
+        """The levels once the last has merged with all that equal it in turn, in a single pass.
 
-    def _scan(self, array: str) -> DataFrame:
-        """The suffixes of `array` that begin like another one, and their partners in the levels."""
+        A merged level has each prefix once. The suffixes that this drops are among the matches already.
+        """
+        levels = list(self._state.levels)
+        if self._state.texts and not levels:
+            raise ValueError("A sealed index takes no further batch")
+        size, merging = 0, []
+        while levels and size in (0, levels[-1][0]):
+            size += levels[-1][0]
+            merging.append(levels.pop()[1])
+        if len(merging) < 2:
+            return self._state.levels
+        return [*levels, (size, self._write(_marked(self._distinct(merging)).where("is_first"), _SUFFIX_KEY))]
+
+    def _scan(self, array: str, levels: Sequence[str]) -> DataFrame:
+        """The suffixes of `array` that begin like another one, and their partners in the `levels`."""
         place = F.struct("doc_id", "position", "before", "after")
-        found = [self._read(array, _LEVEL, _SUFFIX_KEY).where("repeated").select("prefix", place.alias("place"))]
-        new = self._distinct(array).select(*_SUFFIX_KEY, place.alias("new"))
-        for _, level in self._state.levels:
-            old = self._distinct(level).select(*_SUFFIX_KEY, place.alias("old"))
+        found = self._read([array], _LEVEL, _SUFFIX_KEY).where("repeated").select("prefix", place.alias("place"))
+        if levels:
+            unnoted = F.when(~F.col("repeated"), place)
+            new = self._distinct([array]).select(*_SUFFIX_KEY, unnoted.alias("new"))
+            old = self._distinct(levels).select(*_SUFFIX_KEY, unnoted.alias("old"))
             pairs = new.join(old.hint("merge"), list(_SUFFIX_KEY))
-            found.append(pairs.select("prefix", F.explode(F.array("new", "old")).alias("place")))
-        return union_all(found).select(F.xxhash64("prefix").alias("key"), "place.*")
+            found = found.union(pairs.select("prefix", F.explode(F.array("new", "old"))).dropna())
+        return found.select(F.xxhash64("prefix").alias("key"), "place.*")
 
-    def _merge(self, levels: Sequence[str]) -> str:
-        """One level with each prefix once. The suffixes that this drops are among the matches already."""
-        return self._write(_marked(union_all(map(self._distinct, levels))).where("is_first"), _SUFFIX_KEY)
+    def _distinct(self, levels: Sequence[str]) -> DataFrame:
+        return self._read(levels, _LEVEL, _SUFFIX_KEY).where("is_first")
 
-    def _distinct(self, level: str) -> DataFrame:
-        return self._read(level, _LEVEL, _SUFFIX_KEY).where("is_first")
+    def _commit(self, state: _State) -> None:
+        """Write the next manifest, then remove the folders that this object wrote and that it no longer names."""
+        manifests = f"{self._folder}/manifests"
+        number = len(self._storage.names(manifests))
+        self._storage.create_text(f"{manifests}/{number:09}.json", json.dumps(asdict(state)))
+        self._state = state
+        for unused in self._own_folders.keys() - {*state.texts, *state.matches, *(level for _, level in state.levels)}:
+            self._own_folders.pop(unused).remove()
 
     def _write(self, rows: DataFrame, key: Sequence[str]) -> str:
-        """Store `rows` in a new folder, bucketed and sorted by `key` if there is one."""
+        """Store `rows` in a new folder, bucketed and sorted by `key` if there is one; return the folder's name."""
         folder = OwnFolder(self._spark, self._folder)
-        self._own_folders[folder.path] = folder
+        folder_name = folder.path.rpartition("/")[2]
+        self._own_folders[folder_name] = folder
         writer = rows.write.format("parquet").options(path=folder.path, compression="zstd")
         with shuffles_released(self._spark):
             if key:
@@ -156,13 +170,16 @@ class SuffixIndex:
                 self._spark.sql(f"DROP TABLE {name}")
             else:
                 writer.save()
-        return folder.path
+        return folder_name
 
-    def _read(self, folder: str, columns: str, key: Sequence[str]) -> DataFrame:
-        """A bucketed folder. Only the catalog can tell Spark of the buckets; its entry is external and short-lived."""
+    def _read(self, folders: Sequence[str], columns: str, key: Sequence[str] = ()) -> DataFrame:
+        """Folders as one table. Only the catalog can tell Spark of buckets; its entry is external and short-lived."""
+        pattern = f"{self._folder}/{{{','.join(folders)}}}"
+        if not key:
+            return self._spark.read.schema(columns).parquet(pattern)
         name, key = _temporary_name(), ", ".join(key)
-        layout = f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {self._state.buckets} BUCKETS"
-        self._spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {layout} LOCATION :folder", {"folder": folder})
+        layout = f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {self._state.buckets} BUCKETS LOCATION :pattern"
+        self._spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {layout}", {"pattern": pattern})
         rows = self._spark.table(name)
         self._spark.sql(f"DROP TABLE {name}")
         return rows
@@ -188,6 +205,7 @@ def remove_repeats(
     for low, high in pairwise([None, *sorted(set(quantiles[1:])), None]):
         batch = texts if low is None else texts.where(F.col("doc_id") >= F.lit(low).cast("bigint"))
         index.add(batch if high is None else batch.where(F.col("doc_id") < F.lit(high).cast("bigint")), text="content")
+    index.seal()
     result = index.deduplicated()
     none_removed = F.array().cast(result.schema["removed"].dataType)
     return result.union(texts.where(F.isnull("doc_id")).select("doc_id", F.length("content"), none_removed, "content"))

@@ -61,13 +61,16 @@ def test_a_passage_that_most_documents_hold_is_spread_and_still_exact(spark, mon
 
 def test_levels_follow_a_binary_counter_across_restarts_in_any_order_of_ids(spark, tmp_path):
     texts, sizes = patchwork(2, 80), []
-    for remainder in (2, 0, 3, 1):
+    for remainder in (2, 0, 4, 3, 1):
         index = SuffixIndex(spark, str(tmp_path), min_length=30)
-        index.add(documents(spark, texts).where(f"doc_id % 4 = {remainder}"))
+        index.add(documents(spark, texts).where(f"doc_id % 5 = {remainder}"))
         sizes.append(index.level_sizes)
-    assert sizes == [[1], [2], [2, 1], [4]]
+    assert sizes == [[1], [1, 1], [2, 1], [2, 1, 1], [4, 1]]
     assert outcome(index.deduplicated().collect()) == brute_force(texts, 30)
-    assert outcome(index.deduplicated(first_batch=3).collect()) == brute_force(texts, 30)[1::4]
+    assert outcome(index.deduplicated(first_batch=4).collect()) == brute_force(texts, 30)[1::5]
+    index.seal()
+    with pytest.raises(ValueError, match="sealed"):
+        SuffixIndex(spark, str(tmp_path)).add(documents(spark, texts))
 
 
 def test_repeats_cannot_be_shorter_than_the_sampling_allows(spark, tmp_path):
