@@ -5,21 +5,23 @@ import inspect
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from playlake.plans.ingestion.checkpoints import beyond_checkpoints
+from playlake.functions.paths import is_unplaced
+from playlake.plans.ingestion.control import unlanded_runs
 from playlake.plans.ingestion.landing import ingest
+from playlake.plans.ingestion.tolerant import ingest_tolerant
 from playlake.plans.quality.audits import stored_key_repeats
 from playlake.plans.serving import dashboard, exports, marts
-from playlake.plans.warehouse import archive, loads, transform, workflow
+from playlake.plans.warehouse import archive, loads, repair, transform, workflow
 from playlake.reports import all_queries
 from playlake.schemas import DATASETS
 from playlake.session import build_session
 from playlake.sources.catalog import count_rows
 from playlake.sources.inputs import read_captured, read_datasets
 from playlake.sources.lake import Lake
-from playlake.sources.raw_files import read_account_root, stream_files
-from playlake.streaming.documents import start_bronze
-from playlake.streaming.runner import finish
+from playlake.sources.raw_files import read_account_root
+from playlake.streaming.files import log_arrivals, start_bronze_from_log
 
 # A job takes the lake and the parsed arguments, and returns a summary to show.
 Job = Callable[[Lake, argparse.Namespace], DataFrame]
@@ -29,7 +31,10 @@ SHOWN_ROWS = 40
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run the command in `argv`, in the session `spark` or in a new one."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.command == "query" and _selection(args) and not _takes_selection(all_queries()[args.name]):
+        parser.error(f"{args.name} takes no selection of titles or dates")
     if args.command == "list":
         for name, query in all_queries().items():
             print(f"{name:32}{_summary(query)}")
@@ -43,28 +48,34 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.command != "query":
         args.job(Lake(spark, args.lake), args).show(SHOWN_ROWS, truncate=False)
-    elif args.output:
-        all_queries()[args.name](spark, args.data).write.parquet(args.output)
+        return
+    result = all_queries()[args.name](spark, args.data, **_selection(args))
+    if args.output:
+        result.write.parquet(args.output)
     else:
-        all_queries()[args.name](spark, args.data).show(SHOWN_ROWS)
+        result.show(SHOWN_ROWS)
 
 
 def _ingest(lake: Lake, args: argparse.Namespace) -> DataFrame:
     """Land the captured answers as raw JSON files and advance the checkpoints."""
-    return ingest(lake, *_captured(lake, args)).groupBy("source").count()
+    if args.tolerant:
+        return ingest_tolerant(lake, *_captured(lake, args)).groupBy("metadata_failed", "succeeded_sources").count()
+    counts = F.count("*").alias("files"), F.count_if(is_unplaced(F.col("path"))).alias("ids_unfit_for_a_path")
+    return ingest(lake, *_captured(lake, args)).groupBy("source").agg(*counts)
 
 
 def _transform(lake: Lake, args: argparse.Namespace) -> DataFrame:
-    """Take the raw files through bronze, silver and gold; by default all dates after the checkpoints."""
+    """Take the raw files through bronze, silver and gold; by default all new dates and late files."""
     files = read_account_root(lake.spark, args.raw, args.account) if args.raw else None
     if args.dates:
         loaded = transform.transform_dates(lake, args.dates, files)
-    elif args.changed_since:
-        loaded = transform.transform_changed(lake, args.changed_since, files)
     elif args.latest:
         loaded = transform.transform_latest(lake, files)
     else:
+        since = args.since or min(transform.loaded_files_table(lake).days(), default=None)
         loaded = transform.transform_pending(lake, files)
+        if since:
+            loaded = loaded.union(transform.transform_late(lake, files, since))
     return loaded.groupBy("load_date").count().toDF("load_date", "accounts").orderBy("load_date", ascending=False)
 
 
@@ -82,7 +93,8 @@ def _load(lake: Lake, args: argparse.Namespace) -> DataFrame:
 
 def _stream(lake: Lake, args: argparse.Namespace) -> DataFrame:
     """Stream the raw files into bronze as they arrive."""
-    finish(start_bronze(lake, stream_files(lake.spark, lake.root), args.every))
+    log_arrivals(lake, args.since)
+    start_bronze_from_log(lake, args.every).awaitTermination()
     bronze = {dataset: lake.table("bronze", dataset) for dataset in DATASETS}
     nothing = lake.spark.range(0)
     return count_rows({name: table.read() if table.exists() else nothing for name, table in bronze.items()}, "dataset")
@@ -90,7 +102,7 @@ def _stream(lake: Lake, args: argparse.Namespace) -> DataFrame:
 
 def _archive(lake: Lake, args: argparse.Namespace) -> DataFrame:
     """Pack the raw files into a Parquet archive. The originals stay."""
-    table = archive.archive_dates(lake, args.dates) if args.dates else archive.archive_files(lake)
+    table = archive.archive_raw_zone(lake, args.dates)
     return archive.archive_summary(table, args.dates).orderBy("load_date", "dataset", ascending=False)
 
 
@@ -99,6 +111,11 @@ def _audit(lake: Lake, _: argparse.Namespace) -> DataFrame:
     return stored_key_repeats(lake)
 
 
+def _repair(lake: Lake, _: argparse.Namespace) -> DataFrame:
+    """Remove the rows that append-only reruns have doubled from the gold tables."""
+    return repair.repair_gold(lake).groupBy("table_name").sum("rows_before", "rows_after")
+
+
 def _publish(lake: Lake, args: argparse.Namespace) -> DataFrame:
     """Register the tables and the four marts in the SQL catalog."""
     marts.publish_catalog(lake, args.database)
@@ -117,9 +134,20 @@ def _export(lake: Lake, args: argparse.Namespace) -> DataFrame:
     return count_rows(exports.export_tables(lake, args.database, args.output, selection), "table")
 
 
+def _selection(args: argparse.Namespace) -> dict[str, dashboard.Selection]:
+    """A query's `selection` argument, if the user made one."""
+    if args.titles is None and args.dates is None:
+        return {}
+    return {"selection": dashboard.Selection(args.titles, args.dates)}
+
+
+def _takes_selection(query: Callable) -> bool:
+    return "selection" in inspect.signature(query).parameters
+
+
 def _captured(lake: Lake, args: argparse.Namespace) -> Sequence[DataFrame]:
     captured = read_captured(lake.spark, args.data)
-    return beyond_checkpoints(lake, *captured) if args.incremental else captured
+    return unlanded_runs(lake, *captured) if args.incremental else captured
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -142,7 +170,8 @@ def _parser() -> argparse.ArgumentParser:
     for command in (query, *ingesting, add("load", _load)):
         command.add_argument("--data", required=True, help="the folder that holds the input tables")
     for command in ingesting:
-        command.add_argument("--incremental", action="store_true", help="skip the runs up to each account's checkpoint")
+        command.add_argument("--incremental", action="store_true", help="skip the runs that are landed already")
+    ingesting[0].add_argument("--tolerant", action="store_true", help="stop only at bad statistics; log visitors")
 
     transforming = add("transform", _transform)
     transforming.add_argument("--raw", help="read the raw/ folder of one account here, instead of those in the lake")
@@ -150,17 +179,20 @@ def _parser() -> argparse.ArgumentParser:
     which_dates = transforming.add_mutually_exclusive_group()
     which_dates.add_argument("--latest", action="store_true", help="load each account's newest date")
     which_dates.add_argument("--dates", nargs="+", metavar="yyyy-MM-dd", help="load these dates")
-    which_dates.add_argument("--changed-since", metavar="yyyy-MM-dd", help="load late and rewritten files from here on")
+    which_dates.add_argument("--since", metavar="yyyy-MM-dd", help="look for late files only from this date on")
 
-    add("stream", _stream).add_argument("--every", help="keep running at this interval, such as '5 minutes'")
+    streaming = add("stream", _stream)
+    streaming.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
+    streaming.add_argument("--since", default="", metavar="yyyy-MM-dd", help="list unlogged files from this date on")
     add("archive", _archive).add_argument("--dates", nargs="+", metavar="yyyy-MM-dd", help="only these load dates")
     add("audit", _audit)
+    add("repair", _repair)
 
     publish, refresh, export = add("publish", _publish), add("dashboard", _dashboard), add("export", _export)
     export.add_argument("--output", required=True, help="a new folder for the CSV files")
     for command in (publish, refresh, export):
         command.add_argument("--database", default="video_analytics", help="the catalog database (%(default)s)")
-    for command in (refresh, export):
+    for command in (query, refresh, export):
         command.add_argument("--titles", nargs="*", help="select these titles instead of all")
         command.add_argument("--dates", nargs="*", metavar="yyyy-MM-dd", help="select these load dates instead of all")
     return parser

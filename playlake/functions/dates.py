@@ -57,13 +57,14 @@ def leading_day(text: Column | str) -> Column:
     return F.when(head.rlike(f"^{_CALENDAR_DAY}"), head.try_cast("date"))
 
 
-def iso_instant(text: Column) -> Column:
-    """ISO-8601 text as a timestamp. A missing time means midnight and a missing offset means UTC."""
+def iso_instant(name: str) -> str:
+    """SQL for a column of ISO-8601 text as a timestamp. A missing time means midnight and a missing offset UTC."""
 
-    def part(group: int, default: str = "00") -> Column:
-        return F.coalesce(F.nullif(F.regexp_extract(text, _ANY_INSTANT, group), F.lit("")), F.lit(default))
+    def part(group: int, default: str = "00") -> str:
+        return f"coalesce(nullif(regexp_extract({name}, r'{_ANY_INSTANT}', {group}), ''), '{default}')"
 
     # Spark's cast would guess at many other texts, and take the session's zone, so it gets only the full form.
-    day = F.regexp_replace(text, _ANY_INSTANT, "$1-$2-$3")
-    completed = F.format_string("%sT%s:%s:%s%s", day, part(4), part(5), F.translate(part(6), ",", "."), part(7, "Z"))
-    return F.when(text.rlike(_FULL_INSTANT), text).when(text.rlike(_ANY_INSTANT), completed).try_cast("timestamp")
+    day, seconds = f"regexp_replace({name}, r'{_ANY_INSTANT}', '$1-$2-$3')", f"translate({part(6)}, ',', '.')"
+    completed = f"format_string('%sT%s:%s:%s%s', {day}, {part(4)}, {part(5)}, {seconds}, {part(7, 'Z')})"
+    forms = f"WHEN {name} RLIKE r'{_FULL_INSTANT}' THEN {name} WHEN {name} RLIKE r'{_ANY_INSTANT}' THEN {completed}"
+    return f"try_cast(CASE {forms} END AS timestamp)"

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from playlake.schemas import NUMBER, TEXT
-from playlake.session import VARIANT_SETTINGS
 
 # JSON types, by the first three letters of what `schema_of_variant` calls them.
 JSON_TYPES = {
@@ -45,10 +44,8 @@ _ACCEPTED_TYPES = {
 def with_json(rows: DataFrame, text: str) -> DataFrame:
     """Add the SQL expression `text`, parsed, as the VARIANT `json`: null unless it is one complete JSON value.
 
-    This applies `VARIANT_SETTINGS` to the session, wherever that was built.
+    The session needs the settings of `playlake.session.prepare_for_json`.
     """
-    for key, value in VARIANT_SETTINGS.items():
-        rows.sparkSession.conf.set(key, value)
     # The parser stops after the first value. It has read the whole text only if it also reads a seal behind it.
     seal = f"xxhash64({text})"
     sealed = f"try_parse_json(concat('[', {text}, ',', {seal}, ']'))"
@@ -100,6 +97,11 @@ def typed(value: str, kind: DataType) -> Column:
     return F.expr(_typed(value, kind))
 
 
+def typed_pieces(pieces: str, kind: ArrayType) -> Column:
+    """An array of JSON arrays as one array of the declared type."""
+    return F.expr(f"flatten(transform({pieces}, piece -> {_typed('piece', kind)}))")
+
+
 def text_member(value: str, name: str) -> Column:
     """The member `name` if it is a string, else null."""
     return typed(member(value, name), TEXT)

@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from playlake.functions.dates import DAY_PATTERN
-from playlake.functions.text import folder_safe, percent_decode
+from playlake.functions.text import percent_decode
 from playlake.schemas import INVENTORY
 
 RAW_PREFIX = "raw/"
@@ -21,6 +21,9 @@ NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 # File systems allow 255 bytes in a name.
 MAX_ID_BYTES = 255 - len("media_id=")
 
+# What no path can spell: NUL, and after a slash a name that is empty, leads elsewhere or could be another id's file.
+_UNSTORABLE_ID = r"\x00|/(?:\.{0,2}|[^/]*\.json)(?:/|\z)"
+
 _DATE_FOLDER = f"load_date={DAY_PATTERN}"
 _INVENTORY_FOLDER = f"{INVENTORY}/{_DATE_FOLDER}"
 _MEDIA_FOLDER = f"(?!{INVENTORY}/)[^/]+/{_DATE_FOLDER}/media_id=[^/]+"
@@ -65,16 +68,24 @@ def date_folder(dataset: Column) -> Column:
     return F.concat(F.lit(RAW_PREFIX), dataset, F.lit("/load_date="), "load_date", F.lit("/"))
 
 
-def raw_path(dataset: Column, media_folder: Column, name: Column) -> Column:
-    """The path of a data file on the row's `load_date`. A null `media_folder` leaves that level out."""
-    media_level = F.concat(F.lit("media_id="), media_folder, F.lit("/"))
-    return F.concat_ws("", date_folder(dataset), media_level, name, F.lit(".json"))
+def folder_of(path: Column) -> Column:
+    """`path` without its file name."""
+    return F.regexp_replace(path, r"/[^/]*\z", "")
 
 
-def media_folder_of(media_id: Column) -> Column:
-    """The folder name under which a media's files are stored. No id can lead out of its date folder.
+def raw_path(dataset: Column, name: Column) -> Column:
+    """Where a document of the row's `load_date` and `media_id` is stored. The id stands in the path as it is.
 
-    An id that is too long for a name stands there as its hash, so that it cannot fail the other media's landing.
+    An id that storage cannot hold, or that would lead out of its date folder, gets the folder `unplaced=<its hash>`.
+    That is no key and is never read as one: the manifest of landed files says whose document it is.
     """
-    name = F.coalesce(folder_safe(media_id), F.lit(NULL_FOLDER))
-    return F.when(F.octet_length(name) <= MAX_ID_BYTES, name).otherwise(F.sha2(media_id, 256))
+    media_id = F.coalesce("media_id", F.lit(NULL_FOLDER))
+    fits = (F.octet_length(media_id) <= MAX_ID_BYTES) & ~media_id.rlike(_UNSTORABLE_ID)
+    placed, unplaced = F.format_string("media_id=%s/", media_id), F.format_string("unplaced=%s/", F.sha2(media_id, 256))
+    media_level = F.when(dataset == INVENTORY, "").when(fits, placed).otherwise(unplaced)
+    return F.concat(date_folder(dataset), media_level, name, F.lit(".json"))
+
+
+def is_unplaced(path: Column) -> Column:
+    """Whether `raw_path` could not put the media's id into `path`."""
+    return path.rlike(f"^raw/[^/]+/{_DATE_FOLDER}/unplaced=")

@@ -6,9 +6,6 @@ from pyspark.sql import functions as F
 # Every Unicode white space character; the last one is U+3000.
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
-# Characters that cannot stand in a folder name. The escape character comes first, so that it is escaped only once.
-UNSAFE_IN_FOLDERS = "%/\\:\0"
-
 _REPLACEMENT = "\N{REPLACEMENT CHARACTER}"
 
 
@@ -24,10 +21,3 @@ def percent_decode(text: Column) -> Column:
     masked = F.regexp_replace(keeping_plus, f"(?i)%EF%BF%BD|{_REPLACEMENT}", "_")
     decodable = ~text.rlike("%(?![0-9A-Fa-f]{2})") & ~F.try_url_decode(masked).contains(_REPLACEMENT)
     return F.when(text.contains("%") & decodable, F.try_url_decode(keeping_plus)).otherwise(text)
-
-
-def folder_safe(text: Column) -> Column:
-    """Escape only what would break out of a folder name; `percent_decode` is the inverse."""
-    for character in UNSAFE_IN_FOLDERS:
-        text = F.replace(text, F.lit(character), F.lit(f"%{ord(character):02X}"))
-    return text

@@ -3,14 +3,12 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from playlake.session import on_one_machine
 
-KIB, MIB = 2**10, 2**20
+MIB = 2**20
 
-# Less compressed input, or output, than this is not worth a task of its own.
-MIN_TASK_BYTES = 512 * KIB
+# Less compressed output than this is not worth a task of its own.
 MIN_FILE_BYTES = 4 * MIB
 
 # The usual size of a Parquet row group, which is the least that a scan hands to one task.
@@ -36,19 +34,6 @@ def scanned_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal out a table whose few row groups would leave most cores idle, ahead of costly work per row.
-
-    A table that is too small to matter, or large enough to fill the cluster anyway, is not even looked at.
-    """
-    cores, size = rows.sparkSession.sparkContext.defaultParallelism, scanned_bytes(rows)
-    tasks = min(cores, size // MIN_TASK_BYTES)
-    if tasks <= 2 or size >= cores * ROW_GROUP_BYTES:
-        return rows
-    busy_tasks = rows.select(F.spark_partition_id()).distinct().count()
-    return rows.repartition(tasks) if tasks > 2 * busy_tasks else rows
-
-
 def in_ranges(rows: DataFrame, order: Sequence[str], growth: int) -> DataFrame:
     """Sort a table's rows into ranges that will each fill about a row group once they have grown `growth` times.
 

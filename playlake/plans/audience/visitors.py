@@ -7,13 +7,14 @@ from playlake.functions.dates import monday_of, utc_day
 from playlake.functions.keys import surrogate_key
 from playlake.functions.measures import valid_share
 from playlake.operators.dedupe import current_snapshots
-from playlake.operators.joins import lookup
+from playlake.operators.joins import lookup, union_all
 from playlake.plans.audience.plays import PLAY_ORDER, is_attributable, play_marker, visitor_plays
-from playlake.session import run_together
+from playlake.session import materialize, run_together
 from playlake.sources.lake import Lake
 from playlake.sources.tables import Table
 
 _FACT_KEY = ("visitor_id", "media_id", "view_date")
+_DURATION = ("media_id", "load_date", "ingested_at_utc", "duration")
 
 
 def load_visitor_dimension(lake: Lake, events: DataFrame) -> Table:
@@ -44,19 +45,29 @@ def load_visitor_engagement(lake: Lake, events: DataFrame, metadata: DataFrame)
     """Add `events` to `fact_visitor_engagement`, on the UTC days on which they occurred, however late they come.
 
     Silver keeps each play once, and the touched days of the fact are worked out again from it, with each media's
-    latest known duration. Events without a visitor or a time go to quarantine.
+    latest known duration. So are the days on which a media was played whose duration has changed since the last
+    load. Events without a visitor or a time go to quarantine.
     """
     plays = visitor_plays(events, "percent_viewed").withColumn("view_date", utc_day("occurred_at"))
     ignored = events.where(~is_attributable()).distinct().withColumn("received_week", monday_of(utc_day("received_at")))
-    durations = current_snapshots(metadata.where(F.isnotnull("duration"))).select("media_id", "duration")
+    used = lake.table("silver", "media_durations", [])
     silver = lake.table("silver", "visitor_plays", ["view_date"])
     fact = lake.table("gold", "fact_visitor_engagement", ["view_date"])
     quarantine = lake.table("quarantine", "unattributable_events", ["received_week"])
 
     def load() -> None:
-        days = silver.days_of(plays) if silver.exists() else None
+        durations = current_snapshots(metadata.where(F.isnotnull("duration")).select(*_DURATION))
+        changed, days = durations, None
+        if used.exists():
+            used.recover()
+            durations = materialize(current_snapshots(union_all([used.read(), durations])))
+            changed = materialize(durations.subtract(used.read()))
+            resized = changed.join(used.read(), ["media_id", "duration"], "left_anti")
+            days = silver.days_of(union_all([plays, lookup(fact.read(), resized, ["media_id"], "left_semi")]))
         silver.insert_missing(silver.clustered(plays), ["event_id"], days)
-        fact.overwrite(_daily_engagement(silver.read(days), durations))
+        fact.overwrite(fact.clustered(_daily_engagement(silver.read(days), durations), days))
+        # Noted last, so that a load that stops earlier finds the same changes again.
+        used.upsert(changed, ["media_id"])
 
     run_together(lake.spark, load, lambda: quarantine.insert_missing(ignored, ["event_id"]))
     return fact

@@ -1,18 +1,14 @@
-"""Each account's `state/checkpoint.json`: how far it has been ingested and transformed.
+"""Each account's `state/checkpoint.json`: its `last_successful_run_utc` and its `last_load_date`.
 
-`last_successful_run_utc` and `last_load_date` belong to the ingestion. The transform loads the dates after
-`last_transformed_date`; a checkpoint without that field is taken to be transformed through its `last_load_date`.
-Whatever is absent or unreadable falls back to 1970, field by field.
+Whatever is absent or unreadable falls back to 1970, field by field. Other fields are ignored.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playlake.functions.dates import iso_instant, leading_day
+from playlake.functions.dates import leading_day
 from playlake.functions.json_values import text_member, with_json
-from playlake.functions.measures import is_true
 from playlake.functions.paths import CHECKPOINT_PATH
-from playlake.operators.joins import lookup
 from playlake.operators.partitioning import cluster_width
 from playlake.plans.ingestion.runs import succeeded
 from playlake.session import materialize
@@ -23,7 +19,7 @@ from playlake.sources.raw_files import with_content, write_files
 NEVER_RUN = "1970-01-01T00:00:00Z"
 NEVER_LOADED = "1970-01-01"
 
-STATE_FIELDS = ("last_successful_run_utc", "last_load_date", "last_transformed_date")
+STATE_FIELDS = ("last_successful_run_utc", "last_load_date")
 
 
 def checkpoints_in(files: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -47,45 +43,24 @@ def write_checkpoints(lake: Lake, state: DataFrame) -> None:
     write_files(state.select("account_id", F.lit(CHECKPOINT_PATH).alias("path"), content.alias("content")), lake.root)
 
 
-def beyond_checkpoints(lake: Lake, runs: DataFrame, responses: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The runs that started after their account's last successful one, and their answers."""
-    state = read_checkpoints(lake, runs.select("account_id").distinct())
-    reached = state.select("account_id", iso_instant(F.col("last_successful_run_utc")).alias("reached"))
-    is_done = is_true(F.unix_seconds("started_at") <= F.unix_seconds("reached"))
-    new_runs = materialize(lookup(runs, reached, ["account_id"]).where(~is_done).drop("reached"))
-    # Unlike the join, a bound on the id lets the scan skip the files of older runs.
-    first_id = new_runs.agg(F.min("run_id")).first()[0]
-    recent = responses.where(F.col("run_id") >= F.lit(first_id))
-    return new_runs, lookup(recent, new_runs.select("run_id"), ["run_id"], "left_semi")
-
-
 def advance_ingested(state: DataFrame, outcomes: DataFrame, forward_only: bool = False) -> DataFrame:
     """Move each account to its last successful run, if it has one among `outcomes`; `advanced` tells which did.
 
-    With `forward_only`, an old run that is replayed does not take the account back before a later one. Either way
-    the dates of the runs become pending for the transform, even one that it has loaded before.
+    With `forward_only`, an old run that is replayed does not take the account back before a later one.
     """
 
     def moved_to(reached: str, field: str) -> Column:
         is_ahead = F.lit(forward_only) & leading_day(field).isNotNull() & (F.col(field) > F.col(reached))
         return F.when(is_ahead, F.col(field)).otherwise(F.coalesce(reached, field))
 
-    reached = (
-        outcomes.where(succeeded())
-        .groupBy("account_id")
-        .agg(
-            F.max("ingested_at_utc").alias("run"),
-            F.max("load_date").alias("day"),
-            F.date_sub(F.min("load_date").cast("date"), 1).cast("string").alias("eve"),
-        )
-    )
+    successes = outcomes.where(succeeded()).groupBy("account_id")
+    reached = successes.agg(F.max("ingested_at_utc").alias("run"), F.max("load_date").alias("day"))
     moved = {
         "last_successful_run_utc": moved_to("run", "last_successful_run_utc"),
         "last_load_date": moved_to("day", "last_load_date"),
-        "last_transformed_date": F.least("eve", "last_transformed_date"),
         "advanced": F.isnotnull("run"),
     }
-    return state.join(reached, "account_id", "left").withColumns(moved).drop("run", "day", "eve")
+    return state.join(reached, "account_id", "left").withColumns(moved).drop("run", "day")
 
 
 def advance_transformed(state: DataFrame, loaded: DataFrame) -> DataFrame:
@@ -95,8 +70,8 @@ def advance_transformed(state: DataFrame, loaded: DataFrame) -> DataFrame:
     """
     real_days = loaded.where(leading_day("load_date").isNotNull())
     reached = real_days.groupBy("account_id").agg(F.max("load_date").alias("day"))
-    moved = {field: F.greatest(field, "day") for field in ("last_load_date", "last_transformed_date")}
-    return state.join(reached, "account_id").withColumns(moved).drop("day")
+    moved = F.greatest("last_load_date", "day")
+    return state.join(reached, "account_id").withColumn("last_load_date", moved).drop("day")
 
 
 def commit_runs(lake: Lake, outcomes: DataFrame, files: DataFrame) -> DataFrame:
@@ -112,11 +87,10 @@ def _checkpoint_texts(files: DataFrame) -> DataFrame:
 
 
 def _parse(texts: DataFrame) -> DataFrame:
-    run, loaded, transformed = (text_member("json", field) for field in STATE_FIELDS)
+    run, loaded = (text_member("json", field) for field in STATE_FIELDS)
     state = {
         "last_successful_run_utc": F.coalesce(run, F.lit(NEVER_RUN)),
         "last_load_date": F.coalesce(loaded, F.lit(NEVER_LOADED)),
-        "last_transformed_date": F.coalesce(transformed, loaded, F.lit(NEVER_LOADED)),
-        "used_default": F.coalesce(transformed, loaded).isNull(),
+        "used_default": loaded.isNull(),
     }
     return with_json(texts, "content").withColumns(state).drop("content", "json")

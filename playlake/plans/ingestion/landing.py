@@ -1,51 +1,32 @@
-"""The ingestion jobs: captured answers become stamped JSON files in each account's raw zone."""
+"""The ingestion: captured answers become stamped JSON files in each account's raw zone."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playlake.functions.json_values import is_object, join_objects, member, text_member, typed
-from playlake.functions.measures import is_true
-from playlake.functions.paths import media_folder_of, raw_path
+from playlake.functions.dates import run_time
+from playlake.functions.json_values import join_objects
+from playlake.functions.paths import raw_path
 from playlake.operators.dedupe import latest
 from playlake.operators.joins import lookup, union_all
 from playlake.plans.ingestion.checkpoints import advance_ingested, read_checkpoints, write_checkpoints
+from playlake.plans.ingestion.control import ARRIVAL, arrival_log_table, manifest_table, queue_table, run_log_table
 from playlake.plans.ingestion.pages import (
     LISTING,
     listed_pages,
     listing_sizes,
     listing_status,
-    page_index,
+    parsed_pages,
     report_inventories,
-    with_offsets,
-    with_records,
 )
-from playlake.plans.ingestion.responses import failure_message, parse_responses
-from playlake.plans.ingestion.runs import RUN_ORDER, planned_requests, run_outcomes, stamp_runs, succeeded
-from playlake.schemas import DAILY, INVENTORY, MEDIA_DATASETS, METADATA, NUMBER, VISITOR_SOURCES
+from playlake.plans.ingestion.runs import RUN_ORDER, answered_requests, run_outcomes, succeeded
+from playlake.schemas import DAILY, DATASETS, INVENTORY, MEDIA_DATASETS
 from playlake.session import materialize, run_together
 from playlake.sources.lake import Lake
 from playlake.sources.raw_files import write_files
-from playlake.sources.tables import Table
 
-VISITOR_DATASET = "visitor_stats"
-
-# How many of a visitor endpoint's records the exploration log shows.
-KEPT_RECORDS = 500
-
-_FILE = ("account_id", "path")
-_STAMPS = ("load_date", "ingested_at_utc")
-_RUN = ("run_id", "account_id", "started_at", *_STAMPS)
-_LANDING = (*_RUN, "source", "media_id", "path")
-
-
-def manifest_table(lake: Lake) -> Table:
-    """One row per landed file, with its keys and the run that wrote it."""
-    return lake.table("control", "landed_files")
-
-
-def run_log_table(lake: Lake) -> Table:
-    """The outcome of every run whose files have all been landed."""
-    return lake.table("control", "ingestion_runs")
+FILE = ("account_id", "path")
+STAMPS = ("load_date", "ingested_at_utc")
+RUN = ("run_id", "account_id", "started_at", *STAMPS)
 
 
 def ingest(lake: Lake, runs: DataFrame, responses: DataFrame, land_failed_runs: bool = True) -> DataFrame:
@@ -56,154 +37,85 @@ def ingest(lake: Lake, runs: DataFrame, responses: DataFrame, land_failed_runs:
     between calls. Files come first, then their manifest, the run log and the checkpoints, so each of these vouches
     for what precedes it, and a stopped call can simply be repeated.
     """
-    inventory_answers = responses.where(F.col("source") == INVENTORY)
-    state, outcomes, index = run_together(
-        lake.spark,
-        lambda: materialize(read_checkpoints(lake, runs.select("account_id").distinct())),
-        lambda: materialize(run_outcomes(runs, responses)),
-        lambda: materialize(_inventory_index(runs, inventory_answers)),
-    )
-    status = materialize(listing_status(index))
-    landing = outcomes if land_failed_runs else outcomes.where(succeeded())
-    pages = listed_pages(index, status)
-    files, _ = run_together(
-        lake.spark,
-        lambda: materialize(_winning_files(lake, runs, landing, listing_sizes(pages))),
-        lambda: report_inventories(lake, status),
-    )
-
-    contents = union_all([_media_documents(files, responses), _inventory_pieces(files, pages, inventory_answers)])
-    write_files(contents, lake.root)
-    manifest_table(lake).upsert(files, _FILE)
-    run_log_table(lake).upsert(outcomes, ["run_id"])
-    write_checkpoints(lake, advance_ingested(state, outcomes, forward_only=True).where("advanced"))
-    return files
-
-
-def ingest_metadata(lake: Lake, runs: DataFrame, responses: DataFrame) -> DataFrame:
-    """Land the metadata answers alone, a failed one as an error document; return one row per answer.
-
-    An error document holds only `metadata_error` and the stamps. A day's latest run stays, also between calls.
-    """
-    answers = responses.where(F.col("source") == METADATA).distinct()
-    failed = F.col("failed")
-    error_document = F.to_json(F.struct("metadata_error"))
-    documents = materialize(
-        parse_responses(lookup(answers, stamp_runs(runs).select(*_RUN), ["run_id"], "inner"))
-        .withColumn("failed", ~is_object("body"))
-        .withColumn("metadata_error", F.when(failed, failure_message()))
-        .select(
-            *_RUN,
-            "source",
-            "media_id",
-            "failed",
-            text_member("json", "hashed_id").alias("hashed_id"),
-            text_member("json", "name").alias("media_title"),
-            typed(member("json", "duration"), NUMBER).alias("duration"),
-            "metadata_error",
-            _file_path().alias("path"),
-            _stamped(F.when(failed, error_document).otherwise(F.col("body"))).alias("content"),
+    with parsed_pages(lake, responses.where(F.col("source") == INVENTORY)) as index:
+        inventories = runs.select("run_id", F.lit(INVENTORY).alias("source"))
+        state, outcomes, status = run_together(
+            lake.spark,
+            lambda: stored_state(lake, runs),
+            lambda: materialize(run_outcomes(runs, responses)),
+            lambda: materialize(listing_status(index, expected=inventories)),
         )
-    )
-    files = materialize(_latest_per_path(lake, documents.select(*_LANDING), documents))
-    write_files(documents.join(files.select("run_id", *_FILE), ["run_id", *_FILE], "left_semi"), lake.root)
-    manifest_table(lake).upsert(files, _FILE)
-    return documents
-
-
-def explore_visitors(lake: Lake, runs: DataFrame, responses: DataFrame, kept: int = KEPT_RECORDS) -> DataFrame:
-    """Log what each visitor-level endpoint gave each run for each media, and land the log; no failure stops it.
-
-    A success carries its first `kept` records, to show what the endpoint offers. Each run has its own file in a
-    media's folder, with one entry per endpoint.
-    """
-    answers = responses.where(F.col("source").isin(*VISITOR_SOURCES))
-    index = materialize(page_index(answers))
-    status = materialize(listing_status(index))
-    pages = listed_pages(index, status)
-    wanted = F.slice("records", 1, (kept - F.col("records_before")).cast("int"))
-    in_page_order = F.array_sort(
-        F.collect_list(F.struct("page", wanted.alias("records"))), lambda one, other: one["page"] - other["page"]
-    )
-    first_records = (
-        with_records(with_offsets(pages).where(F.col("records_before") < kept), answers)
-        .groupBy(*LISTING)
-        .agg(F.flatten(in_page_order["records"]).alias("records"))
-    )
-    failed = F.isnotnull("error")
-    endpoints = lookup(status, stamp_runs(runs).select(*_RUN), ["run_id"], "inner")
-    log = materialize(
-        lookup(lookup(endpoints, listing_sizes(pages), LISTING), first_records, LISTING).withColumns(
-            {
-                "status": F.when(failed, "failed").otherwise("success"),
-                "kept_count": F.array_size("records").cast("bigint"),
-                "failed_page": F.when(failed, F.col("last_page")),
-            }
+        landing, pages = outcomes if land_failed_runs else outcomes.where(succeeded()), listed_pages(index, status)
+        candidates = union_all([answered_requests(runs, landing), landing.join(listing_sizes(pages), "run_id")])
+        files, _ = run_together(
+            lake.spark,
+            lambda: winning_files(lake, candidates, outcomes, "record_count"),
+            lambda: report_inventories(lake, status),
         )
-    )
-
-    entry = F.struct(
-        "source", "run_id", "media_id", "ingested_at_utc", "status", "record_count", "failed_page", "error", "records"
-    )
-    path = raw_path(F.lit(VISITOR_DATASET), media_folder_of(F.col("media_id")), F.format_string("run_%d", "run_id"))
-    content = F.format_string("[%s]", F.array_join(F.sort_array(F.collect_list(F.to_json(entry))), ",\n"))
-    write_files(log.groupBy("account_id", path.alias("path")).agg(content.alias("content")), lake.root)
-    return log
+        write_files(union_all([media_documents(files, responses), _inventory_pieces(files, pages)]), lake.root)
+    commit(lake, files, outcomes, state)
+    return files
 
 
-def _file_path() -> Column:
-    source = F.col("source")
-    return raw_path(source, F.when(source != INVENTORY, media_folder_of(F.col("media_id"))), source)
+def stored_state(lake: Lake, runs: DataFrame) -> DataFrame:
+    """The checkpoints of the runs' accounts, as they are now."""
+    return materialize(read_checkpoints(lake, runs.select("account_id").distinct()))
 
 
-def _stamped(document: Column) -> Column:
-    return join_objects(document, F.to_json(F.struct("media_id", *_STAMPS), {"ignoreNullFields": "false"}))
+def winning_files(lake: Lake, candidates: DataFrame, runs: DataFrame, *more: str) -> DataFrame:
+    """Per `path` the candidate of the latest of the stamped `runs`, unless a later run has landed it already."""
+    manifest = manifest_table(lake)
+    path = raw_path(F.col("source"), F.col("source"))
+    files = candidates.select(*RUN, "source", "media_id", path.alias("path"), *more)
+    landings = files.withColumn("fresh", F.lit(True))
+    if manifest.exists():
+        manifest.recover()
+        landings = union_all([landings, manifest.read(manifest.days_of(runs))])
+    return materialize(latest(landings, FILE, [*RUN_ORDER, "fresh"]).where("fresh").select(*files.columns))
 
 
-def _inventory_index(runs: DataFrame, answers: DataFrame) -> DataFrame:
-    """The inventory's page index, with a missing first page for each run that has no inventory answer at all."""
-    silent = lookup(runs, answers.select("run_id").distinct(), ["run_id"], "left_anti")
-    return union_all(
-        [page_index(answers), silent.select("run_id", F.lit(INVENTORY).alias("source"), F.lit(1).alias("page"))]
+def record_files(lake: Lake, files: DataFrame) -> None:
+    """Note the written `files` in the manifest, and those of the six datasets in the log of arrivals."""
+    arrivals = files.withColumns({"dataset": F.col("source"), "modified_at": run_time()})
+    run_together(
+        lake.spark,
+        lambda: manifest_table(lake).upsert(files, FILE),
+        lambda: arrival_log_table(lake).append(arrivals.where(F.col("dataset").isin(*DATASETS)).select(*ARRIVAL)),
     )
 
 
-def _winning_files(lake: Lake, runs: DataFrame, outcomes: DataFrame, inventories: DataFrame) -> DataFrame:
-    """The files that the runs in `outcomes` get to write."""
-    requests = planned_requests(outcomes.join(runs.select("run_id", "media_ids"), "run_id"))
-    answered = requests.where(~is_true(F.col("step") >= F.col("failed_step")))
-    candidates = union_all([answered, outcomes.join(inventories, "run_id")]).withColumn("path", _file_path())
-    return _latest_per_path(lake, candidates.select(*_LANDING, "record_count"), outcomes)
+def commit(lake: Lake, files: DataFrame, outcomes: DataFrame, state: DataFrame) -> None:
+    """Record the written `files`, queue the runs' loads for the transform, log the runs and advance the checkpoints."""
+    queue, loads = queue_table(lake), outcomes.select("account_id", "load_date").distinct()
+    run_together(lake.spark, lambda: record_files(lake, files), lambda: queue.insert_missing(loads, loads.columns))
+    run_log_table(lake).upsert(outcomes, ["run_id"])
+    write_checkpoints(lake, advance_ingested(state, outcomes, forward_only=True).where("advanced"))
 
 
-def _latest_per_path(lake: Lake, candidates: DataFrame, runs: DataFrame) -> DataFrame:
-    """Per path the candidate of the latest of the stamped `runs`, unless a later run has landed it already."""
-    manifest = manifest_table(lake)
-    landings = candidates.withColumn("fresh", F.lit(True))
-    if manifest.exists():
-        landings = union_all([landings, manifest.read(manifest.days_of(runs))])
-    return latest(landings, _FILE, [*RUN_ORDER, "fresh"]).where("fresh").select(*candidates.columns)
+def stamped(document: Column) -> Column:
+    """The JSON object `document` with the row's `media_id` and its run's stamps."""
+    return join_objects(document, F.to_json(F.struct("media_id", *STAMPS), {"ignoreNullFields": "false"}))
 
 
-def _media_documents(files: DataFrame, responses: DataFrame) -> DataFrame:
+def media_documents(files: DataFrame, responses: DataFrame) -> DataFrame:
     """The per-media files: the body to the letter, plus the stamps. The daily list is wrapped as `records`."""
     bodies = responses.where(F.col("source").isin(*MEDIA_DATASETS)).select(*LISTING, "body").dropDuplicates([*LISTING])
     wrapped = F.concat(F.lit('{"records":'), "body", F.lit("}"))
     document = F.when(F.col("source") == DAILY, wrapped).otherwise(F.col("body"))
-    return files.join(bodies, [*LISTING]).select(*_FILE, _stamped(document).alias("content"))
+    return files.join(bodies, [*LISTING]).select(*FILE, stamped(document).alias("content"))
 
 
-def _inventory_pieces(files: DataFrame, pages: DataFrame, answers: DataFrame) -> DataFrame:
+def _inventory_pieces(files: DataFrame, pages: DataFrame) -> DataFrame:
     """The inventory files, one piece per page, so that no library has to fit into one row."""
     opening = F.format_string(
-        '{"load_date":"%s","ingested_at_utc":"%s","record_count":%d,"records":[\n', *_STAMPS, "record_count"
+        '{"load_date":"%s","ingested_at_utc":"%s","record_count":%d,"records":[\n', *STAMPS, "record_count"
     )
-    heads = files.where(F.col("source") == INVENTORY).select("run_id", *_FILE, opening.alias("opening"))
+    heads = files.where(F.col("source") == INVENTORY).select("run_id", *FILE, opening.alias("opening"))
     content = F.concat_ws(
         "",
         F.when(F.col("page") == 1, F.col("opening")).when(F.col("record_count") > 0, ",\n"),
-        F.array_join(F.transform("records", lambda record: F.to_json(record)), ",\n"),
+        F.array_join("records", ",\n"),
         F.when(F.col("page") == F.col("last_page"), "\n]}"),
     )
-    filled = with_records(lookup(pages, heads, ["run_id"], "inner"), answers)
-    return filled.select(*_FILE, F.col("page").alias("piece"), content.alias("content"))
+    landing = lookup(pages, heads, ["run_id"], "inner")
+    return landing.select(*FILE, F.col("page").alias("piece"), content.alias("content"))

@@ -4,7 +4,8 @@ A listing is what one run fetched from one paged source, for one media where the
 through the first short page. All bookkeeping is done on one narrow row per page; bodies join in only at the end.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -52,19 +53,29 @@ def unwrap(responses: DataFrame) -> DataFrame:
     )
 
 
+@contextmanager
+def parsed_pages(lake: Lake, responses: DataFrame) -> Iterator[DataFrame]:
+    """The `page_index` with each page's `records` as JSON texts, staged, so that the bodies are parsed only once."""
+    texts = F.transform("records", lambda record: F.to_json(record)).alias("records")
+    answers = unwrap(responses.select(*REQUEST, "http_status", "body").distinct())
+    with lake.staged(answers.select(*REQUEST, "record_count", _error(), texts)) as staged:
+        yield staged.read()
+
+
 def page_index(responses: DataFrame) -> DataFrame:
     """One row per distinct paged answer, with its `record_count` if it is usable and an `error` if not."""
-    error = F.when(F.isnotnull("reason"), failure_message())
-    return unwrap(responses).select(*REQUEST, "record_count", error.alias("error")).distinct()
+    return unwrap(responses).select(*REQUEST, "record_count", _error()).distinct()
 
 
-def listing_status(index: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+def listing_status(index: DataFrame, page_size: int = PAGE_SIZE, expected: DataFrame | None = None) -> DataFrame:
     """One row per listing: its `last_page`, the first that is not full, and an `error` if that is missing or bad.
 
     Page 1 is always due, and so is the page after each full one. The least due or present page that is not full ends
     the listing, so two aggregations find it without walking the pages. An endpoint that repeats a full page forever
-    ends in a missing page.
+    ends in a missing page, and so does a listing in `expected` that has no answer at all.
     """
+    if expected is not None:
+        index = union_all([index, expected.withColumn("page", F.lit(1))])
     full = is_true(F.col("record_count") >= page_size)
     due = F.array_compact(F.array(F.lit(1), F.when(full, F.try_add("page", F.lit(1)))))
     pages = (
@@ -166,6 +177,10 @@ def report_inventories(lake: Lake, status: DataFrame) -> None:
     lake.table("audit", "incomplete_inventories", []).replace_within(failed, status.select("run_id"))
 
 
+def _error() -> Column:
+    return F.when(F.isnotnull("reason"), failure_message()).alias("error")
+
+
 def _by_source(choose: Callable[[Sequence[str]], Column]) -> Column:
     """`choose`, applied to the envelope keys of the row's source."""
     return F.when(F.col("source") == INVENTORY, choose(INVENTORY_ENVELOPES)).otherwise(choose(VISITOR_ENVELOPES))

@@ -4,24 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlake.functions.dates import utc_day
-from playlake.functions.paths import raw_path
-from playlake.plans.ingestion import checkpoints, landing, pages, responses, runs
+from playlake.plans.ingestion import checkpoints, landing, pages, responses, runs, tolerant
 from playlake.schemas import LAKE_FILES, RESPONSES, RUNS, SNAPSHOT, STATS
 from playlake.session import materialize
-from playlake.sources.inputs import read_captured, read_input, read_inputs, read_spread
+from playlake.sources.inputs import read_captured, read_input, read_inputs
 from playlake.sources.lake import Lake
 
 
 def ingest_raw_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land all runs' answers as stamped raw files and commit the checkpoints; one row per file, its id unescaped."""
+    """Land all runs' answers as stamped raw files and commit the checkpoints; one row per file."""
     files = landing.ingest(Lake.scratch(spark), *read_captured(spark, data_dir))
-    path = raw_path(F.col("source"), F.col("media_id"), F.col("source"))
-    return files.select("account_id", path.alias("path"), "run_id", "ingested_at_utc", "record_count")
+    return files.select("account_id", "path", "run_id", "ingested_at_utc", "record_count")
 
 
 def ingest_visitor_exploration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land what the visitor-level endpoints returned; one log row per run, media and endpoint."""
-    log = landing.explore_visitors(Lake.scratch(spark), *read_captured(spark, data_dir))
+    log = tolerant.explore_visitors(Lake.scratch(spark), *read_captured(spark, data_dir))
     return log.select(
         "run_id", "media_id", "source", "load_date", "status", "record_count", "kept_count", "failed_page", "error"
     )
@@ -29,12 +27,17 @@ def ingest_visitor_exploration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_metadata_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the metadata answers, failed ones as error documents; one row per run and media."""
-    documents = landing.ingest_metadata(Lake.scratch(spark), *read_captured(spark, data_dir))
+    documents = tolerant.ingest_metadata(Lake.scratch(spark), *read_captured(spark, data_dir))
     return documents.select(
         "run_id", *SNAPSHOT, "ingested_at_utc", "failed", "hashed_id", "media_title", "duration", "metadata_error"
     )
 
 
+def ingest_tolerant_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land statistics, metadata or its error and a visitor log for each media; one row per media landed."""
+    return tolerant.ingest_tolerant(Lake.scratch(spark), *read_captured(spark, data_dir))
+
+
 def ingestion_run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each run succeeded, and which request stopped it."""
     outcomes = runs.run_outcomes(*read_captured(spark, data_dir))
@@ -67,7 +70,7 @@ def unwrap_response_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assemble_inventory_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's inventory as one ordered list, from page 1 through the first short page."""
-    return pages.assemble_inventories(Lake.scratch(spark), read_spread(spark, data_dir, RESPONSES))
+    return pages.assemble_inventories(Lake.scratch(spark), read_input(spark, data_dir, RESPONSES))
 
 
 def quarantine_failed_responses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """What each ingestion run asked for, and how far it got."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -37,22 +38,28 @@ def requested_media(runs: DataFrame) -> DataFrame:
     return runs.select("*", F.posexplode(list_entries("media_ids")).alias("entry", "media_id")).drop("media_ids")
 
 
-def planned_requests(runs: DataFrame) -> DataFrame:
+def planned_requests(runs: DataFrame, sources: Sequence[str] = MEDIA_DATASETS) -> DataFrame:
     """One row per run, media and `source`, numbered by `step` in the order in which the run asks."""
-    sources = F.posexplode(F.lit(list(MEDIA_DATASETS))).alias("turn", "source")
-    step = F.col("entry").cast("bigint") * len(MEDIA_DATASETS) + F.col("turn")
-    return requested_media(runs).select("*", sources).withColumn("step", step).drop("entry", "turn")
+    turns = F.posexplode(F.lit(list(sources))).alias("turn", "source")
+    step = F.col("entry").cast("bigint") * len(sources) + F.col("turn")
+    return requested_media(runs).select("*", turns).withColumn("step", step).drop("entry", "turn")
 
 
-def run_outcomes(runs: DataFrame, responses: DataFrame) -> DataFrame:
-    """One stamped row per run: its `state` and, if it failed, the first request without a good answer.
+def answered_requests(runs: DataFrame, outcomes: DataFrame, sources: Sequence[str] = MEDIA_DATASETS) -> DataFrame:
+    """The `planned_requests` of the runs in `outcomes` that come before the one at which a run stopped."""
+    requests = planned_requests(outcomes.join(runs.select("run_id", "media_ids"), "run_id"), sources)
+    return requests.where(~is_true(F.col("step") >= F.col("failed_step")))
+
+
+def run_outcomes(runs: DataFrame, responses: DataFrame, sources: Sequence[str] = MEDIA_DATASETS) -> DataFrame:
+    """One stamped row per run: its `state` and, if it failed, its first request to `sources` without a good answer.
 
     An answer is good with status 200 and a JSON object; for daily stats any JSON will do. Bodies are judged where
     they are read, so only verdicts and the excerpts of failures are shuffled.
     """
     good = F.when(F.col("source") == DAILY, F.isnotnull("json")).otherwise(is_object("body"))
     verdicts = (
-        parse_responses(responses.where(F.col("source").isin(*MEDIA_DATASETS)))
+        parse_responses(responses.where(F.col("source").isin(*sources)))
         .withColumn("good", good)
         .withColumn("response", F.when(~F.col("good"), body_excerpt()))
         .select("run_id", "source", "media_id", "good", "http_status", "response")
@@ -66,11 +73,11 @@ def run_outcomes(runs: DataFrame, responses: DataFrame) -> DataFrame:
         "response",
     )
     per_run = (
-        planned_requests(runs)
+        planned_requests(runs, sources)
         .join(verdicts, ["run_id", "source", "media_id"], "left")
         .groupBy("run_id", "account_id", "started_at")
         .agg(
-            ((F.max("step") + 1) / len(MEDIA_DATASETS)).cast("int").alias("requested_count"),
+            ((F.max("step") + 1) / len(sources)).cast("int").alias("requested_count"),
             F.min(F.when(~is_true(F.col("good")), failure)).alias("failure"),
         )
     )

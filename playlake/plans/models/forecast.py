@@ -83,16 +83,24 @@ def forecast_week(days: DataFrame, origin: date) -> DataFrame:
     history = days.where(F.col("stat_date") < origin)
     factors = weekday_factors(history)
     trends = fit_trends(history, factors, origin).where(F.col("training_days") >= MIN_TRAINING_DAYS)
-    ahead = trends.withColumn("ahead", F.explode(F.lit(list(range(HORIZON_DAYS)))))
-    predicted = F.greatest((F.col("level") + F.col("slope") * F.col("ahead")) * _factor(factors), F.lit(0.0))
-    return ahead.withColumn("stat_date", F.date_add(F.lit(origin), "ahead")).select(
-        "media_id", "stat_date", "baseline_plays", predicted.alias("predicted_plays")
-    )
+    return _project(trends, factors, origin)
 
 
-def forecast_coming_week(days: DataFrame) -> DataFrame:
-    """The forecast for the newest day, which is still running, and the six after it."""
-    return forecast_week(*_counted(days))
+def forecast_coming_week(days: DataFrame, running_day: date | None = None) -> DataFrame:
+    """Each media's forecast for the running day, by default that of the newest load, and the six after it.
+
+    A media with too few days for a trend gets its mean times the weekly rhythm. One without any finished day takes
+    its plays of the running day for that mean, or none.
+    """
+    days = materialize(days.select("media_id", "stat_date", "load_date", "play_count"))
+    origin = running_day or days.agg(F.max("load_date").cast("date")).first()[0] or date.today()
+    history = days.where((F.col("stat_date") < origin) & F.isnotnull("play_count"))
+    factors = weekday_factors(history)
+    running_plays = F.when(F.col("stat_date") == origin, F.col("play_count"))
+    so_far = days.groupBy("media_id").agg(F.max(running_plays).alias("so_far"))
+    trends = so_far.join(fit_trends(history, factors, origin), "media_id", "left")
+    mean = F.coalesce("baseline_plays", "so_far", F.lit(0.0))
+    return _project(trends.withColumn("baseline_plays", mean), factors, origin)
 
 
 def backtest(days: DataFrame) -> DataFrame:
@@ -116,6 +124,15 @@ def backtest_errors(results: DataFrame) -> DataFrame:
     )
 
 
+def _project(trends: DataFrame, factors: list[float], origin: date) -> DataFrame:
+    ahead = trends.withColumn("ahead", F.explode(F.lit(list(range(HORIZON_DAYS)))))
+    trend = F.when(F.col("training_days") >= MIN_TRAINING_DAYS, F.col("level") + F.col("slope") * F.col("ahead"))
+    predicted = F.greatest(trend.otherwise(F.col("baseline_plays")) * _factor(factors), F.lit(0.0))
+    return ahead.withColumn("stat_date", F.date_add(F.lit(origin), "ahead")).select(
+        "media_id", "stat_date", "baseline_plays", predicted.alias("predicted_plays")
+    )
+
+
 def _factor(factors: list[float]) -> Column:
     return F.get(F.lit(factors), F.weekday("stat_date"))
 

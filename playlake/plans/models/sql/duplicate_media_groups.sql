@@ -1,6 +1,7 @@
 WITH RECURSIVE marks AS (
     SELECT media_id, account_id,
-           unnest(['title ' || nullif(trim(lower(media_title), ' '), ''), 'image ' || nullif(thumbnail_url, '')]) AS mark
+           unnest(['title ' || nullif(trim(lower(media_title), ' '), ''),
+                   'image ' || nullif(thumbnail_url, '')]) AS mark
     FROM current_library
 ), reachable(media_id, other_id) AS (
     SELECT media_id, media_id FROM current_library

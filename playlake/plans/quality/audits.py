@@ -124,13 +124,16 @@ def orphan_facts(facts: Mapping[str, DataFrame], metadata: DataFrame) -> DataFra
 def issue_strict_keys(lake: Lake, metadata: DataFrame) -> DataFrame:
     """Each media's dimension keys, lenient and strict. Snapshots that get no strict key go to quarantine.
 
-    The lenient key skips a null `hashed_id`, and so gives a second key to a media whose fetch once failed.
+    The lenient key skips a null `hashed_id`, and so gives a second key to a media whose fetch once failed. The
+    rejects follow the newest snapshot of all calls, so one goes as soon as a later run of its day brings the id.
     """
     parts = GOLD[METADATA].key_parts
     snapshots = daily_snapshots(metadata)
     strict_key = surrogate_key(*parts, strict=True)
-    rejects = lake.table("quarantine", "keyless_media")
-    rejects.upsert(snapshots.where(strict_key.isNull()), SNAPSHOT, ["ingested_at_utc"])
+    checked, rejects = lake.table("silver", "checked_media_keys"), lake.table("quarantine", "keyless_media")
+    days = checked.days_of(metadata)
+    checked.upsert(snapshots, SNAPSHOT, ["ingested_at_utc"], days)
+    rejects.overwrite(checked.read(days).where(strict_key.isNull()), days)
     keys = {
         "lenient_key": surrogate_key(*parts),
         "strict_key": strict_key,

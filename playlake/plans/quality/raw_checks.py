@@ -14,6 +14,7 @@ from playlake.functions.json_values import (
     text_member,
     with_json,
 )
+from playlake.functions.large_json import outline
 from playlake.functions.measures import is_true
 from playlake.functions.paths import RAW_PREFIX, dataset_of, is_data_file, loose_keys
 from playlake.operators.dedupe import top_per_key
@@ -74,8 +75,10 @@ def judge_files(files: DataFrame) -> DataFrame:
         .when(F.isnotnull("bad_field"), "off_schema")
     )
     checked = files.where(path.startswith(RAW_PREFIX) & path.endswith(".json")).withColumn("well_placed", well_placed)
+    turned_down = F.when(F.col("well_placed") & F.isnull("json"), F.col("content"))
     return (
         with_json(checked, "CASE WHEN well_placed THEN content END")
+        .withColumn("json", F.coalesce("json", outline(turned_down)))
         .withColumn("bad_field", F.coalesce(*offenders))
         .withColumn("reason", reason)
         .drop("json", "well_placed")

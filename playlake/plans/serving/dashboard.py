@@ -5,11 +5,11 @@ from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions.measures import percent_label, total, totals
-from playlake.operators.dedupe import current_snapshots
+from playlake.operators.dedupe import current_snapshots, daily_snapshots
 from playlake.operators.joins import lookup, union_all
 from playlake.operators.ordering import with_position
 from playlake.plans.serving import marts
@@ -36,15 +36,25 @@ class Selection:
     titles: Sequence[str] | DataFrame | None = None
     dates: Sequence[str | date] | None = None
 
+    def on_dates(self, rows: DataFrame) -> DataFrame:
+        """The rows of the selected load dates."""
+        return rows if self.dates is None else rows.where(F.col("load_date").isin([str(day) for day in self.dates]))
+
     def apply(self, mart: DataFrame) -> DataFrame:
         """The mart's selected rows. Lists become predicates that Spark pushes to the scans."""
-        rows = mart.where(F.isnotnull("media_title"))
-        if self.dates is not None:
-            rows = rows.where(F.col("load_date").isin([str(day) for day in self.dates]))
+        rows = self.on_dates(mart.where(F.isnotnull("media_title")))
         if isinstance(self.titles, DataFrame):
             return lookup(rows, self.titles.toDF("media_title").distinct(), ["media_title"], "left_semi")
         return rows if self.titles is None else rows.where(F.col("media_title").isin(list(self.titles)))
 
+    def within(self, main: DataFrame) -> "Selection":
+        """This selection for another mart, where all means only the titles and dates that the `main` mart offers."""
+        titles, dates = self.titles, self.dates
+        return Selection(
+            main.select("media_title") if titles is None else titles,
+            [row.load_date for row in main.select("load_date").distinct().collect()] if dates is None else dates,
+        )
+
 
 def filter_options(main: DataFrame) -> DataFrame:
     """The titles and the load dates of the main mart, each list numbered in ascending order."""
@@ -79,8 +89,7 @@ def headline_numbers(facts: DataFrame) -> DataFrame:
 
 def load_date_trend(facts: DataFrame) -> DataFrame:
     """Totals and unweighted means per load date, in date order."""
-    means = [F.avg(name).alias(name) for name in ("play_rate", "engagement")]
-    per_date = facts.groupBy("load_date").agg(*totals("play_count", "visitors", "hours_watched"), *means)
+    per_date = facts.groupBy("load_date").agg(*_totals_and_means())
     return per_date.withColumn("load_date", F.col("load_date").try_cast("date")).orderBy("load_date")
 
 
@@ -102,22 +111,27 @@ def distinct_descriptions(facts: DataFrame) -> DataFrame:
 
 
 def current_curves(curves: DataFrame, metadata: DataFrame, selection: Selection) -> DataFrame:
-    """One engagement and rewatch line per selected media, from its newest curve."""
-    seconds = curve_seconds(selection.apply(marts.with_description(current_snapshots(curves), metadata)))
-    return seconds.select("media_id", "second_index", "media_title", "load_date", "engagement_value", "rewatch_value")
+    """One engagement and rewatch line per selected media, from its newest curve of the selected dates."""
+    return _curve_lines(current_snapshots(selection.on_dates(curves)), metadata, selection)
 
 
-def selected_marts(lake: Lake, database: str, selection: Selection) -> dict[Mart, DataFrame]:
-    """The four marts' views under `selection`. The inventory is never filtered.
+def chart_panels(
+    stats: DataFrame, curves: DataFrame, metadata: DataFrame, selection: Selection
+) -> dict[str, DataFrame]:
+    """The `kpis`, `trend`, `bars` and `curve` panels under `selection`. Each is computed only if it is read."""
+    facts = selection.apply(marts.main_rows(stats, metadata))
+    return {
+        "kpis": facts.agg(*_totals_and_means()),
+        "trend": facts.groupBy("load_date").agg(*_totals_and_means()),
+        "bars": facts.groupBy("media_title").agg(*totals(*RANKS)),
+        "curve": _curve_lines(daily_snapshots(curves), metadata, selection.within(marts.main_rows(stats, metadata))),
+    }
 
-    The filters offer only the titles and dates of the main mart, so these are what selecting all means.
-    """
+
+def selected_marts(lake: Lake, database: str, selection: Selection) -> dict[Mart, DataFrame]:
+    """The four marts' views under `selection`. The inventory is never filtered."""
     views = marts.publish_marts(lake, database)
-    main, titles, dates = views[MAIN_MART], selection.titles, selection.dates
-    offered = Selection(
-        main.select("media_title") if titles is None else titles,
-        [row.load_date for row in main.select("load_date").distinct().collect()] if dates is None else dates,
-    )
+    offered = selection.within(views[MAIN_MART])
     selections = {MAIN_MART: selection, CURVE_MART: offered, DAILY_MART: offered}
     return {mart: selections[mart].apply(view) if mart in selections else view for mart, view in views.items()}
 
@@ -157,7 +171,7 @@ def refresh_dashboard(
         store_main_panels,
         lambda: tables["curve"].overwrite(shown[CURVE_MART]),
         lambda: tables["daily"].overwrite(shown[DAILY_MART]),
-        lambda: tables["inventory"].overwrite(marts.with_instants(shown[INVENTORY_MART])),
+        lambda: tables["inventory"].overwrite(shown[INVENTORY_MART]),
     )
     return tables
 
@@ -167,6 +181,16 @@ def panel_row_counts(panels: Mapping[str, Table]) -> DataFrame:
     return count_rows({panel: table.read() for panel, table in panels.items()}, "panel")
 
 
+def _totals_and_means() -> list[Column]:
+    means = (F.avg(name).alias(name) for name in ("play_rate", "engagement"))
+    return [*totals("play_count", "visitors", "hours_watched"), *means]
+
+
+def _curve_lines(curves: DataFrame, metadata: DataFrame, selection: Selection) -> DataFrame:
+    seconds = curve_seconds(selection.apply(marts.with_description(curves, metadata)))
+    return seconds.select("media_id", "second_index", "media_title", "load_date", "engagement_value", "rewatch_value")
+
+
 def _ranked(sums: DataFrame, tie_break: str) -> DataFrame:
     for measure, rank in RANKS.items():
         sums = with_position(sums, [F.desc(measure), tie_break], rank, start=1)

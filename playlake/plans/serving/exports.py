@@ -10,6 +10,8 @@ from playlake.functions.dates import iso_instant
 from playlake.operators.ordering import with_position
 from playlake.plans.serving.dashboard import Selection, selected_marts
 from playlake.plans.serving.marts import DAILY_MART, INVENTORY_MART, MAIN_MART
+from playlake.plans.warehouse.loads import layer_tables
+from playlake.schemas import INVENTORY
 from playlake.session import run_together
 from playlake.sources.csv_files import read_csv, write_csv
 from playlake.sources.lake import Lake
@@ -31,13 +33,14 @@ def export_inventory(inventory: DataFrame, folder: str) -> DataFrame:
 
     The times are written as the host's text, but ordered as instants.
     """
-    rows = inventory.select(*INVENTORY_MART.columns, iso_instant(F.col("updated_at")).alias("instant"))
+    rows = inventory.select(*INVENTORY_MART.columns, F.expr(iso_instant("updated_at")).alias("instant"))
     return _export(rows, INVENTORY_MART.columns, [F.desc_nulls_last("instant"), *INVENTORY_MART.order()[1:]], folder)
 
 
 def export_tables(lake: Lake, database: str, folder: str, selection: Selection) -> dict[str, DataFrame]:
     """Write the dashboard's three tables to `<folder>/<mart>`; return them by mart, as read back."""
-    shown = selected_marts(lake, database, selection)
+    # The inventory is never filtered, and only gold still has its times as the host wrote them.
+    shown = selected_marts(lake, database, selection) | {INVENTORY_MART: layer_tables(lake, INVENTORY)["gold"].read()}
     exports = {MAIN_MART: export_main_mart, DAILY_MART: export_daily_mart, INVENTORY_MART: export_inventory}
     jobs = {mart.view: partial(export, shown[mart], f"{folder}/{mart.view}") for mart, export in exports.items()}
     return dict(zip(jobs, run_together(lake.spark, *jobs.values()), strict=True))

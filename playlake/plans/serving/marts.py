@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from playlake.functions.dates import iso_instant
 from playlake.operators.dedupe import daily_snapshots
+from playlake.operators.joins import union_all
 from playlake.plans.warehouse.entities import (
     CURVE_MEASURES,
     DAILY_MEASURES,
@@ -26,6 +27,9 @@ from playlake.sources.lake import Lake
 
 DESCRIPTION = ("media_title", "duration", "status", "media_type")
 
+# Gold keeps these times as the host's text; the marts give them as timestamps.
+_INSTANTS = {name: iso_instant(name) for name in ("created_at", "updated_at")}
+
 # The SQL names under which analysts know the lake's tables, with each table's layer and dataset.
 CATALOG_NAMES = {
     "bronze_media_stats": ("bronze", STATS),
@@ -62,7 +66,8 @@ class Mart:
         if self.dataset != INVENTORY:
             source += f" LEFT JOIN {sql_name(database, _GOLD_NAMES[METADATA])} USING ({', '.join(keys)})"
         fact = _GOLD_NAMES[self.dataset]
-        columns = ", ".join(name if name in DESCRIPTION else f"{fact}.{name}" for name in self.columns)
+        special = {**_INSTANTS, **{name: name for name in DESCRIPTION}}
+        columns = ", ".join(f"{special.get(name, f'{fact}.{name}')} AS {name}" for name in self.columns)
         return f"CREATE OR REPLACE VIEW {sql_name(database, self.view)} AS SELECT {columns} FROM {source}"
 
 
@@ -107,8 +112,8 @@ def with_description(facts: DataFrame, metadata: DataFrame) -> DataFrame:
 
 
 def with_instants(inventory: DataFrame) -> DataFrame:
-    """Read the inventory's times, which gold keeps as the host's text, as timestamps."""
-    return inventory.withColumns({name: iso_instant(F.col(name)) for name in ("created_at", "updated_at")})
+    """Read the inventory's times as timestamps."""
+    return inventory.withColumns({name: F.expr(instant) for name, instant in _INSTANTS.items()})
 
 
 def main_rows(stats: DataFrame, metadata: DataFrame) -> DataFrame:
@@ -134,10 +139,12 @@ def daily_rows(daily: DataFrame, metadata: DataFrame) -> DataFrame:
     return with_description(gold_view(DAILY, daily), metadata)
 
 
-def publish_catalog(lake: Lake, database: str, names: Iterable[str] = tuple(CATALOG_NAMES)) -> None:
-    """Register the lake's tables in `database` under their SQL names; by default all seven."""
+def publish_catalog(
+    lake: Lake, database: str, names: Iterable[str] = tuple(CATALOG_NAMES), replace: bool = True
+) -> None:
+    """Register the lake's tables in `database` under their SQL names, by default all seven and all anew."""
     tables = {name: layer_tables(lake, dataset)[layer] for name, (layer, dataset) in CATALOG_NAMES.items()}
-    register_tables(lake, database, {name: tables[name] for name in names})
+    register_tables(lake, database, {name: tables[name] for name in names}, replace)
 
 
 def catalog_row_counts(lake: Lake, database: str) -> DataFrame:
@@ -156,6 +163,19 @@ def define_marts(lake: Lake, database: str) -> dict[Mart, DataFrame]:
 
 
 def publish_marts(lake: Lake, database: str) -> dict[Mart, DataFrame]:
-    """Register the gold tables as they are now, and return the marts' views over them."""
-    publish_catalog(lake, database, _GOLD_NAMES.values())
+    """Register those gold tables that are not registered yet, and return the marts' views over them."""
+    publish_catalog(lake, database, _GOLD_NAMES.values(), replace=False)
     return define_marts(lake, database)
+
+
+def mart_coverage(lake: Lake, database: str) -> DataFrame:
+    """What each `mart` shows under its SQL name just now: its rows, those with a title, and its newest load date."""
+    return union_all(
+        lake.spark.table(sql_name(database, mart.view)).agg(
+            F.lit(mart.view.removesuffix("_mart")).alias("mart"),
+            F.count("*").alias("row_count"),
+            F.count("media_title").alias("titled_rows"),
+            F.max("load_date").alias("newest_load_date"),
+        )
+        for mart in MARTS
+    )

@@ -3,19 +3,27 @@
 import posixpath
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playlake.operators.joins import union_all
 from playlake.operators.ordering import newest_days
 from playlake.plans.serving import dashboard, exports, marts
 from playlake.plans.serving.dashboard import Selection
 from playlake.plans.warehouse.entities import GOLD, gold_view
 from playlake.plans.warehouse.loads import load_datasets
 from playlake.schemas import CURVE, DAILY, INVENTORY, METADATA, STATS
-from playlake.session import scratch_folder
+from playlake.session import materialize, scratch_folder
 from playlake.sources.inputs import read_datasets, read_input, read_inputs
 from playlake.sources.lake import Lake
 
+EVERYTHING = Selection()
+
+_PANEL_COLUMNS = (
+    *("panel", "load_date", "media_title", "media_id", "second_index"),
+    *("play_count", "visitors", "hours_watched", "play_rate", "engagement", "engagement_value", "rewatch_value"),
+)
+
 
 def main_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every engagement snapshot with that day's description, newest load first."""
@@ -45,51 +53,58 @@ def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filtered_daily_mart(spark: SparkSession, data_dir: str, selection: Selection | None = None) -> DataFrame:
     """The daily mart under a selection; by default, the titles of videos and the last seven load dates."""
-    daily, metadata, stats = read_inputs(spark, data_dir, DAILY, METADATA, STATS)
-    if selection is None:
-        videos = gold_view(METADATA, metadata).where(F.col("media_type") == "Video")
-        selection = Selection(videos.select("media_title"), newest_days(stats, 7))
-    return selection.apply(marts.daily_rows(daily, metadata)).select(*marts.DAILY_MART.columns)
+    daily = marts.daily_rows(*read_inputs(spark, data_dir, DAILY, METADATA))
+    return (selection or _recent_videos(spark, data_dir)).apply(daily).select(*marts.DAILY_MART.columns)
+
 
+def dashboard_selection_panels(
+    spark: SparkSession, data_dir: str, selection: Selection | None = None, panels: Collection[str] | None = None
+) -> DataFrame:
+    """The numbers, trend, bars and curves, or only the named `panels`; by default for videos on seven dates."""
+    selection = selection or _recent_videos(spark, data_dir)
+    charts = dashboard.chart_panels(*read_inputs(spark, data_dir, STATS, CURVE, METADATA), selection)
+    rows = union_all(chart.withColumn("panel", F.lit(name)) for name, chart in charts.items()).select(*_PANEL_COLUMNS)
+    return rows if panels is None else rows.where(F.col("panel").isin(list(panels)))
 
-def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def dashboard_kpis(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """The five headline numbers with their display labels."""
-    return dashboard.headline_numbers(_shown_facts(spark, data_dir))
+    return dashboard.headline_numbers(_shown_facts(spark, data_dir, selection))
 
 
-def load_date_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_date_trend(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Plays, visitors, hours, play rate and engagement per load date."""
-    return dashboard.load_date_trend(_shown_facts(spark, data_dir))
+    return dashboard.load_date_trend(_shown_facts(spark, data_dir, selection))
 
 
-def plays_and_visitors_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
+def plays_and_visitors_by_title(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Total plays and visitors per title, each ranked."""
-    return dashboard.totals_by_title(_shown_facts(spark, data_dir))
+    return dashboard.totals_by_title(_shown_facts(spark, data_dir, selection))
 
 
-def plays_and_visitors_by_media(spark: SparkSession, data_dir: str) -> DataFrame:
+def plays_and_visitors_by_media(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Total plays and visitors per media, each ranked, so that shared and changed titles don't distort the bars."""
-    return dashboard.totals_by_media(_shown_facts(spark, data_dir))
+    return dashboard.totals_by_media(_shown_facts(spark, data_dir, selection))
 
 
-def selected_media_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+def selected_media_metadata(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """The distinct descriptions of the media on the dashboard."""
-    return dashboard.distinct_descriptions(_shown_facts(spark, data_dir))
+    return dashboard.distinct_descriptions(_shown_facts(spark, data_dir, selection))
 
 
-def current_curve_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_curve_series(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """One engagement and rewatch line per titled media, from its newest snapshot."""
-    return dashboard.current_curves(*read_inputs(spark, data_dir, CURVE, METADATA), Selection())
+    return dashboard.current_curves(*read_inputs(spark, data_dir, CURVE, METADATA), selection)
 
 
-def export_main_mart_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_main_mart_csv(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Write the main mart, as the dashboard shows it, to CSV; the rows as read back."""
-    return exports.export_main_mart(_shown_facts(spark, data_dir), scratch_folder(spark, "main_mart_csv"))
+    return exports.export_main_mart(_shown_facts(spark, data_dir, selection), scratch_folder(spark, "main_mart_csv"))
 
 
-def export_daily_mart_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_daily_mart_csv(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Write the titled rows of the daily mart to CSV; the rows as read back."""
-    daily = Selection().apply(marts.daily_rows(*read_inputs(spark, data_dir, DAILY, METADATA)))
+    daily = selection.apply(marts.daily_rows(*read_inputs(spark, data_dir, DAILY, METADATA)))
     return exports.export_daily_mart(daily, scratch_folder(spark, "daily_mart_csv"))
 
 
@@ -106,19 +121,45 @@ def register_catalog_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.catalog_row_counts(lake, database)
 
 
-def dashboard_refresh(spark: SparkSession, data_dir: str, selection: Selection | None = None) -> DataFrame:
+def dashboard_refresh(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Load the lake and store the data behind every panel; the stored panels' row counts."""
-    selection = selection or Selection()
     lake, database = _loaded_lake(spark, data_dir, gold_only=GOLD.keys())
     return dashboard.panel_row_counts(dashboard.refresh_dashboard(lake, database, selection.titles, selection.dates))
 
 
+def serve_marts_across_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the marts once, then load the newest date; what their SQL names show before and after."""
+    lake, documents = Lake.scratch(spark), read_datasets(spark, data_dir, *GOLD)
+    database = posixpath.basename(lake.root)
+    load_dates = union_all(rows.select("load_date") for rows in documents.values())
+    is_newest = F.col("load_date").isin(newest_days(load_dates, 1))
+
+    def load(dates: Column) -> None:
+        load_datasets(lake, {dataset: rows.where(dates) for dataset, rows in documents.items()}, gold_only=GOLD)
+
+    def shown(load_number: int) -> DataFrame:
+        return marts.mart_coverage(lake, database).select(F.lit(load_number).alias("load_number"), "*")
+
+    load(~is_newest)
+    marts.publish_marts(lake, database)
+    before = materialize(shown(1))
+    load(is_newest)
+    return before.union(shown(2))
+
+
+def _recent_videos(spark: SparkSession, data_dir: str) -> Selection:
+    """The titles of videos, and the last seven load dates."""
+    metadata, stats = read_inputs(spark, data_dir, METADATA, STATS)
+    videos = gold_view(METADATA, metadata).where(F.col("media_type") == "Video")
+    return Selection(videos.select("media_title"), newest_days(stats, 7))
+
+
 def _main_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.main_rows(*read_inputs(spark, data_dir, STATS, METADATA))
 
 
-def _shown_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Selection().apply(_main_rows(spark, data_dir))
+def _shown_facts(spark: SparkSession, data_dir: str, selection: Selection) -> DataFrame:
+    return selection.apply(_main_rows(spark, data_dir))
 
 
 def _loaded_lake(spark: SparkSession, data_dir: str, gold_only: Collection[str]) -> tuple[Lake, str]:

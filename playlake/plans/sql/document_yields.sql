@@ -1,5 +1,5 @@
 -- How many silver rows each raw document of the six datasets gives; none unless it is the newest in its folder.
-SELECT account_id, dataset, load_date,
+SELECT account_id, dataset, load_date, media_folder, path, modified_at,
        CASE WHEN row_number() OVER folder > 1 THEN 0
             WHEN dataset = 'media_engagement_curve' THEN coalesce(json_array_length(doc, '$.engagement_data'), 0)
             WHEN dataset = 'media_daily_stats' THEN len(list_distinct([
@@ -11,4 +11,4 @@ SELECT account_id, dataset, load_date,
             ELSE 1 END AS silver_rows
 FROM raw_documents
 WHERE is_known
-WINDOW folder AS (PARTITION BY account_id, dataset, load_date, media_id ORDER BY modified_at DESC, path DESC)
+WINDOW folder AS (PARTITION BY account_id, dataset, load_date, media_folder ORDER BY modified_at DESC, path DESC)

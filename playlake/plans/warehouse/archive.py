@@ -17,18 +17,18 @@ def archive_table(lake: Lake) -> Table:
     return lake.table("archive", "raw_files", ["dataset", "load_date"])
 
 
-def archive_files(lake: Lake, files: DataFrame | None = None) -> Table:
+def archive_files(lake: Lake, files: DataFrame) -> Table:
     """Archive the data files, broken ones too; of a file that was landed again, the newer state. The originals stay."""
-    rows = data_files(lake.files() if files is None else files).drop("media_id")
     table = archive_table(lake)
-    table.upsert(table.clustered(rows), FILE_KEY, ["modified_at"])
+    table.upsert(data_files(files).drop("media_id"), FILE_KEY, ["modified_at"])
     return table
 
 
-def archive_dates(lake: Lake, dates: Sequence[str]) -> Table:
-    """Archive the data files of the given load dates, without listing those of the others."""
-    is_chosen = layout_keys(F.col("path"))["load_date"].isin(list(dates))
-    return archive_files(lake, lake.files(lake.outline().where(is_chosen)))
+def archive_raw_zone(lake: Lake, dates: Sequence[str] | None = None) -> Table:
+    """Archive the lake's own data files: all, or those of the given load dates without listing the others."""
+    is_chosen = F.lit(True) if dates is None else layout_keys(F.col("path"))["load_date"].isin(list(dates))
+    with lake.outline() as folders, lake.listing(folders.where(is_chosen)) as listing:
+        return archive_files(lake, lake.open(listing))
 
 
 def restore_files(archive: Table, target: Lake, days: Days = None) -> None:

@@ -47,6 +47,9 @@ FUNNEL_FIELDS = {
     "average_percent_watched": "stats.averagePercentWatched",
 }
 
+# As part of a key, this column makes each raw file stand alone. Parsed listings of a date compete for their media.
+FILE_PATH = "path"
+
 # Of the records that describe the same thing, the greatest by these columns is the newest.
 DAILY_RECORD_ORDER = ("load_date", "ingested_at_utc", "position")
 INVENTORY_RECORD_ORDER = ("load_date", "ingested_at_utc", "account_id", "position")
@@ -68,15 +71,16 @@ def curve_seconds(documents: DataFrame) -> DataFrame:
     return seconds.select("*", "point.*").drop("engagement_data", "rewatch_data", "point")
 
 
-def daily_records(documents: DataFrame) -> DataFrame:
+def daily_records(documents: DataFrame, records: Column | str = "records") -> DataFrame:
     """Every day record with its `position`, its `date` as sent and that as `stat_date`, null if unreadable."""
-    return _records(documents).select("*", "record.*").drop("record").withColumn("stat_date", leading_day("date"))
+    flattened = _records(documents, records).select("*", "record.*").drop("record")
+    return flattened.withColumn("stat_date", leading_day("date"))
 
 
-def inventory_records(listings: DataFrame) -> DataFrame:
+def inventory_records(listings: DataFrame, records: Column | str = "records") -> DataFrame:
     """Every listed media with its `position`, flattened to the warehouse's columns."""
     fields = {"media_id": "hashed_id", **DESCRIPTION_FIELDS, **LIBRARY_FIELDS}
-    return _records(listings.drop("media_id")).select("*", *project(fields, "record.")).drop("record")
+    return _records(listings.drop("media_id"), records).select("*", *project(fields, "record.")).drop("record")
 
 
 def current_days(documents: DataFrame) -> DataFrame:
@@ -90,8 +94,21 @@ def current_library(listings: DataFrame) -> DataFrame:
     return latest(inventory_records(listings).where(F.isnotnull("media_id")), ["media_id"], INVENTORY_RECORD_ORDER)
 
 
-def _records(documents: DataFrame) -> DataFrame:
-    return documents.select("*", F.posexplode("records").alias("position", "record")).drop("records")
+def _records(documents: DataFrame, records: Column | str) -> DataFrame:
+    return documents.select("*", F.posexplode(records).alias("position", "record")).drop("records")
+
+
+def _last_record_per(key: Callable[[Column], Column]) -> Column:
+    """Of a document's `records`, the last with each key. This happens within the row, so nothing is shuffled."""
+
+    def keyed(record: Column, place: Column) -> Column:
+        return F.struct(key(record).alias("key"), (-place).alias("lateness"), record.alias("record"))
+
+    def firsts(entries: Column) -> Column:
+        return F.filter(entries, lambda entry, at: (at == 0) | ~entry.key.eqNullSafe(F.get(entries, at - 1).key))
+
+    # As the element of an array the sorted entries get a name, and so are sorted only once.
+    return F.transform(F.array(F.sort_array(F.transform("records", keyed))), firsts)[0]["record"]
 
 
 def _whole_documents(documents: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -103,7 +120,7 @@ def _seconds(documents: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def _days(documents: DataFrame, key: Sequence[str]) -> DataFrame:
-    last_of_day = latest(daily_records(documents), [*key, "stat_date"], ["position"])
+    last_of_day = daily_records(documents, _last_record_per(lambda record: leading_day(record["date"])))
     return last_of_day.select(*key, "stat_date", *DAILY_MEASURES)
 
 
@@ -112,7 +129,10 @@ def _funnels(documents: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def _listed_media(listings: DataFrame, key: Sequence[str]) -> DataFrame:
-    newest = latest(inventory_records(listings), key, INVENTORY_RECORD_ORDER)
+    if FILE_PATH in key:
+        newest = inventory_records(listings, _last_record_per(lambda record: record["hashed_id"]))
+    else:
+        newest = latest(inventory_records(listings), key, INVENTORY_RECORD_ORDER)
     return newest.select(*key, *DESCRIPTION_FIELDS, *LIBRARY_FIELDS)
 
 

@@ -1,57 +1,50 @@
-"""A bronze table that widens when the host starts sending new fields."""
+"""Fields that the host starts sending without anyone declaring them.
+
+They are all kept in one map column, whatever their number, spelling or type. So a host that puts ids into field names
+cannot blow up a schema, and rows from before a field appeared read it as null without being rewritten.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlake.functions.json_values import member, members, with_json
-from playlake.plans.warehouse import raw_zone
-from playlake.schemas import SCHEMAS
-from playlake.session import materialize
+from playlake.functions.json_values import NUMBERS, json_type, typed
+from playlake.operators.joins import union_all
+from playlake.plans.warehouse.parsing import EXTRA_FIELDS, parsed_files
+from playlake.plans.warehouse.raw_zone import FILE_KEY, data_files
+from playlake.schemas import DATASETS, METADATA, NUMBER, STATS
 from playlake.sources.lake import Lake
 from playlake.sources.tables import Table
 
-# A field gets a column if it has a plain lower-case name and the table is not yet this wide. Any other stays
-# readable from `content`, so a host that puts ids into field names cannot blow up the schema.
-MAX_COLUMNS = 200
-_COLUMN_NAME = r"^[a-z][a-z0-9_]*\z"
-
+# The tables that keep whole documents, and so their extra fields.
+_WHOLE_DOCUMENTS = {"bronze": DATASETS, "silver": (STATS, METADATA)}
 
-def append_evolving(lake: Lake, dataset: str, files: DataFrame, max_columns: int = MAX_COLUMNS) -> Table:
-    """Append a dataset's documents to bronze, earlier dates first, adding a column for each undeclared field.
 
-    Dates that need the same columns are appended together. Stored dates are never rewritten; they read as null in
-    columns that came later. Files that are stored already are skipped.
-    """
+def append_evolving(lake: Lake, dataset: str, files: DataFrame) -> Table:
+    """Append a dataset's documents to bronze with all their fields. Files that are stored already are skipped."""
     table = lake.table("bronze", dataset)
-    of_dataset = raw_zone.data_files(files.where(F.col("path").startswith(f"raw/{dataset}/")))
-    documents = materialize(raw_zone.json_documents(of_dataset))
-    stored = table.schema() if table.exists() else []
-    taken = {*raw_zone.FILE_COLUMNS, *SCHEMAS[dataset].names, "content", "json", *(field.name for field in stored)}
-    first_dates = {field.name: "" for field in stored if field.dataType.typeName() == "variant"}
-    first_dates.update(_new_fields(documents, taken).take(max(max_columns - len(taken), 0)))
-
-    starts = sorted({"", *first_dates.values()})
-    for start, end in zip(starts, [*starts[1:], None], strict=True):
-        dated = documents.where(F.col("load_date") >= start)
-        dated = dated.where(F.col("load_date") < end) if end else dated
-        undeclared = [name for name, first_date in first_dates.items() if first_date <= start]
-        table.insert_missing(raw_zone.bronze_rows(dataset, dated, *undeclared), raw_zone.FILE_KEY)
+    with parsed_files(lake, data_files(files.where(F.col("path").startswith(f"raw/{dataset}/")))) as batch:
+        table.insert_missing(batch.bronze_rows(dataset), FILE_KEY)
     return table
 
 
-def with_undeclared(bronze: DataFrame, *names: str) -> DataFrame:
-    """Make sure of a VARIANT column for each named field, taking it from `content` where the table has none."""
-    absent = {name: F.expr(member("json", name)) for name in names if name not in bronze.columns}
-    return with_json(bronze, "content").withColumns(absent).drop("json") if absent else bronze
-
-
-def _new_fields(documents: DataFrame, taken: set[str]) -> DataFrame:
-    """The top-level fields that could become columns, each with its first load date, oldest first."""
-    name = F.col("name")
-    return (
-        documents.select("load_date", F.explode(F.map_keys(members("json"))).alias("name"))
-        .where(~name.isin(*taken) & name.rlike(_COLUMN_NAME))
-        .groupBy("name")
-        .agg(F.min("load_date").alias("first_date"))
-        .orderBy("first_date", "name")
+def stored_extra_fields(lake: Lake) -> DataFrame:
+    """One row per layer, document and undeclared `field`, with its JSON type and value."""
+    fields = union_all(
+        lake.table(layer, dataset)
+        .read()
+        .select(*FILE_KEY, "load_date", F.explode(EXTRA_FIELDS).alias("field", "value"))
+        .withColumns({"layer": F.lit(layer), "dataset": F.lit(dataset)})
+        for layer, datasets in _WHOLE_DOCUMENTS.items()
+        for dataset in datasets
+    )
+    kind = json_type(F.col("value"))
+    return fields.select(
+        "layer",
+        *FILE_KEY,
+        "field",
+        "dataset",
+        "load_date",
+        F.when(kind.isin(*NUMBERS), "number").otherwise(kind).alias("json_type"),
+        typed("value", NUMBER).alias("number_value"),
+        F.to_json("value").alias("value_json"),
     )

@@ -17,7 +17,7 @@ from playlake.plans.warehouse.entities import GOLD, counting_documents, daily_re
 from playlake.schemas import CURVE, DAILY, INVENTORY, SNAPSHOT
 from playlake.session import materialize, run_together
 from playlake.sources.lake import Lake
-from playlake.sources.tables import Table
+from playlake.sources.tables import Days, Table
 
 # The column in which each layer notes the time of the run that wrote a row.
 LAYER_STAMPS = {
@@ -30,7 +30,7 @@ LAYER_STAMPS = {
 # A curve takes about this many times more space as keyed seconds than as two arrays.
 CURVE_GROWTH = 25
 
-# Writes rows to a layer's table of some name, and returns them as stored.
+# Writes rows to a layer's table of some name, and returns what the next layer is built from.
 Store = Callable[[str, str, DataFrame], DataFrame]
 
 
@@ -42,21 +42,26 @@ def layer_tables(lake: Lake, dataset: str) -> dict[str, Table]:
     return tables
 
 
-def refine(dataset: str, documents: DataFrame, store: Store, owner: Sequence[str] = ()) -> DataFrame:
-    """Store the layers above bronze for the documents that count; return the top layer's rows."""
+def refine(
+    dataset: str, documents: DataFrame, store: Store, owner: Sequence[str] = (), origin: Sequence[str] = ()
+) -> DataFrame:
+    """Store the layers above bronze for the documents that count; return the top layer's rows.
+
+    Silver also keeps the columns in `origin`, and keeps the rows of documents apart that differ in them.
+    """
     spark = documents.sparkSession
 
     def store_gold(silver: DataFrame) -> DataFrame:
         return store("gold", GOLD[dataset].name, gold_rows(dataset, silver, owner)) if dataset in GOLD else silver
 
     def store_layers() -> DataFrame:
-        return store_gold(store("silver", dataset, silver_rows(dataset, documents, owner)))
+        return store_gold(store("silver", dataset, silver_rows(dataset, documents, (*owner, *origin))))
 
     if dataset == CURVE:
         # Stored seconds compress so well that reading them back would make few, huge tasks. So both layers are
         # exploded from the same even ranges of curves, which also leaves few files per date, sorted by media.
         curves = materialize(in_ranges(documents, ["load_date", *owner, "media_id"], CURVE_GROWTH))
-        seconds = silver_rows(CURVE, curves, owner)
+        seconds = silver_rows(CURVE, curves, (*owner, *origin))
         return run_together(spark, partial(store_gold, seconds), partial(store, "silver", CURVE, seconds))[0]
     if dataset == DAILY:
         audit = partial(store, "audit", "unreadable_dates", _count_unreadable_dates(documents, owner))
@@ -80,7 +85,7 @@ def load_documents(lake: Lake, dataset: str, documents: DataFrame, run_at: datet
 
     def store(layer: str, name: str, rows: DataFrame) -> DataFrame:
         table = lake.table(layer, name)
-        table.overwrite(rows.withColumn(LAYER_STAMPS[layer], stamp), days)
+        _replace_days(table, dataset, rows.withColumn(LAYER_STAMPS[layer], stamp), days)
         return table.read(days)
 
     return refine(dataset, counting_documents(dataset, bronze.read(days)), store)
@@ -93,7 +98,7 @@ def load_gold(lake: Lake, dataset: str, documents: DataFrame, run_at: datetime |
         if layer == "gold":
             table = lake.table(layer, name)
             days = table.days_of(documents) if table.exists() else None
-            table.overwrite(rows.withColumn(LAYER_STAMPS[layer], run_time(run_at)), days)
+            _replace_days(table, dataset, rows.withColumn(LAYER_STAMPS[layer], run_time(run_at)), days)
         return rows
 
     refine(dataset, counting_documents(dataset, documents), store)
@@ -144,10 +149,16 @@ def reload_engagement(lake: Lake, snapshots: DataFrame, load_number: int) -> Tab
     """
     table = lake.table("gold", "fact_engagement_reloads")
     facts = snapshots.select(*SNAPSHOT, "ingested_at_utc", "play_count", "visitors", "hours_watched")
-    table.overwrite(facts.withColumns({"load_number": F.lit(load_number), "surrogate_key": surrogate_key(*SNAPSHOT)}))
+    keyed = facts.withColumns({"load_number": F.lit(load_number), "surrogate_key": surrogate_key(*SNAPSHOT)})
+    table.overwrite(table.clustered(keyed))
     return table
 
 
+def _replace_days(table: Table, dataset: str, rows: DataFrame, days: Days) -> None:
+    """Write few files per date. Seconds of curves come in ranges of dates already, and are never shuffled."""
+    table.overwrite(rows if dataset == CURVE else table.clustered(rows, days), days)
+
+
 def _append(lake: Lake, stamp: Column, layer: str, name: str, rows: DataFrame) -> DataFrame:
     table = lake.table(layer, name)
     table.append(rows.withColumn(LAYER_STAMPS[layer], stamp))

@@ -8,7 +8,7 @@ from playlake.operators.dedupe import daily_snapshots
 from playlake.operators.joins import union_all
 from playlake.plans.warehouse.entities import DAILY_MEASURES, DAILY_RECORD_ORDER, daily_records, project
 from playlake.schemas import SNAPSHOT
-from playlake.session import run_together
+from playlake.session import materialize, run_together
 from playlake.sources.lake import Lake
 from playlake.sources.tables import Table
 
@@ -19,7 +19,7 @@ TRACKED_FIELDS = {"media_title": "name", "duration": "duration", "status": "stat
 def merge_daily_stats(lake: Lake, documents: DataFrame) -> Table:
     """Merge day records into one row per media and day, in which the newest record wins whole.
 
-    The table is partitioned by `stat_date`, so a load rewrites only the days that it sends again. Records with an
+    The table is partitioned by `stat_date`, so a load looks only at the days that it sends again. Records with an
     unreadable date go to quarantine.
     """
 
@@ -36,11 +36,12 @@ def merge_daily_stats(lake: Lake, documents: DataFrame) -> Table:
     unreadable = records.where(F.isnull("stat_date")).drop("stat_date").distinct()
     table = lake.table("gold", "current_daily_stats", ["stat_date"])
     quarantine = lake.table("quarantine", "daily_records")
-    run_together(
-        lake.spark,
-        lambda: table.merge(newest_per_day(readable), lambda stored: newest_per_day(union_all([stored, readable]))),
-        lambda: quarantine.insert_missing(unreadable, ["media_id", *DAILY_RECORD_ORDER]),
-    )
+
+    def merge() -> None:
+        keys = readable.select("media_id", "stat_date")
+        table.merge(newest_per_day(readable), keys, lambda stored: newest_per_day(union_all([stored, readable])))
+
+    run_together(lake.spark, merge, lambda: quarantine.insert_missing(unreadable, ["media_id", *DAILY_RECORD_ORDER]))
     return table
 
 
@@ -56,7 +57,8 @@ def merge_current_media(lake: Lake, documents: DataFrame) -> Table:
     day = F.col("load_date")
     incoming = _descriptions(documents).withColumns({"first_load_date": day, "last_load_date": day})
     table = lake.table("gold", "dim_current_media", [])
-    table.merge(newest_per_media(incoming), lambda stored: newest_per_media(union_all([stored, incoming])))
+    keys = incoming.select("media_id")
+    table.merge(newest_per_media(incoming), keys, lambda stored: newest_per_media(union_all([stored, incoming])))
     return table
 
 
@@ -64,7 +66,8 @@ def merge_media_history(lake: Lake, documents: DataFrame) -> Table:
     """Merge metadata into a table of versions with validity ranges (a type 2 dimension).
 
     Versions that began before the earliest date in `documents` stand. From that date on they are worked out again
-    from the stored daily descriptions, so the usual load reads one day of them, and a late one is still exact.
+    from the stored daily descriptions, so the usual load reads one day of them, and a late one is still exact. Only
+    the media whose versions come out differently are written.
     """
     snapshots = daily_snapshots(_descriptions(documents))
     descriptions = lake.table("silver", "media_descriptions")
@@ -76,8 +79,13 @@ def merge_media_history(lake: Lake, documents: DataFrame) -> Table:
         history.overwrite(_versions(observed))
     elif days:
         recent = observed.where(F.col("load_date") >= min(days))
-        settled = F.col("valid_from") < min(days)
-        history.merge(_versions(observed), lambda stored: _versions(union_all([stored.where(settled), recent])))
+        history.recover()
+        stored = history.read()
+        versions = materialize(_versions(union_all([stored.where(F.col("valid_from") < min(days)), recent])))
+        on_one_side = union_all([stored, versions]).groupBy(*stored.columns).count().where("count = 1")
+        changed = materialize(on_one_side.select("media_id").distinct())
+        if not changed.isEmpty():
+            history.replace_within(versions.join(changed, "media_id", "left_semi"), changed)
     return history
 
 

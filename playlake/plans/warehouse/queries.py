@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlake.functions.json_values import elements, typed
+from playlake.functions.paths import CHECKPOINT_PATH
 from playlake.operators.dedupe import daily_snapshots, earliest
+from playlake.operators.joins import lookup
 from playlake.operators.ordering import newest_days
 from playlake.plans.warehouse import archive, evolution, loads, merges, raw_zone, transform, workflow
 from playlake.plans.warehouse.entities import DAILY_MEASURES
+from playlake.plans.warehouse.parsing import EXTRA_FIELDS
 from playlake.schemas import AGGREGATED, COUNT, CURVE, DAILY, INVENTORY, LAKE_FILES, METADATA, SNAPSHOT, STATS
-from playlake.sources.inputs import read_captured, read_input, read_spread
+from playlake.session import materialize
+from playlake.sources.inputs import read_captured, read_input
 from playlake.sources.lake import Lake
 from playlake.sources.tables import Table
 
@@ -62,7 +66,7 @@ def reload_replace_dates(spark: SparkSession, data_dir: str, reloaded_dates: int
 
 def upsert_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the overlapping loads into one current row per media and day."""
-    merged = _merge_newest_last(merges.merge_daily_stats, read_spread(spark, data_dir, DAILY))
+    merged = _merge_newest_last(merges.merge_daily_stats, read_input(spark, data_dir, DAILY))
     return merged.select(
         "media_id", "stat_date", "load_date", "first_load_date", *DAILY_MEASURES, "daily_surrogate_key"
     )
@@ -94,17 +98,42 @@ def pending_load_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def transform_latest_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take each account's newest raw files through all 17 tables; the tables' row counts."""
     lake = Lake.scratch(spark)
-    transform.transform_latest(lake, read_spread(spark, data_dir, LAKE_FILES))
+    transform.transform_latest(lake, read_input(spark, data_dir, LAKE_FILES))
     return transform.stored_row_counts(lake)
 
 
 def transform_pending_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transform every date after each account's checkpoint; the rows stored per dataset and date."""
     lake = Lake.scratch(spark)
-    transform.transform_pending(lake, read_spread(spark, data_dir, LAKE_FILES))
+    transform.transform_pending(lake, read_input(spark, data_dir, LAKE_FILES))
     return transform.stored_rows_by_date(lake)
 
 
+def transform_late_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the raw zones as their checkpoints saw them, then the files that came later; what each folder has stored."""
+    lake, files = Lake.scratch(spark), read_input(spark, data_dir, LAKE_FILES)
+    checkpoints = files.where(F.col("path") == CHECKPOINT_PATH).selectExpr("account_id", "modified_at AS committed_at")
+    on_time = lookup(files, checkpoints, transform.OWNER).where("modified_at <= committed_at").drop("committed_at")
+    transform.transform_late(lake, on_time)
+    first = transform.stored_rows_by_folder(lake)
+    first = materialize(first.selectExpr("account_id", "folder", "path AS previous_path"))
+    transform.transform_late(lake, files)
+    return (
+        transform.stored_rows_by_folder(lake)
+        .join(first, ["account_id", "folder"], "left")
+        .select("account_id", "dataset", "load_date", "path", "previous_path", "bronze_rows", "silver_rows")
+    )
+
+
+def transform_new_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transform all dates, the newest in a run of its own; the undeclared fields that bronze and silver then hold."""
+    lake, files = Lake.scratch(spark), read_input(spark, data_dir, LAKE_FILES)
+    dates = sorted(row.load_date for row in raw_zone.data_files(files).select("load_date").distinct().collect())
+    for run_dates in (dates[:-1], dates[-1:]):
+        transform.transform_dates(lake, run_dates, files)
+    return evolution.stored_extra_fields(lake)
+
+
 def workflow_ingest_then_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the captured answers, transform the successful runs and record alerts; the resulting main mart."""
     lake = Lake.scratch(spark)
@@ -116,14 +145,14 @@ def workflow_ingest_then_transform(spark: SparkSession, data_dir: str) -> DataFr
 
 def bronze_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the raw statistics to a widening bronze table; its rows, with two fields that the host added later."""
-    table = evolution.append_evolving(Lake.scratch(spark), STATS, read_spread(spark, data_dir, LAKE_FILES))
-    return evolution.with_undeclared(table.read(), "load_count", "actions").select(
+    table = evolution.append_evolving(Lake.scratch(spark), STATS, read_input(spark, data_dir, LAKE_FILES))
+    return table.read().select(
         *raw_zone.FILE_KEY,
         *SNAPSHOT,
         "play_count",
         "hours_watched",
-        typed("load_count", COUNT).alias("load_count"),
-        F.array_size(elements("actions")).alias("action_count"),
+        typed(f"{EXTRA_FIELDS}['load_count']", COUNT).alias("load_count"),
+        F.array_size(elements(f"{EXTRA_FIELDS}['actions']")).alias("action_count"),
     )
 
 

@@ -6,12 +6,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlake.functions.json_values import is_object, member, typed, with_json
+from playlake.functions.json_values import is_object, with_json
 from playlake.functions.measures import is_true
 from playlake.functions.paths import RAW_PREFIX, in_date_folder, is_data_file, layout_keys
 from playlake.operators.joins import lookup
 from playlake.plans.ingestion.checkpoints import checkpoints_in
-from playlake.schemas import SCHEMAS, STATS
+from playlake.plans.ingestion.control import manifest_table
+from playlake.schemas import STATS
+from playlake.sources.lake import Lake
 
 FILE_KEY = ("account_id", "path")
 
@@ -29,28 +31,23 @@ def data_files(files: DataFrame) -> DataFrame:
     return files.where(path.startswith(RAW_PREFIX) & is_data_file(path)).withColumns(layout_keys(path))
 
 
-def json_documents(files: DataFrame) -> DataFrame:
-    """The files that hold one JSON object, with it as `json`."""
-    return with_json(files, "content").where(is_object("content"))
-
-
-def non_documents(files: DataFrame) -> DataFrame:
-    """The files that hold anything else."""
-    return with_json(files, "content").where(~is_object("content")).drop("json")
+def landed_data_files(lake: Lake, listing: DataFrame) -> DataFrame:
+    """`data_files` of a listing of the lake's own raw zones, where the manifest knows better than the path.
 
+    The ingestion writes ids unencoded, so a path alone would turn `a%20b` into `a b`, and hide `a/b` altogether.
+    """
+    manifest, path = manifest_table(lake), F.col("path")
+    if not manifest.exists():
+        return data_files(listing)
+    keyed = listing.where(in_date_folder(path)).withColumns(layout_keys(path))
+    landed = manifest.read(manifest.days_of(keyed)).select(*FILE_KEY, F.col("media_id").alias("landed_id"))
+    known = keyed.join(landed, [*FILE_KEY], "left").where(is_data_file(path) | F.isnotnull("landed_id"))
+    return known.withColumn("media_id", F.coalesce("landed_id", "media_id")).drop("landed_id")
 
-def bronze_rows(dataset: str, documents: DataFrame, *undeclared: str) -> DataFrame:
-    """`json_documents` of one dataset under its declared schema, with the raw `content` kept beside.
 
-    Top-level fields named in `undeclared` become VARIANT columns, since nothing says that their type is stable.
-    """
-    declared = [field for field in SCHEMAS[dataset] if field.name not in FILE_COLUMNS]
-    return documents.select(
-        *FILE_COLUMNS,
-        *(typed(member("json", field.name), field.dataType).alias(field.name) for field in declared),
-        *(F.expr(member("json", name)).alias(name) for name in undeclared),
-        "content",
-    )
+def json_documents(files: DataFrame) -> DataFrame:
+    """The files that hold one JSON object, with it as `json`."""
+    return with_json(files, "content").where(is_object("content"))
 
 
 def load_folders(files: DataFrame) -> DataFrame:
@@ -91,7 +88,7 @@ def pending_loads(files: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("file_count"), F.max("modified_at").alias("last_modified_at"))
     )
     state = checkpoints_in(files, files.select("account_id").distinct()).select(
-        "account_id", F.col("last_transformed_date").alias("checkpoint_date"), "used_default"
+        "account_id", F.col("last_load_date").alias("checkpoint_date"), "used_default"
     )
     pending = lookup(loads, state, ["account_id"]).where(F.col("load_date") > F.col("checkpoint_date"))
     return pending.select(

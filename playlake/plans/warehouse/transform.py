@@ -1,13 +1,15 @@
 """The transform: raw JSON files through the 17 bronze, silver and gold tables.
 
-The unit of work is a load, one account's files of one date. Loading replaces that load's rows in every table and
-leaves other accounts and dates alone, so any run can be repeated. The tables carry `account_id` in their keys.
+The unit of work is a load, one account's files of one date. A new load only adds rows. One that is loaded again
+replaces its rows in every table and leaves all others as they are, so any run can be repeated. The tables carry
+`account_id` in their keys, and silver names the `path` of the document behind each row.
 
-The jobs read the lake's own raw zones, of which they list only the dates that they load. A table of `files` may
+The jobs read the lake's own raw zones, of which they list only the dates that they look at. A table of `files` may
 stand in for those.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from functools import partial
 
@@ -15,16 +17,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions.dates import run_time
-from playlake.functions.paths import date_folder
-from playlake.operators.dedupe import latest
+from playlake.functions.paths import date_folder, folder_of
 from playlake.operators.joins import lookup, union_all
 from playlake.plans.ingestion.checkpoints import advance_transformed, read_checkpoints, write_checkpoints
+from playlake.plans.ingestion.control import queue_table
 from playlake.plans.warehouse import raw_zone
+from playlake.plans.warehouse.entities import FILE_PATH
 from playlake.plans.warehouse.loads import LAYER_STAMPS, layer_tables, refine
-from playlake.schemas import DATASETS, SNAPSHOT, STATS
+from playlake.plans.warehouse.parsing import parsed_files
+from playlake.schemas import DATASETS, STATS
 from playlake.session import materialize, run_together
 from playlake.sources.lake import Lake
-from playlake.sources.tables import Days, Table
+from playlake.sources.tables import Table
 
 OWNER = ("account_id",)
 LOAD = (*OWNER, "load_date")
@@ -33,7 +37,7 @@ _FILE_VERSION = (*LOAD, "path", "modified_at")
 
 
 def quarantine_table(lake: Lake) -> Table:
-    """The data files that hold no JSON object, with their content."""
+    """The data files that could not be loaded, with their content and the reason."""
     return lake.table("quarantine", "raw_files")
 
 
@@ -43,126 +47,170 @@ def loaded_files_table(lake: Lake) -> Table:
 
 
 def transform_latest(lake: Lake, files: DataFrame | None = None, run_at: datetime | None = None) -> DataFrame:
-    """Load each account's newest date, as its statistics folders give it; return the loads."""
-    loads = materialize(raw_zone.newest_stats_dates(_date_folders(lake, files)))
-    if loads.isEmpty():
+    """Load each account's newest date of statistics, unless it is loaded as it is now; return the loads done."""
+    with _date_folders(lake, files) as folders:
+        newest = materialize(raw_zone.newest_stats_dates(folders))
+    if newest.isEmpty():
         raise raw_zone.NoLoadDateError(f"No account has a raw/{STATS}/load_date=yyyy-MM-dd/ folder")
-    load_files(lake, _files_of(lake, files, loads), loads, run_at)
-    return loads
+    return transform_loads(lake, _changed(lake, files, newest), files, run_at)
 
 
 def transform_dates(
     lake: Lake, dates: Sequence[str], files: DataFrame | None = None, run_at: datetime | None = None
 ) -> DataFrame:
-    """Load the given dates for every account that has them; return the loads."""
-    loads = materialize(_offered_loads(lake, files).where(F.col("load_date").isin(list(dates))))
-    load_files(lake, _files_of(lake, files, loads), loads, run_at)
-    return loads
+    """Load the given dates for every account that has them, changed or not; return the loads."""
+    return transform_loads(lake, _offered_loads(lake, files).where(F.col("load_date").isin(list(dates))), files, run_at)
 
 
 def transform_pending(lake: Lake, files: DataFrame | None = None, run_at: datetime | None = None) -> DataFrame:
-    """Load every date after each account's checkpoint; return the loads.
+    """Load every date after each account's checkpoint, and what the ingestion has queued; return the loads.
 
     The checkpoints move only after all tables are written. A run that stops earlier leaves its dates pending, and
     the next run replaces whatever it wrote.
     """
-    offered = materialize(_offered_loads(lake, files))
-    state = materialize(read_checkpoints(lake, offered.select(*OWNER).distinct(), inherited=files))
-    is_pending = F.col("load_date") > F.col("last_transformed_date")
-    loads = materialize(offered.join(state, [*OWNER]).where(is_pending).select(*LOAD))
-    load_files(lake, _files_of(lake, files, loads), loads, run_at)
-    write_checkpoints(lake, advance_transformed(state, loads))
+    loads = _with_checkpoints(lake, files).where(F.col("load_date") > F.col("last_load_date")).select(*LOAD)
+    if files is None and (queue := queue_table(lake)).exists():
+        queue.recover()
+        loads = loads.union(queue.read()).distinct()
+    loads = transform_loads(lake, materialize(loads), files, run_at)
+    commit_loads(lake, loads, files)
     return loads
 
 
-def transform_changed(
-    lake: Lake, since: str, files: DataFrame | None = None, run_at: datetime | None = None
+def transform_late(
+    lake: Lake, files: DataFrame | None = None, since: str = "", run_at: datetime | None = None
 ) -> DataFrame:
-    """From the date `since` on, redo each load with a file that was not loaded as it is now; return the loads.
+    """Redo each load up to its account's checkpoint that has a file not loaded as it is now; return the loads.
 
-    This picks up the files that arrive, or are landed again, after the checkpoint has passed their date.
+    This picks up the files that arrive, or are written again, after the checkpoint has passed their date. `since`
+    spares listing the dates before it. No checkpoint moves.
     """
-    recent = materialize(_offered_loads(lake, files).where(F.col("load_date") >= since))
-    unseen, loaded = _files_of(lake, files, recent), loaded_files_table(lake)
-    if loaded.exists():
-        unseen = unseen.join(loaded.read(loaded.days_of(recent)), [*_FILE_VERSION], "left_anti")
-    loads = materialize(unseen.select(*LOAD).distinct())
-    load_files(lake, _files_of(lake, files, loads), loads, run_at)
-    return loads
+    passed = _with_checkpoints(lake, files).where(~F.col("used_default"))
+    passed = passed.where(F.col("load_date").between(since, F.col("last_load_date"))).select(*LOAD)
+    return transform_loads(lake, _changed(lake, files, materialize(passed)), files, run_at)
 
 
-def load_files(lake: Lake, data_files: DataFrame, loads: DataFrame, run_at: datetime | None = None) -> None:
-    """Replace the `loads`, distinct pairs of account and date, by their `data_files`.
+def transform_loads(
+    lake: Lake, loads: DataFrame, files: DataFrame | None = None, run_at: datetime | None = None
+) -> DataFrame:
+    """Replace the `loads`, distinct pairs of account and date, by what their files hold now; return them.
 
     Files without a JSON object are quarantined, and datasets without files are noted in `audit/missing_datasets`.
-    Neither keeps the rest from loading. The files are first sorted by dataset in one pass, so that the six datasets
-    can load side by side without each opening all of them.
+    Neither keeps the rest from loading. Each file is read and parsed once, and all tables are fed from that.
     """
-    quarantine = quarantine_table(lake)
+    quarantine, stamp = quarantine_table(lake), run_time(run_at)
     days = quarantine.days_of(loads)
-    if not days and quarantine.exists():
-        return
-    store = partial(_replace_loads, lake, loads, days, run_time(run_at))
+    if not days and loaded_files_table(lake).exists():
+        return loads
 
-    def load(dataset: str, files: DataFrame) -> None:
-        bronze = store("bronze", dataset, raw_zone.bronze_rows(dataset, raw_zone.json_documents(files)))
-        refine(dataset, latest(bronze.drop("content"), [*OWNER, *SNAPSHOT], ["modified_at", "path"]), store, OWNER)
+    def store(layer: str, name: str, rows: DataFrame) -> DataFrame:
+        lake.table(layer, name).replace_within(rows.withColumn(LAYER_STAMPS[layer], stamp), loads, days)
+        return rows
 
-    with lake.staged(data_files.select(*raw_zone.FILE_COLUMNS, "dataset", "content"), "dataset") as staged:
+    with _files_of(lake, files, loads) as data_files, parsed_files(lake, data_files) as batch:
         run_together(
             lake.spark,
-            *(partial(load, dataset, staged.read([dataset])) for dataset in DATASETS),
-            lambda: quarantine.replace_within(raw_zone.non_documents(staged.read()), loads, days),
-            lambda: store("audit", "missing_datasets", _missing_datasets(staged.read(), loads)),
+            *(partial(refine, name, batch.newest_documents(name), store, OWNER, [FILE_PATH]) for name in DATASETS),
+            *(partial(store, "bronze", name, batch.bronze_rows(name)) for name in DATASETS),
+            lambda: quarantine.replace_within(batch.rejected(), loads, days),
+            lambda: store("audit", "missing_datasets", _missing_datasets(batch.files(), loads)),
         )
-        loaded_files_table(lake).replace_within(staged.read().select(*_FILE_VERSION), loads, days)
+        loaded_files_table(lake).replace_within(batch.files().select(*_FILE_VERSION), loads, days)
+    return loads
+
+
+def commit_loads(lake: Lake, loads: DataFrame, files: DataFrame | None = None) -> None:
+    """Move the checkpoints past the finished `loads`, and take those off the ingestion's queue."""
+    state = read_checkpoints(lake, loads.select(*OWNER).distinct(), inherited=files)
+    write_checkpoints(lake, advance_transformed(state, loads))
+    if files is None:
+        dequeue(lake, loads)
+
+
+def dequeue(lake: Lake, loads: DataFrame) -> None:
+    """Take `loads` off the ingestion's queue."""
+    queue = queue_table(lake)
+    if queue.exists() and not loads.isEmpty():
+        queue.replace_within(loads.limit(0), loads)
 
 
 def stored_row_counts(lake: Lake) -> DataFrame:
-    """The `row_count` of each `layer` and `dataset`."""
-    return union_all(
-        table.read().agg(F.lit(layer).alias("layer"), F.lit(dataset).alias("dataset"), F.count("*").alias("row_count"))
-        for dataset in DATASETS
-        for layer, table in layer_tables(lake, dataset).items()
-    )
+    """The `row_count` of each `layer` and `dataset`, from a single aggregation."""
+    tables = {(layer, dataset): table for dataset in DATASETS for layer, table in layer_tables(lake, dataset).items()}
+    rows = [
+        table.read().selectExpr(f"'{layer}' AS layer", f"'{dataset}' AS dataset", "true AS stored")
+        for (layer, dataset), table in tables.items()
+    ]
+    names = lake.spark.sql(f"VALUES {', '.join(map(str, tables))} AS names(layer, dataset)")
+    return union_all([names, *rows]).groupBy("layer", "dataset").agg(F.count("stored").alias("row_count"))
 
 
 def stored_rows_by_date(lake: Lake) -> DataFrame:
     """The `bronze_rows` and `silver_rows` of each dataset and load date."""
-    layers = ("bronze", "silver")
-    rows = union_all(
-        lake.table(layer, dataset).read().select(F.lit(dataset).alias("dataset"), "load_date", F.lit(1).alias(layer))
+    return _stored_rows(lake).groupBy("dataset", "load_date").agg(*_layer_counts())
+
+
+def stored_rows_by_folder(lake: Lake) -> DataFrame:
+    """The `bronze_rows` and `silver_rows` of each account's `folder`, and the `path` of its newest document."""
+    newest = F.max(F.when(F.col("layer") == "bronze", F.struct("modified_at", "path")))["path"]
+    folders = _stored_rows(lake).groupBy(*OWNER, "dataset", "load_date", folder_of(F.col("path")).alias("folder"))
+    return folders.agg(newest.alias("path"), *_layer_counts())
+
+
+def _stored_rows(lake: Lake) -> DataFrame:
+    columns = {"bronze": _FILE_VERSION, "silver": (*LOAD, "path")}
+    return union_all(
+        lake.table(layer, dataset).read().selectExpr(f"'{layer}' AS layer", f"'{dataset}' AS dataset", *names)
         for dataset in DATASETS
-        for layer in layers
+        for layer, names in columns.items()
     )
-    return rows.groupBy("dataset", "load_date").agg(*(F.count(layer).alias(f"{layer}_rows") for layer in layers))
 
 
-def _date_folders(lake: Lake, files: DataFrame | None) -> DataFrame:
-    return raw_zone.load_folders(lake.outline() if files is None else files)
+def _layer_counts() -> list[Column]:
+    return [F.count_if(F.col("layer") == layer).alias(f"{layer}_rows") for layer in ("bronze", "silver")]
+
+
+@contextmanager
+def _date_folders(lake: Lake, files: DataFrame | None) -> Iterator[DataFrame]:
+    if files is None:
+        with lake.outline() as outline:
+            yield raw_zone.load_folders(outline)
+    else:
+        yield raw_zone.load_folders(files)
+
+
+@contextmanager
+def _files_of(lake: Lake, files: DataFrame | None, loads: DataFrame) -> Iterator[DataFrame]:
+    """The datasets' data files in the `loads`, with their keys."""
+    if files is None:
+        folders = _with_each_dataset(loads).select(*OWNER, date_folder(F.col("dataset")).alias("path"))
+        with lake.listing(folders) as listing:
+            yield raw_zone.landed_data_files(lake, listing)
+    else:
+        yield lookup(raw_zone.data_files(files).where(F.col("dataset").isin(*DATASETS)), loads, LOAD, "left_semi")
 
 
 def _offered_loads(lake: Lake, files: DataFrame | None) -> DataFrame:
     """The accounts and dates that have any of the datasets."""
-    folders = _date_folders(lake, None) if files is None else raw_zone.data_files(files)
-    return folders.where(F.col("dataset").isin(*DATASETS)).select(*LOAD).distinct()
+    with _date_folders(lake, None if files is None else raw_zone.data_files(files)) as folders:
+        return materialize(folders.where(F.col("dataset").isin(*DATASETS)).select(*LOAD).distinct())
 
 
-def _files_of(lake: Lake, files: DataFrame | None, loads: DataFrame) -> DataFrame:
-    """The datasets' data files in the `loads`."""
-    if files is None:
-        files = lake.files(_with_each_dataset(loads).select(*OWNER, date_folder(F.col("dataset")).alias("path")))
-        return raw_zone.data_files(files)
-    return lookup(raw_zone.data_files(files).where(F.col("dataset").isin(*DATASETS)), loads, LOAD, "left_semi")
+def _with_checkpoints(lake: Lake, files: DataFrame | None) -> DataFrame:
+    """The offered loads, each with its account's state."""
+    offered = _offered_loads(lake, files)
+    return offered.join(read_checkpoints(lake, offered.select(*OWNER).distinct(), inherited=files), [*OWNER])
 
 
-def _replace_loads(
-    lake: Lake, loads: DataFrame, days: Days, stamp: Column, layer: str, name: str, rows: DataFrame
-) -> DataFrame:
-    table = lake.table(layer, name)
-    holds_other_loads = table.exists()
-    table.replace_within(rows.withColumn(LAYER_STAMPS[layer], stamp), loads, days)
-    return lookup(table.read(days), loads, LOAD, "left_semi") if holds_other_loads else table.read()
+def _changed(lake: Lake, files: DataFrame | None, loads: DataFrame) -> DataFrame:
+    """Those of the `loads` that have a file which was not loaded as it is now."""
+    loaded = loaded_files_table(lake)
+    if not loaded.exists():
+        return loads
+    loaded.recover()
+    with _files_of(lake, files, loads) as data_files:
+        unseen = data_files.join(loaded.read(loaded.days_of(loads)), [*_FILE_VERSION], "left_anti")
+        return materialize(unseen.select(*LOAD).distinct())
 
 
 def _with_each_dataset(loads: DataFrame) -> DataFrame:

@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlake.operators.joins import lookup
-from playlake.plans.ingestion.checkpoints import advance_transformed, read_checkpoints, write_checkpoints
-from playlake.plans.ingestion.landing import ingest, manifest_table, run_log_table
+from playlake.plans.ingestion.control import manifest_table, queue_table, run_log_table
+from playlake.plans.ingestion.landing import ingest
 from playlake.plans.ingestion.runs import FAILED, SUCCEEDED, succeeded
 from playlake.plans.warehouse.entities import GOLD
-from playlake.plans.warehouse.transform import LOAD, OWNER, load_files
+from playlake.plans.warehouse.transform import LOAD, OWNER, dequeue, quarantine_table, transform_loads
 from playlake.schemas import METADATA, SNAPSHOT, STATS
 from playlake.session import materialize, run_together
 from playlake.sources.lake import Lake
@@ -31,29 +31,40 @@ def run_workflow(lake: Lake, runs: DataFrame, responses: DataFrame, run_at: date
 
 
 def transform_landed(lake: Lake, run_at: datetime | None = None) -> None:
-    """The second stage: load the files of every successful run in the run log that has no success alert yet.
+    """The second stage: transform what the ingestion has queued, and alert on each of those runs that has no alert.
 
-    The alert is written last and so marks the run as done. This stage needs nothing but the lake, and therefore also
-    picks up the runs of a workflow that stopped after its ingestion. If it fails, it leaves an alert per run.
+    The queue is cleared last. This stage needs nothing but the lake, and therefore also picks up the runs of a
+    workflow that stopped after its ingestion. If it fails, it leaves an alert per run.
     """
-    alerts = alert_table(lake)
-    open_runs = run_log_table(lake).read()
+    alerts, queue = alert_table(lake), queue_table(lake)
+    queue.recover()
+    queued = materialize(queue.read())
+    days = alerts.days_of(queued)
+    open_runs = lookup(run_log_table(lake).read(days), queued, LOAD, "left_semi")
     if alerts.exists():
-        open_runs = open_runs.join(alerts.read(), ["run_id", "state"], "left_anti")
+        open_runs = open_runs.join(alerts.read(days), ["run_id", "state"], "left_anti")
     open_runs = materialize(open_runs)
     failed, ready = open_runs.where(~succeeded()), open_runs.where(succeeded())
     request = F.format_string("%s of %s failed", "failed_source", "failed_media_id")
     cause = F.concat_ws(": ", request, "http_status", "response")
+
+    def transform() -> None:
+        landed = manifest_table(lake).read(days).select(*LOAD).distinct()
+        transform_loads(lake, materialize(landed.join(queued, [*LOAD], "left_semi")), run_at=run_at)
+
+    def alert(runs: DataFrame, job: str, state: str, message: Column) -> None:
+        alerts.insert_missing(_alerts(runs, job, state, message), _ALERT, days)
+
     try:
-        run_together(
-            lake.spark,
-            lambda: alerts.insert_missing(_alerts(failed, "ingestion", FAILED, cause), _ALERT),
-            lambda: _transform_runs(lake, ready, run_at),
-        )
+        run_together(lake.spark, transform, lambda: alert(failed, "ingestion", FAILED, cause))
     except Exception as error:
-        alerts.insert_missing(_alerts(ready, "transform", FAILED, F.lit(repr(error))), _ALERT)
+        alert(ready, "transform", FAILED, F.lit(repr(error)))
         raise
-    alerts.insert_missing(_alerts(ready, "transform", SUCCEEDED, F.lit("all tables are written")), _ALERT)
+    set_aside = quarantine_table(lake).read(days).groupBy(*LOAD).agg(F.count("*").alias("quarantined"))
+    warning = F.concat(F.lit("files in quarantine: "), "quarantined")
+    message = F.concat_ws("; ", F.lit("all tables are written"), warning)
+    alert(lookup(ready, set_aside, LOAD), "transform", SUCCEEDED, message)
+    dequeue(lake, queued)
 
 
 def workflow_mart(lake: Lake) -> DataFrame:
@@ -64,15 +75,5 @@ def workflow_mart(lake: Lake) -> DataFrame:
     return facts.join(dimension.select(*key, "media_title"), key, "left").join(landed, key, "left")
 
 
-def _transform_runs(lake: Lake, runs: DataFrame, run_at: datetime | None) -> None:
-    """Load the runs' dates from the files that the manifest names, which saves listing the raw zone."""
-    loads = materialize(runs.select(*LOAD).distinct())
-    manifest = manifest_table(lake)
-    files = lake.open(lookup(manifest.read(manifest.days_of(loads)), loads, LOAD, "left_semi"))
-    load_files(lake, files.withColumnsRenamed({"source": "dataset", "started_at": "modified_at"}), loads, run_at)
-    state = read_checkpoints(lake, loads.select(*OWNER).distinct())
-    write_checkpoints(lake, advance_transformed(state, loads))
-
-
 def _alerts(runs: DataFrame, job: str, state: str, message: Column) -> DataFrame:
     return runs.select("run_id", *LOAD, F.lit(job).alias("job"), F.lit(state).alias("state"), message.alias("message"))

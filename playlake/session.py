@@ -46,6 +46,12 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def prepare_for_json(spark: SparkSession) -> None:
+    """Apply `VARIANT_SETTINGS` to a session that may have been built elsewhere, where raw JSON enters a job."""
+    for key, value in VARIANT_SETTINGS.items():
+        spark.conf.set(key, value)
+
+
 def on_one_machine(spark: SparkSession) -> bool:
     """Whether the session runs its tasks in its own process."""
     return spark.sparkContext.master.partition("[")[0] == "local"

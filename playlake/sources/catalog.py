@@ -18,14 +18,16 @@ def sql_name(*parts: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
 
 
-def register_tables(lake: Lake, database: str, tables: Mapping[str, Table]) -> None:
-    """Register each table over its folder, in place of an earlier entry of that name, and check that all are listed.
+def register_tables(lake: Lake, database: str, tables: Mapping[str, Table], replace: bool = True) -> None:
+    """Register each table over its folder, and check that all are listed. Later loads show under the names unasked.
 
-    The entries are external, so dropping one keeps its data. Register again after a load to show its days and columns.
+    An earlier entry of a name is dropped, which keeps its data. Without `replace`, it stays if it already has the
+    table's folder and columns.
     """
     spark = lake.spark
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {sql_name(database)} {_location(spark, lake.root + '/catalog')}")
-    run_together(spark, *(partial(_register, spark, sql_name(database, name), table) for name, table in tables.items()))
+    entries = {sql_name(database, name): table for name, table in tables.items()}
+    run_together(spark, *(partial(_register, spark, name, table, replace) for name, table in entries.items()))
     listed = spark.sql(f"SHOW TABLES IN {sql_name(database)}").where(F.col("tableName").isin(*tables))
     missing = set(tables) - {row.tableName for row in listed.collect()}
     if missing:
@@ -39,13 +41,20 @@ def count_rows(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     )
 
 
-def _register(spark: SparkSession, name: str, table: Table) -> None:
-    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "EXTERNAL":
-        raise RuntimeError(f"{name} is not an external table; dropping it would delete its data")
+def _register(spark: SparkSession, name: str, table: Table, replace: bool) -> None:
+    if spark.catalog.tableExists(name):
+        entry = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
+        if entry["Type"] != "EXTERNAL":
+            raise RuntimeError(f"{name} is not an external table; dropping it would delete its data")
+        same_folder = entry["Location"] == Storage(spark, table.path).full_path(table.path)
+        if not replace and same_folder and set(spark.table(name).columns) == set(table.schema().names):
+            spark.catalog.recoverPartitions(name)
+            return
     columns, partitions = table.schema().toDDL(), ", ".join(table.partition_by)
     definition = f"({columns}) USING parquet PARTITIONED BY ({partitions}) {_location(spark, table.path)}"
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(f"CREATE TABLE {name} {definition}")
+    table.announce(name)
     spark.catalog.recoverPartitions(name)
 
 

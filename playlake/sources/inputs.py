@@ -2,20 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playlake.operators.partitioning import MAX_WAVES, ROW_GROUP_BYTES, cluster_width, spread
-from playlake.schemas import RESPONSES, RUNS, SCHEMAS
+from playlake.operators.partitioning import MAX_WAVES, ROW_GROUP_BYTES, cluster_width
+from playlake.schemas import LAKE_FILES, RESPONSES, RUNS, SCHEMAS
+from playlake.session import prepare_for_json
+
+_JSON_TABLES = (LAKE_FILES, RESPONSES)
 
 
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """An input table with its declared schema."""
+    if table in _JSON_TABLES:
+        prepare_for_json(spark)
     return spark.read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
 
 
-def read_spread(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """An input table whose rows will be parsed or exploded, spread over the cores even if it has few row groups."""
-    return spread(read_input(spark, data_dir, table))
-
-
 def read_inputs(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
     """Several input tables, in the order named."""
     return [read_input(spark, data_dir, table) for table in tables]
@@ -23,7 +23,7 @@ def read_inputs(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFr
 
 def read_captured(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The ingestion runs and the answers that were captured for them."""
-    return read_input(spark, data_dir, RUNS), read_spread(spark, data_dir, RESPONSES)
+    return read_input(spark, data_dir, RUNS), read_input(spark, data_dir, RESPONSES)
 
 
 def read_datasets(spark: SparkSession, data_dir: str, *datasets: str) -> dict[str, DataFrame]:

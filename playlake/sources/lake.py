@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playlake.session import scratch_folder, shared_folder
+from playlake.session import prepare_for_json, scratch_folder, shared_folder
 from playlake.sources.raw_files import list_files, list_outline, spread_files, with_content
 from playlake.sources.storage import OwnFolder
 from playlake.sources.tables import Table
@@ -19,6 +19,9 @@ class Lake:
     spark: SparkSession
     root: str
 
+    def __post_init__(self) -> None:
+        prepare_for_json(self.spark)
+
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Lake":
         """A new, empty lake in the cluster's shared folder."""
@@ -28,17 +31,24 @@ class Lake:
         """The table in `<root>/<layer>/<name>`, whether or not it has been written yet."""
         return Table(self.spark, f"{self.root}/{layer}/{name}", partition_by)
 
-    def outline(self) -> DataFrame:
-        """The `account_id` and `path` of the raw zones' date folders. Its cost does not grow with the media."""
-        return list_outline(self.spark, self.root)
+    @contextmanager
+    def outline(self) -> Iterator[DataFrame]:
+        """The `account_id` and `path` of the raw zones' date folders. Its cost does not grow with the media.
 
-    def files(self, folders: DataFrame | None = None) -> DataFrame:
-        """The raw files below `folders`, by default all, as `account_id`, `path`, `modified_at` and `content`."""
-        return self.open(list_files(self.outline() if folders is None else folders, self.root))
+        Like every listing it is staged, so that all jobs in the block see the same entries and know how many they are.
+        """
+        with self.staged(list_outline(self.spark, self.root)) as listing:
+            yield listing.read()
 
-    def open(self, listing: DataFrame) -> DataFrame:
-        """Add the `content` of the raw files that `listing` names by `account_id` and `path`."""
-        return with_content(spread_files(listing), self.root)
+    @contextmanager
+    def listing(self, folders: DataFrame) -> Iterator[DataFrame]:
+        """The `account_id`, `path` and `modified_at` of the raw files below `folders`."""
+        with self.staged(list_files(folders, self.root)) as listing:
+            yield listing.read()
+
+    def open(self, listing: DataFrame, order: Sequence[str] = ("account_id", "path")) -> DataFrame:
+        """Add the `content` of the raw files that `listing` names. Each task reads a range of `order`."""
+        return with_content(spread_files(listing, order), self.root)
 
     @contextmanager
     def staged(self, rows: DataFrame, *partition_by: str) -> Iterator[Table]:

@@ -3,14 +3,18 @@
 Each account has a root of its own, `<lake>/account_id=N`, and a file is named by `account_id` and its `path` in
 there. With one file per media, dataset and day there are too many to index on one machine, as Spark's file
 sources do; those also skip empty files, and Spark's writers cannot give a file its name. So Spark distributes the
-paths, and the tasks do the plain file calls through Arrow.
+paths, and the tasks do the plain file calls through Arrow, many at a time.
 
 A listing has the columns `account_id`, `path` and `modified_at`. The path of a folder ends with a slash.
 """
 
 import re
+import time
 import uuid
-from itertools import groupby
+from collections import deque
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from itertools import chain, groupby, islice
 from typing import Iterator
 
 import pandas as pd
@@ -19,14 +23,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlake.operators.partitioning import cluster_width, tasks_for
-from playlake.session import scratch_folder
-from playlake.sources.inputs import file_stream_options
 from playlake.sources.storage import Storage
 
 # How many files a task reads, and how many of them it holds at once.
 FILES_PER_TASK = 2_000
 FILES_IN_MEMORY = 100
 
+# How many calls to the file system a task has under way. On an object store each one mostly waits.
+PARALLEL_CALLS = 16
+
+# The seconds to wait before each further attempt at a read that failed, as a throttled one does.
+RETRY_PAUSES = (0.2, 1.0)
+
+# Object stores, where a file appears whole by itself and a move would be a copy.
+_ATOMIC_PUTS = ("s3", "gcs")
+_ENTRIES_AT_ONCE = 10_000
+
 # The folders between an account's root and its date folders: the root itself, the raw zone and a dataset.
 _LEVELS_ABOVE_DATES = 3
 _ENTRY = "location string, modified_micros bigint"
@@ -46,35 +58,46 @@ def list_files(listing: DataFrame, root: str) -> DataFrame:
     """`listing` with each folder replaced by all files below it. A folder that does not exist has none."""
     known_time = F.unix_micros("modified_at") if "modified_at" in listing.columns else F.lit(0)
     entries = listing.select(_location().alias("location"), known_time.alias("modified_micros"))
-    return _as_listing(_list_folders(_by_location(entries), root, recursive=True))
+    # Of a large folder one task sees only the names. What lies below those is dealt out again.
+    for recursive in (False, True):
+        entries = _list_folders(_by_location(entries), root, recursive)
+    return _as_listing(entries)
 
 
-def spread_files(listing: DataFrame) -> DataFrame:
-    """Deal a listing out by file count, since its own size says nothing about the work of reading the files."""
+def spread_files(listing: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Deal a listing out in ranges of `order`, by file count, since its own size says nothing about the work."""
     spark = listing.sparkSession
     tasks = max(tasks_for(spark, listing.count(), FILES_PER_TASK), spark.sparkContext.defaultParallelism)
-    return listing.repartition(tasks, "account_id", "path")
+    return listing.repartitionByRange(tasks, *order)
 
 
 def with_content(listing: DataFrame, root: str, tolerate: type[OSError] = FileNotFoundError) -> DataFrame:
-    """Add each listed file's exact `content`; null if reading it raises `tolerate`.
+    """Add each listed file's exact `content`; null if it is missing, or if the last attempt raises `tolerate`.
 
     A file is opened only when a job needs its content, after any filters on the path.
     """
     files, base = _open(listing.sparkSession, root)
 
-    def read(location: str) -> bytes | None:
+    def read(location: str, pauses: Sequence[float] = RETRY_PAUSES) -> bytes | None:
         try:
             with files.open_input_stream(base + location, compression=None) as stream:
                 return stream.read()
-        except tolerate:
+        except FileNotFoundError:
             return None
+        except OSError as error:
+            if pauses:
+                time.sleep(pauses[0])
+                return read(location, pauses[1:])
+            if isinstance(error, tolerate):
+                return None
+            raise
 
     @F.pandas_udf("binary")
     def read_files(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for locations in batches:
-            for start in range(0, len(locations), FILES_IN_MEMORY):
-                yield locations.iloc[start : start + FILES_IN_MEMORY].map(read)
+        with ThreadPoolExecutor(PARALLEL_CALLS) as pool:
+            for locations in batches:
+                for start in range(0, len(locations), FILES_IN_MEMORY):
+                    yield pd.Series(pool.map(read, locations.iloc[start : start + FILES_IN_MEMORY]), dtype=object)
 
     return listing.withColumn("content", read_files(_location()).cast("string"))
 
@@ -84,15 +107,12 @@ def read_account_root(spark: SparkSession, root: str, account_id: int) -> DataFr
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{root}/{{raw,state}}")
     prefix = Storage(spark, root).full_path(root).removesuffix("/") + "/"
     path = F.substr("path", F.lit(len(prefix) + 1))
-    return files.select(F.lit(account_id).cast("bigint").alias("account_id"), path.alias("path"), *_time_and_content())
-
-
-def stream_files(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
-    """The accounts' non-empty raw files as a stream: a listing with `content`. Each path comes once."""
-    options = {"recursiveFileLookup": True, **file_stream_options(spark, files_per_batch)}
-    columns = "path string, modificationTime timestamp, length long, content binary"
-    reader = spark.readStream.format("binaryFile").schema(columns).options(**options)
-    return reader.load(f"{root}/account_id=*/raw").select(*_file_keys("path"), *_time_and_content())
+    return files.select(
+        F.lit(account_id).cast("bigint").alias("account_id"),
+        path.alias("path"),
+        F.col("modificationTime").alias("modified_at"),
+        F.col("content").cast("string"),
+    )
 
 
 def write_files(pieces: DataFrame, root: str) -> None:
@@ -103,16 +123,33 @@ def write_files(pieces: DataFrame, root: str) -> None:
     """
     files, base = _open(pieces.sparkSession, root)
 
+    def put(path: str, contents) -> None:
+        with files.open_output_stream(path, compression=None) as stream:
+            for content in contents:
+                stream.write(content)
+
+    def put_by_draft(path: str, contents) -> None:
+        folder = path.rpartition("/")[0]
+        draft = f"{folder}/.{uuid.uuid4().hex}.tmp"
+        files.create_dir(folder)
+        put(draft, contents)
+        files.move(draft, path)
+
     def write(batches):
-        rows = (row for batch in batches for row in batch.itertuples(index=False))
-        for location, parts in groupby(rows, key=lambda row: row.location):
-            folder = (base + location).rpartition("/")[0]
-            draft = f"{folder}/.{uuid.uuid4().hex}.tmp"
-            files.create_dir(folder)
-            with files.open_output_stream(draft, compression=None) as stream:
-                for part in parts:
-                    stream.write(part.content)
-            files.move(draft, base + location)
+        rows, under_way = (row for batch in batches for row in batch.itertuples(index=False)), deque()
+        put_whole = put if files.type_name in _ATOMIC_PUTS else put_by_draft
+        with ThreadPoolExecutor(PARALLEL_CALLS) as pool:
+            for location, parts in groupby(rows, key=lambda row: row.location):
+                contents = (part.content for part in parts)
+                first = list(islice(contents, 2))
+                if len(first) == 1:
+                    under_way.append(pool.submit(put_whole, base + location, first))
+                else:
+                    put_by_draft(base + location, chain(first, contents))
+                if len(under_way) > FILES_IN_MEMORY:
+                    under_way.popleft().result()
+        for call in under_way:
+            call.result()
         yield from ()
 
     piece = F.col("piece") if "piece" in pieces.columns else F.lit(0)
@@ -137,45 +174,33 @@ def _by_location(rows: DataFrame) -> DataFrame:
     return rows.repartition(cluster_width(rows.sparkSession), "location")
 
 
-def _file_keys(location: str) -> list[Column]:
-    return [
-        F.regexp_extract(location, _ACCOUNT_FILE, 1).try_cast("bigint").alias("account_id"),
-        F.regexp_extract(location, _ACCOUNT_FILE, 2).alias("path"),
-    ]
-
-
-def _time_and_content() -> list[Column]:
-    return [F.col("modificationTime").alias("modified_at"), F.col("content").cast("string")]
-
-
 def _as_listing(entries: DataFrame) -> DataFrame:
-    """The entries that belong to an account, stored once, so that later jobs all see the same files.
-
-    As a checkpoint the listing would keep the estimated size of the few folders that it grew from, and be broadcast.
-    """
-    spark = entries.sparkSession
-    listing = entries.select(*_file_keys("location"), F.timestamp_micros("modified_micros").alias("modified_at"))
-    folder = scratch_folder(spark, "listing")
-    listing.where(F.isnotnull("account_id")).write.parquet(folder)
-    return spark.read.schema(listing.schema).parquet(folder)
+    """The entries that belong to an account."""
+    return entries.select(
+        F.regexp_extract("location", _ACCOUNT_FILE, 1).try_cast("bigint").alias("account_id"),
+        F.regexp_extract("location", _ACCOUNT_FILE, 2).alias("path"),
+        F.timestamp_micros("modified_micros").alias("modified_at"),
+    ).where(F.isnotnull("account_id"))
 
 
 def _list_folders(entries: DataFrame, root: str, recursive: bool) -> DataFrame:
     """Replace each folder among `entries` by its own entries, or with `recursive` by all files below it."""
     files, base = _open(entries.sparkSession, root)
 
-    def children(folder: str):
-        for info in files.get_file_info(fs.FileSelector(base + folder[:-1], allow_not_found=True, recursive=recursive)):
-            if info.is_file:
-                yield info.path.removeprefix(base), info.mtime_ns // 1000
-            elif not recursive:
-                yield info.path.removeprefix(base) + "/", 0
+    def children(folder: str) -> list[tuple[str, int]]:
+        found = files.get_file_info(fs.FileSelector(base + folder[:-1], allow_not_found=True, recursive=recursive))
+        folders = [] if recursive else [(info.path.removeprefix(base) + "/", 0) for info in found if not info.is_file]
+        return folders + [(info.path.removeprefix(base), info.mtime_ns // 1000) for info in found if info.is_file]
 
     def expand(batches):
-        for batch in batches:
-            is_folder = batch.location.str.endswith("/")
-            yield batch[~is_folder]
-            for folder in batch.location[is_folder]:
-                yield pd.DataFrame(children(folder), columns=batch.columns)
+        with ThreadPoolExecutor(PARALLEL_CALLS) as pool:
+            for batch in batches:
+                is_folder = batch.location.str.endswith("/")
+                yield batch[~is_folder]
+                folders = list(batch.location[is_folder])
+                rounds = (folders[start : start + PARALLEL_CALLS] for start in range(0, len(folders), PARALLEL_CALLS))
+                found = (entry for some in rounds for listed in pool.map(children, some) for entry in listed)
+                while some_entries := list(islice(found, _ENTRIES_AT_ONCE)):
+                    yield pd.DataFrame(some_entries, columns=batch.columns)
 
     return entries.mapInPandas(expand, _ENTRY)

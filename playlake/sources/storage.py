@@ -30,6 +30,22 @@ class Storage:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._path(folder)))
 
+    def files_below(self, folder: str) -> list[str]:
+        """The paths of all files below `folder`, relative to it."""
+        files = []
+        for status in self._files.listStatus(self._path(folder)):
+            name = status.getPath().getName()
+            files += [name] if status.isFile() else [f"{name}/{file}" for file in self.files_below(f"{folder}/{name}")]
+        return files
+
+    def move(self, source: str, target: str) -> None:
+        """Give a file a new path, which must be free."""
+        folder = target.rpartition("/")[0]
+        if not self.exists(folder):
+            self._files.mkdirs(self._path(folder))
+        if not self._files.rename(self._path(source), self._path(target)):
+            raise OSError(f"Could not move {source} to {target}")
+
     def read_text(self, path: str) -> str:
         stream = self._files.open(self._path(path))
         try:
@@ -39,14 +55,13 @@ class Storage:
 
     def create_text(self, path: str, text: str) -> None:
         """Create a new file that appears either whole or not at all."""
-        draft = self._path(f"{path}.{uuid.uuid4().hex}.tmp")
-        stream = self._files.create(draft, False)
+        draft = f"{path}.{uuid.uuid4().hex}.tmp"
+        stream = self._files.create(self._path(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._files.rename(draft, self._path(path)):
-            raise OSError(f"Could not create {path}")
+        self.move(draft, path)
 
 
 class OwnFolder(Storage):

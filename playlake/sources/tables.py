@@ -1,12 +1,16 @@
-"""Parquet tables partitioned by day, with writes that are safe to repeat.
+"""Parquet tables partitioned by day, with writes that are safe to repeat and cost what they change.
 
 A table is a plain Parquet folder that any engine can read. Its schema is noted beside it, under `_meta`, so that
 reading needs no scan of file footers, an empty table still has columns, and a load may add columns without
 rewriting earlier days. A table takes one writer at a time.
+
+New keys are appended. An update writes only the files that hold its keys anew, once, and swaps them in. The files that
+it displaces are kept under `_replaced` beside the table, for the storage's retention rules to clear.
 """
 
 import json
 from collections.abc import Callable, Collection, Sequence
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +39,9 @@ class Table:
         self._storage = Storage(spark, path)
         parent, name = path.rsplit("/", 1)
         self._schemas = f"{parent}/_meta/{name}"
+        self._sql_names = f"{parent}/_meta/{name}/sql_names"
         self._journal = f"{parent}/_journal/{name}"
+        self._replaced = f"{parent}/_replaced/{name}"
 
     def exists(self) -> bool:
         return bool(self._schema_files())
@@ -57,13 +63,19 @@ class Table:
         if widened != known:
             self._storage.create_text(f"{self._schemas}/schema-{version:06d}.json", widened.json())
 
+    def announce(self, sql_name: str) -> None:
+        """Have every later write show under `sql_name`, wherever the writer's catalog has that name."""
+        note = f"{self._sql_names}/{quote(sql_name, safe='')}.name"
+        if not self._storage.exists(note):
+            self._storage.create_text(note, "")
+
     def read(self, days: Days = None) -> DataFrame:
         """The stored rows. With `days`, only those days' folders are even listed."""
-        schema = self.schema()
-        folders = list(self._folders(days))
-        if not folders:
-            return self.spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).select(*schema.names)
+        return self._read(list(self._folders(days)))
+
+    def days(self) -> list[str]:
+        """The stored days in order, from the folder names alone."""
+        return sorted(set(self._day_folders().values()))
 
     def days_of(self, rows: DataFrame) -> Days:
         """The partitions that `rows` fall into: one value per day, however many rows there are."""
@@ -71,33 +83,42 @@ class Table:
             return None
         return {row[0] for row in rows.select(F.col(self.partition_by[-1]).cast("string")).distinct().collect()}
 
-    def clustered(self, rows: DataFrame) -> DataFrame:
+    def clustered(self, rows: DataFrame, days: Days = None) -> DataFrame:
         """`rows` shuffled into files of the advisory size: one for a small partition, many for a hot one.
 
-        Worth it for rows that span many days, of which every task would otherwise write a small file each.
+        Without this every task writes a small file for each day. Rows known to span a single day are left alone.
         """
-        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+        spans_days = self.partition_by and (days is None or len(days) > 1)
+        return rows.hint("rebalance", *self.partition_by) if spans_days else rows
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows`. This is the one write that doubles rows when repeated."""
-        self._finish_stopped_merge()
-        self._write(rows, "append")
+        self.recover()
+        self._exchange([], rows)
 
     def overwrite(self, rows: DataFrame, days: Days = None) -> None:
         """Replace the days that occur in `rows`, or all of an unpartitioned table. Other days stay untouched.
 
         Days named in `days` are replaced even if `rows` has nothing for them.
         """
-        self._finish_stopped_merge()
-        self._overwrite(rows, days)
+        self.recover()
+        stored = self._folders(days) if days else {}
+        filled = self.days_of(rows) if stored else ()
+        self._write(rows, "overwrite", self.path)
+        for folder, day in stored.items():
+            if day not in filled:
+                rows.limit(0).drop(*self.partition_by).write.mode("overwrite").parquet(folder)
+        self._refresh_sql_names()
 
     def insert_missing(self, rows: DataFrame, keys: Sequence[str], days: Days = None) -> None:
         """Add the rows whose `keys` are not stored yet. A key must always fall on the same day."""
-        self._finish_stopped_merge()
+        self.recover()
         if self.exists():
-            stored = self.read(self.days_of(rows) if days is None else days)
-            rows = lookup(rows, stored.select(*keys).distinct(), keys, "left_anti")
-        self._write(rows, "append")
+            stored = self.read(self.days_of(rows) if days is None else days).select(*keys)
+            # A small batch travels to the stored keys, so that those are scanned but not shuffled.
+            known = lookup(stored, rows.select(*keys).distinct(), keys, "left_semi")
+            rows = lookup(rows, known.distinct(), keys, "left_anti")
+        self._exchange([], rows)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], newest_by: Sequence[str] = (), days: Days = None) -> None:
         """Insert or update `rows`, which hold each key once. A stored row with a greater `newest_by` stays."""
@@ -106,74 +127,92 @@ class Table:
             both = union_all([stored.withColumn("_incoming", F.lit(False)), rows.withColumn("_incoming", F.lit(True))])
             return latest(both, keys, [*newest_by, "_incoming"]).drop("_incoming")
 
-        self.merge(rows, newest, days)
+        days = self.days_of(rows) if days is None and self.exists() else days
+        self.merge(rows, rows.select(*keys), newest, days)
+
+    def merge(
+        self, rows: DataFrame, scope: DataFrame, combine: Callable[[DataFrame], DataFrame], days: Days = None
+    ) -> None:
+        """Replace the files that hold a key of `scope` by `combine(all their rows)`; without any, add `rows`."""
+        files = self._files_holding(scope, days)
+        self._exchange(files, self.clustered(combine(self._read(files)) if files else rows, days))
 
     def replace_within(self, rows: DataFrame, scope: DataFrame, days: Days = None) -> None:
         """Replace the stored rows that match a row of `scope`, such as an account and a day, by `rows`."""
-
-        def replaced(stored: DataFrame) -> DataFrame:
-            return union_all([lookup(stored, scope, scope.columns, "left_anti"), rows])
-
-        if self.exists():
-            self.merge(rows, replaced, self.days_of(scope) if days is None else days)
-        else:
-            self.overwrite(rows)
+        if files := self._files_holding(scope, days):
+            rows = union_all([rows, lookup(self._read(files), scope, scope.columns, "left_anti")])
+        self._exchange(files, rows)
 
     def compact(self, days: Days = None) -> None:
         """Rewrite `days` into few large files, such as after a stream has added a small one per batch."""
-        self.merge(self.read(days), lambda stored: stored, days)
-
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], days: Days = None) -> None:
-        """Replace the days of `rows` by `combine(their stored rows)`; with nothing stored, by `rows` themselves.
+        self.recover()
+        stored = self.read(days)
+        self._exchange([unquote(file) for file in stored.inputFiles()], stored.hint("rebalance", *self.partition_by))
 
-        The combined rows go to a journal first. A stop while the old files are being swapped out therefore loses
-        nothing: the next write publishes the journal before it does anything else.
-        """
-        self._finish_stopped_merge()
-        exists = self.exists()
-        if exists and days is None:
-            days = self.days_of(rows)
-        if not (exists and self._folders(days)):
-            self._write(self.clustered(rows) if days is None or len(days) > 1 else rows, "overwrite")
-            return
-        combined = combine(self.read(days))
-        self.declare(combined.schema)
-        journal = OwnFolder(self.spark, self._journal)
-        self.clustered(combined).write.parquet(f"{journal.path}/rows")
-        self._storage.create_text(f"{journal.path}/{_READY}", json.dumps(None if days is None else sorted(days)))
-        self._publish(journal.path)
-        journal.remove(_READY)
-
-    def _publish(self, journal: str) -> None:
-        days = json.loads(self._storage.read_text(f"{journal}/{_READY}"))
-        self._overwrite(self.spark.read.schema(self.schema()).parquet(f"{journal}/rows"), days)
-
-    def _finish_stopped_merge(self) -> None:
+    def recover(self) -> None:
+        """Finish a swap of files that was stopped. Every write begins with this; so must a writer that reads first."""
         for name in self._storage.names(self._journal):
-            journal = f"{self._journal}/{name}"
-            files = self._storage.names(journal)
+            files = self._storage.names(f"{self._journal}/{name}")
             if _READY in files and _PUBLISHED not in files:
-                self._publish(journal)
-                self._storage.create_text(f"{journal}/{_PUBLISHED}", "")
+                self._publish(f"{self._journal}/{name}")
+                self._storage.create_text(f"{self._journal}/{name}/{_PUBLISHED}", "")
 
-    def _overwrite(self, rows: DataFrame, days: Days) -> None:
-        stored = self._folders(days) if days else {}
-        filled = self.days_of(rows) if stored else ()
-        self._write(rows, "overwrite")
-        for folder, day in stored.items():
-            if day not in filled:
-                rows.limit(0).drop(*self.partition_by).write.mode("overwrite").parquet(folder)
+    def _read(self, paths: Sequence[str]) -> DataFrame:
+        schema = self.schema()
+        if not paths:
+            return self.spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths).select(*schema.names)
+
+    def _files_holding(self, scope: DataFrame, days: Days) -> list[str]:
+        """The files with a row that matches one of `scope`. Only those columns, of its days, are read."""
+        self.recover()
+        folders = self.exists() and list(self._folders(self.days_of(scope) if days is None else days))
+        if not folders:
+            return []
+        stored = self._read(folders).select(*scope.columns, F.col("_metadata.file_path").alias("_file"))
+        holding = lookup(stored, scope, scope.columns, "left_semi").select("_file").distinct()
+        return [unquote(file) for (file,) in holding.collect()]
+
+    def _exchange(self, files: Sequence[str], rows: DataFrame) -> None:
+        """Add `rows` in place of `files`. No file moves before all new ones are written and the swap is noted."""
+        if files:
+            journal = OwnFolder(self.spark, self._journal)
+            self._write(rows, "append", f"{journal.path}/rows")
+            self._storage.create_text(f"{journal.path}/{_READY}", json.dumps(files))
+            self._publish(journal.path)
+            journal.remove(_READY)
+        else:
+            self._write(rows, "append", self.path)
+        self._refresh_sql_names()
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
+    def _publish(self, journal: str) -> None:
+        kept_in = f"{self._replaced}/{journal.rpartition('/')[2]}"
+        for number, file in enumerate(json.loads(self._storage.read_text(f"{journal}/{_READY}"))):
+            if self._storage.exists(file):
+                self._storage.move(file, f"{kept_in}/{number}.parquet")
+        for file in self._storage.files_below(f"{journal}/rows"):
+            if file.endswith(".parquet"):
+                self._storage.move(f"{journal}/rows/{file}", f"{self.path}/{file}")
+
+    def _write(self, rows: DataFrame, mode: str, folder: str) -> None:
         self.declare(rows.schema)
         writer = rows.write.mode(mode).options(partitionOverwriteMode="dynamic", maxRecordsPerFile=MAX_FILE_ROWS)
-        writer.partitionBy(*self.partition_by).parquet(self.path)
+        writer.partitionBy(*self.partition_by).parquet(folder)
+
+    def _refresh_sql_names(self) -> None:
+        catalog = self.spark.catalog
+        for note in self._storage.names(self._sql_names):
+            if note.endswith(".name") and catalog.tableExists(name := unquote(note.removesuffix(".name"))):
+                catalog.recoverPartitions(name)
 
     def _folders(self, days: Days) -> dict[str, str | None]:
         """The stored folders that hold `days`, each with its day."""
         if days is None or not self.partition_by:
             return {self.path: None} if self._storage.exists(self.path) else {}
-        folders = {self.path: None}
+        return {folder: day for folder, day in self._day_folders().items() if day in days}
+
+    def _day_folders(self) -> dict[str, str]:
+        folders = {self.path: ""}
         for column in self.partition_by:
             folders = {
                 f"{folder}/{name}": name.removeprefix(f"{column}=")
@@ -181,7 +220,7 @@ class Table:
                 for name in self._storage.names(folder)
                 if name.startswith(f"{column}=")
             }
-        return {folder: day for folder, day in folders.items() if day in days}
+        return folders
 
     def _schema_files(self) -> list[str]:
         return [name for name in self._storage.names(self._schemas) if name.endswith(".json")]

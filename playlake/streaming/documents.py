@@ -1,26 +1,18 @@
-"""Streams of files and documents.
+"""Streams of parsed documents.
 
-None of these may drop a late row, which rules out watermarks. They keep no state in the stream at all: a batch is
+Neither may drop a late row, which rules out watermarks. They keep no state in the stream at all: a batch is
 checked against the stored partitions of the dates that it touches, so the work does not grow as dates pass.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playlake.functions.dates import run_time
 from playlake.functions.keys import surrogate_key
 from playlake.operators.dedupe import daily_snapshots
-from playlake.operators.joins import union_all
-from playlake.operators.partitioning import spread
-from playlake.plans.warehouse import raw_zone
+from playlake.operators.joins import lookup, union_all
 from playlake.plans.warehouse.entities import project
-from playlake.plans.warehouse.loads import LAYER_STAMPS
-from playlake.plans.warehouse.transform import quarantine_table
-from playlake.schemas import DATASETS, SNAPSHOT
-from playlake.session import run_together
+from playlake.schemas import SNAPSHOT
 from playlake.sources.lake import Lake
 from playlake.sources.tables import Table
 from playlake.streaming.runner import start_stream
@@ -40,17 +32,6 @@ def live_mart_table(lake: Lake) -> Table:
     return lake.table("gold", "live_main_mart")
 
 
-def start_bronze(lake: Lake, files: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Add each arriving document to its dataset's bronze table, once. Data files without one are quarantined."""
-
-    def store(batch: DataFrame, _: int) -> None:
-        with lake.staged(spread(batch), "dataset") as staged:
-            _add_to_bronze(lake, staged)
-
-    known = raw_zone.data_files(files).where(F.col("dataset").isin(*DATASETS))
-    return start_stream(lake, "bronze", known, store, every)
-
-
 def start_snapshot_dedup(lake: Lake, stats: DataFrame, every: str | None = None) -> StreamingQuery:
     """Pass on one document per media and load date: the newest of the first batch that has the key."""
     table = snapshot_table(lake)
@@ -66,22 +47,25 @@ def start_live_mart(lake: Lake, stats: DataFrame, metadata: DataFrame, every: st
     """Keep the main mart current while statistics and descriptions arrive in any order.
 
     Descriptions are kept in a table of their own, where they wait for their facts. A batch from either stream
-    rebuilds the mart's dates that it touches from the newest fact and description of each key.
+    rebuilds the mart's rows of its keys from their newest fact and description.
     """
     mart, descriptions = live_mart_table(lake), lake.table("silver", "live_descriptions")
 
     def store(batch: DataFrame, _: int) -> None:
-        days = mart.days_of(batch)
+        days, keys = mart.days_of(batch), batch.select(*SNAPSHOT).distinct()
         described = batch.where(~F.col("is_fact")).select(*_DOCUMENT, *_MART_DESCRIPTION)
         descriptions.upsert(daily_snapshots(described), SNAPSHOT, ["ingested_at_utc"], days)
-        dimension = descriptions.read(days).drop("ingested_at_utc")
+        dimension = lookup(descriptions.read(days), keys, SNAPSHOT, "left_semi").drop("ingested_at_utc")
 
-        def joined(*facts: DataFrame) -> DataFrame:
-            newest = daily_snapshots(union_all(rows.select(*_MART_FACT) for rows in facts))
-            return newest.join(dimension, [*SNAPSHOT], "left")
+        def joined(*stored: DataFrame) -> DataFrame:
+            facts = union_all(rows.select(*_MART_FACT) for rows in (batch.where("is_fact"), *stored))
+            return daily_snapshots(facts).join(dimension, [*SNAPSHOT], "left")
 
-        arrived = batch.where("is_fact")
-        mart.merge(joined(arrived), lambda stored: joined(stored, arrived), days)
+        def updated(stored: DataFrame) -> DataFrame:
+            touched, untouched = (lookup(stored, keys, SNAPSHOT, how) for how in ("left_semi", "left_anti"))
+            return union_all([joined(touched), untouched])
+
+        mart.merge(joined(), keys, updated, days)
 
     both = union_all(
         [
@@ -90,21 +74,3 @@ def start_live_mart(lake: Lake, stats: DataFrame, metadata: DataFrame, every: st
         ]
     )
     return start_stream(lake, "live_mart", both, store, every)
-
-
-def _add_to_bronze(lake: Lake, by_dataset: Table) -> None:
-    """Add the files that are not stored yet: the documents to their datasets' tables, the others to quarantine."""
-    quarantine, stamp = quarantine_table(lake), run_time()
-    files = by_dataset.read()
-    days = quarantine.days_of(files)
-
-    def add(dataset: str) -> None:
-        documents = raw_zone.json_documents(by_dataset.read([dataset]))
-        rows = raw_zone.bronze_rows(dataset, documents).withColumn(LAYER_STAMPS["bronze"], stamp)
-        lake.table("bronze", dataset).insert_missing(rows, raw_zone.FILE_KEY, days)
-
-    run_together(
-        lake.spark,
-        *(partial(add, dataset) for dataset in DATASETS),
-        lambda: quarantine.insert_missing(raw_zone.non_documents(files), raw_zone.FILE_KEY, days),
-    )

@@ -5,27 +5,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playlake.functions.dates import HOUR_MICROS, monday_of, utc_day
-from playlake.functions.measures import is_true, ratio, total, totals, valid_share
-from playlake.operators.joins import union_all
-from playlake.operators.partitioning import cluster_width
+from playlake.functions.measures import is_true, valid_share
 from playlake.session import run_together
 from playlake.sources.lake import Lake
 from playlake.sources.tables import Table
-from playlake.streaming.runner import finish, start_stream
+from playlake.streaming.runner import start_stream
 
 # A play that reaches the host later than this no longer changes its day.
 MAX_DELAY_HOURS = 48
 
-# How many events a backfill puts into one task's state at a time, unless it is told a batch size.
-EVENTS_PER_TASK = 1_000_000
-
 _DAY_KEY = ("media_id", "view_date")
-_SUMS = ("play_count", "completed_plays", "share_count", "share_sum")
 _EVENT = ("event_id", "media_id", "visitor_id", "occurred_at", "received_at", "percent_viewed")
 
 
 def totals_table(lake: Lake) -> Table:
-    """The running sums per media and UTC day, each with the number of the last batch added to it."""
+    """The plays, completed plays and mean share watched of each media and UTC day."""
     return lake.table("gold", "live_daily_engagement", ["view_date"])
 
 
@@ -34,106 +28,42 @@ def dropped_table(lake: Lake) -> Table:
     return lake.table("quarantine", "late_events", ["received_week"])
 
 
-def daily_totals(lake: Lake) -> DataFrame:
-    """The stored sums as plays, completed plays and the mean share watched."""
-    mean_share = ratio("share_sum", "share_count").alias("avg_share")
-    return totals_table(lake).read().select(*_DAY_KEY, "play_count", "completed_plays", mean_share)
-
-
-def first_arrivals(stream: DataFrame, time: str, disorder: str) -> DataFrame:
-    """Each distinct row of a stream that comes in order of `time`, give or take `disorder`, once.
+def start_daily_engagement(lake: Lake, events: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Count each play once on the day on which it occurred, unless it reached the host too late.
 
-    A row is remembered until the watermark passes it. Unlike `dropDuplicates`, the aggregation folds copies before
-    the shuffle, so that a flood of one row cannot pile up in one task. A row is new while all of its copies stem
-    from one batch, which the batch's timestamp tells.
+    Whether a play is late depends on its own two times alone, so `events` may come in any order. The stream keeps no
+    state and needs no watermark: a batch adds the ids that its days lack to a narrow table of counted plays, and those
+    days are counted again from it.
     """
-    # A watermark starts at the first instant of 1970, and would drop any row that claims to be older.
-    clock = F.greatest(time, F.timestamp_seconds(F.lit(1)))
-    sightings = stream.withColumns({"clock": clock, "batch_time": F.current_timestamp()})
-    is_new = F.min("batch_time") == F.max("batch_time")
-    rows = sightings.withWatermark("clock", disorder).groupBy("clock", *stream.columns).agg(is_new.alias("is_new"))
-    return rows.where("is_new").select(*stream.columns)
+    counted, totals = lake.table("silver", "counted_plays", ["view_date"]), totals_table(lake)
 
+    def count(plays: DataFrame) -> None:
+        days = counted.days_of(plays)
+        counted.insert_missing(counted.clustered(plays.distinct(), days), ["event_id"], days)
+        totals.overwrite(totals.clustered(_daily_totals(counted.read(days)), days))
 
-def start_daily_engagement(
-    lake: Lake, events: DataFrame, every: str | None = None, disorder: str = "2 days"
-) -> StreamingQuery:
-    """Add each play to the totals of the day on which it occurred, unless it came too late.
-
-    `events` must come in order of `received_at`, give or take `disorder`; the stream's state is the events of that
-    stretch. Each batch is staged, so that reading it again does not go through the state again.
-    """
+    def store(batch: DataFrame, _: int) -> None:
+        dropped = batch.where(~_on_time()).distinct().withColumn("received_week", monday_of(utc_day("received_at")))
+        run_together(
+            lake.spark, lambda: count(_plays(batch)), lambda: dropped_table(lake).insert_missing(dropped, ["event_id"])
+        )
 
-    def store(batch: DataFrame, number: int) -> None:
-        with lake.staged(batch) as staged:
-            arrived = staged.read()
-            if not arrived.isEmpty():
-                _add_batch(lake, arrived, number)
-
-    totals_table(lake).declare(_daily_sums(_counted(events), 0).schema)
-    plays_once = first_arrivals(events.select(*_EVENT), "received_at", disorder)
-    return start_stream(lake, "daily_engagement", plays_once, store, every)
-
-
-def backfill_daily_engagement(lake: Lake, events: DataFrame, events_per_batch: int | None = None) -> None:
-    """Replay stored `events`, in whatever order they lie, through the stream in order of arrival.
-
-    They are fed in whole days, as many at a time as fit `events_per_batch`, so that a long history never sits in the
-    stream's state at once. A backfill that is repeated feeds only the events that it has not fed before.
-    """
-    feed = lake.table("feed", "visitor_events", ["received_date"])
-    dated = events.select(*_EVENT, utc_day("received_at").cast("string").alias("received_date"))
-    day_sizes = sorted(dated.groupBy("received_date").count().collect())
-    for days in _group_days(day_sizes, events_per_batch or EVENTS_PER_TASK * cluster_width(lake.spark)):
-        arrivals = feed.clustered(dated.where(F.col("received_date").isin(days)))
-        feed.insert_missing(arrivals, ["event_id"], days)
-        finish(start_daily_engagement(lake, lake.spark.readStream.schema(feed.schema()).parquet(feed.path)))
+    totals.declare(_daily_totals(_plays(events)).schema)
+    return start_stream(lake, "daily_engagement", events.select(*_EVENT), store, every)
 
 
 def _on_time() -> Column:
     return is_true(F.unix_micros("received_at") - F.unix_micros("occurred_at") <= MAX_DELAY_HOURS * HOUR_MICROS)
 
 
-def _counted(events: DataFrame) -> DataFrame:
-    return events.where(_on_time()).withColumn("view_date", utc_day("occurred_at"))
+def _plays(events: DataFrame) -> DataFrame:
+    day, share = utc_day("occurred_at"), valid_share("percent_viewed")
+    return events.where(_on_time()).select("event_id", "media_id", day.alias("view_date"), share.alias("share"))
 
 
-def _daily_sums(plays: DataFrame, batch_number: int) -> DataFrame:
-    share = valid_share("percent_viewed")
+def _daily_totals(plays: DataFrame) -> DataFrame:
     return plays.groupBy(*_DAY_KEY).agg(
         F.count("*").alias("play_count"),
-        F.count_if(share == 1).alias("completed_plays"),
-        F.count(share).alias("share_count"),
-        total(share).alias("share_sum"),
-        F.lit(batch_number).cast("bigint").alias("last_batch"),
-    )
-
-
-def _add_batch(lake: Lake, events: DataFrame, number: int) -> None:
-    """Add a batch's own sums to the totals. When it is repeated, it skips the rows that already carry its number."""
-    table, plays = totals_table(lake), _counted(events)
-    sums = _daily_sums(plays, number)
-    dropped = events.where(~_on_time()).withColumn("received_week", monday_of(utc_day("received_at")))
-
-    def added(stored: DataFrame) -> DataFrame:
-        unapplied = sums.join(stored.where(F.col("last_batch") >= number), [*_DAY_KEY], "left_anti")
-        both = union_all([stored, unapplied]).groupBy(*_DAY_KEY)
-        return both.agg(*totals(*_SUMS), F.max("last_batch").alias("last_batch"))
-
-    run_together(
-        lake.spark,
-        lambda: table.merge(sums, added, table.days_of(plays)),
-        lambda: dropped_table(lake).insert_missing(dropped, ["event_id"]),
+        F.count_if(F.col("share") == 1).alias("completed_plays"),
+        F.avg("share").alias("avg_share"),
     )
-
-
-def _group_days(day_sizes: list[tuple[str, int]], limit: int) -> list[list[str]]:
-    """Consecutive days in groups of at most `limit` events; a larger day stands alone."""
-    groups, size = [[]], 0
-    for day, events in day_sizes:
-        if groups[-1] and size + events > limit:
-            groups.append([])
-            size = 0
-        groups[-1].append(day)
-        size += events
-    return groups

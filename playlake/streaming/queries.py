@@ -6,16 +6,15 @@ from pyspark.sql import functions as F
 from playlake.operators.joins import union_all
 from playlake.plans.warehouse.raw_zone import FILE_KEY
 from playlake.schemas import DATASETS, EVENTS, LAKE_FILES, METADATA, RESPONSES, SNAPSHOT, STATS
-from playlake.sources.inputs import read_input, stream_input
+from playlake.sources.inputs import stream_input
 from playlake.sources.lake import Lake
-from playlake.streaming import alerts, documents, engagement
-from playlake.streaming.runner import finish
+from playlake.streaming import alerts, documents, engagement, files
 
 
 def stream_raw_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw files into bronze; the keys of all documents stored there."""
     lake = Lake.scratch(spark)
-    finish(documents.start_bronze(lake, stream_input(spark, data_dir, LAKE_FILES)))
+    files.start_bronze(lake, stream_input(spark, data_dir, LAKE_FILES)).awaitTermination()
     return union_all(
         lake.table("bronze", dataset)
         .read()
@@ -27,7 +26,7 @@ def stream_raw_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedup_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the statistics into silver, each media's daily snapshot once; all that was passed on."""
     lake = Lake.scratch(spark)
-    finish(documents.start_snapshot_dedup(lake, stream_input(spark, data_dir, STATS)))
+    documents.start_snapshot_dedup(lake, stream_input(spark, data_dir, STATS)).awaitTermination()
     snapshots = documents.snapshot_table(lake).read()
     return snapshots.select(*SNAPSHOT, "surrogate_key", "ingested_at_utc", "play_count", "visitors", "hours_watched")
 
@@ -36,19 +35,19 @@ def stream_main_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream statistics and descriptions into the live main mart; its rows."""
     lake = Lake.scratch(spark)
     stats, metadata = (stream_input(spark, data_dir, dataset) for dataset in (STATS, METADATA))
-    finish(documents.start_live_mart(lake, stats, metadata))
+    documents.start_live_mart(lake, stats, metadata).awaitTermination()
     return documents.live_mart_table(lake).read()
 
 
 def stream_daily_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the plays into daily totals per media, without those that came too late; the totals."""
     lake = Lake.scratch(spark)
-    engagement.backfill_daily_engagement(lake, read_input(spark, data_dir, EVENTS))
-    return engagement.daily_totals(lake)
+    engagement.start_daily_engagement(lake, stream_input(spark, data_dir, EVENTS)).awaitTermination()
+    return engagement.totals_table(lake).read()
 
 
 def stream_fetch_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the host's answers into hourly failure counts; the counts and alerts."""
     lake = Lake.scratch(spark)
-    finish(alerts.start_failure_alerts(lake, stream_input(spark, data_dir, RESPONSES)))
+    alerts.start_failure_alerts(lake, stream_input(spark, data_dir, RESPONSES)).awaitTermination()
     return alerts.failure_table(lake).read().drop("fetch_date")

@@ -7,12 +7,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playlake.sources.lake import Lake
 
-_POLL_SECONDS = 60
-
-
-class LateRowsError(RuntimeError):
-    """A stream's watermark dropped rows, because its input was more out of order than it was told."""
-
 
 def start_stream(
     lake: Lake,
@@ -29,14 +23,3 @@ def start_stream(
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{lake.root}/streams/{name}")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.foreachBatch(store).start()
-
-
-def finish(query: StreamingQuery) -> None:
-    """Wait for a stream to end. Rows lost to a watermark, which Spark only counts, stop it with an error."""
-    ended = False
-    while not ended:
-        ended = query.awaitTermination(_POLL_SECONDS)
-        lost = sum(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)
-        if lost:
-            query.stop()
-            raise LateRowsError(f"{lost} rows came after the watermark had passed them")

@@ -2,18 +2,17 @@
 
 import math
 from datetime import datetime
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 
-from playlake.schemas import SCHEMAS
-
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run `sql` in an in-process database that has a view for each input table in `data_dir`."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(table)).create_view(table.stem)
         return connection.sql(sql).to_arrow_table()
 
 

@@ -14,10 +14,10 @@ def stop_at(table_path: str, after_writing: bool = False):
     """Expect the block to fail where it writes the table whose path ends in `table_path`."""
     write = Table._write
 
-    def stopping_write(table, rows, mode):
+    def stopping_write(table, *arguments):
         is_target = table.path.endswith(table_path)
         if after_writing or not is_target:
-            write(table, rows, mode)
+            write(table, *arguments)
         if is_target:
             raise RuntimeError(STOP)
 

@@ -61,6 +61,14 @@ def test_late_events_update_only_their_own_days(spark, lake):
     assert rows_of(ignored, "event_id") == [(3,), (5,)]
 
 
+def test_a_new_duration_reaches_the_days_that_were_loaded_before(spark, lake):
+    for number, duration in ((1, 10.0), (3, 100.0), (2, 20.0)):
+        events = frame(spark, EVENTS, [play(number, at(number), percent_viewed=0.5)])
+        metadata = frame(spark, METADATA, [document("a", number, duration=duration)])
+        fact = visitors.load_visitor_engagement(lake, events, metadata)
+    assert rows_of(fact.read(), "watched_seconds") == [(50.0,)] * 3
+
+
 @pytest.mark.parametrize("data", ["odd_data", "empty_data", "large_data"])
 def test_unique_visitors_are_close_to_the_exact_counts(request, spark, data):
     data_dir = request.getfixturevalue(data)

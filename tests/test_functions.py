@@ -52,7 +52,7 @@ def test_instants_respect_offsets_and_default_to_utc(check):
         "2025-03-01T06": at(1, 6),
     }
     unreadable = ["now", "epoch", "2025", "06:00:00", "2025-02-30T06:00:00Z", "2025-03-01T25:00:00Z", "", None]
-    check(dates.iso_instant, {**readable, **dict.fromkeys(unreadable)})
+    check(lambda _: F.expr(dates.iso_instant("value")), {**readable, **dict.fromkeys(unreadable)})
 
 
 def test_days_hours_and_stamps_are_in_utc(check):
@@ -87,10 +87,14 @@ def test_percent_decoding_agrees_with_python(check):
     check(text.percent_decode, {value: decoded(value) for value in map("".join, product(scraps, repeat=3))})
 
 
-def test_any_media_id_survives_its_folder_name(check):
-    ids = ["a b", "../../x", "50%", "%20", "c:\\d", "é+😀"]
-    check(lambda value: text.percent_decode(text.folder_safe(value)), {value: value for value in ids})
-    check(lambda value: text.folder_safe(value).contains("/"), dict.fromkeys(ids, False))
+def test_an_id_stands_in_its_path_unchanged_wherever_storage_can_hold_it(spark):
+    placed = ["", "a b", "50%", "%20", "c:\\d", "é+😀", "a/b", "..", "x" * 246]
+    unplaced = ["../../x", "a/", "a//b", "a/./b", "a/media_stats.json", "a\0", "x" * 247, "é" * 200]
+    rows = values(spark, "media_id string, load_date string", [(key, "2025-03-01") for key in placed + unplaced])
+    folders = [f"media_id={key}" for key in placed]
+    folders += [f"unplaced={sha256(key.encode()).hexdigest()}" for key in unplaced]
+    expected = [(f"raw/x/load_date=2025-03-01/{folder}/y.json",) for folder in folders]
+    assert rows_in_order(rows, paths.raw_path(F.lit("x"), F.lit("y"))) == expected
 
 
 def test_only_the_full_layout_makes_a_data_file(check):

@@ -2,8 +2,9 @@
 
 import json
 
-from playlake.plans.ingestion import landing, pages, responses
-from playlake.plans.ingestion.checkpoints import advance_transformed, beyond_checkpoints, read_checkpoints
+from playlake.plans.ingestion import control, landing, pages, responses, tolerant
+from playlake.plans.ingestion.checkpoints import advance_transformed, read_checkpoints
+from playlake.plans.warehouse.transform import transform_pending
 from playlake.schemas import CURVE, DAILY, INVENTORY, METADATA, RESPONSES, RUNS, STATS
 from tests.builders import (
     account_root,
@@ -53,9 +54,9 @@ def test_a_successful_run_lands_stamped_files_and_a_checkpoint(lake):
     stamps = {"load_date": day(1), "ingested_at_utc": stamp(1)}
     bodies = {**good_bodies("a/b"), DAILY: {"records": good_bodies("a/b")[DAILY]}}
     library = {**stamps, "record_count": 200, "records": records(0, 200)}
-    state = {"last_successful_run_utc": stamp(1), "last_load_date": day(1), "last_transformed_date": "1970-01-01"}
+    state = {"last_successful_run_utc": stamp(1), "last_load_date": day(1)}
     assert landed(lake) == {
-        **{path_of(source, "a%2Fb"): {**body, "media_id": "a/b", **stamps} for source, body in bodies.items()},
+        **{path_of(source, "a/b"): {**body, "media_id": "a/b", **stamps} for source, body in bodies.items()},
         f"raw/{INVENTORY}/load_date={day(1)}/{INVENTORY}.json": library,
         CHECKPOINT: state,
     }
@@ -81,15 +82,19 @@ def test_the_latest_run_stays_whatever_the_order_of_the_calls(lake):
     assert landed(lake) == files
     assert files[path_of(STATS)]["play_count"] == 2
     assert files[CHECKPOINT]["last_successful_run_utc"] == stamp(1, 18)
-    assert rows_of(landing.manifest_table(lake).read(), "run_id") == [(2,)] * 5
+    assert rows_of(control.manifest_table(lake).read(), "run_id") == [(2,)] * 5
 
 
-def test_an_id_too_long_for_a_folder_name_stops_nothing(lake):
-    media_ids = ["x" * 246, "x" * 247, "é" * 200]
-    ingest(lake, [run(1, ",".join(media_ids))], [row for media_id in media_ids for row in good_answers(1, media_id)])
-    stats = {path: content["media_id"] for path, content in landed(lake).items() if path.startswith(f"raw/{STATS}/")}
-    assert sorted(stats.values()) == media_ids
-    assert path_of(STATS, media_ids[0]) in stats
+def test_any_id_lands_where_the_manifest_says_and_reaches_gold_unchanged(lake):
+    media_ids = ["", "../../x", "50%", "a%20b", "a/b", "a:b", "x" * 246, "x" * 247, "é" * 200]
+    answers = [row for media_id in media_ids for row in good_answers(1, media_id)]
+    files = ingest(lake, [run(1, ",".join(media_ids))], answers)
+    assert {path for (path,) in rows_of(files, "path")} == landed(lake).keys() - {CHECKPOINT}
+    assert {path_of(STATS, media_id) for media_id in ("50%", "a:b", "x" * 246)} < landed(lake).keys()
+
+    transform_pending(lake)
+    assert rows_of(lake.table("gold", "fact_media_engagement").read(), "media_id") == list(zip(media_ids))
+    assert transform_pending(lake).isEmpty()
 
 
 def test_the_checkpoint_is_written_last(lake):
@@ -113,16 +118,31 @@ def test_an_unreadable_checkpoint_falls_back_field_by_field(spark, lake):
 def test_an_impossible_date_does_not_move_a_checkpoint(spark, lake):
     state = read_checkpoints(lake, values(spark, "account_id bigint", [(1,), (2,)]))
     loaded = values(spark, "account_id bigint, load_date string", [(1, day(2)), (1, "2025-99-99"), (2, "2025-99-99")])
-    assert rows_of(advance_transformed(state, loaded), "account_id", "last_transformed_date") == [(1, day(2))]
+    assert rows_of(advance_transformed(state, loaded), "account_id", "last_load_date") == [(1, day(2))]
 
 
-def test_an_incremental_ingestion_takes_only_the_runs_after_the_checkpoint(spark, lake):
-    reached = {1: stamp(2), 2: "soon"}
-    land(lake, [lake_file(CHECKPOINT, {"last_successful_run_utc": text}, key) for key, text in reached.items()])
-    runs = [run(1, "a", 1, account_id=2), run(2, "a", 1), run(3, "a", 2, hour=6.0001), run(4, "a", 2, hour=7)]
+def test_an_incremental_ingestion_takes_late_runs_and_those_of_the_same_second(spark, lake):
+    runs = [run(1, "a", 1), run(2, "a", 2), run(3, "a", 2, hour=6.0001), run(4, "a", 2, hour=7)]
+    ingest(lake, runs[1:2], good_answers(2, "a"))
     answers = frame(spark, RESPONSES, [answer(run_id, STATS, "a", {}) for run_id in range(6)])
-    new_runs, their_answers = beyond_checkpoints(lake, frame(spark, RUNS, runs), answers)
-    assert rows_of(new_runs, "run_id") == rows_of(their_answers, "run_id") == [(1,), (4,)]
+    new_runs, their_answers = control.unlanded_runs(lake, frame(spark, RUNS, runs), answers)
+    assert rows_of(new_runs, "run_id") == rows_of(their_answers, "run_id") == [(1,), (3,), (4,)]
+
+
+def test_a_tolerant_run_lands_errors_and_stops_only_at_bad_statistics(lake):
+    answers = [answer(run_id, STATS, "a", {"play_count": run_id}) for run_id in (1, 2)]
+    answers += [answer(1, "events", "a", {"events": records(0, 2)}), answer(1, "visitors", "a", "no", 404)]
+    for _ in range(2):
+        report = ingest(lake, [run(1, "a"), run(2, "a,b,c", account_id=2)], answers, tolerant.ingest_tolerant)
+
+    assert rows_of(report) == [(1, day(1), "a", 1, True, True, 1, 2), (2, day(1), "a", 2, False, True, 0, 0)]
+    files = landed(lake)
+    paths = set(map(path_of, (STATS, METADATA, "visitor_stats")))
+    assert files.keys() - {CHECKPOINT} == landed(lake, 2).keys() == paths
+    assert files[CHECKPOINT]["last_load_date"] == files[path_of(STATS)]["load_date"] == day(1)
+    assert files[path_of(METADATA)].keys() == {"metadata_error", "media_id", "load_date", "ingested_at_utc"}
+    log = [(entry["source"], entry.get("records"), "error" in entry) for entry in files[path_of("visitor_stats")]]
+    assert log == [("engagement", None, True), ("events", records(0, 2), False), ("visitors", None, True)]
 
 
 def test_a_failed_metadata_fetch_lands_as_an_error_document_and_the_latest_run_stays(lake):
@@ -132,8 +152,8 @@ def test_a_failed_metadata_fetch_lands_as_an_error_document_and_the_latest_run_s
         answer(1, METADATA, "b", None, None),
         answer(2, METADATA, "b", {"name": "Late", "media_id": "other"}),
     ]
-    ingest(lake, [run(1, "a,b"), run(2, "a,b", hour=18)], answers, landing.ingest_metadata)
-    ingest(lake, [run(1, "a,b")], answers, landing.ingest_metadata)
+    ingest(lake, [run(1, "a,b"), run(2, "a,b", hour=18)], answers, tolerant.ingest_metadata)
+    ingest(lake, [run(1, "a,b")], answers, tolerant.ingest_metadata)
 
     files, stamps = landed(lake), {"load_date": day(1), "ingested_at_utc": stamp(1, 18)}
     assert "403" in files[path_of(METADATA)].pop("metadata_error")
@@ -146,7 +166,7 @@ def test_a_failed_metadata_fetch_lands_as_an_error_document_and_the_latest_run_s
 def test_the_visitor_log_shows_the_first_records_and_the_failures(lake):
     full_pages = [answer(1, "events", "a", {"events": records(120 * n, 120)}, page=n + 1) for n in range(5)]
     answers = [answer(1, "events", "a", [], page=6), *reversed(full_pages), answer(1, "visitors", "a", "no", 404)]
-    ingest(lake, [run(1, "a")], answers, landing.explore_visitors)
+    ingest(lake, [run(1, "a")], answers, tolerant.explore_visitors)
 
     events, visitors = landed(lake)[f"raw/visitor_stats/load_date={day(1)}/media_id=a/run_1.json"]
     assert (events["status"], events["record_count"], events["records"]) == ("success", 600, records(0, 500))

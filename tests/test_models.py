@@ -69,9 +69,9 @@ def test_shape_clusters_equal_plain_k_means(request, spark, data):
 
 class TestForecast:
     @staticmethod
-    def days(spark, plays_by_media: dict[str, dict[int, int | None]]):
+    def days(spark, plays_by_media: dict[str, dict[int, int | None]], load_day: int = 40):
         documents = [
-            document(media_id, 40, records=[{"date": day(n), "play_count": count} for n, count in plays.items()])
+            document(media_id, load_day, records=[{"date": day(n), "play_count": count} for n, count in plays.items()])
             for media_id, plays in plays_by_media.items()
         ]
         return current_days(frame(spark, DAILY, documents))
@@ -103,8 +103,18 @@ class TestForecast:
         assert rows_of(honest, "stat_date", "predicted_plays") == rows_of(other, "stat_date", "predicted_plays")
         assert all(row.predicted_plays == pytest.approx(row.actual_plays) for row in honest.collect())
 
-        coming = rows_of(forecast.forecast_coming_week(self.days(spark, {"a": rhythm})), "stat_date", "predicted_plays")
-        assert coming == [(at(number).date(), pytest.approx(rhythm[number - 7])) for number in range(36, 43)]
+        coming = forecast.forecast_coming_week(self.days(spark, {"a": rhythm}, load_day=36))
+        expected = [(at(number).date(), pytest.approx(rhythm[number - 7])) for number in range(36, 43)]
+        assert rows_of(coming, "stat_date", "predicted_plays") == expected
+
+    def test_the_coming_week_covers_young_media_and_ignores_a_record_from_the_future(self, spark):
+        plays = {"old": {**dict.fromkeys(range(1, 21), 10), 9000: 5}, "young": {18: 4, 19: 4}, "new": {20: 3}}
+        coming = forecast.forecast_coming_week(self.days(spark, plays, load_day=20))
+        assert rows_of(coming, "media_id", F.day("stat_date"), "predicted_plays") == [
+            (media_id, number, pytest.approx(level))
+            for media_id, level in (("new", 3), ("old", 10), ("young", 4))
+            for number in range(20, 27)
+        ]
 
 
 class TestExpectedEngagement:

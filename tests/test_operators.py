@@ -83,20 +83,14 @@ def test_a_centre_without_points_stays_and_ties_go_to_the_lower_cluster(spark):
     assert rows_of(nearest) == [([0.0], 0, 0.0), ([2.0], 0, 2.0), ([10.0], 1, 6.0)]
 
 
-def test_tasks_follow_the_size_of_the_table(spark, tmp_path, monkeypatch):
+def test_tasks_follow_the_size_of_the_table(spark, tmp_path):
     def tasks(rows) -> int:
         return rows.select(F.spark_partition_id()).distinct().count()
 
     spark.range(5000, numPartitions=1).write.parquet(str(tmp_path / "table"))
     table, cores = spark.read.parquet(str(tmp_path / "table")), spark.sparkContext.defaultParallelism
     size = partitioning.scanned_bytes(table)
-    assert tasks(partitioning.spread(table)) == 1
     ranges = partitioning.in_ranges(table, ["id"], growth=20 * partitioning.ROW_GROUP_BYTES // size + 1)
     assert tasks(ranges) == min(20, partitioning.MAX_WAVES * cores)
     assert partitioning.tasks_for(spark, 10**15, 1) == partitioning.MAX_WAVES * cores
     assert rows_in_order(ranges) == list(zip(range(5000)))
-
-    monkeypatch.setattr(partitioning, "MIN_TASK_BYTES", 1)
-    assert tasks(partitioning.spread(table)) == (cores if cores > 2 else 1)
-    monkeypatch.setattr(partitioning, "ROW_GROUP_BYTES", size // cores)
-    assert partitioning.spread(table) is table

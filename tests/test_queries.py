@@ -11,8 +11,8 @@ from tests.comparison import assert_same_result, run_sql
 
 QUERIES = all_queries()
 
-# How many Parquet files an archive takes is up to Spark.
-OPEN_COLUMNS = {"compact_raw_files": ["archive_files"]}
+# How many Parquet files an archive takes, and how JSON is laid out, is up to Spark.
+OPEN_COLUMNS = {"compact_raw_files": ["archive_files"], "transform_new_fields": ["value_json"]}
 
 NEED_A_LOAD_DATE = {"latest_load_dates", "transform_latest_load"}
 

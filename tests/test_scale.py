@@ -1,9 +1,7 @@
 """What a large cluster needs: narrow scans, few shuffles, no hot task, and results that outlive their executors."""
 
-import json
 import re
 from datetime import timedelta
-from pathlib import Path
 
 import pytest
 
@@ -18,6 +16,7 @@ from playlake.sources.inputs import read_datasets
 from playlake.specs import spec_sql
 from tests.builders import answer, at, day, document, listing, play, raw_file, run, write_tables
 from tests.comparison import assert_same_result, run_sql
+from tests.event_log import logged_events, task_metrics
 
 QUERIES = all_queries()
 ROWS = 12_000
@@ -116,15 +115,11 @@ def busiest_task(spark, configure):
             EXCLUDED_RULES: "",
         }
     )
-    (event_log,) = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
 
     def measure(name: str, data_dir: str) -> int:
-        with event_log.open() as events:
-            events.seek(event_log.stat().st_size)
+        with logged_events(spark) as events:
             QUERIES[name](spark, data_dir).write.format("noop").mode("append").save()
-            spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-            tasks = [json.loads(line) for line in events if line.startswith('{"Event":"SparkListenerTaskEnd"')]
-        return max(task["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"] for task in tasks)
+        return max(task["Shuffle Read Metrics"]["Total Records Read"] for task in task_metrics(events))
 
     return measure
 

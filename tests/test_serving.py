@@ -12,6 +12,7 @@ from playlake.plans.serving import dashboard, exports, marts, queries
 from playlake.plans.serving.dashboard import Selection
 from playlake.plans.warehouse import loads
 from playlake.plans.warehouse.entities import GOLD
+from playlake.plans.warehouse.repair import repair_gold
 from playlake.schemas import METADATA, STATS
 from playlake.sources.inputs import read_datasets, read_inputs
 from tests.builders import day, document, frame, rows_in_order, rows_of, values
@@ -69,7 +70,7 @@ def test_the_stored_panels_equal_the_queries_over_the_documents(spark, odd_data,
     }
     for panel, query in matching.items():
         assert_same_result(panels[panel].read().toArrow(), query(spark, odd_data).toArrow())
-    for query in (queries.main_mart, queries.curve_mart, queries.daily_mart):
+    for query in (queries.main_mart, queries.curve_mart, queries.daily_mart, queries.inventory_mart):
         view, direct = spark.sql(f"SELECT * FROM panels.{query.__name__}"), query(spark, odd_data)
         assert_same_result(view.drop("load_timestamp").toArrow(), direct.drop("load_timestamp").toArrow())
 
@@ -84,6 +85,17 @@ def test_a_refresh_replaces_the_panels(loaded_lake):
     assert set(counts.values()) == {0}
 
 
+def test_single_panels_take_a_selection(spark, odd_data):
+    selection = Selection(["Intro"], [day(2)])
+    plays = queries.main_mart(spark, odd_data).where(f"media_title = 'Intro' AND load_date = '{day(2)}'")
+    expected = rows_of(plays, F.sum("play_count"))
+    assert rows_of(queries.dashboard_kpis(spark, odd_data, selection), "total_plays") == expected
+    assert rows_of(queries.load_date_trend(spark, odd_data, selection), "play_count") == expected
+    assert rows_of(queries.dashboard_selection_panels(spark, odd_data, selection, ["bars"]), "play_count") == expected
+    nothing = queries.dashboard_selection_panels(spark, odd_data, Selection(titles=[]))
+    assert rows_of(nothing, "panel", "play_count", "play_rate") == [("kpis", 0, None)]
+
+
 def test_reruns_multiply_the_main_mart_only_if_they_append(spark, lake):
     rows = [document(media_id, number, name="Film", play_count=10) for media_id in "ab" for number in (1, 2)]
     documents = {name: frame(spark, name, rows if name in (STATS, METADATA) else []) for name in GOLD}
@@ -99,6 +111,8 @@ def test_reruns_multiply_the_main_mart_only_if_they_append(spark, lake):
     for dataset in (STATS, METADATA):
         loads.append_documents(lake, dataset, documents[dataset])
     assert rows_plays_and_copies() == (16, 160, 2)
+    assert set(rows_of(repair_gold(lake), "rows_before", "rows_after", "repaired_media")) == {(4, 2, 2)}
+    assert rows_plays_and_copies() == (4, 40, 1)
 
 
 def test_csv_parts_have_a_header_and_follow_the_index(spark, configure, odd_data, tmp_path):

@@ -14,9 +14,9 @@ from playlake.session import run_together, scratch_folder, shared_folder
 from playlake.sources.catalog import register_tables
 from playlake.sources.csv_files import read_csv, write_csv
 from playlake.sources.raw_files import write_files
+from playlake.sources.storage import Storage
 from tests.builders import account_root, file_contents, lake_file, land, raw_file, rows_of, values
 from tests.odd_rows import TITLES
-from tests.stops import stop_at
 
 ROW = "key string, value int, load_date string"
 FILE = "account_id bigint, path string, content string"
@@ -51,16 +51,24 @@ class TestTables:
         table.upsert(incoming, ["key", "load_date"], newest_by=["value"])
         assert rows_of(table.read()) == [(None, 2, "01"), ("a", 3, "02"), ("a", 5, "01"), ("c", 0, "03")]
 
-    def test_a_merge_that_stops_with_a_day_half_swapped_loses_nothing(self, spark, table):
-        incoming = values(spark, ROW, [("b", 5, "01")])
-        with stop_at("things"):
-            table.upsert(incoming, ["key", "load_date"])
-        for file in Path(table.path, "load_date=01").iterdir():
-            file.unlink()
-        table.upsert(incoming, ["key", "load_date"])
-        table.upsert(values(spark, ROW, [("b", 6, "01")]), ["key", "load_date"])
+    @pytest.mark.parametrize("moves", range(3))
+    def test_a_merge_that_stops_between_any_two_moves_loses_nothing(self, spark, lake, monkeypatch, moves):
+        table, allowed = lake.table("gold", "it's 50%"), [Storage.move] * moves
+        table.append(values(spark, ROW, [("a", 1, "01"), (None, 2, "01")]).coalesce(1))
+        with monkeypatch.context() as patch, pytest.raises(IndexError):
+            patch.setattr(Storage, "move", lambda *arguments: allowed.pop()(*arguments))
+            table.upsert(values(spark, ROW, [("a", 5, "01")]), ["key", "load_date"])
+        table.upsert(values(spark, ROW, [("a", 6, "01")]), ["key", "load_date"])
         table.append(values(spark, ROW, []))
-        assert rows_of(table.read(["01"])) == [(None, 2, "01"), ("a", 1, "01"), ("b", 6, "01")]
+        assert rows_of(table.read()) == [(None, 2, "01"), ("a", 6, "01")]
+
+    def test_an_update_displaces_only_the_file_of_its_key_and_deletes_none(self, spark, lake, table):
+        others = file_contents(table.path, "*.parquet")
+        table.upsert(values(spark, ROW, [("b", 1, "01")]), ["key", "load_date"])
+        (first,) = set(file_contents(table.path, "*.parquet").values()) - set(others.values())
+        table.upsert(values(spark, ROW, [("b", 2, "01")]), ["key", "load_date"])
+        assert others.items() < file_contents(table.path, "*.parquet").items()
+        assert list(file_contents(f"{lake.root}/gold/_replaced", "*.parquet").values()) == [first]
 
     def test_compacting_leaves_one_file_for_a_small_day(self, spark, table):
         table.append(values(spark, ROW, [("a", 1, "01")]))
@@ -104,7 +112,10 @@ class TestRawFiles:
         ]
         write_files(values(spark, FILE, [(1, "state/checkpoint.json", "an older, longer text")]), lake.root)
         write_files(values(spark, FILE, files), lake.root)
-        assert rows_of(lake.files(), "account_id", "path", "content") == files
+        scratch = set(os.listdir(shared_folder(spark)))
+        with lake.outline() as folders, lake.listing(folders) as listing:
+            assert rows_of(lake.open(listing), "account_id", "path", "content") == files
+        assert set(os.listdir(shared_folder(spark))) == scratch
 
     def test_pieces_are_written_in_order(self, spark, lake):
         pieces = spark.range(30).orderBy(F.rand(1)).selectExpr("1 account_id", "'raw/f' path", "id piece")
@@ -116,9 +127,11 @@ class TestRawFiles:
             write_files(values(spark, FILE, [(1, "raw/../../account_id=2/x", "")]), lake.root)
 
     def test_the_outline_stops_at_the_date_folders(self, lake):
-        assert lake.outline().isEmpty()
+        with lake.outline() as nothing:
+            assert nothing.isEmpty()
         land(lake, [raw_file("x", 1, "a", {}), raw_file("x", 1, "b", {}), lake_file("state/checkpoint.json", {})])
-        assert rows_of(lake.outline(), "path") == [("raw/x/load_date=2025-03-01/",), ("state/checkpoint.json",)]
+        with lake.outline() as outline:
+            assert rows_of(outline, "path") == [("raw/x/load_date=2025-03-01/",), ("state/checkpoint.json",)]
 
 
 class TestCsv:
@@ -147,6 +160,15 @@ class TestCatalog:
         spark.sql("DROP TABLE again.things")
         assert table.read().count() == 4
 
+    def test_later_writes_show_under_a_name_that_is_never_dropped(self, spark, lake, table):
+        register_tables(lake, "once", {"things": table})
+        spark.sql("COMMENT ON TABLE once.things IS 'the first entry'")
+        assert spark.table("once.things").count() == 3
+        lake.table("gold", "things").upsert(values(spark, ROW, [("a", 9, "01"), ("b", 4, "03")]), ["key", "load_date"])
+        assert rows_of(spark.table("once.things")) == [(None, 2, "01"), ("a", 3, "02"), ("a", 9, "01"), ("b", 4, "03")]
+        register_tables(lake, "once", {"things": table}, replace=False)
+        assert spark.catalog.getTable("once.things").description == "the first entry"
+
     def test_a_lake_may_have_a_relative_and_awkward_path(self, spark, tmp_path):
         lake = Lake(spark, os.path.relpath(tmp_path / "it's 50%"))
         table = lake.table("gold", "things")

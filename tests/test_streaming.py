@@ -2,16 +2,13 @@
 
 from datetime import timedelta
 
-import pytest
 from pyspark.sql import functions as F
 
 from playlake.plans.warehouse.transform import quarantine_table
 from playlake.schemas import CURVE, EVENTS, METADATA, RESPONSES, STATS
-from playlake.sources.inputs import read_input, stream_input
-from playlake.sources.raw_files import stream_files
+from playlake.sources.inputs import stream_input
 from playlake.specs import spec_sql
-from playlake.streaming import alerts, documents, engagement, queries
-from playlake.streaming.runner import LateRowsError, finish
+from playlake.streaming import alerts, documents, engagement, files, queries
 from tests.builders import at, day, deliver, document, file_contents, land, play, raw_file, rows_of
 from tests.comparison import assert_same_result, run_sql
 from tests.odd_rows import odd_tables
@@ -28,9 +25,10 @@ def assert_matches(result, query, data_dir: str) -> None:
     assert_same_result(result.toArrow(), run_sql(data_dir, spec_sql(query)))
 
 
-def test_each_raw_file_reaches_bronze_once(spark, lake):
+def test_each_raw_file_reaches_bronze_once(lake):
     def catch_up() -> None:
-        finish(documents.start_bronze(lake, stream_files(spark, lake.root)))
+        files.log_arrivals(lake)
+        files.start_bronze_from_log(lake).awaitTermination()
 
     land(lake, [raw_file(STATS, 2, "a%20b+%2541", {"play_count": 1, "media_id": "x"}), raw_file(CURVE, 2, "a", "{")])
     with stop_at(f"bronze/{STATS}", after_writing=True):
@@ -45,14 +43,20 @@ def test_each_raw_file_reaches_bronze_once(spark, lake):
     catch_up()
     assert file_contents(lake.root, "*.parquet") == stored
 
+    land(lake, [raw_file(STATS, 1, "late", "", hour=9), raw_file(CURVE, 2, "a", {"engagement": 0.5}, hour=9)])
+    catch_up()
+    assert rows_of(lake.table("bronze", STATS).read(), "load_date") == [(day(2),)]
+    assert rows_of(lake.table("bronze", CURVE).read(), "engagement") == [(0.5,)]
+    assert rows_of(quarantine_table(lake).read(), "dataset", "content") == [(STATS, "")]
+
 
 def test_each_snapshot_is_passed_on_once_and_whole(spark, lake, tmp_path):
     for rows in thirds(ODD[STATS]):
         deliver(tmp_path, STATS, rows)
     stats = stream_input(spark, str(tmp_path), STATS, files_per_batch=1)
     with stop_at("streamed_media_stats", after_writing=True):
-        finish(documents.start_snapshot_dedup(lake, stats))
-    finish(documents.start_snapshot_dedup(lake, stats))
+        documents.start_snapshot_dedup(lake, stats).awaitTermination()
+    documents.start_snapshot_dedup(lake, stats).awaitTermination()
 
     columns = ("media_id", "load_date", "ingested_at_utc", "play_count", "visitors", "hours_watched")
     sent = {tuple(row[name] for name in columns) for row in ODD[STATS]}
@@ -76,7 +80,7 @@ def test_a_stream_with_an_interval_keeps_running(spark, lake, tmp_path):
 def test_the_live_mart_does_not_depend_on_the_order_of_arrival(spark, lake, tmp_path, odd_data):
     def catch_up() -> None:
         streams = (stream_input(spark, str(tmp_path), table) for table in (STATS, METADATA))
-        finish(documents.start_live_mart(lake, *streams))
+        documents.start_live_mart(lake, *streams).awaitTermination()
 
     facts, descriptions = thirds(ODD[STATS]), thirds(ODD[METADATA])
     deliver(tmp_path, STATS, facts[0])
@@ -96,17 +100,15 @@ def test_failure_counts_absorb_late_and_repeated_answers(spark, lake, tmp_path,
         deliver(tmp_path, RESPONSES, rows)
     responses = stream_input(spark, str(tmp_path), RESPONSES, files_per_batch=1)
     with stop_at("hourly_fetch_failures"):
-        finish(alerts.start_failure_alerts(lake, responses))
-    finish(alerts.start_failure_alerts(lake, responses))
+        alerts.start_failure_alerts(lake, responses).awaitTermination()
+    alerts.start_failure_alerts(lake, responses).awaitTermination()
     assert_matches(alerts.failure_table(lake).read().drop("fetch_date"), queries.stream_fetch_failure_alerts, odd_data)
 
 
 class TestDailyEngagement:
     @staticmethod
     def catch_up(lake, folder):
-        query = engagement.start_daily_engagement(lake, stream_input(lake.spark, str(folder), EVENTS, 1))
-        finish(query)
-        return query
+        engagement.start_daily_engagement(lake, stream_input(lake.spark, str(folder), EVENTS, 1)).awaitTermination()
 
     def test_copies_and_repeated_batches_count_once(self, lake, tmp_path, odd_data):
         first, second, third = thirds(sorted(ODD[EVENTS], key=lambda event: event["received_at"]))
@@ -116,26 +118,21 @@ class TestDailyEngagement:
         deliver(tmp_path, EVENTS, second[-5:] + third)
         with stop_at("live_daily_engagement", after_writing=True):
             self.catch_up(lake, tmp_path)
-        query = self.catch_up(lake, tmp_path)
+        self.catch_up(lake, tmp_path)
 
-        assert_matches(engagement.daily_totals(lake), queries.stream_daily_engagement, odd_data)
+        assert_matches(engagement.totals_table(lake).read(), queries.stream_daily_engagement, odd_data)
         too_late = {
             event["event_id"]
             for event in ODD[EVENTS]
             if not event["occurred_at"] or event["received_at"] - event["occurred_at"] > timedelta(hours=48)
         }
         assert rows_of(engagement.dropped_table(lake).read(), "event_id") == sorted(zip(too_late))
-        watermark = third[-1]["received_at"] - timedelta(days=2)
-        recent = {event["event_id"] for event in third if event["received_at"] > watermark}
-        assert query.lastProgress.stateOperators[0].numRowsTotal == len(recent)
-
-    def test_events_out_of_order_are_an_error_and_not_a_silent_loss(self, lake, tmp_path):
-        for event_id, number in enumerate([9, 10, 1]):
-            deliver(tmp_path, EVENTS, [play(event_id, at(number))])
-        with pytest.raises(LateRowsError):
-            self.catch_up(lake, tmp_path)
 
-    def test_a_backfill_puts_a_history_in_order_and_can_be_repeated(self, spark, lake, odd_data):
-        for events_per_batch in (300, 1000):
-            engagement.backfill_daily_engagement(lake, read_input(spark, odd_data, EVENTS), events_per_batch)
-        assert_matches(engagement.daily_totals(lake), queries.stream_daily_engagement, odd_data)
+    def test_events_in_any_order_count_once_across_a_restart(self, lake, tmp_path):
+        for number in (9, 10, 1, 9):
+            deliver(tmp_path, EVENTS, [play(number, at(number))])
+        with stop_at("counted_plays", after_writing=True):
+            self.catch_up(lake, tmp_path)
+        self.catch_up(lake, tmp_path)
+        counts = rows_of(engagement.totals_table(lake).read(), "view_date", "play_count")
+        assert counts == [(at(number).date(), 1) for number in (1, 9, 10)]

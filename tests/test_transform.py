@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from playlake import Lake
 from playlake.functions.json_values import typed
+from playlake.plans.ingestion.control import queue_table
 from playlake.plans.quality import raw_checks
 from playlake.plans.warehouse import archive, evolution, transform, workflow
 from playlake.plans.warehouse.loads import LAYER_STAMPS, layer_tables
-from playlake.plans.warehouse.raw_zone import NoLoadDateError
+from playlake.plans.warehouse.raw_zone import NoLoadDateError, pending_loads
 from playlake.schemas import AGGREGATED, COUNT, CURVE, DAILY, INVENTORY, LAKE_FILES, METADATA, RESPONSES, RUNS, STATS
 from tests.builders import (
     account_root,
@@ -25,16 +26,22 @@ from tests.builders import (
     raw_file,
     rows_of,
     run,
+    values,
 )
 from tests.stops import stop_at
 
 CHECKPOINT = "state/checkpoint.json"
+LOAD = "account_id bigint, load_date string"
 
 
 def facts(lake) -> list[tuple]:
     return rows_of(layer_tables(lake, STATS)["gold"].read(), "account_id", "load_date", "media_id", "play_count")
 
 
+def extra(name: str):
+    return F.to_json(F.col("extra_fields")[name])
+
+
 def checkpoint(lake, account_id=1) -> dict:
     return json.loads((account_root(lake, account_id) / CHECKPOINT).read_text())
 
@@ -45,7 +52,7 @@ def test_a_lake_without_a_load_date_is_an_error(lake):
         transform.transform_latest(lake)
 
 
-def test_each_account_loads_its_newest_date_and_a_rerun_adds_nothing(lake):
+def test_each_account_loads_its_newest_date_and_a_rerun_adds_nothing(spark, lake):
     files = [
         raw_file(STATS, 1, "a", {"play_count": 1}),
         raw_file(STATS, 2, "0012", {"play_count": 2, "media_id": "other", "load_date": day(9)}),
@@ -58,7 +65,9 @@ def test_each_account_loads_its_newest_date_and_a_rerun_adds_nothing(lake):
     ]
     land(lake, files)
     transform.transform_latest(lake)
-    transform.transform_latest(lake, run_at=at(3))
+    transform.transform_loads(lake, values(spark, LOAD, [(1, day(2)), (2, day(1))]), run_at=at(3))
+    stored = file_contents(lake.root)
+    assert transform.transform_latest(lake).isEmpty() and file_contents(lake.root) == stored
 
     assert facts(lake) == [(1, day(2), "0012", 2), (1, day(2), "a b", None), (2, day(1), "a", 5)]
     seconds = rows_of(layer_tables(lake, CURVE)["gold"].read(), "second_index", "engagement_value", "rewatch_value")
@@ -91,22 +100,56 @@ def test_pending_dates_survive_a_stop_and_are_loaded_once(lake):
 
 def test_only_loads_with_late_or_rewritten_files_are_loaded_again(lake):
     land(lake, [raw_file(STATS, number, "a", {"play_count": number}) for number in (1, 2, 3, 4)])
+    land(lake, [raw_file(STATS, 5, "a", {}), lake_file(CHECKPOINT, {"last_load_date": day(4)})])
     transform.transform_dates(lake, [day(2), day(3), day(4)])
     land(lake, [raw_file(STATS, 2, "late", {"play_count": 7}), raw_file(STATS, 3, "a", "<html>", hour=9)])
     with stop_at("gold/fact_media_engagement"):
-        transform.transform_changed(lake, since=day(2))
+        transform.transform_late(lake, since=day(2))
 
-    assert rows_of(transform.transform_changed(lake, since=day(2))) == [(1, day(2)), (1, day(3))]
+    assert rows_of(transform.transform_late(lake, since=day(2))) == [(1, day(2)), (1, day(3))]
     assert facts(lake) == [(1, day(2), "a", 2), (1, day(2), "late", 7), (1, day(4), "a", 4)]
 
 
+def test_other_fields_of_a_checkpoint_make_nothing_pending(spark, lake):
+    state = lake_file(CHECKPOINT, {"last_load_date": day(5), "last_transformed_date": day(1)})
+    files = frame(spark, LAKE_FILES, [state, raw_file(STATS, 3, "a", {})])
+    assert pending_loads(files).isEmpty() and transform.transform_pending(lake, files).isEmpty()
+
+
+def test_two_spellings_of_an_id_are_two_folders_and_any_new_field_is_kept(spark, lake):
+    fields = {"pageLoads": 7, **{f"field {number}": number for number in range(300)}}
+    contents = {STATS: fields, DAILY: {"records": [{"date": day(1)}]}}
+    files = [raw_file(name, 1, folder, contents[name]) for name in contents for folder in ("a+b", "a%2Bb")]
+    transform.transform_latest(lake, frame(spark, LAKE_FILES, files))
+
+    assert rows_of(lake.table("silver", DAILY).read(), "media_id") == [("a+b",)] * 2
+    for layer in ("bronze", "silver"):
+        table = lake.table(layer, STATS)
+        stored = rows_of(table.read(), F.size("extra_fields"), extra("pageLoads"), extra("field 299"))
+        assert stored == [(301, "7", "299")] * 2
+    assert "extra_fields" not in layer_tables(lake, STATS)["gold"].schema().names
+
+
+def test_valid_files_beyond_the_parsers_limits_are_loaded_in_pieces_or_reported_as_such(spark, lake):
+    library = {"records": [{"hashed_id": f"m{number}", "description": "x" * 40_000} for number in range(3_400)]}
+    long_text = {"name": "x" * 20_000_001, "duration": 1}
+    land(lake, [raw_file(INVENTORY, 1, None, library), raw_file(STATS, 1, "a", long_text)])
+    transform.transform_latest(lake)
+    assert layer_tables(lake, INVENTORY)["gold"].read().count() == 3_400
+    assert rows_of(transform.quarantine_table(lake).read(), "dataset", "reason") == [(STATS, "too_large")]
+
+    files = [raw_file(STATS, 1, "a", long_text), raw_file(STATS, 1, "b", {**long_text, "duration": "1"})]
+    verdicts = rows_of(raw_checks.judge_files(frame(spark, LAKE_FILES, files)), "reason", "bad_field")
+    assert verdicts == [(None, None), ("off_schema", "duration")]
+
+
 def test_the_workflow_resumes_between_its_stages_and_ignores_failed_runs(spark, lake):
     runs = [run(1, "a b"), run(2, "a b,gone", hour=18)]
     inventory = answer(1, INVENTORY, None, [{"hashed_id": "a b"}, {"hashed_id": "c"}])
     answers = [*good_answers(1, "a b", plays=1), inventory, *good_answers(2, "a b", plays=2)]
     with stop_at("gold/dim_media"):
         workflow.run_workflow(lake, frame(spark, RUNS, runs), frame(spark, RESPONSES, answers))
-    assert checkpoint(lake)["last_transformed_date"] < checkpoint(lake)["last_load_date"] == day(1)
+    assert checkpoint(lake)["last_load_date"] == day(1) and rows_of(queue_table(lake).read()) == [(1, day(1))]
 
     workflow.transform_landed(lake)
     other_account = frame(spark, RUNS, [run(3, "z", account_id=2)])
@@ -115,7 +158,7 @@ def test_the_workflow_resumes_between_its_stages_and_ignores_failed_runs(spark,
     mart = rows_of(workflow.workflow_mart(lake), "account_id", "run_id", "media_title", "play_count")
     assert mart == [(1, 1, "Film a b", 1), (2, 3, "Film z", 3)]
     assert layer_tables(lake, INVENTORY)["gold"].read().count() == 2
-    assert checkpoint(lake)["last_transformed_date"] == day(1)
+    assert queue_table(lake).read().isEmpty()
     assert rows_of(workflow.alert_table(lake).read(), "run_id", "job", "state") == [
         (1, "transform", "FAILED"),
         (1, "transform", "SUCCEEDED"),
@@ -134,9 +177,9 @@ def test_bronze_widens_without_rewriting_earlier_dates(spark, lake):
     before = file_contents(f"{table.path}/load_date={day(1)}")
     evolution.append_evolving(lake, STATS, frame(spark, LAKE_FILES, early + later))
 
-    stored = rows_of(table.read(), "load_date", "hours_watched", F.to_json("shares"), F.to_json("tags"))
+    stored = rows_of(table.read(), "load_date", "hours_watched", extra("shares"), extra("tags"))
     assert stored == [(day(1), 0.0, None, None), (day(2), 0.5, "4", None), (day(3), None, '"many"', '["x"]')]
-    assert table.read().where(F.col("content").contains("Odd name")).count() == 1
+    assert table.read().where(extra("Odd name") == "1").count() == 1
     assert file_contents(f"{table.path}/load_date={day(1)}") == before
 
 
@@ -144,7 +187,7 @@ def test_bronze_widens_without_rewriting_earlier_dates(spark, lake):
 def test_a_new_field_keeps_whole_numbers_apart_from_other_numbers(spark, lake, sent):
     files = [raw_file(STATS, 1, f"m{place}", {"shares": value}) for place, value in enumerate(sent)]
     stored = evolution.append_evolving(lake, STATS, frame(spark, LAKE_FILES, files).coalesce(1)).read()
-    counts = [count for _, count in rows_of(stored, "media_id", typed("shares", COUNT))]
+    counts = [count for _, count in rows_of(stored, "media_id", typed("extra_fields['shares']", COUNT))]
     assert counts == [value if value in (3, 5) else None for value in sent]
 
 
@@ -153,9 +196,9 @@ def test_the_archive_restores_every_data_file_exactly(spark, lake):
     land(lake, [raw_file(STATS, 1, folder, content) for folder, content in contents.items()])
     originals = file_contents(account_root(lake))
     land(lake, [lake_file(f"raw/{STATS}/load_date={day(1)}/_SUCCESS", "")])
-    archive.archive_files(lake)
+    archive.archive_raw_zone(lake)
     land(lake, [raw_file(STATS, 2, "a", {})])
-    table = archive.archive_dates(lake, [day(1)])
+    table = archive.archive_raw_zone(lake, [day(1)])
 
     assert rows_of(archive.archive_summary(table), "file_count", "archive_files") == [(3, 1)]
     target = Lake.scratch(spark)
