@@ -118,7 +118,8 @@ def encode(docs: DataFrame, vocabulary: ByteVocabulary, text: str = "text") -> D
     """Add `token_ids`: each whole text as tiktoken encodes it without special tokens.
 
     Null and empty texts have no ids, and of equal pairs the leftmost merges first. Every row, repeated or not, keeps
-    its other columns; one named `token_ids` is replaced.
+    its other columns; one named `token_ids` is replaced. What counts as a letter or number in the split pattern follows
+    the Unicode version of the `regex` module.
     """
     return docs.withColumn("token_ids", by_slice(vocabulary.encode, "array<int>", text_of(text), limit=2 * SLICE_BYTES))
 

@@ -124,6 +124,7 @@ def _passes_mod_97(iban: str) -> bool:
 
 
 _AT, _DOT = r"(?:@| ?[\[(]at[\])] ?)", r"(?:\.| ?[\[(]dot[\])] ?)"
+_KEY_PREFIX = "|".join(KEY_PREFIXES)
 _CAPITALISED = r"\p{Lu}\p{Ll}{1,30}"
 
 KINDS = {
@@ -187,9 +188,10 @@ KINDS = {
         },
     ),
     "secret": Kind(
-        r"[0-9]",
-        r"(?<![A-Za-z0-9+_-])(?=[A-Za-z+_-]*+[0-9])[A-Za-z0-9+_-]{20,}={0,2}",
+        rf"[0-9]|{_KEY_PREFIX}",
+        rf"(?<![A-Za-z0-9+_-])(?=[A-Za-z+_-]*+[0-9]|{_KEY_PREFIX})[A-Za-z0-9+_-]{{20,}}={{0,2}}",
         {
+            "format": by_regex(r"[A-Z]{4}[A-Z0-9]{16}|[a-z]{2,6}(?:_[a-z]+)?_[A-Za-z0-9]{24,}", otherwise=0),
             "mixed": by_test(lambda value: len(regex.findall("[0-9][A-Za-z]", value)) >= 3),
             "prefix": by_test(lambda value: value.startswith(KEY_PREFIXES), otherwise=0),
             "cue": by_context("apikey bearer key passwd password secret token", "checksum commit hash id md sha uuid"),

@@ -1,13 +1,12 @@
 """The Voronoi join against scoring every pair."""
 
-import duckdb
 import numpy as np
 import pytest
 
 from playlake.llm import neighbours, queries
 from playlake.llm.neighbours import quantized, top_k
 from playlake.specs import spec_sql
-from tests.comparison import assert_same_result
+from tests.comparison import assert_same_result, run_sql
 from tests.llm.corpus import with_clutter
 
 
@@ -54,7 +53,5 @@ def test_unusable_vectors_take_no_part(spark):
 
 
 def test_the_sample_matches_its_sql(spark, large_data):
-    with duckdb.connect() as connection:
-        connection.read_parquet(f"{large_data}/embeddings.parquet").create_view("embeddings")
-        expected = connection.sql(spec_sql(queries.nearest_vectors)).to_arrow_table()
+    expected = run_sql(large_data, spec_sql(queries.nearest_vectors))
     assert_same_result(queries.nearest_vectors(spark, large_data).toArrow(), expected)

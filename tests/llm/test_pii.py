@@ -44,6 +44,7 @@ REDACTIONS = {
     "call (555) 010-0199 or 555-010-0198": "call [TELEPHONE] or [TELEPHONE]",
     "SSN 123-45-6789": "SSN [SSN]",
     'token = "0a1b2c3d4e5f60718293a4b5c6d7e8f9"': 'token = "[SECRET]"',
+    "with AKIA" + "EXAMPLEX" * 2: "with [SECRET]",
     "Ask Mary Smith at 12 Example Street.": "Ask [NAME] at [ADDRESS].",
 }
 CLEAN = [
