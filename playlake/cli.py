@@ -3,6 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,6 @@ from playlake.session import build_session
 from playlake.sources.catalog import count_rows
 from playlake.sources.inputs import read_captured, read_datasets
 from playlake.sources.lake import Lake
-from playlake.sources.raw_files import read_account_root
 from playlake.streaming.files import log_arrivals, start_bronze_from_log
 
 # A job takes the lake and the parsed arguments, and returns a summary to show.
@@ -66,16 +66,13 @@ def _ingest(lake: Lake, args: argparse.Namespace) -> DataFrame:
 
 def _transform(lake: Lake, args: argparse.Namespace) -> DataFrame:
     """Take the raw files through bronze, silver and gold; by default all new dates and late files."""
-    files = read_account_root(lake.spark, args.raw, args.account) if args.raw else None
-    if args.dates:
-        loaded = transform.transform_dates(lake, args.dates, files)
-    elif args.latest:
-        loaded = transform.transform_latest(lake, files)
-    else:
-        since = args.since or min(transform.loaded_files_table(lake).days(), default=None)
-        loaded = transform.transform_pending(lake, files)
-        if since:
-            loaded = loaded.union(transform.transform_late(lake, files, since))
+    with lake.outside_files(args.raw, args.account) if args.raw else nullcontext() as files:
+        if args.dates:
+            loaded = transform.transform_dates(lake, args.dates, files)
+        elif args.latest:
+            loaded = transform.transform_latest(lake, files)
+        else:
+            loaded = transform.catch_up(lake, files, args.since)
     return loaded.groupBy("load_date").count().toDF("load_date", "accounts").orderBy("load_date", ascending=False)
 
 

@@ -90,6 +90,16 @@ def transform_late(
     return transform_loads(lake, _changed(lake, files, materialize(passed)), files, run_at)
 
 
+def catch_up(lake: Lake, files: DataFrame | None = None, since: str | None = None) -> DataFrame:
+    """The daily run: load what is pending, then the late files from `since` on; return the loads.
+
+    By default `since` is the first date that the lake has loaded, so dates from before its time stay out.
+    """
+    since = since or min(loaded_files_table(lake).days(), default=None)
+    loads = transform_pending(lake, files)
+    return loads.union(transform_late(lake, files, since)) if since else loads
+
+
 def transform_loads(
     lake: Lake, loads: DataFrame, files: DataFrame | None = None, run_at: datetime | None = None
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from playlake.session import prepare_for_json, scratch_folder, shared_folder
-from playlake.sources.raw_files import list_files, list_outline, spread_files, with_content
+from playlake.sources.raw_files import list_account_root, list_files, list_outline, spread_files, with_content
 from playlake.sources.storage import OwnFolder
 from playlake.sources.tables import Table
 
@@ -50,6 +50,12 @@ class Lake:
         """Add the `content` of the raw files that `listing` names. Each task reads a range of `order`."""
         return with_content(spread_files(listing, order), self.root)
 
+    @contextmanager
+    def outside_files(self, root: str, account_id: int) -> Iterator[DataFrame]:
+        """The files, with `content`, of one account whose raw zone another tool keeps in `root`."""
+        with self.staged(list_account_root(self.spark, root, account_id)) as listing:
+            yield with_content(spread_files(listing.read(), ["path"]), root)
+
     @contextmanager
     def staged(self, rows: DataFrame, *partition_by: str) -> Iterator[Table]:
         """`rows` as a working table in the shared folder, which outlives any executor but not the `with` block."""

@@ -64,6 +64,18 @@ def list_files(listing: DataFrame, root: str) -> DataFrame:
     return _as_listing(entries)
 
 
+def list_account_root(spark: SparkSession, root: str, account_id: int) -> DataFrame:
+    """A listing of one account whose `raw` and `state` folders lie in `root`, outside any lake.
+
+    It has the further column `location`, by which `with_content` finds the files in there.
+    """
+    entries = spark.sql("SELECT explode(array('/raw/', '/state/')) AS location, 0L AS modified_micros")
+    for recursive in (*[False] * _LEVELS_ABOVE_DATES, True):
+        entries = _list_folders(_by_location(entries), root, recursive)
+    listing = _as_listing(entries.withColumn("location", F.concat(F.lit(f"/account_id={account_id}"), "location")))
+    return listing.withColumn("location", F.concat(F.lit("/"), "path"))
+
+
 def spread_files(listing: DataFrame, order: Sequence[str]) -> DataFrame:
     """Deal a listing out in ranges of `order`, by file count, since its own size says nothing about the work."""
     spark = listing.sparkSession
@@ -99,20 +111,8 @@ def with_content(listing: DataFrame, root: str, tolerate: type[OSError] = FileNo
                 for start in range(0, len(locations), FILES_IN_MEMORY):
                     yield pd.Series(pool.map(read, locations.iloc[start : start + FILES_IN_MEMORY]), dtype=object)
 
-    return listing.withColumn("content", read_files(_location()).cast("string"))
-
-
-def read_account_root(spark: SparkSession, root: str, account_id: int) -> DataFrame:
-    """The non-empty files of one account whose `raw` and `state` folders lie in `root`, outside any lake."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{root}/{{raw,state}}")
-    prefix = Storage(spark, root).full_path(root).removesuffix("/") + "/"
-    path = F.substr("path", F.lit(len(prefix) + 1))
-    return files.select(
-        F.lit(account_id).cast("bigint").alias("account_id"),
-        path.alias("path"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("content").cast("string"),
-    )
+    location = F.col("location") if "location" in listing.columns else _location()
+    return listing.withColumn("content", read_files(location).cast("string"))
 
 
 def write_files(pieces: DataFrame, root: str) -> None:

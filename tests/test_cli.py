@@ -7,7 +7,7 @@ import pytest
 
 from playlake import Lake
 from playlake.cli import main
-from playlake.plans.ingestion.queries import ingest_raw_documents
+from playlake.plans.ingestion.queries import ingest_raw_documents, ingest_tolerant_runs
 from playlake.plans.serving.queries import main_mart
 from playlake.plans.warehouse.archive import archive_table
 from playlake.plans.warehouse.queries import workflow_ingest_then_transform
@@ -42,6 +42,13 @@ def test_a_query_can_be_shown_or_stored(spark, small_data, tmp_path, capsys):
     assert spark.read.parquet(str(tmp_path / "top")).count() == 10
 
 
+def test_a_query_takes_a_selection_only_if_it_has_one(spark, small_data, tmp_path):
+    main(["query", "load_date_trend", "--data", small_data, "--dates", day(20), "--output", f"{tmp_path}/trend"], spark)
+    assert spark.read.parquet(f"{tmp_path}/trend").count() == 1
+    with pytest.raises(SystemExit, match="2"):
+        main(["query", "top_videos", "--data", small_data, "--dates", day(20)])
+
+
 def test_captured_answers_reach_the_dashboard(spark, small_data, lake, tmp_path, capsys):
     commands = [
         ["workflow", "--data", small_data],
@@ -61,15 +68,27 @@ def test_captured_answers_reach_the_dashboard(spark, small_data, lake, tmp_path,
 def test_an_existing_raw_zone_of_one_account_can_be_transformed(spark, lake, tmp_path):
     elsewhere = Lake(spark, str(tmp_path / "raw" / "old bucket"))
     files = [raw_file(STATS, number, "a%20b", {"play_count": number}) for number in (1, 2)]
-    land(elsewhere, [*files, lake_file("state/checkpoint.json", {"last_load_date": day(1)})])
+    state = lake_file("state/checkpoint.json", {"last_load_date": day(1)})
+    land(elsewhere, [*files, raw_file(STATS, 2, "empty", ""), state])
     untouched = file_contents(elsewhere.root)
     main(["transform", "--lake", lake.root, "--raw", f"{account_root(elsewhere)}/", "--account", "7"], spark)
 
     facts = lake.table("gold", "fact_media_engagement").read()
     assert rows_of(facts, "account_id", "media_id", "play_count") == [(7, "a b", 2)]
+    assert rows_of(lake.table("quarantine", "raw_files").read(), "media_id") == [("empty",)]
     assert file_contents(elsewhere.root) == untouched
 
 
+def test_the_plain_transform_loads_a_tolerant_ingestion_and_later_a_late_file(spark, small_data, lake):
+    main(["ingest", "--tolerant", "--data", small_data, "--lake", lake.root], spark)
+    main(["transform", "--lake", lake.root], spark)
+    landed = run_sql(small_data, spec_sql(ingest_tolerant_runs)).to_pylist()
+    account_id, load_date = next((row["account_id"], row["load_date"]) for row in landed if row["run_succeeded"])
+    land(lake, [lake_file(f"raw/{STATS}/load_date={load_date}/media_id=late/x.json", {}, account_id)])
+    main(["transform", "--lake", lake.root], spark)
+    assert lake.table("gold", "fact_media_engagement").read().count() == len(landed) + 1
+
+
 def test_landed_files_can_be_streamed_and_archived(spark, small_data, lake):
     for command in (["stream"], ["ingest", "--data", small_data, "--incremental"], ["stream"], ["archive"]):
         main([*command, "--lake", lake.root], spark)
