@@ -5,9 +5,12 @@ they were given, whatever those are, and an empty table stays empty throughout.
 what becomes of null, empty and repeated rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playlake import build_session
 from playlake.llm.byte_bpe import ByteVocabulary, encode_and_decode
 from playlake.llm.columns import text_of
 from playlake.llm.decontamination import drop_contaminated
@@ -62,3 +65,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the token ids, as Parquet")
+    args = parser.parse_args()
+    with build_session("corpus pipeline") as spark:
+        run(spark, args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
