@@ -39,7 +39,7 @@ def store_daily_sketches(lake: Lake, events: DataFrame) -> Table:
         return union_all([stored, sketches]).groupBy(*day_key).agg(F.hll_union_agg("sketch").alias("sketch"))
 
     table = lake.table("gold", "daily_reach_sketches", ["view_date"])
-    table.merge(sketches, merged)
+    table.merge(sketches, sketches.select(*day_key), merged)
     return table
 
 
