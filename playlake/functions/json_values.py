@@ -30,6 +30,14 @@ JSON_TYPES = {
 NUMBERS = ("integer", "decimal")
 JSON_SPACE = " \t\r\n"
 
+# The most characters that `parse_json` takes in one string, and the options under which `from_json` takes any number.
+_STRING_LIMIT = 20_000_000
+STRICT_WITHOUT_STRING_LIMIT = {
+    "maxStringLen": str(2**31 - 1),
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
+
 # The JSON types that fit each declared Spark type.
 _ACCEPTED_TYPES = {
     "string": ("string",),
@@ -50,8 +58,13 @@ def with_json(rows: DataFrame, text: str) -> DataFrame:
     seal = f"xxhash64({text})"
     sealed = f"try_parse_json(concat('[', {text}, ',', {seal}, ']'))"
     intact = f"get(filter(array({sealed}), pair -> try_variant_get(pair, '$[1]', 'bigint') = {seal}), 0)"
+    # Only `from_json` lets the limit on strings be lifted. It gets the texts that are long enough to have hit it.
+    options = ", ".join(f"'{name}', '{value}'" for name, value in STRICT_WITHOUT_STRING_LIMIT.items())
+    unlimited = f"from_json(concat('[', {text}, ',', {seal}, ']'), 'array<variant>', map({options}))"
+    second_try = f"get(filter(array({unlimited}), pair -> try_cast(get(pair, 1) AS bigint) = {seal}), 0)[0]"
+    long_strings = f"CASE WHEN octet_length({text}) > {_STRING_LIMIT} THEN {second_try} END"
     # Behind a generator the text is parsed once; as a plain column it would be parsed again for every filter.
-    return rows.selectExpr("*", f"explode(array(try_variant_get({intact}, '$[0]'))) AS json")
+    return rows.selectExpr("*", f"explode(array(coalesce(try_variant_get({intact}, '$[0]'), {long_strings}))) AS json")
 
 
 def is_object(text: str) -> Column:

@@ -1,12 +1,13 @@
 """A second opinion on the texts that Spark's JSON parser turns down.
 
-That parser has limits, such as 128 MiB per value and 20 million characters per string, and gives null for a valid
-text beyond them just as for a broken one. Python's has none. It sees only the texts that came back null.
+A VARIANT holds 128 MiB at most, and the parser gives null for a valid text beyond that just as for a broken one.
+Python's parser has no such limit. It sees only the texts that came back null.
 """
 
 import json
 import sys
 from collections.abc import Callable
+from itertools import accumulate, groupby
 from typing import Any
 
 import pandas as pd
@@ -14,7 +15,10 @@ from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-RECORDS_PER_PIECE = 1_000
+from playlake.functions.json_values import STRICT_WITHOUT_STRING_LIMIT
+
+# A piece takes the records that start within this many characters.
+PIECE_CHARS = 2**23
 
 # Executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -30,7 +34,11 @@ def pieces(text: Column) -> Column:
 
     A piece that is still too large for Spark is null.
     """
-    return F.transform(_if_valid(text, _pieces, "array<string>"), lambda piece: F.try_parse_json(piece))
+
+    def parsed(piece: Column) -> Column:
+        return F.get(F.from_json(F.format_string("[%s]", piece), "array<variant>", STRICT_WITHOUT_STRING_LIMIT), 0)
+
+    return F.transform(_if_valid(text, _pieces, "array<string>"), parsed)
 
 
 def _if_valid(text: Column, convert: Callable[[Any], Any], result_type: str) -> Column:
@@ -61,5 +69,7 @@ def _pieces(value: Any) -> list[str] | None:
         return None
     if not isinstance(records := value.get("records"), list):
         return [json.dumps(value)]
-    batches = (records[start : start + RECORDS_PER_PIECE] for start in range(0, len(records), RECORDS_PER_PIECE))
-    return [json.dumps(piece) for piece in ({**value, "records": []}, *batches)]
+    texts = [json.dumps(record) for record in records]
+    placed = zip(accumulate(map(len, texts), initial=0), texts, strict=False)
+    batches = groupby(placed, key=lambda pair: pair[0] // PIECE_CHARS)
+    return [json.dumps({**value, "records": []}), *(f"[{','.join(text for _, text in batch)}]" for _, batch in batches)]

@@ -7,6 +7,21 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+EXCLUDED_RULES = "spark.sql.adaptive.optimizer.excludedRules"
+
+# The sizes at which Spark splits its work, scaled down. Nothing counts as small enough to broadcast, and the
+# recommended settings don't help.
+SCALED_DOWN = {
+    "spark.sql.files.maxPartitionBytes": "16k",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    EXCLUDED_RULES: "",
+}
+
 
 @contextmanager
 def logged_events(spark: SparkSession) -> Iterator[list[dict]]:
@@ -25,6 +40,11 @@ def task_metrics(events: list[dict]) -> list[dict]:
     return [event["Task Metrics"] for event in events if "Task Metrics" in event]
 
 
+def most_rows_received(events: list[dict]) -> int:
+    """The most rows that any task read from a shuffle."""
+    return max(task["Shuffle Read Metrics"]["Total Records Read"] for task in task_metrics(events))
+
+
 def rows_written(events: list[dict]) -> int:
     return sum(task["Output Metrics"]["Records Written"] for task in task_metrics(events))
 

@@ -16,11 +16,10 @@ from playlake.sources.inputs import read_datasets
 from playlake.specs import spec_sql
 from tests.builders import answer, at, day, document, listing, play, raw_file, run, write_tables
 from tests.comparison import assert_same_result, run_sql
-from tests.event_log import logged_events, task_metrics
+from tests.event_log import EXCLUDED_RULES, SCALED_DOWN, logged_events, most_rows_received
 
 QUERIES = all_queries()
 ROWS = 12_000
-EXCLUDED_RULES = "spark.sql.adaptive.optimizer.excludedRules"
 
 
 @pytest.fixture
@@ -101,25 +100,12 @@ def skewed_data(tmp_path_factory) -> str:
 @pytest.fixture
 def busiest_task(spark, configure):
     """Run a query and tell the most rows that any of its tasks received from a shuffle."""
-    # The sizes at which Spark splits its work, scaled down. Nothing counts as small enough to broadcast,
-    # and the recommended settings don't help.
-    configure(
-        {
-            "spark.sql.files.maxPartitionBytes": "16k",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-            EXCLUDED_RULES: "",
-        }
-    )
+    configure(SCALED_DOWN)
 
     def measure(name: str, data_dir: str) -> int:
         with logged_events(spark) as events:
             QUERIES[name](spark, data_dir).write.format("noop").mode("append").save()
-        return max(task["Shuffle Read Metrics"]["Total Records Read"] for task in task_metrics(events))
+        return most_rows_received(events)
 
     return measure
 

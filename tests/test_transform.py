@@ -130,17 +130,18 @@ def test_two_spellings_of_an_id_are_two_folders_and_any_new_field_is_kept(spark,
     assert "extra_fields" not in layer_tables(lake, STATS)["gold"].schema().names
 
 
-def test_valid_files_beyond_the_parsers_limits_are_loaded_in_pieces_or_reported_as_such(spark, lake):
+def test_valid_files_beyond_the_parsers_limits_are_loaded_or_reported_as_too_large(spark, lake):
     library = {"records": [{"hashed_id": f"m{number}", "description": "x" * 40_000} for number in range(3_400)]}
-    long_text = {"name": "x" * 20_000_001, "duration": 1}
-    land(lake, [raw_file(INVENTORY, 1, None, library), raw_file(STATS, 1, "a", long_text)])
+    long_title, huge_title = ({"name": "x" * length, "duration": "1"} for length in (20_000_001, 2**27))
+    files = [raw_file(INVENTORY, 1, None, library), raw_file(METADATA, 1, "a", long_title)]
+    land(lake, [*files, raw_file(STATS, 1, "a", huge_title)])
     transform.transform_latest(lake)
     assert layer_tables(lake, INVENTORY)["gold"].read().count() == 3_400
+    assert rows_of(layer_tables(lake, METADATA)["gold"].read(), F.length("media_title")) == [(20_000_001,)]
     assert rows_of(transform.quarantine_table(lake).read(), "dataset", "reason") == [(STATS, "too_large")]
 
-    files = [raw_file(STATS, 1, "a", long_text), raw_file(STATS, 1, "b", {**long_text, "duration": "1"})]
-    verdicts = rows_of(raw_checks.judge_files(frame(spark, LAKE_FILES, files)), "reason", "bad_field")
-    assert verdicts == [(None, None), ("off_schema", "duration")]
+    verdicts = raw_checks.judge_files(transform.quarantine_table(lake).read())
+    assert rows_of(verdicts, "reason", "bad_field") == [("off_schema", "duration")]
 
 
 def test_the_workflow_resumes_between_its_stages_and_ignores_failed_runs(spark, lake):
