@@ -69,8 +69,10 @@ def near_duplicate_groups(
     has no other. Further columns are ignored, and an empty table gives no rows.
     """
     prints = docs.select(F.col(doc_id).alias("key"), fingerprint(text, shingle_words).alias("fingerprint"))
-    prints = stored(prints, "fingerprints")
-    grouped = lookup(prints, _least_keys(prints, radius), ["fingerprint"])
+    # The task that read a row salts the join back, so that no group of copies meets in one place.
+    prints = stored(prints.withColumn("salt", F.spark_partition_id()), "fingerprints")
+    labels = lookup(prints.select("fingerprint", "salt").distinct(), _least_keys(prints, radius), ["fingerprint"])
+    grouped = prints.join(labels, ["fingerprint", "salt"])
     return grouped.select(F.col("key").alias("doc_id"), "fingerprint", F.col("least_key").alias("component_id"))
 
 
