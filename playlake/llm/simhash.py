@@ -91,7 +91,9 @@ def drop_near_duplicates(
     prints = docs.select(key.alias("key"), fingerprint(text, shingle_words).alias("fingerprint"))
     name, place = free_name(docs, "key"), free_name(docs, "place")
     keepers = _least_keys(stored(prints, "fingerprints"), radius).where("own_key = least_key")
-    distinct = top_per_key(docs.withColumn(name, key), [name], [doc_id], 1, place)
+    # With the very type of the stored keys, the join reuses the shuffle that removes repeated rows.
+    keyed = docs.withColumn(name, key.cast(keepers.schema["least_key"].dataType))
+    distinct = top_per_key(keyed, [name], [doc_id], 1, place)
     return distinct.join(keepers.select(F.col("least_key").alias(name)), name, "left_semi").drop(name, place)
 
 
