@@ -120,7 +120,11 @@ def _seconds(documents: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def _days(documents: DataFrame, key: Sequence[str]) -> DataFrame:
-    last_of_day = daily_records(documents, _last_record_per(lambda record: leading_day(record["date"])))
+    if FILE_PATH in key:
+        last_of_day = daily_records(documents, _last_record_per(lambda record: leading_day(record["date"])))
+    else:
+        # Parsed documents have just been shuffled by this key, so the window costs only a sort.
+        last_of_day = latest(daily_records(documents), [*key, "stat_date"], ["position"])
     return last_of_day.select(*key, "stat_date", *DAILY_MEASURES)
 
 

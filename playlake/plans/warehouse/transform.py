@@ -118,10 +118,17 @@ def transform_loads(
         return rows
 
     with _files_of(lake, files, loads) as data_files, parsed_files(lake, data_files) as batch:
+
+        def load(dataset: str) -> None:
+            run_together(
+                lake.spark,
+                lambda: refine(dataset, batch.newest_documents(dataset), store, OWNER, [FILE_PATH]),
+                lambda: store("bronze", dataset, batch.bronze_rows(dataset)),
+            )
+
         run_together(
             lake.spark,
-            *(partial(refine, name, batch.newest_documents(name), store, OWNER, [FILE_PATH]) for name in DATASETS),
-            *(partial(store, "bronze", name, batch.bronze_rows(name)) for name in DATASETS),
+            *(partial(load, dataset) for dataset in DATASETS),
             lambda: quarantine.replace_within(batch.rejected(), loads, days),
             lambda: store("audit", "missing_datasets", _missing_datasets(batch.files(), loads)),
         )
@@ -147,9 +154,10 @@ def dequeue(lake: Lake, loads: DataFrame) -> None:
 def stored_row_counts(lake: Lake) -> DataFrame:
     """The `row_count` of each `layer` and `dataset`, from a single aggregation."""
     tables = {(layer, dataset): table for dataset in DATASETS for layer, table in layer_tables(lake, dataset).items()}
+    contents = run_together(lake.spark, *(table.read for table in tables.values()))
     rows = [
-        table.read().selectExpr(f"'{layer}' AS layer", f"'{dataset}' AS dataset", "true AS stored")
-        for (layer, dataset), table in tables.items()
+        content.selectExpr(f"'{layer}' AS layer", f"'{dataset}' AS dataset", "true AS stored")
+        for (layer, dataset), content in zip(tables, contents, strict=True)
     ]
     names = lake.spark.sql(f"VALUES {', '.join(map(str, tables))} AS names(layer, dataset)")
     return union_all([names, *rows]).groupBy("layer", "dataset").agg(F.count("stored").alias("row_count"))

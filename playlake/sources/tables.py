@@ -161,7 +161,8 @@ class Table:
         schema = self.schema()
         if not paths:
             return self.spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths).select(*schema.names)
+        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
+        return rows.selectExpr(*(f"`{name}`" for name in schema.names))
 
     def _files_holding(self, scope: DataFrame, days: Days) -> list[str]:
         """The files with a row that matches one of `scope`. Only those columns, of its days, are read."""
