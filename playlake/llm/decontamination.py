@@ -8,6 +8,7 @@ machine word, for all hits at once: some such run of g pieces has fewer than g e
 The benchmark travels to the documents in blocks of bounded size, so the corpus is never shuffled.
 """
 
+import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import chain, islice
@@ -19,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.llm.columns import by_slice, free_name, text_of
-from playlake.llm.ragged import code_points, folded, offsets_of, portions, ranges
+from playlake.llm.folding import Folded, folded_windows
+from playlake.llm.ragged import code_points, offsets_of, portions, ranges
 from playlake.llm.staging import stored
 
 ERROR_RATE = 0.1
@@ -29,6 +31,7 @@ BLOCK_CHARS = 2_000_000
 
 _LEAKS = "array<struct<item_id:bigint,edits:int>>"
 _ARROW_LEAKS = pa.list_(pa.struct([("item_id", pa.int64()), ("edits", pa.int32())]))
+_WORD = re.compile(r"[^\W_]+")
 _HITS_AT_ONCE = 2**15
 _WORD_BITS = 64
 
@@ -94,10 +97,11 @@ class ItemMatcher:
 
     def __init__(self, items: list[Item], error_rate: float):
         ids = defaultdict(set)
-        _, joined, offsets = _fold([item for _, item in items])
-        for number, (item_id, _) in enumerate(items):
-            ids[joined[offsets[number] : offsets[number + 1]].strip(" ")].add(item_id)
+        for item_id, item in items:
+            ids[" ".join(_WORD.findall(item.casefold()))].add(item_id)
         self._items = [(item, int(len(item) * error_rate), list(item_ids)) for item, item_ids in ids.items()]
+        # A search leaves out the first and the last character of a window.
+        self._overlap = max(len(item) + budget for item, budget, _ in self._items) + 2
 
         uses, runs = defaultdict(list), []
         for number, (item, budget, _) in enumerate(self._items):
@@ -120,7 +124,20 @@ class ItemMatcher:
         self._run_masks = np.concatenate([_top_aligned_masks(run) for run in runs])
 
     def search(self, texts: pa.Array) -> pa.Array:
-        codes, joined, offsets = _fold(texts.to_pylist())
+        """For each text the ids of the items that it holds, each with its fewest edits."""
+        fewest: dict[tuple[int, int], int] = {}
+        for window in folded_windows(texts.to_pylist(), str.isalnum, self._overlap):
+            for row, number, edits in self._verified(window):
+                fewest[row, number] = min(edits, fewest.get((row, number), edits))
+        leaks = [[] for _ in range(len(texts))]
+        for (row, number), edits in fewest.items():
+            _, _, item_ids = self._items[number]
+            leaks[row] += [(item_id, edits) for item_id in item_ids]
+        return pa.array(leaks, _ARROW_LEAKS)
+
+    def _verified(self, window: Folded) -> Iterator[tuple[int, int, int]]:
+        """The row, the item's number and the edits of each item that the window holds within its budget."""
+        codes, joined, offsets = window.codes, window.joined(), window.offsets
         starts = defaultdict(set)
         for ends, (item, last, run, last_in_run, run_budget) in self._hits(joined):
             steps = _WORD_BITS + 2 * int(run_budget.max())
@@ -129,15 +146,12 @@ class ItemMatcher:
             for row, number, start in np.column_stack([rows, item[near], (ends - last)[near]]).tolist():
                 starts[row, number].add(start)
 
-        leaks = [[] for _ in range(len(texts))]
         for (row, number), places in starts.items():
-            item, budget, item_ids = self._items[number]
-            windows = _merged((start - budget, start + len(item) + budget) for start in sorted(places))
-            passages = (joined[max(start, offsets[row] + 1) : min(end, offsets[row + 1] - 1)] for start, end in windows)
-            edits = min(fewest_edits(item, passage) for passage in passages)
-            if edits <= budget:
-                leaks[row] += [(item_id, edits) for item_id in item_ids]
-        return pa.array(leaks, _ARROW_LEAKS)
+            item, budget, _ = self._items[number]
+            spans = _merged((start - budget, start + len(item) + budget) for start in sorted(places))
+            passages = (joined[max(start, offsets[row] + 1) : min(end, offsets[row + 1] - 1)] for start, end in spans)
+            if (edits := min(fewest_edits(item, passage) for passage in passages)) <= budget:
+                yield row, number, edits
 
     def _hits(self, joined: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The last position of each hit with the columns of its use, a bounded number at a time."""
@@ -180,11 +194,6 @@ def fewest_edits(pattern: str, text: str) -> int:
     return fewest
 
 
-def _fold(texts: list[str]) -> tuple[np.ndarray, str, np.ndarray]:
-    codes, offsets = folded(texts, str.isalnum)
-    return codes, codes.tobytes().decode("utf-32-le"), offsets
-
-
 def _top_aligned_masks(run: str) -> np.ndarray:
     """Where each character class occurs in `run`, which ends at the top bit. The unused low bits match anything."""
     unused = _WORD_BITS - len(run)
@@ -193,10 +202,10 @@ def _top_aligned_masks(run: str) -> np.ndarray:
     return masks
 
 
-def _merged(windows: Iterable[tuple[int, int]]) -> list[list[int]]:
-    """Sorted windows of equal length, with overlapping ones joined."""
+def _merged(spans: Iterable[tuple[int, int]]) -> list[list[int]]:
+    """Sorted spans of equal length, with overlapping ones joined."""
     merged: list[list[int]] = []
-    for start, end in windows:
+    for start, end in spans:
         if merged and start <= merged[-1][1]:
             merged[-1][1] = end
         else:

@@ -10,15 +10,17 @@ Document frequencies and usual distances come from all labelled texts. Only the
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
-from functools import partial
+from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlake.llm.columns import by_slice, free_name, slices, text_of, with_fields
-from playlake.llm.ragged import flat_values, folded, sums
+from playlake.llm.folding import Folded, folded_windows
+from playlake.llm.ragged import flat_values, ranges, sums
 from playlake.operators.dedupe import top_per_key
 
 UNDETERMINED = "und"
@@ -28,6 +30,7 @@ MAX_CENTROIDS = 1024
 
 _FEATURE_BITS = 15
 _FEATURES = 2**_FEATURE_BITS
+_NO_ROW = 2**32 - 1
 _LONGEST_GRAM = 3
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _ITERATIONS = 10
@@ -35,6 +38,14 @@ _SLICE_BYTES = 2**18
 _PREDICTION = "lang_pred string, score double, rejected boolean"
 
 
+class _Tally(NamedTuple):
+    """Sorted `keys`, each a text's number above a feature, with their `counts`, and the `lengths` of the texts."""
+
+    keys: np.ndarray
+    counts: np.ndarray
+    lengths: np.ndarray
+
+
 @dataclass(frozen=True)
 class Vectors:
     """Sparse rows: the `features` and `weights` of row `i` lie between `offsets[i]` and `offsets[i + 1]`."""
@@ -132,23 +143,40 @@ def drop_rejected(docs: DataFrame, model: LanguageModel, tolerance: float = 0.5,
     return docs.withColumn(name, _prediction(model, tolerance, text)).where(~F.col(name)["rejected"]).drop(name)
 
 
-def _prediction(model: LanguageModel, tolerance: float, text: str):
+def _prediction(model: LanguageModel, tolerance: float, text: str) -> Column:
     return by_slice(partial(model.predict, tolerance=tolerance), _PREDICTION, text_of(text), limit=_SLICE_BYTES)
 
 
 def _gram_counts(texts: list[str]) -> tuple[Vectors, np.ndarray]:
     """How often each hashed n-gram of letters and spaces occurs in each text, and the texts' lengths in those."""
-    codes, offsets = folded(texts, lambda character: unicodedata.category(character)[0] in "LM")
-    row_keys = np.arange(len(texts) + 1, dtype=np.uint32) << _FEATURE_BITS
-    rows = np.repeat(row_keys[:-1], np.diff(offsets))
+    windows = folded_windows(texts, lambda character: unicodedata.category(character)[0] in "LM", _LONGEST_GRAM - 1)
+    keys, counts, lengths = reduce(_added, map(_tally, windows))
+    features = (keys & (_FEATURES - 1)).astype(np.int64)
+    return Vectors(features, counts, np.searchsorted(keys, _row_keys(len(texts) + 1))), lengths
+
+
+def _row_keys(count: int) -> np.ndarray:
+    return np.arange(count, dtype=np.uint32) << _FEATURE_BITS
+
+
+def _tally(window: Folded) -> _Tally:
+    """The n-grams that end in the part of a window that is new."""
+    codes, offsets, repeated = window
+    rows = np.repeat(_row_keys(len(repeated)), np.diff(offsets))
+    new_rows = rows.copy()
+    new_rows[ranges(offsets[:-1], repeated)] = _NO_ROW
     hashes, keys = np.zeros(len(codes) + 1, np.uint32), []
     for reach in range(_LONGEST_GRAM):
         hashes = (hashes[:-1] + codes[reach:]) * _MULTIPLIER
         first = rows[: len(hashes)]
-        keys.append((first | hashes >> (32 - _FEATURE_BITS))[first == rows[reach:]])
-    keys, counts = np.unique(np.concatenate(keys), return_counts=True)
-    features = (keys & (_FEATURES - 1)).astype(np.int64)
-    return Vectors(features, counts, np.searchsorted(keys, row_keys)), np.diff(offsets)
+        keys.append((first | hashes >> (32 - _FEATURE_BITS))[first == new_rows[reach:]])
+    return _Tally(*np.unique(np.concatenate(keys), return_counts=True), np.diff(offsets) - repeated)
+
+
+def _added(one: _Tally, other: _Tally) -> _Tally:
+    keys, places = np.unique(np.concatenate([one.keys, other.keys]), return_inverse=True)
+    counts = np.bincount(places, np.concatenate([one.counts, other.counts])).astype(np.int64)
+    return _Tally(keys, counts, one.lengths + other.lengths)
 
 
 def _inverse_frequencies(labelled: DataFrame) -> np.ndarray:

@@ -1,11 +1,12 @@
 """Many sequences in one flat array. Sequence `i` lies between `offsets[i]` and `offsets[i + 1]`."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 
-SPACE = ord(" ")
+# How many characters, bytes or pre-tokens of one long text are worked on at once.
+WINDOW = 2**18
 
 
 def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
@@ -59,21 +60,3 @@ def flat_values(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), np.uint32)
-
-
-def folded(texts: Sequence[str], keep: Callable[[str], bool]) -> tuple[np.ndarray, np.ndarray]:
-    """The case-folded texts as code points and offsets, each with a space at both ends.
-
-    Every run of characters that `keep` refuses becomes one space.
-    """
-    padded = [f" {text.casefold()} " for text in texts]
-    offsets = offsets_of([len(text) for text in padded])
-    codes = code_points("".join(padded))
-    present = np.flatnonzero(np.bincount(codes))
-    table = np.zeros(present.max(initial=0) + 1, np.uint32)
-    table[present] = [code if keep(chr(code)) else SPACE for code in present.tolist()]
-    codes = table.take(codes)
-    kept = codes != SPACE
-    kept[1:] |= kept[:-1].copy()
-    kept[offsets[:-1]] = True
-    return codes[kept], offsets_of(sums(kept, offsets, np.int64))

@@ -6,7 +6,7 @@ import re
 import pyarrow as pa
 import pytest
 
-from playlake.llm import queries
+from playlake.llm import folding, queries
 from playlake.llm.decontamination import ItemMatcher, drop_contaminated, with_leaks
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, sample_rows, sample_texts, with_clutter
 
@@ -35,8 +35,10 @@ def benchmark(spark, *items):
     return spark.createDataFrame(list(items), "item_id bigint, text string")
 
 
+@pytest.mark.parametrize("window", [folding.WINDOW, 23])
 @pytest.mark.parametrize("error_rate", [0, 0.01, 0.1, 0.3])
-def test_matches_are_those_of_the_full_table(error_rate):
+def test_matches_are_those_of_the_full_table(monkeypatch, error_rate, window):
+    monkeypatch.setattr(folding, "WINDOW", window)
     draw = random.Random(1)
     items = [prose(seed, words, "abcé") for seed, words in enumerate([1, 2, 5, 12, 25, 40])]
     texts = [
