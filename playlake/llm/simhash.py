@@ -9,6 +9,7 @@ bits that its mask left free, which halves them, until it is small. Small bucket
 on a spanning forest instead of all pairs.
 """
 
+import re
 from collections.abc import Iterator
 from functools import partial
 
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlake.llm.columns import by_slice, free_name, slices, text_of
-from playlake.llm.ragged import flat_values
+from playlake.llm.ragged import WINDOW, flat_values
 from playlake.llm.staging import stored
 from playlake.operators.components import connected_components
 from playlake.operators.dedupe import top_per_key
@@ -32,6 +33,8 @@ RADIUS = 3
 BUCKET_LIMIT = 1024
 
 _BITS = 64
+_SEED = 42
+_WORD_END = re.compile(rb"\s|\Z")
 
 
 def fingerprint(text: str = "text", shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -42,15 +45,9 @@ def fingerprint(text: str = "text", shingle_words: int = SHINGLE_WORDS) -> Colum
     null, has fingerprint 0.
     """
 
-    def of_text(content: bytes) -> bytes:
-        words = content.lower().split()
-        shingles = zip(*(words[shift:] for shift in range(min(shingle_words, len(words)))), strict=False)
-        hashes = np.array([xxhash.xxh64_intdigest(b" ".join(shingle), 42) for shingle in shingles], np.uint64)
-        votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, _BITS).sum(axis=0, dtype=np.uint32)
-        return np.packbits(votes > len(hashes) // 2).tobytes()
-
     def of_texts(texts: pa.Array) -> pa.Array:
-        return pa.array(np.frombuffer(b"".join(map(of_text, texts.to_pylist())), np.int64))
+        prints = (_fingerprint_bytes(content, shingle_words) for content in texts.to_pylist())
+        return pa.array(np.frombuffer(b"".join(prints), np.int64))
 
     return by_slice(of_texts, "bigint", text_of(text).cast("binary"))
 
@@ -132,6 +129,21 @@ def spanning_links(fingerprints: DataFrame, radius: int = RADIUS, bucket_limit:
         masked = large.join(finer, "mask").select("fingerprint", F.col("finer").alias("mask")).distinct()
 
 
+def _fingerprint_bytes(content: bytes, shingle_words: int) -> bytes:
+    """One text's fingerprint. The votes are taken window by window, and the last words of each lead the next."""
+    votes, voters, words, start = 0, 0, [], 0
+    while start < len(content):
+        end = _WORD_END.search(content, min(start + WINDOW, len(content))).start()
+        words = words[max(len(words) - shingle_words + 1, 0) :] + content[start:end].lower().split()
+        shingles = zip(*(words[shift:] for shift in range(shingle_words)), strict=False)
+        hashes = np.array([xxhash.xxh64_intdigest(shingle, _SEED) for shingle in map(b" ".join, shingles)], np.uint64)
+        votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, _BITS).sum(axis=0, dtype=np.uint32)
+        voters, start = voters + len(hashes), end
+    if voters:
+        return np.packbits(votes > voters // 2).tobytes()
+    return np.uint64(xxhash.xxh64_intdigest(b" ".join(words), _SEED) if words else 0).tobytes()
+
+
 def _least_keys(prints: DataFrame, radius: int) -> DataFrame:
     """For each distinct fingerprint, its own least `key` and the `least_key` of its component."""
     distinct = stored(prints.groupBy("fingerprint").agg(F.min("key").alias("key")), "distinct_fingerprints")

@@ -10,6 +10,7 @@ import pytest
 import xxhash
 
 from playlake.llm import queries
+from playlake.llm.ragged import WINDOW
 from playlake.llm.simhash import covering_masks, drop_near_duplicates, near_duplicate_groups, spanning_links
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_texts, with_clutter
 
@@ -58,6 +59,13 @@ def test_odd_texts(spark):
     assert sorted((key, value % 2**64, least) for key, value, least in rows) == brute_force(ODD_TEXTS)
 
 
+def test_shingles_reach_across_windows(spark):
+    gap = " " * WINDOW
+    texts = [prose(1, 120_000), gap.join("abcdef"), gap.join("ab"), f"{'X' * WINDOW * 2} y\x0bz w", gap * 2]
+    rows = near_duplicate_groups(documents(spark, texts)).collect()
+    assert sorted((key, value % 2**64, least) for key, value, least in rows) == brute_force(texts)
+
+
 def test_one_row_of_each_group_stays(spark):
     long, other = prose(1, 3000), prose(2, 50)
     texts, ids = [long + " end", long, long, long.upper(), other, other, None, ""], [7, 3, 3, None, None, None, 3, 9]
