@@ -6,23 +6,21 @@ column and all finished rows. Nothing is shuffled.
 """
 
 import base64
-from itertools import chain, pairwise
+from collections.abc import Sequence
+from itertools import chain, pairwise, zip_longest
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.llm.columns import SLICE_BYTES, by_slice, text_of, with_fields
 from playlake.llm.merges import MAX_ROUNDS, PairTable
+from playlake.llm.pre_tokens import SPLIT_PATTERN, Splitter
 from playlake.llm.ragged import flat_bytes, offsets_of, ranges, sums
 
-# The split pattern of GPT-2 and of the vocabularies that follow it.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 _BUCKET_EDGES = (0, 4, 6, 8, 10, 12, 16, 24, 32, 64, MAX_ROUNDS)
 
 
@@ -37,7 +35,7 @@ class ByteVocabulary:
         self._tokens = pa.array([by_rank.get(rank) for rank in range(self._pad + 1)], pa.binary())
         self._by_byte = np.array([ranks[bytes([value])] for value in range(256)], np.int32)
         self._pairs = PairTable(ranks, ranks, self._pad)
-        self._pattern = regex.compile(pattern)
+        self._splitter = Splitter(pattern)
 
     @classmethod
     def read(cls, path: str | Path, pattern: str = SPLIT_PATTERN) -> "ByteVocabulary":
@@ -47,13 +45,10 @@ class ByteVocabulary:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The token ids of each text."""
-        matches = [self._pattern.findall(text) for text in texts.to_pylist()]
-        pre_tokens = pa.array(list(chain.from_iterable(matches)), pa.string()).cast(pa.binary()).dictionary_encode()
-        ids, offsets = self._encode_distinct(pre_tokens.dictionary)
-        chosen = pre_tokens.indices.to_numpy()
-        lengths = np.diff(offsets).take(chosen)
-        text_offsets = offsets_of(lengths)[offsets_of([len(found) for found in matches])]
-        return pa.ListArray.from_arrays(text_offsets, ids.take(ranges(offsets.take(chosen), lengths)))
+        windows = [self._encode_matches(some) for some in zip_longest(*self._splitter.split(texts), fillvalue=[])]
+        by_text = np.arange(len(windows) * len(texts)).reshape(len(windows), len(texts)).T.ravel()
+        stretches = pa.concat_arrays(windows).take(by_text)
+        return pa.ListArray.from_arrays(stretches.offsets.to_numpy()[:: len(windows)], stretches.values)
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """The bytes of each list of ids; null if the list is null or holds anything but a token's id."""
@@ -66,6 +61,15 @@ class ByteVocabulary:
         ids = self.encode(texts)
         return pa.StructArray.from_arrays([ids, self.decode(ids)], ["token_ids", "decoded"])
 
+    def _encode_matches(self, matches: Sequence[list[str]]) -> pa.Array:
+        """The token ids of each list of pre-tokens."""
+        pre_tokens = pa.array(list(chain.from_iterable(matches)), pa.string()).cast(pa.binary()).dictionary_encode()
+        ids, offsets = self._encode_distinct(pre_tokens.dictionary)
+        chosen = pre_tokens.indices.to_numpy()
+        lengths = np.diff(offsets).take(chosen)
+        text_offsets = offsets_of(lengths)[offsets_of([len(found) for found in matches])]
+        return pa.ListArray.from_arrays(text_offsets, ids.take(ranges(offsets.take(chosen), lengths)))
+
     def _encode_distinct(self, pre_tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each pre-token's ids, with their offsets. They first overwrite its bytes, followed by padding."""
         data, offsets = flat_bytes(pre_tokens)
@@ -119,7 +123,7 @@ def encode(docs: DataFrame, vocabulary: ByteVocabulary, text: str = "text") -> D
 
     Null and empty texts have no ids, and of equal pairs the leftmost merges first. Every row, repeated or not, keeps
     its other columns; one named `token_ids` is replaced. What counts as a letter or number in the split pattern follows
-    the Unicode version of the `regex` module.
+    the Unicode version of the installed tiktoken.
     """
     return docs.withColumn("token_ids", by_slice(vocabulary.encode, "array<int>", text_of(text), limit=2 * SLICE_BYTES))
 

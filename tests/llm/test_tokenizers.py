@@ -11,12 +11,14 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
 from playlake.llm import queries
-from playlake.llm.byte_bpe import SPLIT_PATTERN, ByteVocabulary, decode, encode
+from playlake.llm.byte_bpe import ByteVocabulary, decode, encode
 from playlake.llm.inputs import BYTE_RANKS, PIECE_MODEL, vocabulary_path
+from playlake.llm.pre_tokens import SPLIT_PATTERN
+from playlake.llm.ragged import WINDOW
 from playlake.llm.token_counts import PieceCounter, with_token_counts
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, sample_texts, with_clutter
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, sample_texts, with_clutter
 
-TEXTS = st.lists(st.text(" aent'h=\n1é語", max_size=300) | st.text(st.characters(max_codepoint=0x7FF)), min_size=1)
+TEXTS = st.lists(st.text(" aent'h=\n1é語", max_size=300) | st.text(), min_size=1)
 
 
 @pytest.fixture(scope="module")
@@ -72,6 +74,20 @@ def test_any_texts_encode_as_tiktoken_does(vocabulary, library_encode, texts):
     assert vocabulary.encode(pa.array(texts)).to_pylist() == [library_encode(text) for text in texts]
 
 
+def test_every_character_is_classed_as_tiktoken_does(vocabulary, library_encode):
+    # A contraction is a token of its own after a letter or number, but loses its apostrophe to anything else.
+    probes = [f"{chr(code)}'s" for code in range(0x40000) if not 0xD800 <= code < 0xE000]
+    texts = [" ".join(probes[start : start + 256]) for start in range(0, len(probes), 256)]
+    encoded = vocabulary.encode(pa.array(texts)).to_pylist()
+    assert [text[0] for text, ids in zip(texts, encoded, strict=True) if ids != library_encode(text)] == []
+
+
+def test_texts_of_several_windows_encode_as_tiktoken_does(vocabulary, library_encode):
+    texts = ["before", prose(1, 3000) * 200, "", " a" * WINDOW, "after"]
+    encoded = vocabulary.encode(pa.array(texts)).to_pylist()
+    assert all(ids == library_encode(text) for text, ids in zip(texts, encoded, strict=True))
+
+
 def test_a_token_that_no_merge_reaches_is_still_used_for_a_whole_match():
     vocabulary = ByteVocabulary({bytes([value]): value for value in range(256)} | {b"abc": 256})
     assert vocabulary.encode(pa.array(["abc", "abcd"])).to_pylist() == [[256], list(b"abcd")]
