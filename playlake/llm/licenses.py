@@ -9,6 +9,7 @@ Blocks come in a few sizes and overlap by half, so each statement lies whole in
 
 import re
 from collections.abc import Iterator, Sequence
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -28,6 +29,7 @@ WINNING_SHARE = 0.4
 
 _WORD = re.compile(r"[^\W_]+")
 _SMALLEST_STEP = 16
+_STEPS_AT_ONCE = 64
 
 # Something to compress in every block; without it a small saving is lost when zstandard stores the block raw.
 _PADDING = bytes(64)
@@ -133,14 +135,14 @@ class _Scanner:
             self._by_step.setdefault(step, []).append(dictionary)
 
     def findings(self, text: str) -> list[Finding]:
-        places = [match.span() for match in _WORD.finditer(text)]
-        words = [text[start:end].lower() for start, end in places]
-        cued = [number for number, word in enumerate(words) if word.startswith(self._cues)]
-        confirmed = []
-        for step, dictionaries in self._by_step.items():
-            for first in {max(number // step - back, 0) * step for number in cued for back in (0, 1)}:
-                block = slice(first, first + 2 * step)
-                confirmed += self._confirmed(words[block], places[block], dictionaries)
+        """The statements in `text`. Its words come a stride at a time, with those that its last blocks reach into."""
+        widest = max(self._by_step, default=_SMALLEST_STEP)
+        stride, upcoming = widest * _STEPS_AT_ONCE, (match.span() for match in _WORD.finditer(text))
+        places, confirmed = list(islice(upcoming, widest)), []
+        while places:
+            places += islice(upcoming, stride)
+            confirmed += self._scan(text, places, stride)
+            places = places[stride:]
 
         standing, claimed = [], np.zeros(len(text), bool)
         for _, finding in sorted(confirmed, key=lambda pair: (-pair[0], -pair[1].saved_bytes, pair[1])):
@@ -149,6 +151,16 @@ class _Scanner:
                 standing.append(finding)
         return sorted(standing, key=lambda finding: finding.start)
 
+    def _scan(self, text: str, places: list[tuple[int, int]], stride: int) -> Iterator[tuple[int, Finding]]:
+        """What is confirmed in the blocks that hold a cue and begin within the first `stride` words at `places`."""
+        words = [text[start:end].lower() for start, end in places]
+        cued = [number for number, word in enumerate(words) if word.startswith(self._cues)]
+        for step, dictionaries in self._by_step.items():
+            for first in {max(number // step - back, 0) * step for number in cued for back in (0, 1)}:
+                if first < stride:
+                    block = slice(first, first + 2 * step)
+                    yield from self._confirmed(words[block], places[block], dictionaries)
+
     def _winners(self, words: list[str], dictionaries: list[_Dictionary]) -> list[tuple[int, _Dictionary]]:
         block = _block_bytes(words)
         plain_size = len(self._plain.compress(block))
