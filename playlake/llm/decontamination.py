@@ -5,7 +5,8 @@ exactly. An Aho-Corasick automaton finds the pieces, and Myers' bit-parallel alg
 (Navarro and Baeza-Yates' hierarchical verification). The first takes the few pieces around the hit that fit one
 machine word, for all hits at once: some such run of g pieces has fewer than g edits. The second takes the whole item.
 
-The benchmark travels to the documents in blocks of bounded size, so the corpus is never shuffled.
+The benchmark travels to the documents in blocks of bounded size. With a single block nothing is shuffled. Each further
+one scans the texts again and stores only its leaks, which are joined back once, by the digest of the text.
 """
 
 import re
@@ -16,13 +17,14 @@ from itertools import chain, islice
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlake.llm.columns import by_slice, free_name, text_of
 from playlake.llm.folding import Folded, folded_windows
 from playlake.llm.ragged import code_points, offsets_of, portions, ranges
 from playlake.llm.staging import stored
+from playlake.operators.joins import lookup, union_all
 
 ERROR_RATE = 0.1
 
@@ -61,13 +63,18 @@ def with_leaks(
     """
     if not 0 <= error_rate < 1:
         raise ValueError("The error rate must be at least 0 and below 1")
-    docs = docs.withColumn(name, F.array().cast(_LEAKS))
-    for number, block in enumerate(_blocks(benchmark, block_chars)):
-        found = by_slice(ItemMatcher(block, error_rate).search, _LEAKS, text_of(text))
-        # A pass of its own for each further block, or one task would hold them all.
-        docs = stored(docs, "searched") if number else docs
-        docs = docs.withColumn(name, F.sort_array(F.array_union(name, found)))
-    return docs
+    blocks = _blocks(benchmark, block_chars)
+    searches = (by_slice(ItemMatcher(block, error_rate).search, _LEAKS, text_of(text)) for block in blocks)
+    no_leaks = F.array().cast(_LEAKS)
+    first = next(searches, no_leaks)
+    further = [_stored_leaks(docs, search, text) for search in searches]
+    if not further:
+        return docs.withColumn(name, F.sort_array(F.array_distinct(first)))
+
+    digest, found = free_name(docs, f"{name}_digest"), free_name(docs, f"{name}_found")
+    by_text = union_all(further).groupBy(F.col("digest").alias(digest)).agg(F.collect_set("leak").alias(found))
+    joined = lookup(docs.withColumn(digest, _digest(text)), stored(by_text, "leaks_by_text"), [digest])
+    return joined.withColumn(name, F.sort_array(F.array_union(first, F.coalesce(found, no_leaks)))).drop(digest, found)
 
 
 def drop_contaminated(
@@ -78,6 +85,16 @@ def drop_contaminated(
     return with_leaks(docs, benchmark, error_rate, text, name).where(F.size(name) == 0).drop(name)
 
 
+def _digest(text: str) -> Column:
+    return F.unhex(F.sha2(text_of(text), 256))
+
+
+def _stored_leaks(docs: DataFrame, search: Column, text: str) -> DataFrame:
+    """Each `leak` that `search` finds, with its text's `digest`. In a pass of its own, so no task holds two blocks."""
+    searched = docs.select(text_of(text).alias("text"), search.alias("leaks")).where(F.size("leaks") > 0)
+    return stored(searched.select(_digest("text").alias("digest"), F.explode("leaks").alias("leak")), "leaks")
+
+
 def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[Item]]:
     """The items, streamed into lists of at most `block_chars` characters or of a single longer item."""
     block, size = [], 0

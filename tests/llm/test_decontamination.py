@@ -8,6 +8,7 @@ import pytest
 
 from playlake.llm import folding, queries
 from playlake.llm.decontamination import ItemMatcher, drop_contaminated, with_leaks
+from tests.event_log import logged_events, rows_written
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, sample_rows, sample_texts, with_clutter
 
 
@@ -67,6 +68,15 @@ def test_odd_rows_and_blocks(spark, block_chars):
     assert leaks == [*[[]] * len(ODD_TEXTS), [(2, 0), (3, 0)], [], [], [(None, 0), (1, 0), (2, 0), (3, 0)]]
 
 
+def test_further_blocks_store_their_leaks_and_not_the_corpus(spark):
+    items = [prose(seed, 20) for seed in range(4)]
+    docs = documents(spark, [*items, *(prose(seed, 20) for seed in range(4, 500))])
+    with logged_events(spark) as events:
+        leaks = by_id(with_leaks(docs, benchmark(spark, *enumerate(items)), block_chars=1), "leaks")
+    assert leaks == [[(number, 0)] for number in range(4)] + [[]] * 496
+    assert rows_written(events) == 6
+
+
 def test_dropping_keeps_the_other_rows_unchanged(spark):
     docs = with_clutter(documents(spark, [prose(1, 30), None, prose(2, 30)]), "leaks")
     assert sorted(drop_contaminated(docs, benchmark(spark, (1, prose(1, 20)))).collect()) == sorted(docs.collect())[1:]
