@@ -1,14 +1,18 @@
 """Intermediate tables in the cluster's shared folder, where they survive the loss of any executor."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playlake.session import scratch_folder
+from playlake.session import shared_folder
+from playlake.sources.storage import OwnFolder
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_open_scope: ContextVar[ExitStack | None] = ContextVar("open_scope", default=None)
+
 
 @contextmanager
 def shuffles_released(spark: SparkSession) -> Iterator[None]:
@@ -21,10 +25,48 @@ def shuffles_released(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_RELEASE_SHUFFLES, before)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the intermediate tables that operators write within the block when it ends, also on an error.
+
+    An operator's result reads those tables lazily, so it must be written or collected within the block.
+    """
+    with ExitStack() as folders:
+        folders.callback(_open_scope.reset, _open_scope.set(folders))
+        yield
+
+
+def working_folder(spark: SparkSession, purpose: str) -> str:
+    """The path of a new folder in the shared one. It goes with the innermost `scratch_scope`, and stays without one."""
+    folder = OwnFolder(spark, shared_folder(spark))
+    if scope := _open_scope.get():
+        scope.enter_context(folder)
+    return f"{folder.path}/{purpose}"
+
+
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """`rows`, written as Parquet and read back. Unlike a checkpoint, the result has a known size and prunes columns."""
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, purpose)
-    with shuffles_released(spark):
+    return _written(rows, working_folder(rows.sparkSession, purpose))
+
+
+def through_stages(rows: DataFrame, stages: Iterable[tuple[str, Callable[[DataFrame], DataFrame]]]) -> DataFrame:
+    """Apply the named `stages` in turn, each to the stored result of the one before.
+
+    Once a stage's result is written, its intermediate tables and its predecessor's result are removed. So the shared
+    folder holds two copies of the corpus at most, and in the end only the last result.
+    """
+    spark, previous = rows.sparkSession, None
+    for name, stage in stages:
+        result = OwnFolder(spark, shared_folder(spark))
+        with scratch_scope():
+            rows = _written(stage(rows), f"{result.path}/{name}")
+        if previous:
+            previous.remove()
+        previous = result
+    return rows
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    with shuffles_released(rows.sparkSession):
         rows.write.parquet(folder, compression="zstd")
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

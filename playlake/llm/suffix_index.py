@@ -28,11 +28,10 @@ from pyspark.sql import functions as F
 
 from playlake.llm.ragged import binary_array, flat_bytes, offsets_of, ranges
 from playlake.llm.repeats import repeated_spans, without_spans
-from playlake.llm.staging import shuffles_released
+from playlake.llm.staging import shuffles_released, working_folder
 from playlake.operators.dedupe import top_per_key
 from playlake.operators.joins import lookup
 from playlake.operators.partitioning import cluster_width
-from playlake.session import scratch_folder
 from playlake.sources.storage import OwnFolder, Storage
 
 MIN_LENGTH = 100
@@ -200,7 +199,7 @@ def remove_repeats(
     Further columns are ignored, and an empty table gives no rows.
     """
     spark, texts = docs.sparkSession, _as_texts(docs, doc_id, text)
-    index = SuffixIndex(spark, scratch_folder(spark, "suffix_index"), min_length)
+    index = SuffixIndex(spark, working_folder(spark, "suffix_index"), min_length)
     quantiles = texts.approxQuantile("doc_id", [number / batches for number in range(batches)], 0.01)
     for low, high in pairwise([None, *sorted(set(quantiles[1:])), None]):
         batch = texts if low is None else texts.where(F.col("doc_id") >= F.lit(low).cast("bigint"))
