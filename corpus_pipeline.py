@@ -6,6 +6,7 @@ what becomes of null, empty and repeated rows.
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from playlake.llm.inputs import BYTE_RANKS, read_table, vocabulary_path
 from playlake.llm.language import drop_rejected, fit_languages
 from playlake.llm.pii import fit_span_model, redact
 from playlake.llm.simhash import drop_near_duplicates
-from playlake.llm.staging import stored
+from playlake.llm.staging import through_stages
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,11 +61,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the folder's `documents` through all stages. Each result is stored as Parquet in the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
-    return docs
+    """Take the folder's `documents` through all stages. Each result is stored as Parquet until the next one is."""
+    stages = [(name, partial(stage, spark, sf_dir=sf_dir)) for name, stage in STAGES]
+    return through_stages(read_table(spark, sf_dir, "documents"), stages)
 
 
 def main() -> None:
