@@ -21,7 +21,7 @@ from playlake.session import build_session
 from playlake.sources.catalog import count_rows
 from playlake.sources.inputs import read_captured, read_datasets
 from playlake.sources.lake import Lake
-from playlake.streaming.files import log_arrivals, start_bronze_from_log
+from playlake.streaming.files import log_arrivals, log_arrivals_during, start_bronze_from_log
 
 # A job takes the lake and the parsed arguments, and returns a summary to show.
 Job = Callable[[Lake, argparse.Namespace], DataFrame]
@@ -91,7 +91,10 @@ def _load(lake: Lake, args: argparse.Namespace) -> DataFrame:
 def _stream(lake: Lake, args: argparse.Namespace) -> DataFrame:
     """Stream the raw files into bronze as they arrive."""
     log_arrivals(lake, args.since)
-    start_bronze_from_log(lake, args.every).awaitTermination()
+    stream = start_bronze_from_log(lake, args.every)
+    if args.relist:
+        log_arrivals_during(lake, stream, args.relist, args.since)
+    stream.awaitTermination()
     bronze = {dataset: lake.table("bronze", dataset) for dataset in DATASETS}
     nothing = lake.spark.range(0)
     return count_rows({name: table.read() if table.exists() else nothing for name, table in bronze.items()}, "dataset")
@@ -180,6 +183,7 @@ def _parser() -> argparse.ArgumentParser:
 
     streaming = add("stream", _stream)
     streaming.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
+    streaming.add_argument("--relist", type=float, metavar="SECONDS", help="look for other tools' files this often")
     streaming.add_argument("--since", default="", metavar="yyyy-MM-dd", help="list unlogged files from this date on")
     add("archive", _archive).add_argument("--dates", nargs="+", metavar="yyyy-MM-dd", help="only these load dates")
     add("audit", _audit)

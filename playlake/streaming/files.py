@@ -52,6 +52,15 @@ def start_bronze_from_log(lake: Lake, every: str | None = None) -> StreamingQuer
     return start_stream(lake, "bronze_from_log", arrivals, store, every)
 
 
+def log_arrivals_during(lake: Lake, stream: StreamingQuery, pause_seconds: float, since: str = "") -> None:
+    """Repeat `log_arrivals` after each pause until `stream` ends, so that it also gets other tools' later files.
+
+    The log takes one writer at a time, so this is for raw zones that no ingestion of this lake fills meanwhile.
+    """
+    while not stream.awaitTermination(pause_seconds):
+        log_arrivals(lake, since)
+
+
 def start_bronze(lake: Lake, files: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep each document of a stream of `files` in its dataset's bronze table, once; quarantine other data files."""
     known = data_files(files).where(F.col("dataset").isin(*DATASETS))

@@ -1,6 +1,8 @@
 """The command line, from captured answers to the dashboard's downloads."""
 
 import re
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -98,6 +100,30 @@ def test_landed_files_can_be_streamed_and_archived(spark, small_data, lake):
     assert archive_table(lake).read().count() == landed
 
 
+def test_a_running_stream_finds_the_files_that_another_tool_lands(spark, lake):
+    bronze = lake.table("bronze", STATS)
+
+    def wait_for_rows(count: int) -> None:
+        deadline = time.monotonic() + 120
+        while not bronze.exists() or bronze.read().count() < count:
+            assert time.monotonic() < deadline and not command.done()
+            time.sleep(0.2)
+
+    land(lake, [raw_file(STATS, 1, "early", {})])
+    with ThreadPoolExecutor(1) as pool:
+        command = pool.submit(main, ["stream", "--lake", lake.root, "--every", "1 second", "--relist", "1"], spark)
+        try:
+            wait_for_rows(1)
+            land(lake, [raw_file(STATS, 1, "late", {})])
+            wait_for_rows(2)
+            spark.streams.active[0].processAllAvailable()
+        finally:
+            for stream in spark.streams.active:
+                stream.stop()
+    command.result()
+    assert rows_of(bronze.read(), "media_id") == [("early",), ("late",)]
+
+
 def test_parsed_documents_can_be_loaded_and_published(spark, small_data, lake):
     main(["load", "--data", small_data, "--lake", lake.root], spark)
     main(["publish", "--database", "parsed", "--lake", lake.root], spark)
