@@ -14,8 +14,8 @@ from playlake.llm.ragged import WINDOW
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # The classes that grow with each Unicode version, each with one of its oldest members, and a character in none of them.
-_CLASS_MEMBERS = {r"\p{L}": "一", r"\p{M}": "́", r"\p{N}": "²"}
-_IN_NO_CLASS = ""
+_CLASS_MEMBERS = {r"\p{L}": chr(0x4E00), r"\p{M}": chr(0x0301), r"\p{N}": chr(0x00B2)}
+_IN_NO_CLASS = chr(0xE000)
 
 # The planes in which Unicode adds to those classes, less the surrogates.
 _GROWING_RANGES = (range(0xD800), range(0xE000, 0x40000))
