@@ -49,5 +49,13 @@ def rows_written(events: list[dict]) -> int:
     return sum(task["Output Metrics"]["Records Written"] for task in task_metrics(events))
 
 
+def bytes_shuffled(events: list[dict]) -> int:
+    return sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in task_metrics(events))
+
+
+def bytes_written(events: list[dict]) -> int:
+    return sum(task["Output Metrics"]["Bytes Written"] for task in task_metrics(events))
+
+
 def job_count(events: list[dict]) -> int:
     return sum(event["Event"] == "SparkListenerJobStart" for event in events)
