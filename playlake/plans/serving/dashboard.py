@@ -1,7 +1,7 @@
 """The dashboard's filters and the data behind each of its panels."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
 
@@ -15,7 +15,7 @@ from playlake.operators.ordering import with_position
 from playlake.plans.serving import marts
 from playlake.plans.serving.marts import CURVE_MART, DAILY_MART, INVENTORY_MART, MAIN_MART, Mart
 from playlake.plans.warehouse.entities import curve_seconds
-from playlake.session import run_together
+from playlake.session import materialize, run_together
 from playlake.sources.catalog import count_rows
 from playlake.sources.lake import Lake
 from playlake.sources.tables import Table
@@ -132,6 +132,9 @@ def selected_marts(lake: Lake, database: str, selection: Selection) -> dict[Mart
     """The four marts' views under `selection`. The inventory is never filtered."""
     views = marts.publish_marts(lake, database)
     offered = selection.within(views[MAIN_MART])
+    if selection.titles is None:
+        # Two marts are filtered by these titles, and would each repeat the main mart's join for them.
+        offered = replace(offered, titles=materialize(offered.titles.distinct()))
     selections = {MAIN_MART: selection, CURVE_MART: offered, DAILY_MART: offered}
     return {mart: selections[mart].apply(view) if mart in selections else view for mart, view in views.items()}
 

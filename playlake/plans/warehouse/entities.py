@@ -136,7 +136,7 @@ def _listed_media(listings: DataFrame, key: Sequence[str]) -> DataFrame:
     if FILE_PATH in key:
         newest = inventory_records(listings, _last_record_per(lambda record: record["hashed_id"]))
     else:
-        newest = latest(inventory_records(listings), key, INVENTORY_RECORD_ORDER)
+        newest = latest(snapshot_rows(INVENTORY, listings), key, INVENTORY_RECORD_ORDER)
     return newest.select(*key, *DESCRIPTION_FIELDS, *LIBRARY_FIELDS)
 
 
@@ -186,6 +186,11 @@ GOLD = {
 }
 
 
+def snapshot_rows(dataset: str, documents: DataFrame) -> DataFrame:
+    """The parsed documents as rows about one media each, which may stand in for them. Listings become their records."""
+    return inventory_records(documents) if dataset == INVENTORY and "records" in documents.columns else documents
+
+
 def counting_documents(dataset: str, documents: DataFrame) -> DataFrame:
     """The parsed documents that feed silver: a day's last run per media, and all inventory listings."""
     return documents if dataset == INVENTORY else daily_snapshots(documents)

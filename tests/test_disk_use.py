@@ -1,8 +1,12 @@
 """How many bytes the jobs shuffle and store. The random titles and curves are made up, so as not to compress."""
 
+from random import Random
+
+from playlake.plans.warehouse import loads
+from playlake.schemas import INVENTORY, STATS
 from playlake.session import OPEN_FILES_SETTING, unsorted_writes
-from tests.builders import rows_of
-from tests.event_log import bytes_written, logged_events, task_metrics
+from tests.builders import document, frame, listing, rows_of
+from tests.event_log import bytes_shuffled, bytes_written, logged_events, most_rows_received, task_metrics
 
 KEY_BYTES = 64
 
@@ -25,3 +29,21 @@ def test_writes_leave_the_session_as_they_found_it(spark, configure):
     configure({OPEN_FILES_SETTING: "0"})
     with unsorted_writes(spark):
         assert spark.conf.get(OPEN_FILES_SETTING) == "0"
+
+
+def test_loading_gold_shuffles_each_record_once(spark, lake):
+    records = [{"hashed_id": f"m{number}", "name": Random(number).randbytes(1000).hex()} for number in range(200)]
+    with logged_events(spark) as events:
+        listings = [listing(1, 1, records[:100]), listing(1, 2, records[100:])]
+        loads.load_gold(lake, INVENTORY, frame(spark, INVENTORY, listings))
+    assert bytes_shuffled(events) < 1.5 * 2000 * len(records)
+    stored = rows_of(lake.table("gold", "dim_media_inventory").read(), "media_id", "media_title")
+    assert stored == sorted(tuple(record.values()) for record in records)
+
+
+def test_loading_gold_gives_no_task_a_hot_key_whole(spark, lake):
+    runs = [document("a", 1, number / 1000, play_count=number) for number in range(3000)]
+    with logged_events(spark) as events:
+        loads.load_gold(lake, STATS, frame(spark, STATS, runs))
+    assert most_rows_received(events) < len(runs) / 3
+    assert rows_of(lake.table("gold", "fact_media_engagement").read(), "play_count") == [(2999,)]
