@@ -3,7 +3,7 @@
 from random import Random
 
 from playlake.plans.warehouse import loads
-from playlake.schemas import INVENTORY, STATS
+from playlake.schemas import CURVE, INVENTORY, STATS
 from playlake.session import OPEN_FILES_SETTING, unsorted_writes
 from tests.builders import document, frame, listing, rows_of
 from tests.event_log import bytes_shuffled, bytes_written, logged_events, most_rows_received, task_metrics
@@ -47,3 +47,11 @@ def test_loading_gold_gives_no_task_a_hot_key_whole(spark, lake):
         loads.load_gold(lake, STATS, frame(spark, STATS, runs))
     assert most_rows_received(events) < len(runs) / 3
     assert rows_of(lake.table("gold", "fact_media_engagement").read(), "play_count") == [(2999,)]
+
+
+def test_curves_are_shuffled_once_on_their_way_through_the_layers(spark, lake):
+    views = [[random.random() for _ in range(1000)] for random in map(Random, range(80))]
+    curves = [document(f"m{number}", 1 + number % 2, engagement_data=curve) for number, curve in enumerate(views)]
+    with logged_events(spark) as events:
+        gold = loads.load_documents(lake, CURVE, frame(spark, CURVE, curves))
+    assert gold.count() == 80_000 and bytes_shuffled(events) < 1.5 * 8 * 80_000
