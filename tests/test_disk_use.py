@@ -5,7 +5,7 @@ from random import Random
 from playlake.plans.warehouse import loads
 from playlake.schemas import CURVE, INVENTORY, STATS
 from playlake.session import OPEN_FILES_SETTING, unsorted_writes
-from tests.builders import document, frame, listing, rows_of
+from tests.builders import day, document, file_contents, frame, listing, rows_of
 from tests.event_log import bytes_shuffled, bytes_written, logged_events, most_rows_received, task_metrics
 
 KEY_BYTES = 64
@@ -55,3 +55,16 @@ def test_curves_are_shuffled_once_on_their_way_through_the_layers(spark, lake):
     with logged_events(spark) as events:
         gold = loads.load_documents(lake, CURVE, frame(spark, CURVE, curves))
     assert gold.count() == 80_000 and bytes_shuffled(events) < 1.5 * 8 * 80_000
+
+
+def test_a_later_load_of_curves_stores_little_and_only_its_own_date(spark, lake):
+    def load(number: int) -> None:
+        loads.load_gold(lake, CURVE, frame(spark, CURVE, [document("a", number, engagement_data=[1] * 5000)]))
+
+    gold = lake.table("gold", "fact_engagement_curve")
+    load(1)
+    earlier = file_contents(f"{gold.path}/load_date={day(1)}")
+    with logged_events(spark) as events:
+        load(2)
+    assert bytes_written(events) + bytes_shuffled(events) < 0.7 * KEY_BYTES * 5000
+    assert gold.read().count() == 10_000 and file_contents(f"{gold.path}/load_date={day(1)}") == earlier
