@@ -203,8 +203,16 @@ def silver_rows(dataset: str, documents: DataFrame, owner: Sequence[str] = ()) -
 
 def gold_rows(dataset: str, silver: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The silver rows under the warehouse's names, with their surrogate key. The columns in `keep` come first."""
+    return with_gold_key(dataset, silver.selectExpr(*keep, *SNAPSHOT, *GOLD[dataset].columns))
+
+
+def with_gold_key(dataset: str, rows: DataFrame) -> DataFrame:
+    """Gold rows with their surrogate key computed at this point. Spark then drops any earlier computation of it.
+
+    The key is often larger than the rest of its row and does not compress, so it should not pass through a shuffle.
+    """
     gold = GOLD[dataset]
-    return silver.selectExpr(*keep, *SNAPSHOT, *gold.columns).withColumn(gold.key_name, surrogate_key(*gold.key_parts))
+    return rows.withColumn(gold.key_name, surrogate_key(*gold.key_parts))
 
 
 def silver_view(dataset: str, documents: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from playlake.plans.warehouse.entities import (
     gold_rows,
     silver_rows,
     snapshot_rows,
+    with_gold_key,
 )
 from playlake.schemas import CURVE, DAILY, INVENTORY, SNAPSHOT
 from playlake.session import materialize, run_together
@@ -99,7 +100,7 @@ def load_documents(lake: Lake, dataset: str, documents: DataFrame, run_at: datet
 
     def store(layer: str, name: str, rows: DataFrame) -> DataFrame:
         table = lake.table(layer, name)
-        _replace_days(table, dataset, rows, stamp, days)
+        _replace_days(table, layer, dataset, rows, stamp, days)
         return table.read(days)
 
     stored = bronze.read(days)
@@ -115,7 +116,7 @@ def load_gold(lake: Lake, dataset: str, documents: DataFrame, run_at: datetime |
         if layer == "gold":
             table = lake.table(layer, name)
             days = table.days_of(documents) if table.exists() else None
-            _replace_days(table, dataset, rows, run_time(run_at), days, ranged)
+            _replace_days(table, layer, dataset, rows, run_time(run_at), days, ranged)
         return rows
 
     refine(dataset, counting_documents(dataset, dealt), store, ranged=ranged)
@@ -183,10 +184,11 @@ def _in_date_ranges(dataset: str, documents: DataFrame) -> tuple[DataFrame, bool
 
 
 def _replace_days(
-    table: Table, dataset: str, rows: DataFrame, stamp: Column, days: Days, ranged: bool = False
+    table: Table, layer: str, dataset: str, rows: DataFrame, stamp: Column, days: Days, ranged: bool = False
 ) -> None:
     """Write few files per date. Seconds of curves come in ranges of dates already, and are never shuffled."""
     rows = rows if ranged or dataset == CURVE else table.clustered(rows, days)
+    rows = with_gold_key(dataset, rows) if layer == "gold" else rows
     table.overwrite(rows.withColumn(LAYER_STAMPS[layer], stamp), days)
 
 

@@ -68,3 +68,11 @@ def test_a_later_load_of_curves_stores_little_and_only_its_own_date(spark, lake)
         load(2)
     assert bytes_written(events) + bytes_shuffled(events) < 0.7 * KEY_BYTES * 5000
     assert gold.read().count() == 10_000 and file_contents(f"{gold.path}/load_date={day(1)}") == earlier
+
+
+def test_surrogate_keys_are_not_shuffled(spark, lake):
+    stats = [document(f"m{number}", 1 + number % 2) for number in range(10_000)]
+    with logged_events(spark) as events:
+        gold = loads.load_documents(lake, STATS, frame(spark, STATS, stats))
+    assert bytes_shuffled(events) < KEY_BYTES * len(stats)
+    assert gold.select("surrogate_key").distinct().count() == len(stats)
