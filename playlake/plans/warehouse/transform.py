@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from playlake.functions.dates import run_time
 from playlake.functions.paths import date_folder, folder_of
-from playlake.operators.joins import lookup, union_all
+from playlake.operators.joins import broadcast_if_few, lookup, union_all
 from playlake.plans.ingestion.checkpoints import advance_transformed, read_checkpoints, write_checkpoints
 from playlake.plans.ingestion.control import queue_table
 from playlake.plans.warehouse import raw_zone
@@ -109,15 +109,19 @@ def transform_loads(
     Neither keeps the rest from loading. Each file is read and parsed once, and all tables are fed from that.
     """
     quarantine, stamp = quarantine_table(lake), run_time(run_at)
-    days = quarantine.days_of(loads)
+    loads_per_day = dict(loads.groupBy(F.col("load_date").cast("string")).count().collect())
+    days = set(loads_per_day)
     if not days and loaded_files_table(lake).exists():
         return loads
+    # The loads travel to the stored rows, so that other accounts' rows in the same files are copied but not shuffled.
+    scope = broadcast_if_few(loads, sum(loads_per_day.values()))
 
     def store(layer: str, name: str, rows: DataFrame) -> DataFrame:
-        lake.table(layer, name).replace_within(rows.withColumn(LAYER_STAMPS[layer], stamp), loads, days)
+        lake.table(layer, name).replace_within(rows.withColumn(LAYER_STAMPS[layer], stamp), scope, days)
         return rows
 
-    with _files_of(lake, files, loads) as data_files, parsed_files(lake, data_files) as batch:
+    wanted = loads if files is None else scope
+    with _files_of(lake, files, wanted) as data_files, parsed_files(lake, data_files) as batch:
 
         def load(dataset: str) -> None:
             run_together(
@@ -129,10 +133,10 @@ def transform_loads(
         run_together(
             lake.spark,
             *(partial(load, dataset) for dataset in DATASETS),
-            lambda: quarantine.replace_within(batch.rejected(), loads, days),
+            lambda: quarantine.replace_within(batch.rejected(), scope, days),
             lambda: store("audit", "missing_datasets", _missing_datasets(batch.files(), loads)),
         )
-        loaded_files_table(lake).replace_within(batch.files().select(*_FILE_VERSION), loads, days)
+        loaded_files_table(lake).replace_within(batch.files().select(*_FILE_VERSION), scope, days)
     return loads
 
 

@@ -2,10 +2,10 @@
 
 from random import Random
 
-from playlake.plans.warehouse import loads
-from playlake.schemas import CURVE, INVENTORY, STATS
+from playlake.plans.warehouse import loads, transform
+from playlake.schemas import CURVE, INVENTORY, LAKE_FILES, STATS
 from playlake.session import OPEN_FILES_SETTING, unsorted_writes
-from tests.builders import day, document, file_contents, frame, listing, rows_of
+from tests.builders import day, document, file_contents, frame, listing, raw_file, rows_of
 from tests.event_log import bytes_shuffled, bytes_written, logged_events, most_rows_received, task_metrics
 
 KEY_BYTES = 64
@@ -76,3 +76,17 @@ def test_surrogate_keys_are_not_shuffled(spark, lake):
         gold = loads.load_documents(lake, STATS, frame(spark, STATS, stats))
     assert bytes_shuffled(events) < KEY_BYTES * len(stats)
     assert gold.select("surrogate_key").distinct().count() == len(stats)
+
+
+def test_a_late_file_does_not_shuffle_the_rows_of_other_accounts(spark, configure, lake):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    gold = lake.table("gold", "fact_engagement_curve")
+    other = raw_file(CURVE, 1, "b", {"engagement_data": [1] * 20_000}, account_id=2)
+    first, late = (raw_file(CURVE, 1, "a", {"engagement_data": [hour]}, hour=hour) for hour in (6, 7))
+    transform.transform_dates(lake, [day(1)], frame(spark, LAKE_FILES, [other, first]))
+    others = rows_of(gold.read().where("account_id = 2"))
+    with logged_events(spark) as events:
+        transform.transform_dates(lake, [day(1)], frame(spark, LAKE_FILES, [late]))
+    assert bytes_shuffled(events) < 0.1 * KEY_BYTES * len(others)
+    assert rows_of(gold.read().where("account_id = 2")) == others
+    assert rows_of(gold.read().where("account_id = 1"), "engagement_value") == [(7,)]
