@@ -61,14 +61,19 @@ class Mart:
         return rows.select(*self.columns).orderBy(*self.order())
 
     def view_sql(self, database: str, keys: Sequence[str]) -> str:
-        """The statement that defines the mart over the gold tables registered in `database`."""
+        """The statement that defines the mart over the gold tables registered in `database`.
+
+        Seconds and days far outnumber their descriptions, and a merge join would sort and spill them all. So they
+        stream past a hash table of the descriptions in their own shuffle partition.
+        """
         source = sql_name(database, _GOLD_NAMES[self.dataset])
         if self.dataset != INVENTORY:
             source += f" LEFT JOIN {sql_name(database, _GOLD_NAMES[METADATA])} USING ({', '.join(keys)})"
         fact = _GOLD_NAMES[self.dataset]
         special = {**_INSTANTS, **{name: name for name in DESCRIPTION}}
         columns = ", ".join(f"{special.get(name, f'{fact}.{name}')} AS {name}" for name in self.columns)
-        return f"CREATE OR REPLACE VIEW {sql_name(database, self.view)} AS SELECT {columns} FROM {source}"
+        hint = f"/*+ SHUFFLE_HASH({_GOLD_NAMES[METADATA]}) */ " if self.dataset in (CURVE, DAILY) else ""
+        return f"CREATE OR REPLACE VIEW {sql_name(database, self.view)} AS SELECT {hint}{columns} FROM {source}"
 
 
 MAIN_MART = Mart(

@@ -120,11 +120,8 @@ def _seconds(documents: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def _days(documents: DataFrame, key: Sequence[str]) -> DataFrame:
-    if FILE_PATH in key:
-        last_of_day = daily_records(documents, _last_record_per(lambda record: leading_day(record["date"])))
-    else:
-        # Parsed documents have just been shuffled by this key, so the window costs only a sort.
-        last_of_day = latest(daily_records(documents), [*key, "stat_date"], ["position"])
+    # Parsed documents have just been shuffled by this key, so the window costs only a sort.
+    last_of_day = latest(daily_records(documents), [*key, "stat_date"], ["position"])
     return last_of_day.select(*key, "stat_date", *DAILY_MEASURES)
 
 
@@ -201,6 +198,12 @@ def silver_rows(dataset: str, documents: DataFrame, owner: Sequence[str] = ()) -
     return _FLATTENERS[dataset](documents, (*owner, *SNAPSHOT))
 
 
+def silver_days(documents: DataFrame, owner: Sequence[str] = ()) -> DataFrame:
+    """The silver rows of daily documents that come once per key. No task sorts, and so spills, all its day records."""
+    last_of_day = daily_records(documents, _last_record_per(lambda record: leading_day(record["date"])))
+    return last_of_day.select(*owner, *SNAPSHOT, "stat_date", *DAILY_MEASURES)
+
+
 def gold_rows(dataset: str, silver: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The silver rows under the warehouse's names, with their surrogate key. The columns in `keep` come first."""
     return with_gold_key(dataset, silver.selectExpr(*keep, *SNAPSHOT, *GOLD[dataset].columns))

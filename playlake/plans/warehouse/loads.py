@@ -18,6 +18,7 @@ from playlake.plans.warehouse.entities import (
     counting_documents,
     daily_records,
     gold_rows,
+    silver_days,
     silver_rows,
     snapshot_rows,
     with_gold_key,
@@ -57,31 +58,33 @@ def refine(
     owner: Sequence[str] = (),
     origin: Sequence[str] = (),
     ranged: bool = False,
+    gold_only: bool = False,
 ) -> DataFrame:
     """Store the layers above bronze for the documents that count; return the top layer's rows.
 
     Silver also keeps the columns in `origin`, and keeps the rows of documents apart that differ in them. `ranged` says
-    that the documents come in ranges of dates and media already.
+    that the documents come in ranges of dates and media already. `gold_only` says that `store` writes no other layer,
+    so that the documents are read once and need no working copy.
     """
     spark = documents.sparkSession
 
     def store_gold(silver: DataFrame) -> DataFrame:
         return store("gold", GOLD[dataset].name, gold_rows(dataset, silver, owner)) if dataset in GOLD else silver
 
-    def store_layers() -> DataFrame:
-        return store_gold(store("silver", dataset, silver_rows(dataset, documents, (*owner, *origin))))
+    def store_layers(silver: DataFrame) -> DataFrame:
+        return store_gold(store("silver", dataset, silver))
 
     if dataset == CURVE:
         # Stored seconds compress so well that reading them back would make few, huge tasks. So both layers are
         # exploded from the same even ranges of curves, which also leaves few files per date, sorted by media.
         order = ["load_date", *owner, "media_id"]
         curves = documents.sortWithinPartitions(*order) if ranged else in_ranges(documents, order, CURVE_GROWTH)
-        seconds = silver_rows(CURVE, materialize(curves), (*owner, *origin))
+        seconds = silver_rows(CURVE, curves if gold_only else materialize(curves), (*owner, *origin))
         return run_together(spark, partial(store_gold, seconds), partial(store, "silver", CURVE, seconds))[0]
     if dataset == DAILY:
         audit = partial(store, "audit", "unreadable_dates", _count_unreadable_dates(documents, owner))
-        return run_together(spark, store_layers, audit)[0]
-    return store_layers()
+        return run_together(spark, partial(store_layers, silver_days(documents, (*owner, *origin))), audit)[0]
+    return store_layers(silver_rows(dataset, documents, (*owner, *origin)))
 
 
 def load_documents(lake: Lake, dataset: str, documents: DataFrame, run_at: datetime | None = None) -> DataFrame:
@@ -119,7 +122,7 @@ def load_gold(lake: Lake, dataset: str, documents: DataFrame, run_at: datetime |
             _replace_days(table, layer, dataset, rows, run_time(run_at), days, ranged)
         return rows
 
-    refine(dataset, counting_documents(dataset, dealt), store, ranged=ranged)
+    refine(dataset, counting_documents(dataset, dealt), store, ranged=ranged, gold_only=True)
 
 
 def load_datasets(

@@ -1,16 +1,30 @@
 """How many bytes the jobs shuffle and store. The random titles and curves are made up, so as not to compress."""
 
+from datetime import date, timedelta
 from random import Random
 
+import pytest
+
+from playlake.plans.serving import marts
 from playlake.plans.warehouse import loads, transform
-from playlake.schemas import CURVE, INVENTORY, LAKE_FILES, STATS
+from playlake.plans.warehouse.entities import GOLD
+from playlake.schemas import CURVE, DAILY, INVENTORY, LAKE_FILES, METADATA, STATS
 from playlake.session import OPEN_FILES_SETTING, unsorted_writes
-from tests.builders import day, document, file_contents, frame, listing, raw_file, rows_of
+from tests.builders import day, document, file_contents, frame, listing, raw_file, rows_in_order, rows_of
 from tests.event_log import bytes_shuffled, bytes_written, logged_events, most_rows_received, task_metrics
 
 KEY_BYTES = 64
 
 
+def day_records(count: int, **measures: int) -> list[dict]:
+    return [{"date": str(date(1950, 1, 1) + timedelta(number)), **measures} for number in range(count)]
+
+
+def peak_memory(events: list[dict]) -> int:
+    """The most that any task's sorts and aggregates held. A sort's share grows with its number of rows."""
+    return max(task["Peak Execution Memory"] for task in task_metrics(events))
+
+
 def test_a_table_halves_hex_keys_and_does_not_sort_them(spark, lake):
     rows = spark.range(20_000, numPartitions=1).selectExpr("sha2(string(id), 256) key", "string(id % 3) load_date")
     with logged_events(spark) as events:
@@ -70,6 +84,56 @@ def test_a_later_load_of_curves_stores_little_and_only_its_own_date(spark, lake)
     assert gold.read().count() == 10_000 and file_contents(f"{gold.path}/load_date={day(1)}") == earlier
 
 
+def test_loading_gold_alone_stores_no_working_copy_of_the_curves(spark, lake):
+    curves = [document(media_id, 1, engagement_data=[3, 2]) for media_id in "ba"]
+    with logged_events(spark) as events:
+        loads.load_gold(lake, CURVE, frame(spark, CURVE, curves))
+    stages = [stage["Stage Name"] for event in events for stage in event.get("Stage Infos", ())]
+    assert stages and not any(name.startswith("checkpoint") for name in stages)
+    stored = rows_in_order(lake.table("gold", "fact_engagement_curve").read(), "media_id", "engagement_value")
+    assert stored == [("a", 3), ("a", 2), ("b", 3), ("b", 2)]
+
+
+def test_loading_days_keeps_the_last_record_of_each_without_sorting_them_all(spark, lake):
+    def memory_to_load(number: int, length: int) -> int:
+        unreadable = [{"date": "soon", "play_count": 1}, None, {"play_count": 2}]
+        records = [*day_records(length, play_count=1), *unreadable, *day_records(length, play_count=2)]
+        with logged_events(spark) as events:
+            loads.load_gold(lake, DAILY, frame(spark, DAILY, [document("a", number, records=records)]))
+        stored = lake.table("gold", "fact_media_daily_stats").read([day(number)])
+        assert rows_of(stored.groupBy("play_count").count()) == [(2, length + 1)]
+        return peak_memory(events)
+
+    short = memory_to_load(1, 10)
+    assert memory_to_load(2, 10_000) <= short
+
+
+@pytest.mark.parametrize("mart", [marts.CURVE_MART, marts.DAILY_MART], ids=lambda mart: mart.view)
+def test_a_served_mart_does_not_sort_its_seconds_or_days(spark, configure, lake, mart):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    database = f"long_{mart.view}"
+
+    def load(length: int) -> None:
+        fields = {CURVE: {"engagement_data": [1] * length}, DAILY: {"records": day_records(length)}}[mart.dataset]
+        rows = {
+            METADATA: [document("a", 1, name="Film")],
+            mart.dataset: [document(media_id, 1, **fields) for media_id in "ab"],
+        }
+        loads.load_datasets(lake, {name: frame(spark, name, rows.get(name, [])) for name in GOLD}, gold_only=GOLD)
+
+    def memory_to_show(length: int) -> int:
+        with logged_events(spark) as events:
+            shown = rows_of(spark.sql(f"SELECT count(*), count(media_title) FROM {database}.{mart.view}"))
+        assert shown == [(2 * length, length)]
+        return peak_memory(events)
+
+    load(10)
+    marts.publish_marts(lake, database)
+    short = memory_to_show(10)
+    load(20_000)
+    assert memory_to_show(20_000) <= short
+
+
 def test_surrogate_keys_are_not_shuffled(spark, lake):
     stats = [document(f"m{number}", 1 + number % 2) for number in range(10_000)]
     with logged_events(spark) as events:
